@@ -1,10 +1,11 @@
-"""Turning one row into several."""
+"""Putting small reports together from columns, values and tables."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +18,22 @@ def stacked(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def literal_rows(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
+    """A handful of results that a job holds as values, as a table. No Python worker is involved."""
+    structs = [F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows]
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs).cast(f"array<struct<{schema}>>")))
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    return literal_rows(spark, [], schema).limit(0)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, under the column names of the first."""
+    return reduce(lambda first, second: first.union(second), tables)
+
+
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each aliased to its key."""
     return [column.alias(name) for name, column in columns.items()]

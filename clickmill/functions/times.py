@@ -5,20 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The one accepted form, as in "2019-10-01 14:51:49 UTC". The cast to a date then refuses days that don't exist.
-_EVENT_TIME = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d UTC\z"
+# The one accepted form is "2019-10-01 14:51:49 UTC". These are its separators by position.
+_SEPARATORS = {5: b"-", 8: b"-", 11: b" ", 14: b":", 17: b":"}
+_CLOCK_LENGTH = 19
+_ZONE = b" UTC"
+
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
-def event_date(text: Column) -> Column:
-    """The UTC date of an event time; null if the text has another form or is no real time."""
-    return F.when(text.rlike(_EVENT_TIME), F.substring(text, 1, 10).try_cast("date"))
-
-
 def event_timestamp(text: Column) -> Column:
-    """The instant of an event time; null exactly where :func:`event_date` is."""
-    return F.when(text.rlike(_EVENT_TIME), text.try_cast("timestamp"))
+    """The instant of an event time; null if the text has another form or is no real time.
+
+    Nearly every job does this for every row, and a cast is several times faster than a pattern.
+    The cast checks the digits and the calendar but also takes looser forms, which fixing the
+    separators and both ends of the text rules out.
+    """
+    raw = text.cast("binary")
+    has_form = (
+        (F.substring(raw, _CLOCK_LENGTH + 1, len(_ZONE) + 1) == F.lit(_ZONE))
+        & (raw >= F.lit(b"0001"))
+        & F.substring(raw, _CLOCK_LENGTH, 1).between(F.lit(b"0"), F.lit(b"9"))
+    )
+    for position, separator in _SEPARATORS.items():
+        has_form &= F.substring(raw, position, 1) == F.lit(separator)
+    clock = F.substring(raw, 1, _CLOCK_LENGTH).cast("string").try_cast("timestamp_ntz")
+    return F.timestamp_seconds(F.unix_timestamp(F.when(has_form, clock)))
+
+
+def utc_date(instant: Column) -> Column:
+    """The UTC date."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
 
 
 def hour_of_day(instant: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import brand_labels, has_illegal_price
-from clickmill.functions.times import event_date, event_timestamp, hour_of_day, iso_week, year_month
+from clickmill.functions.times import event_timestamp, hour_of_day, iso_week, utc_date, year_month
 from clickmill.operators.bots import BOT_THRESHOLD, drop_bots
 from clickmill.schema import EVENT_COLUMNS
 
@@ -18,25 +18,22 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 
 
 def with_date(raw: DataFrame) -> DataFrame:
-    """Add ``dt``, the event's UTC date; null where the time doesn't parse."""
-    return raw.withColumn("dt", event_date(F.col("event_time")))
+    """Add ``event_timestamp`` and its UTC date ``dt``; both are null where the time doesn't parse."""
+    # Behind a generator the text is parsed once. Each filter on a plain column would parse it again.
+    parsed = raw.withColumn("event_timestamp", F.explode(F.array(event_timestamp(F.col("event_time")))))
+    return parsed.withColumn("dt", utc_date(F.col("event_timestamp")))
 
 
 def to_detail(raw: DataFrame) -> DataFrame:
     """Rows of the file-based detail table, which keeps the time's text. Unknown prices count as legal."""
-    return with_date(
-        raw.select(
-            *EVENT_COLUMNS,
-            event_timestamp(F.col("event_time")).alias("event_timestamp"),
-            F.when(has_illegal_price(), 1).otherwise(0).alias("price_is_illegal"),
-        )
-    )
+    flagged = with_date(raw).withColumn("price_is_illegal", F.when(has_illegal_price(), 1).otherwise(0))
+    return flagged.select(*schema.column_names(schema.DETAIL))
 
 
 def to_warehouse_detail(raw: DataFrame) -> DataFrame:
     """Rows of the warehouse detail table, where the time is typed and an unknown price has a null flag."""
     typed = with_date(raw).withColumns(
-        {"event_time": event_timestamp(F.col("event_time")), "price_is_illegal": has_illegal_price().cast("int")}
+        {"event_time": F.col("event_timestamp"), "price_is_illegal": has_illegal_price().cast("int")}
     )
     return typed.select(*schema.column_names(schema.WAREHOUSE_DETAIL))
 

@@ -40,6 +40,36 @@ def overview_cards(funnel: DataFrame, start: date, end: date) -> DataFrame:
     )
 
 
+def stage_totals(funnel: DataFrame) -> DataFrame:
+    """Per event type, the distinct sessions and users beside the sums of their daily counts.
+
+    The gap between the two is how much a card that adds up days counts more than once.
+    """
+    return funnel.groupBy("event_type").agg(
+        *[
+            F.sum(F.when(F.col("dimension") == dimension, F.col(measure))).alias(prefix + measure)
+            for dimension, prefix in (("global", ""), ("daily", "daily_"))
+            for measure in ("session_count", "user_count")
+        ]
+    )
+
+
+def filter_options(funnel: DataFrame) -> DataFrame:
+    """What the pages' filters offer: the first and the last day of the date picker, and the brands."""
+    bounds = funnel.agg(F.min("dt").alias("first_date"), F.max("dt").alias("last_date"))
+    dates = bounds.select(stacked({"control": name, "option": F.col(name).cast("string")} for name in bounds.columns))
+    return dates.union(funnel.where(F.col("dimension") == "brand").select("dimension", "brand").distinct())
+
+
+def compare_brands(funnel: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
+    """Sessions per event type of the chosen top brands, or of all, with each brand's share among them."""
+    chosen = funnel.where(F.col("dimension") == "brand")
+    if brands:
+        chosen = chosen.where(F.col("brand").isin(*brands))
+    share = F.try_divide("session_count", F.sum("session_count").over(Window.partitionBy("event_type")))
+    return chosen.select("brand", "event_type", "session_count", share.alias("stage_share"))
+
+
 def brand_kpis(funnel: DataFrame) -> DataFrame:
     """Each top brand's session conversion beside that of the top brands together."""
     together = Window.partitionBy()

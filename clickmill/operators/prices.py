@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import finite, is_finite
 from clickmill.functions.reshape import stacked
-from clickmill.operators.quantiles import Quantile, exact_quantiles
+from clickmill.operators.quantiles import at_label, exact_quantiles
 
 PERCENTILES = {
     "p01": Fraction(10, 1000),
@@ -26,14 +26,21 @@ def positive_prices(events: DataFrame) -> DataFrame:
     return events.where(is_finite(F.col("price")) & (F.col("price") > 0))
 
 
-def price_percentiles(events: DataFrame) -> dict[str, Quantile]:
-    """The exact :data:`PERCENTILES` of price."""
-    return dict(zip(PERCENTILES, exact_quantiles(events, ["price"], list(PERCENTILES.values()))["price"].quantiles))
+def price_percentiles(events: DataFrame) -> DataFrame:
+    """The exact :data:`PERCENTILES` of price, each with the number of prices above it."""
+    found = exact_quantiles(events, ["price"], PERCENTILES).agg(
+        *[at_label(label).alias(label) for label in PERCENTILES],
+        *[F.zeroifnull(at_label(label, "rows_above")).alias(f"above_{label}") for label in PERCENTILES],
+    )
+    return found.select(
+        stacked({"label": label, "price": F.col(label), "rows_above": F.col(f"above_{label}")} for label in PERCENTILES)
+    )
 
 
 def extreme_threshold(events: DataFrame) -> float | None:
-    """The exact 99.9th percentile; a price above it is extreme."""
-    return exact_quantiles(events, ["price"], [PERCENTILES["p999"]])["price"].quantiles[0].value
+    """The exact 99.9th percentile; a price above it is extreme. None without prices."""
+    found = exact_quantiles(events, ["price"], {"p999": PERCENTILES["p999"]}).collect()
+    return found[0].value if found else None
 
 
 def outlier_reason(threshold: float | None) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.cells import integer_cell, key_user_id, number_cell, profile_key
@@ -50,8 +50,8 @@ def flat_cells(store: DataFrame) -> DataFrame:
     return store.select(*[f"{name}.*" if name in ("rfm", "model") else name for name in store.columns])
 
 
-def typed_profiles(store: DataFrame) -> DataFrame:
-    """Every stored row with typed cells. Unreadable numbers are 0; ``user_id`` is null for a malformed key."""
+def typed_profiles(store: DataFrame, *more: Column) -> DataFrame:
+    """Every stored row with typed cells, then ``more``. Unreadable numbers are 0, and a malformed key has no id."""
     return store.select(
         "row_key",
         key_user_id(F.col("row_key")).alias("user_id"),
@@ -60,6 +60,7 @@ def typed_profiles(store: DataFrame) -> DataFrame:
         *[integer_cell(F.col(f"rfm.{name}")).alias(name) for name in SCORES],
         F.coalesce("rfm.segment", F.lit("")).alias("rfm_segment"),
         integer_cell(F.col("model.cluster_id"), NO_CLUSTER).alias("prediction"),
+        *more,
     )
 
 

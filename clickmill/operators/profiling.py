@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from fractions import Fraction
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +11,7 @@ from clickmill.functions.numbers import finite, ratio_or_zero
 from clickmill.functions.reshape import stacked
 from clickmill.operators.bots import session_sizes
 from clickmill.operators.prices import PERCENTILES
-from clickmill.operators.quantiles import exact_quantiles
+from clickmill.operators.quantiles import at_label, exact_quantiles
 from clickmill.operators.sketches import estimate_distinct
 from clickmill.operators.skew import ranked_top
 from clickmill.schema import EVENT_COLUMNS
@@ -22,17 +21,7 @@ TOP_VALUES = 30
 # A rank error of one in 10,000, fine enough to tell the 99.9th percentile from the maximum.
 _PERCENTILE_ACCURACY = 10_000
 
-
-class SessionSizes(NamedTuple):
-    """Events per session. All but the count are None without sessions."""
-
-    session_count: int
-    min_events: int | None
-    p50: int | None
-    p90: int | None
-    p99: int | None
-    max_events: int | None
-    avg_events: float | None
+_SESSION_PERCENTILES = {"min_events": 0, "p50": 50, "p90": 90, "p99": 99, "max_events": 100}
 
 
 def log_summary(events: DataFrame) -> DataFrame:
@@ -98,12 +87,14 @@ def missing_values(events: DataFrame) -> DataFrame:
     )
 
 
-def describe_sessions(events: DataFrame) -> SessionSizes:
-    """Exact statistics of the number of events per session."""
-    shares = [Fraction(percent, 100) for percent in (50, 90, 99)]
-    sizes = exact_quantiles(session_sizes(events), ["event_count"], shares)["event_count"]
-    ladder = [sizes.minimum, *(quantile.value for quantile in sizes.quantiles), sizes.maximum]
-    return SessionSizes(sizes.count, *(None if size is None else int(size) for size in ladder), sizes.mean)
+def describe_sessions(events: DataFrame) -> DataFrame:
+    """One row of exact statistics of the events per session. All but the count are null without sessions."""
+    shares = {label: Fraction(percent, 100) for label, percent in _SESSION_PERCENTILES.items()}
+    return exact_quantiles(session_sizes(events), ["event_count"], shares).agg(
+        F.zeroifnull(F.max("n")).alias("session_count"),
+        *[at_label(label).cast("bigint").alias(label) for label in shares],
+        F.max("mean").alias("avg_events"),
+    )
 
 
 def _is_missing(name: str) -> Column:

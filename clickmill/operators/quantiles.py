@@ -1,116 +1,89 @@
-"""Exact quantiles without a sort and without gathering the values anywhere.
+"""Exact quantiles without a global sort and without gathering the values anywhere.
 
-Spark's exact percentile holds every distinct value in one task. Here a pass counts the values in
-bands, which tells in which band each wanted rank lies; the next pass splits only those bands, until
-each holds a single value. A pass returns one row per band, however many values there are. Small
-integers need one pass and prices two.
+Spark's exact percentile holds every distinct value in one task. Here equal values are counted, and
+the counts are added up in narrow logarithmic bands, whose number the range of a double bounds. That
+tells in which band each wanted rank lies, and only the distinct values of those bands are ordered.
+A band spans a four-thousandth of its values: some 25 amounts in whole cents around 1,000.00.
 """
 
 from __future__ import annotations
 
-import math
-from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import accumulate
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.functions.numbers import is_finite
+from clickmill.functions.reshape import stacked
 
-_BANDS_PER_LOG_UNIT = 256
-_BANDS_PER_SPLIT = 4096
+_BANDS_PER_LOG_UNIT = 4096
 
 
-class Quantile(NamedTuple):
-    """A value that occurs, and how many values are strictly greater."""
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
+    """Per ``column`` and ``label`` of a share, the ``value`` at ascending rank ``ceil(share * n)``.
 
-    value: float | None
-    rows_above: int
+    Only finite values count, and a column without any has no rows. Each row also holds their number
+    ``n``, their ``mean``, and in ``rows_above`` how many are strictly greater than the value.
+    """
+    ranks = {
+        label: F.expr(f"greatest((n * {share.numerator} + {share.denominator - 1}) div {share.denominator}, 1)")
+        for label, share in shares.items()
+    }
+    return _values_at(rows, columns, ranks)
 
 
-@dataclass(frozen=True)
-class Distribution:
-    """The finite values of one column. Without any, every value in it is None."""
-
-    count: int
-    minimum: float | None
-    maximum: float | None
-    mean: float | None
-    quantiles: list[Quantile]
-
-
-class _Band(NamedTuple):
-    column: int
-    low: float
-    high: float
-    rows: int
-    total: float
-
-
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]) -> dict[str, Distribution]:
-    """Per column, the values at the ascending ranks ``ceil(share * n)`` among its n finite values."""
-    return _select(rows, columns, lambda count: [max(math.ceil(share * count), 1) for share in shares])
+def at_label(label: str, field: str = "value") -> Column:
+    """An aggregate that picks one label's field from the quantiles of a single column."""
+    return F.max(F.when(F.col("label") == label, F.col(field)))
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
     """The median, with the two middle values averaged; None without values."""
-    lower, upper = _select(rows, [column], lambda count: [(count + 1) // 2, count // 2 + 1])[column].quantiles
-    return None if lower.value is None else (lower.value + upper.value) / 2
-
-
-def _select(rows: DataFrame, columns: Sequence[str], ranks: Callable[[int], list[int]]) -> dict[str, Distribution]:
-    value = F.col("value")
-    numbers = F.array(*[F.col(name).cast("double") for name in columns])
-    values = rows.select(F.posexplode(numbers).alias("column", "value")).where(is_finite(value))
-
-    bands = _count_bands(values, F.signum(value) * F.ceil(F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
-    while True:
-        ordered = [sorted(band for band in bands if band.column == place) for place in range(len(columns))]
-        mixed = {band for column in ordered for band, _ in _locate(column, ranks) if band.low < band.high}
-        if not mixed:
-            return {name: _describe(column, ranks) for name, column in zip(columns, ordered)}
-        bands = [band for band in bands if band not in mixed] + _count_bands(values, _split(sorted(mixed)))
-
-
-def _count_bands(values: DataFrame, band: Column) -> list[_Band]:
-    counted = (
-        values.withColumn("band", band)
-        .where(F.col("band").isNotNull())
-        .groupBy("column", "band")
-        .agg(F.min("value"), F.max("value"), F.count("*"), F.sum("value"))
+    middle = _values_at(rows, [column], {"lower": F.expr("(n + 1) div 2"), "upper": F.expr("n div 2 + 1")}).collect()
+    return sum(row.value for row in middle) / 2 if middle else None
+
+
+def _values_at(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
+    """The values at ``ranks``, which are expressions of a column's number of values ``n``."""
+    value, rank = F.col("value"), F.col("rank")
+    # The band is declared not null, or the join would filter one of the two readers of these counts,
+    # which could then no longer share their scan and shuffle.
+    band = F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
+    counts = (
+        rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("place", "value"))
+        .where(is_finite(value))
+        .groupBy("place", "value")
+        .agg(F.count("*").alias("copies"))
+        .withColumn("band", band)
     )
-    return [_Band(*row) for row in counted.drop("band").collect()]
 
+    whole_column = Window.partitionBy("place")
+    wanted_bands = (
+        counts.groupBy("place", "band")
+        .agg(F.sum("copies").alias("band_rows"), F.sum(value * F.col("copies")).alias("band_sum"))
+        .withColumns(
+            {
+                "n": F.sum("band_rows").over(whole_column),
+                "total": F.sum("band_sum").over(whole_column),
+                "before": F.sum("band_rows").over(whole_column.orderBy("band")) - F.col("band_rows"),
+            }
+        )
+        .select("*", stacked({"label": label, "rank": position} for label, position in ranks.items()))
+        .where((rank - F.col("before")).between(1, F.col("band_rows")))
+    )
 
-def _split(bands: Sequence[_Band]) -> Column:
-    """Numbers the equal-width parts of the given bands; null for values outside them."""
-    value = F.col("value")
-    parts = [
-        F.when(
-            (F.col("column") == band.column) & value.between(band.low, band.high),
-            F.floor((value - band.low) / (band.high - band.low) * _BANDS_PER_SPLIT) + place * (_BANDS_PER_SPLIT + 1),
+    through = F.col("before") + F.sum("copies").over(Window.partitionBy("place", "label").orderBy("value"))
+    return (
+        counts.join(F.broadcast(wanted_bands), ["place", "band"])
+        .withColumn("through", through)
+        .where(rank.between(F.col("through") - F.col("copies") + 1, F.col("through")))
+        .select(
+            F.get(F.lit(list(columns)), "place").alias("column"),
+            "label",
+            "value",
+            (F.col("n") - F.col("through")).alias("rows_above"),
+            "n",
+            (F.col("total") / F.col("n")).alias("mean"),
         )
-        for place, band in enumerate(bands)
-    ]
-    return F.coalesce(*parts)
-
-
-def _locate(bands: Sequence[_Band], ranks: Callable[[int], list[int]]) -> list[tuple[_Band, int]]:
-    """For each wanted rank, the band that holds it and the number of values in higher bands."""
-    if not bands:
-        return []
-    through = list(accumulate(band.rows for band in bands))
-    places = [bisect_left(through, rank) for rank in ranks(through[-1])]
-    return [(bands[place], through[-1] - through[place]) for place in places]
-
-
-def _describe(bands: Sequence[_Band], ranks: Callable[[int], list[int]]) -> Distribution:
-    if not bands:
-        return Distribution(0, None, None, None, [Quantile(None, 0) for _ in ranks(0)])
-    count = sum(band.rows for band in bands)
-    quantiles = [Quantile(band.low, above) for band, above in _locate(bands, ranks)]
-    return Distribution(count, bands[0].low, bands[-1].high, sum(band.total for band in bands) / count, quantiles)
+    )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.numbers import parse_decimal, parse_integer
-from clickmill.functions.times import event_date
+from clickmill.functions.times import event_timestamp
 
 # SQL over a ``line_text`` column, shared with the catalog view of the landed files. A field that is
 # empty, absent or not of its type is null; fields after the ninth are ignored; nothing is trimmed.
@@ -35,17 +35,36 @@ def typed_events(lines: DataFrame) -> DataFrame:
     return lines.where(IS_DATA_LINE).select(F.expr(TYPED_EVENT).alias("event")).select("event.*")
 
 
+def month_events(lines: DataFrame, month: str) -> DataFrame:
+    """The events whose time text starts with ``month``. Lines that can't qualify aren't parsed."""
+    return typed_events(lines.where(F.col("line_text").contains(month))).where(F.col("event_time").startswith(month))
+
+
+def line_counts(lines: DataFrame) -> DataFrame:
+    """The lines of each ``.csv`` file, and under a null name those of all together."""
+    files = lines.groupBy("file_name").agg(F.count("*").alias("line_count")).where(F.col("file_name").endswith(".csv"))
+    total = files.agg(F.lit(None).cast("string").alias("file_name"), F.zeroifnull(F.sum("line_count")))
+    return files.union(total)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with the first ``reason`` to reject each; null for a sound line."""
+    """The data lines with the first ``reason`` to reject each, or else with their typed event columns."""
     as_text = ", ".join(f"{name} string" for name in (*schema.EVENT_COLUMNS, "misfit"))
     # With every field read as text, the parser sets a line aside only for its number of fields.
     split = F.from_csv("line_text", as_text, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
     field = F.col("fields")
-    unreadable = [field[name].isNotNull() & parse(field[name]).isNull() for name, parse in _NUMBER_FIELDS.items()]
+    typed = {name: field[name] for name in schema.EVENT_COLUMNS}
+    typed |= {name: parse(field[name]) for name, parse in _NUMBER_FIELDS.items()}
     reason = (
         F.when(field["misfit"].isNotNull(), "field_count")
-        .when(reduce(or_, unreadable), "bad_number")
-        .when(reduce(or_, [field[name].isNull() for name in _KEY_FIELDS]), "missing_key")
-        .when(event_date(field["event_time"]).isNull(), "bad_time")
+        .when(reduce(or_, [field[name].isNotNull() & F.isnull(name) for name in _NUMBER_FIELDS]), "bad_number")
+        .when(reduce(or_, [F.isnull(name) for name in _KEY_FIELDS]), "missing_key")
+        .when(event_timestamp(F.col("event_time")).isNull(), "bad_time")
+    )
+    return (
+        lines.where(IS_DATA_LINE)
+        .withColumn("fields", split)
+        .withColumns(typed)
+        .withColumn("reason", reason)
+        .select(*lines.columns, "reason", *[F.when(F.isnull("reason"), F.col(name)).alias(name) for name in typed])
     )
-    return lines.where(IS_DATA_LINE).withColumn("fields", split).select(*lines.columns, reason.alias("reason"))

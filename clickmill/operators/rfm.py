@@ -31,7 +31,7 @@ EIGHT_SEGMENTS = (
     "Hibernating",
 )
 
-_QUINTILES = [Fraction(step, 5) for step in range(1, 5)]
+_QUINTILES = {f"q{step}": Fraction(step, 5) for step in range(1, 5)}
 
 CutPoints = dict[str, list[float]]
 
@@ -57,15 +57,6 @@ def buyer_totals(events: DataFrame, *, count_sessionless: bool = False) -> DataF
     )
 
 
-def add_totals(totals: DataFrame) -> DataFrame:
-    """Fold several :func:`buyer_totals` rows of one buyer into one."""
-    return totals.groupBy("user_id").agg(
-        F.max("last_purchase_date").alias("last_purchase_date"),
-        F.sum("frequency").alias("frequency"),
-        F.sum("cents").alias("cents"),
-    )
-
-
 def buyer_measures(totals: DataFrame, as_of: date | None) -> DataFrame:
     """Recency in days before ``as_of``, frequency and money; null without a dated or a priced purchase."""
     return totals.select(
@@ -83,13 +74,13 @@ def latest_date(events: DataFrame) -> date | None:
 
 def exact_cut_points(buyers: DataFrame) -> CutPoints:
     """The distinct quintile boundaries of each measure. Ties merge boundaries and leave scores unused."""
-    found = exact_quantiles(buyers, MEASURES, _QUINTILES)
-    return {name: sorted({cut.value for cut in found[name].quantiles} - {None}) for name in MEASURES}
+    found = exact_quantiles(buyers, MEASURES, _QUINTILES).collect()
+    return {name: sorted({cut.value for cut in found if cut.column == name}) for name in MEASURES}
 
 
 def approximate_cut_points(buyers: DataFrame, rank_error: float = 0.001) -> CutPoints:
     """Like :func:`exact_cut_points` in a single pass, each off by at most ``rank_error`` of the buyers."""
-    found = buyers.approxQuantile(list(MEASURES), [float(share) for share in _QUINTILES], rank_error)
+    found = buyers.approxQuantile(list(MEASURES), [float(share) for share in _QUINTILES.values()], rank_error)
     return {name: sorted(set(cuts)) for name, cuts in zip(MEASURES, found)}
 
 
@@ -141,6 +132,16 @@ def segment_sizes(segmented: DataFrame) -> DataFrame:
     )
 
 
+def score_grid(segmented: DataFrame) -> DataFrame:
+    """Buyers, their mean recency and frequency, and their money, per segment and triple of scores."""
+    return segmented.groupBy("rfm_segment", *SCORES).agg(
+        F.count("*").alias("buyer_count"),
+        F.avg("recency").alias("avg_recency"),
+        F.avg("frequency").alias("avg_frequency"),
+        _total_monetary(),
+    )
+
+
 def buyer_kpis(buyers: DataFrame) -> DataFrame:
     """One row: buyers, their mean frequency, the percentage who bought again, and their spend."""
     return buyers.agg(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickmill.session import materialize
@@ -36,16 +38,32 @@ def exclude_keys(rows: DataFrame, unwanted: DataFrame, key: str, broadcast_bytes
     shuffled at all. If not, the heaviest keys that do fit are removed by broadcast and the others
     by a shuffle join, which thus meets no hot key. Rows with a null key stay and bypass the shuffle.
     """
-    size = Observation()
+    unwanted = materialize(unwanted)
     entry_bytes = F.octet_length(key) + _BYTES_PER_HASH_ENTRY
-    unwanted = materialize(unwanted.observe(size, F.sum(entry_bytes).alias("all"), F.max(entry_bytes).alias("widest")))
-    if (size.get["all"] or 0) <= broadcast_bytes:
+    all_bytes, widest = unwanted.agg(F.zeroifnull(F.sum(entry_bytes)), F.max(entry_bytes)).first()
+    if all_bytes <= broadcast_bytes:
         return rows.join(F.broadcast(unwanted.select(key)), key, "left_anti").select(*rows.columns)
 
-    heaviest = unwanted.orderBy(F.desc("event_count"), key).limit(broadcast_bytes // size.get["widest"])
+    heaviest = unwanted.orderBy(F.desc("event_count"), key).limit(broadcast_bytes // widest)
     keyed = (
         rows.where(F.col(key).isNotNull())
         .join(F.broadcast(heaviest.select(key)), key, "left_anti")
         .join(unwanted.select(key).hint("merge"), key, "left_anti")
     )
     return rows.where(F.col(key).isNull()).unionByName(keyed)
+
+
+def split_by_arrivals(
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], arrivals: int, broadcast_bytes: int = BROADCAST_BYTES
+) -> tuple[DataFrame, DataFrame]:
+    """The ``stored`` rows that may share a key with an ``arrived`` row, and those that certainly don't.
+
+    It spares a large table the shuffle of being merged with a small update of at most ``arrivals``
+    rows. Only hashes of the keys are broadcast, and only if they fit ``broadcast_bytes``; for a
+    larger update every stored row is a candidate.
+    """
+    if arrivals * _BYTES_PER_HASH_ENTRY > broadcast_bytes:
+        return stored, stored.limit(0)
+    hashes = F.broadcast(arrived.select(F.xxhash64(*key).alias("arrived_hash")))
+    meets = F.xxhash64(*key) == F.col("arrived_hash")
+    return stored.join(hashes, meets, "left_semi"), stored.join(hashes, meets, "left_anti")

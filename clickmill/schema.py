@@ -35,6 +35,18 @@ BUYERS = "user_id bigint, recency int, frequency int, monetary double"
 SEGMENTED_BUYERS = f"{BUYERS}, r_score int, f_score int, m_score int, rfm_segment string"
 CLUSTERED_BUYERS = f"{BUYERS}, prediction int"
 
+METRIC_TABLES = {
+    "funnel_stats": FUNNEL,
+    "user_retention": RETENTION,
+    "user_rfm": BUYERS,
+    "user_segments": SEGMENTED_BUYERS,
+    "user_clusters": CLUSTERED_BUYERS,
+}
+
+# Key-value serving layer, beside the profile store
+FUNNEL_STORE = "row_key string, session_count string, user_count string"
+RETENTION_STORE = "row_key string, retention_count string, cohort_size string, retention_rate string"
+
 
 def column_names(schema: str) -> list[str]:
     """Names of the top-level columns of one of the schemas above."""
