@@ -1,0 +1,263 @@
+"""The command line: one command per job. The exit status is 0 only if the job, or the gate, succeeded."""
+
+from __future__ import annotations
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clickmill import schema
+from clickmill.operators.bots import BOT_THRESHOLD
+from clickmill.operators.raw_lines import line_counts
+from clickmill.plans import audits, buyers, detail, full_history, ingest, key_value, serving
+from clickmill.plans.daily_batch import DailyBatch
+from clickmill.plans.verification import verify_metrics
+from clickmill.queries.catalogue import all_queries
+from clickmill.session import build_session
+from clickmill.sources import deliveries, inputs, parquet
+from clickmill.sources.databases import Database
+from clickmill.sources.raw_tables import CsvRawTable, LandedRawTable, RawTable
+from clickmill.sources.warehouse import MetricFolder, MetricStore, Warehouse
+from clickmill.streaming.bot_alerts import BotAlerts
+from clickmill.streaming.detail_ingest import DetailIngest
+from clickmill.streaming.live_totals import BuyerTotals, DailyFunnel, HourlyKpis
+
+log = logging.getLogger(__name__)
+
+Args = argparse.Namespace
+Job = Callable[[SparkSession, Args], DataFrame | None]
+
+_STREAMS = {"detail": DetailIngest, "funnel": DailyFunnel, "hourly": HourlyKpis, "buyers": BuyerTotals, "bots": BotAlerts}
+_RAW_LAYOUTS = {"landed": LandedRawTable, "csv": CsvRawTable}
+_ROWS_SHOWN = 50
+
+_ARGUMENTS = {
+    "delivery": {"help": "folder of delivered CSV files"},
+    "events": {"help": "Parquet with the nine event columns"},
+    "detail": {"help": "folder of the file-based detail table"},
+    "metrics": {"help": "folder of the metric tables, or of the warehouse if --database is given"},
+    "warehouse": {"help": "folder of the warehouse"},
+    "raw": {"help": "folder of the raw table's months"},
+    "data_dir": {"help": "folder of the input tables"},
+    "output": {"help": "where the job writes"},
+    "month": {"help": "as yyyy-MM"},
+    "url": {"help": "JDBC address"},
+    "query": {"choices": list(all_queries()), "metavar": "query", "help": "a name that 'queries' lists"},
+    "job": {"choices": list(_STREAMS)},
+    "--database": {"help": "the warehouse's database in the catalog"},
+    "--layout": {"choices": list(_RAW_LAYOUTS), "default": "landed", "help": "what the raw folder holds"},
+    "--month": {"action": "append", "default": [], "dest": "months", "help": "as yyyy-MM; may be repeated"},
+    "--as-of": {"type": date.fromisoformat, "required": True, "help": "the day from which recency is counted"},
+    "--first-day": {"type": date.fromisoformat, "required": True},
+    "--last-day": {"type": date.fromisoformat, "required": True},
+    "--bot-threshold": {"type": int, "default": BOT_THRESHOLD, "help": "the most events of a human session"},
+    "--drop-bots": {"action": "store_true"},
+    "--keep-repeats": {"action": "store_true"},
+    "--metrics-only": {"action": "store_true", "help": "start from the stored detail table"},
+    "--run-id": {"help": "a second attempt with the same id skips finished tasks"},
+    "--force": {"action": "store_true", "help": "rewrite existing exports"},
+    "--every": {"help": "keep running at this interval, such as '5 minutes'"},
+    "--files-per-batch": {"type": int},
+    "--save-to": {"help": "store the whole result as Parquet"},
+}
+
+_COMMANDS: dict[Job, Sequence[str]] = {}
+
+
+def _command(*arguments: str) -> Callable[[Job], Job]:
+    def register(job: Job) -> Job:
+        _COMMANDS[job] = arguments
+        return job
+
+    return register
+
+
+@_command("delivery")
+def count_lines(spark: SparkSession, args: Args) -> DataFrame:
+    """Count the lines of each delivered file."""
+    return line_counts(deliveries.read_lines(spark, args.delivery))
+
+
+@_command("delivery", "output")
+def validate(spark: SparkSession, args: Args) -> DataFrame:
+    """Sort delivered lines into typed rows and a quarantine."""
+    return ingest.validate_lines(deliveries.read_numbered_lines(spark, args.delivery), args.output).rejected
+
+
+@_command("delivery", "output", "month")
+def extract_month(spark: SparkSession, args: Args) -> None:
+    """Store one month of a delivery as Parquet."""
+    ingest.extract_month(spark, args.delivery, args.output, args.month)
+
+
+@_command("events", "output")
+def profile(spark: SparkSession, args: Args) -> DataFrame:
+    """Write the exploratory profile and the quality audit of raw events."""
+    audits.audit_quality(_events(spark, args), args.output)
+    return audits.profile_log(_events(spark, args), args.output)
+
+
+@_command("events", "detail", "--keep-repeats", "--drop-bots", "--bot-threshold")
+def clean(spark: SparkSession, args: Args) -> None:
+    """Replace the file-based detail table with cleaned events."""
+    threshold = args.bot_threshold if args.drop_bots else None
+    detail.build_detail(_events(spark, args), args.detail, deduplicate=not args.keep_repeats, bot_threshold=threshold)
+
+
+@_command("events", "detail")
+def merge(spark: SparkSession, args: Args) -> None:
+    """Insert the events that the file-based detail table lacks."""
+    inserted = detail.merge_events(parquet.DatedTable(spark, args.detail, schema.DETAIL), _events(spark, args))
+    log.info("Inserted %d events", inserted.count())
+
+
+@_command("events", "detail", "output", "--first-day", "--last-day")
+def gate(spark: SparkSession, args: Args) -> None:
+    """Check the detail table and its daily figures, and fail unless they may be published."""
+    rows, period = _detail(spark, args), (args.first_day, args.last_day)
+    entry = audits.gate_detail(_events(spark, args), rows, *period, f"{args.output}/detail_gate.json")
+    figures = audits.gate_daily_metrics(rows, f"{args.output}/metric_gate.json")
+    if not (entry.may_publish and figures.may_publish):
+        raise RuntimeError(f"Not fit to publish; the failed checks are listed in {args.output}.")
+
+
+@_command("detail", "metrics", "--database")
+def metrics(spark: SparkSession, args: Args) -> None:
+    """Replace the funnel, retention, scored buyer and cluster tables from the file-based detail table."""
+    full_history.refresh_all_metrics(_detail(spark, args), _store(spark, args))
+
+
+@_command("metrics", "output", "--database")
+def sweep(spark: SparkSession, args: Args) -> DataFrame:
+    """Score two to six clusters of the stored buyers."""
+    return buyers.sweep_cluster_counts(_store(spark, args).read("user_segments"), args.output)
+
+
+@_command("metrics", "output", "--database")
+def verify(spark: SparkSession, args: Args) -> DataFrame:
+    """Write a text report on the stored metric tables."""
+    return verify_metrics(_store(spark, args), args.output)
+
+
+@_command("delivery", "output")
+def history(spark: SparkSession, args: Args) -> DataFrame:
+    """Take all delivered files through every layer to the CSV exports."""
+    return full_history.run_full_history(spark, args.delivery, args.output)
+
+
+@_command("delivery", "raw", "warehouse", "--database", "--month")
+def land(spark: SparkSession, args: Args) -> None:
+    """Land monthly files, or those of the listed months, in the raw table."""
+    ingest.land_files(args.delivery, LandedRawTable(_warehouse(spark, args), args.raw), args.months)
+
+
+@_command("raw", "warehouse", "--database", "--layout", "--month", "--bot-threshold")
+def load(spark: SparkSession, args: Args) -> None:
+    """Load all months of the raw table, or the listed ones, into the warehouse detail table."""
+    raw = _raw_table(spark, args)
+    raw.register()
+    detail.load_warehouse_detail(raw.read(args.months), raw.warehouse, args.bot_threshold)
+
+
+@_command("raw", "warehouse", "--as-of", "--database", "--layout", "--month", "--bot-threshold", "--metrics-only", "--run-id")
+def daily(spark: SparkSession, args: Args) -> DataFrame:
+    """Run the daily warehouse batch."""
+    batch = DailyBatch(_raw_table(spark, args), args.as_of, months=args.months, bot_threshold=args.bot_threshold)
+    return batch.summary(batch.run(args.run_id, metrics_only=args.metrics_only))
+
+
+@_command("warehouse", "--database")
+def segment(spark: SparkSession, args: Args) -> None:
+    """Replace the warehouse's eight-segment buyer table and its cluster table."""
+    warehouse = _warehouse(spark, args)
+    buyers.refresh_clusters(buyers.refresh_eight_segments(buyers.current_buyers(warehouse.detail()), warehouse), warehouse)
+
+
+@_command("metrics", "output", "--database", "--force")
+def export_csv(spark: SparkSession, args: Args) -> None:
+    """Export the metric tables as CSV for dashboards."""
+    store = _store(spark, args)
+    serving.CsvExports(spark, args.output, serving.richest_exports(store)).export(store, force=args.force)
+
+
+@_command("metrics", "url", "--database")
+def export_database(spark: SparkSession, args: Args) -> None:
+    """Overwrite the metric tables in a relational database."""
+    store = _store(spark, args)
+    serving.export_to_database(store, Database(spark, args.url), serving.richest_exports(store))
+
+
+@_command("metrics", "output", "--database")
+def publish(spark: SparkSession, args: Args) -> None:
+    """Put the metric tables into the key-value serving stores."""
+    key_value.publish_all(_store(spark, args), args.output)
+
+
+@_command("job", "data_dir", "output", "--every", "--files-per-batch")
+def stream(spark: SparkSession, args: Args) -> DataFrame:
+    """Run a streaming job on the live feed, resuming where it stopped."""
+    job = _STREAMS[args.job](spark, args.output)
+    job.start(inputs.stream_input(spark, args.data_dir, "behavior_feed", args.files_per_batch), args.every).awaitTermination()
+    return job.table()
+
+
+@_command("query", "data_dir", "--save-to")
+def query(spark: SparkSession, args: Args) -> DataFrame:
+    """Run a ready-made query on a data folder."""
+    result = all_queries()[args.query].run(spark, args.data_dir)
+    return parquet.store(result, args.save_to) if args.save_to else result
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, show the first rows of its result, and return the exit status."""
+    args = _parser().parse_args(argv)
+    if args.command == "queries":
+        for name, listed in all_queries().items():
+            print(f"{name:<28}{listed.purpose}")
+        return 0
+
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("clickmill").setLevel(logging.INFO)
+    try:
+        result = args.run(spark or build_session(), args)
+        if result is not None:
+            result.show(_ROWS_SHOWN, truncate=60)
+    except Exception:
+        log.exception("%s failed", args.command)
+        return 1
+    return 0
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="clickmill", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for job, arguments in _COMMANDS.items():
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
+        command.set_defaults(run=job)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
+    commands.add_parser("queries", help="List the ready-made queries.")
+    return parser
+
+
+def _events(spark: SparkSession, args: Args) -> DataFrame:
+    return inputs.read_existing(spark, args.events, schema.EVENT)
+
+
+def _detail(spark: SparkSession, args: Args) -> DataFrame:
+    return inputs.read_existing(spark, args.detail, schema.DETAIL)
+
+
+def _warehouse(spark: SparkSession, args: Args) -> Warehouse:
+    return Warehouse.open(spark, args.database or "clickmill", args.warehouse)
+
+
+def _raw_table(spark: SparkSession, args: Args) -> RawTable:
+    return _RAW_LAYOUTS[args.layout](_warehouse(spark, args), args.raw)
+
+
+def _store(spark: SparkSession, args: Args) -> MetricStore:
+    return Warehouse.open(spark, args.database, args.metrics) if args.database else MetricFolder(spark, args.metrics)

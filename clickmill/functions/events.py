@@ -31,6 +31,11 @@ def purchase_cents() -> Column:
     return F.when(is_type(PURCHASE), to_cents(F.col("price")))
 
 
+def each_member() -> Column:
+    """A generator of two rows for an event: one with only its ``user_session``, one with only its ``user_id``."""
+    return F.expr("stack(2, user_session, NULL, NULL, user_id)").alias("user_session", "user_id")
+
+
 def brand_labels() -> dict[str, Column]:
     """The brand for display, with the marker that tells a filled-in brand from a real one."""
     return {

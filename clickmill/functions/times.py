@@ -1,4 +1,4 @@
-"""Event times and calendar labels. Every expression is in UTC, whatever the session's time zone."""
+"""Event times and calendar labels, of columns given by name. All is in UTC, whatever the session's time zone."""
 
 from __future__ import annotations
 
@@ -6,55 +6,50 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The one accepted form is "2019-10-01 14:51:49 UTC". These are its separators by position.
-_SEPARATORS = {5: b"-", 8: b"-", 11: b" ", 14: b":", 17: b":"}
-_CLOCK_LENGTH = 19
-_ZONE = b" UTC"
+_SEPARATORS = {5: "-", 8: "-", 11: " ", 14: ":", 17: ":", 20: " UTC"}
+_CLOCK_LENGTH, _LENGTH = 19, 23
 
 _HOUR_SECONDS = 3600
 _DAY_SECONDS = 24 * _HOUR_SECONDS
 
 
-def event_timestamp(text: Column) -> Column:
+def event_timestamp(text: str = "event_time") -> Column:
     """The instant of an event time; null if the text has another form or is no real time.
 
     Nearly every job does this for every row, and a cast is several times faster than a pattern.
-    The cast checks the digits and the calendar but also takes looser forms, which fixing the
-    separators and both ends of the text rules out.
+    The cast checks the digits and the calendar but also takes looser forms and the year 0, which
+    fixing the separators and both ends of the clock rules out.
     """
-    raw = text.cast("binary")
-    has_form = (
-        (F.substring(raw, _CLOCK_LENGTH + 1, len(_ZONE) + 1) == F.lit(_ZONE))
-        & (raw >= F.lit(b"0001"))
-        & F.substring(raw, _CLOCK_LENGTH, 1).between(F.lit(b"0"), F.lit(b"9"))
-    )
-    for position, separator in _SEPARATORS.items():
-        has_form &= F.substring(raw, position, 1) == F.lit(separator)
-    clock = F.substring(raw, 1, _CLOCK_LENGTH).cast("string").try_cast("timestamp_ntz")
-    return F.timestamp_seconds(F.unix_timestamp(F.when(has_form, clock)))
-
-
-def utc_date(instant: Column) -> Column:
+    raw = f"binary({text})"
+    has_form = [
+        f"octet_length({text}) = {_LENGTH} AND {text} >= '0001'",
+        f"substr({raw}, {_CLOCK_LENGTH}, 1) >= binary('0') AND substr({raw}, {_CLOCK_LENGTH}, 1) <= binary('9')",
+        *[f"substr({raw}, {place}, {len(mark)}) = binary('{mark}')" for place, mark in _SEPARATORS.items()],
+    ]
+    clock = f"try_cast(string(substr({raw}, 1, {_CLOCK_LENGTH})) AS timestamp_ntz)"
+    return F.expr(f"timestamp_seconds(unix_timestamp(if({' AND '.join(has_form)}, {clock}, NULL)))")
+
+
+def utc_date(instant: str) -> Column:
     """The UTC date."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _DAY_SECONDS).cast("int"))
+    return F.expr(f"date_from_unix_date(int(floor(unix_seconds({instant}) / {_DAY_SECONDS})))")
 
 
-def hour_of_day(instant: Column) -> Column:
+def hour_of_day(instant: str) -> Column:
     """The UTC hour, 0 to 23."""
-    return (F.pmod(F.unix_seconds(instant), F.lit(_DAY_SECONDS)) / _HOUR_SECONDS).cast("int")
+    return F.expr(f"int(pmod(unix_seconds({instant}), {_DAY_SECONDS}) div {_HOUR_SECONDS})")
 
 
-def hour_start(instant: Column) -> Column:
+def hour_start(instant: str) -> Column:
     """The beginning of the UTC hour."""
-    seconds = F.unix_seconds(instant)
-    return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(_HOUR_SECONDS)))
+    return F.expr(f"timestamp_seconds(unix_seconds({instant}) - pmod(unix_seconds({instant}), {_HOUR_SECONDS}))")
 
 
-def iso_week(day: Column) -> Column:
+def iso_week(day: str) -> Column:
     """The ISO week with its week-based year: 2019-12-30 lies in ``2020-W01``."""
-    year = F.extract(F.lit("YEAROFWEEK"), day).cast("string")
-    return F.concat(F.lpad(year, 4, "0"), F.lit("-W"), F.lpad(F.weekofyear(day).cast("string"), 2, "0"))
+    return F.expr(f"concat(lpad(extract(YEAROFWEEK FROM {day}), 4, '0'), '-W', lpad(weekofyear({day}), 2, '0'))")
 
 
-def year_month(day: Column) -> Column:
+def year_month(day: str) -> Column:
     """The month as ``yyyy-MM``."""
-    return F.substring(day.cast("string"), 1, 7)
+    return F.expr(f"left(string({day}), 7)")

@@ -26,7 +26,7 @@ def drop_bots(events: DataFrame, threshold: int = BOT_THRESHOLD) -> DataFrame:
 
 def describe_bots(raw: DataFrame, threshold: int = BOT_THRESHOLD) -> DataFrame:
     """One row per bot session, with the users, purchases and share of the log that go with it."""
-    time = event_timestamp(F.col("event_time"))
+    time = event_timestamp()
     return (
         raw.where(F.col("user_session").isNotNull())
         .select("user_session", "user_id", is_type(PURCHASE).alias("is_purchase"), time.alias("time"))

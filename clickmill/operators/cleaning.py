@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.events import brand_labels, has_illegal_price
+from clickmill.functions.reshape import literal_rows, named
 from clickmill.functions.times import event_timestamp, hour_of_day, iso_week, utc_date, year_month
 from clickmill.operators.bots import BOT_THRESHOLD, drop_bots
 from clickmill.schema import EVENT_COLUMNS
@@ -20,8 +21,8 @@ def distinct_events(raw: DataFrame) -> DataFrame:
 def with_date(raw: DataFrame) -> DataFrame:
     """Add ``event_timestamp`` and its UTC date ``dt``; both are null where the time doesn't parse."""
     # Behind a generator the text is parsed once. Each filter on a plain column would parse it again.
-    parsed = raw.withColumn("event_timestamp", F.explode(F.array(event_timestamp(F.col("event_time")))))
-    return parsed.withColumn("dt", utc_date(F.col("event_timestamp")))
+    parsed = raw.withColumn("event_timestamp", F.explode(F.array(event_timestamp())))
+    return parsed.withColumn("dt", utc_date("event_timestamp"))
 
 
 def to_detail(raw: DataFrame) -> DataFrame:
@@ -50,33 +51,31 @@ def reconcile(raw: DataFrame, *, deduplicate: bool = True, bot_threshold: int |
     ``raw_rows = bot_rows + repeat_rows + kept_rows``. A repeated event is kept in the earliest
     month that delivered it. A kept event is late if it happened before that month.
     """
+    months = sorted(raw.groupBy("dt_month").count().collect())
+    numbered = [(place, month, rows) for place, (month, rows) in enumerate(months, start=1)]
+    delivered = literal_rows(raw.sparkSession, numbered, "place int, dt_month string, raw_rows bigint")
+
+    # Months travel as their numbers: the least of a text would make Spark sort the whole log.
+    names = F.lit([month for month, _ in months]).cast("array<string>")
     human = raw if bot_threshold is None else drop_bots(raw, bot_threshold)
-    kept = human.groupBy(*EVENT_COLUMNS).agg(F.min("dt_month").alias("dt_month")) if deduplicate else human
-    kept_counts = (
-        with_date(kept)
-        .groupBy("dt_month")
-        .agg(
-            F.count("*").alias("kept_rows"),
-            F.count_if(F.col("dt").isNull()).alias("undated_rows"),
-            F.count_if(year_month(F.col("dt")) < F.col("dt_month")).alias("late_rows"),
-            F.count_if(has_illegal_price()).alias("illegal_price_rows"),
-        )
-    )
+    human = human.withColumn("place", F.array_position(names, F.col("dt_month")).cast("int"))
+    kept = human.groupBy(*EVENT_COLUMNS).agg(F.min("place").alias("place")) if deduplicate else human
+    kept_counts = {
+        "kept_rows": F.count("*"),
+        "undated_rows": F.count_if(F.isnull("dt")),
+        "late_rows": F.count_if(year_month("dt") < F.element_at(names, F.col("place"))),
+        "illegal_price_rows": F.count_if(has_illegal_price()),
+    }
     return (
-        raw.groupBy("dt_month")
-        .agg(F.count("*").alias("raw_rows"))
-        .join(human.groupBy("dt_month").agg(F.count("*").alias("human_rows")), "dt_month", "left")
-        .join(kept_counts, "dt_month", "left")
+        delivered.join(human.groupBy("place").agg(F.count("*").alias("human_rows")), "place", "left")
+        .join(with_date(kept).groupBy("place").agg(*named(kept_counts)), "place", "left")
         .fillna(0)
-        .select(
+        .selectExpr(
             "dt_month",
             "raw_rows",
-            (F.col("raw_rows") - F.col("human_rows")).alias("bot_rows"),
-            (F.col("human_rows") - F.col("kept_rows")).alias("repeat_rows"),
-            "kept_rows",
-            "undated_rows",
-            "late_rows",
-            "illegal_price_rows",
+            "raw_rows - human_rows AS bot_rows",
+            "human_rows - kept_rows AS repeat_rows",
+            *kept_counts,
         )
     )
 
@@ -86,7 +85,7 @@ def with_report_labels(detail: DataFrame) -> DataFrame:
     return detail.select(
         *EVENT_COLUMNS,
         "dt",
-        iso_week(F.col("dt")).alias("iso_week"),
-        year_month(F.col("dt")).alias("year_month"),
-        hour_of_day(F.col("event_timestamp")).alias("hour_of_day"),
+        iso_week("dt").alias("iso_week"),
+        year_month("dt").alias("year_month"),
+        hour_of_day("event_timestamp").alias("hour_of_day"),
     ).withColumns(brand_labels())

@@ -7,53 +7,66 @@ has an event, so a later stage may be larger than an earlier one.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.functions.events import is_stage, is_type
+from clickmill.functions.events import each_member, is_stage, is_type
 from clickmill.functions.reshape import stacked
 from clickmill.operators.audience import Measures, audience, audience_by_grain, sessions_and_users
 from clickmill.schema import CART, PURCHASE, STAGES, VIEW
 
-TOP_BRANDS = 20
-DIMENSIONS = {"global": ["event_type"], "daily": ["event_type", "dt"], "brand": ["event_type", "brand"]}
 _BASES = {"session": "user_session", "user": "user_id"}
+_MAX_BRANDS = 63
 
 
-def top_brands(events: DataFrame, limit: int = TOP_BRANDS) -> DataFrame:
-    """The ``limit`` named brands with most events; ties go to the first name."""
-    counts = events.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count("*").alias("event_count"))
-    return counts.orderBy(F.desc("event_count"), "brand").limit(limit)
+def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
+    """Distinct sessions and users per event type: overall, per day, and for each of up to 63 ``brands``.
 
+    The log is read once. It is folded to one row per day and member, a session or a user, with a
+    bit for each brand that the member touched, so that brands add nothing to the large shuffle.
+    Repeated rows change nothing, and a busy member collapses before it is shuffled.
+    """
+    if len(brands) > _MAX_BRANDS:
+        raise ValueError(f"A funnel table holds at most {_MAX_BRANDS} brands; brand_sessions takes any number.")
+    names, ids = F.lit(list(brands)).cast("array<string>"), list(_BASES.values())
+    # Bit 0 stands for any brand or none, and bit i for the i-th brand.
+    marked = events.withColumn("place", F.zeroifnull(F.array_position(names, F.col("brand"))))
+    member_days = marked.groupingSets([["event_type", "dt", member] for member in ids], "event_type", "dt", *ids).agg(
+        F.expr("bit_or(shiftleft(1L, int(place)) | 1) AS bits")
+    )
+    days_and_members = member_days.groupingSets([["event_type", "dt"], ["event_type", *ids]], "event_type", "dt", *ids).agg(
+        F.expr("grouping(dt) = 0 AS is_day"),
+        F.expr("if(grouping(dt) = 0, 1, bit_or(bits)) AS bits"),
+        F.count("user_session").alias("sessions"),
+        F.count("user_id").alias("users"),
+    )
+    return (
+        days_and_members.withColumn("place", F.expr(f"explode(sequence(0, {len(brands)}))"))
+        .where("bit_get(bits, place) = 1")
+        .groupBy("event_type", "is_day", "dt", "place")
+        .agg(
+            F.expr("sum(if(is_day, sessions, least(sessions, 1))) AS session_count"),
+            F.expr("sum(if(is_day, users, least(users, 1))) AS user_count"),
+        )
+        .select(
+            "event_type",
+            "session_count",
+            "user_count",
+            F.expr("CASE WHEN is_day THEN 'daily' WHEN place = 0 THEN 'global' ELSE 'brand' END AS dimension"),
+            "dt",
+            F.get(names, F.col("place") - 1).alias("brand"),
+        )
+    )
 
-def funnel_table(
-    events: DataFrame,
-    *,
-    rank_on: DataFrame | None = None,
-    brand_limit: int = TOP_BRANDS,
-    dimensions: Sequence[str] = tuple(DIMENSIONS),
-    measures: Measures | None = None,
-) -> DataFrame:
-    """Distinct sessions and users per event type: overall, per day and per top brand.
 
-    Repeated rows don't change a distinct count, so ``events`` needn't be deduplicated. They do
-    change the brand ranking, which is taken from ``rank_on`` if that is given.
-    """
-    measures = measures or sessions_and_users()
-    if "brand" in dimensions:
-        leaders = top_brands(events if rank_on is None else rank_on, brand_limit)
-        marks = leaders.select("brand", F.lit(True).alias("is_top"))
-        events = events.join(F.broadcast(marks), "brand", "left")
-        events = events.withColumn("brand", F.when(F.col("is_top"), F.col("brand")))
-    counts = audience_by_grain(events, {name: DIMENSIONS[name] for name in dimensions}, measures, skip_null=["brand"])
-    return counts.select(
-        "event_type",
-        *measures.sessions,
-        *measures.users,
-        F.col("grain").alias("dimension"),
-        "dt" if "daily" in dimensions else F.lit(None).cast("date").alias("dt"),
-        "brand" if "brand" in dimensions else F.lit(None).cast("string").alias("brand"),
+def brand_sessions(events: DataFrame, brands: Sequence[str]) -> DataFrame:
+    """As much of :func:`funnel_table` as the brand page reads: the brand rows, without their users."""
+    return (
+        events.where(F.col("brand").isin(list(brands)))
+        .groupBy("brand", "event_type")
+        .agg(F.count_distinct("user_session").alias("session_count"), F.lit("brand").alias("dimension"))
     )
 
 
@@ -89,49 +102,47 @@ def conversion_rates(events: DataFrame) -> DataFrame:
 
 def ordered_path(detail: DataFrame) -> DataFrame:
     """How many sessions and users go from a view to a cart to a purchase in time order."""
-    steps = detail.where(is_stage())
-    by_session, by_user = (
-        _path_counts(steps, member).withColumn("basis", F.lit(basis)) for basis, member in _BASES.items()
+    reached = _stages_reached(detail).agg(
+        *[F.count(F.when(F.col(stage), F.col(ids))).alias(f"{basis}_{stage}") for basis, ids in _BASES.items() for stage in STAGES]
     )
-    previous = [F.lit(None).cast("bigint"), *map(F.col, STAGES[:-1])]
-    return by_session.unionByName(by_user).select(
-        "basis",
+    return reached.select(
         stacked(
             {
+                "basis": basis,
                 "stage": stage,
-                "reached": F.col(stage),
-                "step_rate": F.try_divide(stage, before),
-                "overall_rate": F.try_divide(stage, VIEW),
+                "reached": F.col(f"{basis}_{stage}"),
+                "step_rate": before and F.try_divide(f"{basis}_{stage}", f"{basis}_{before}"),
+                "overall_rate": F.try_divide(f"{basis}_{stage}", f"{basis}_{VIEW}"),
             }
-            for stage, before in zip(STAGES, previous)
-        ),
+            for basis in _BASES
+            for before, stage in pairwise((None, *STAGES))
+        )
     )
 
 
-def _path_counts(steps: DataFrame, member: str) -> DataFrame:
-    """One row with the number of members that reach each stage.
+def _stages_reached(detail: DataFrame) -> DataFrame:
+    """Rows of a session or a user with a flag per stage. Each stage that a member reaches is flagged once.
 
     The path is complete if some cart lies between the first view and the last purchase, so nobody's
-    events need sorting. The join meets each member's *distinct* cart seconds, which the length of
-    the log bounds however busy the member is.
+    events need sorting. The first and the last cart mostly settle that. Only members whose carts
+    lie on both sides of that span are joined to their other carts.
     """
-    steps = steps.select(F.col(member).alias("member"), "event_type", "event_timestamp").dropna(subset="member")
-    spans = (
-        steps.groupBy("member")
-        .agg(F.min(_time_of(VIEW)).alias("first_view"), F.max(_time_of(PURCHASE)).alias("last_purchase"))
-        .dropna(subset="first_view")
+    ids = list(_BASES.values())
+    steps = detail.where(is_stage()).select("event_type", "event_timestamp", each_member()).dropna("all", subset=ids)
+    spans = steps.groupBy(*ids).agg(
+        F.min(_time_of(VIEW)).alias("first_view"),
+        F.min(_time_of(CART)).alias("first_cart"),
+        F.max(_time_of(CART)).alias("last_cart"),
+        F.max(_time_of(PURCHASE)).alias("last_purchase"),
     )
-    carts = steps.where(is_type(CART)).select("member", F.col("event_timestamp").alias("cart_time")).distinct()
-    return (
-        spans.join(carts, "member", "left")
-        .groupBy("member", "last_purchase")
-        .agg(F.min(F.when(F.col("cart_time") >= F.col("first_view"), F.col("cart_time"))).alias("first_cart"))
-        .agg(
-            F.count("*").alias(VIEW),
-            F.count("first_cart").alias(CART),
-            F.count_if(F.col("last_purchase") >= F.col("first_cart")).alias(PURCHASE),
-        )
+    in_span = "BETWEEN first_view AND last_purchase"
+    settled = spans.selectExpr(
+        *ids, "first_view IS NOT NULL", "last_cart >= first_view", f"first_cart {in_span} OR last_cart {in_span}"
     )
+    in_doubt = spans.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
+    carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "event_timestamp").distinct()
+    completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"event_timestamp {in_span}")
+    return settled.union(completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")).toDF(*ids, *STAGES)
 
 
 def _time_of(stage: str) -> Column:

@@ -45,7 +45,7 @@ def trends(detail: DataFrame) -> DataFrame:
     """
     visits = (
         detail.dropna(subset="dt")
-        .groupBy("dt", hour_of_day(F.col("event_timestamp")).alias("hour"), "user_session", "user_id")
+        .groupBy("dt", hour_of_day("event_timestamp").alias("hour"), "user_session", "user_id")
         .agg(
             F.count_if(is_type(VIEW)).alias("pv"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),
@@ -61,8 +61,8 @@ def trends(detail: DataFrame) -> DataFrame:
     grains = {"day": ["dt"], "week": ["week"], "month": ["month"], "hour": ["hour"]}
     label = F.coalesce(
         F.col("dt").cast("string"),
-        iso_week(F.col("week")),
-        year_month(F.col("month")),
+        iso_week("week"),
+        year_month("month"),
         F.lpad(F.col("hour").cast("string"), 2, "0"),
     )
     gmv = amount_or_zero(F.col("cents"))
@@ -103,7 +103,7 @@ def brand_group_sales(events: DataFrame, brand_dim: DataFrame) -> DataFrame:
     status = F.when(F.col("brand").isNull(), "no_brand").when(F.col("is_listed"), "listed").otherwise("unlisted")
     return (
         folded.join(listed, "brand", "left")
-        .groupBy(year_month(F.col("month")).alias("year_month"), status.alias("match_status"), "brand_group")
+        .groupBy(year_month("month").alias("year_month"), status.alias("match_status"), "brand_group")
         .agg(
             F.sum("events").alias("event_count"),
             F.count_distinct("brand").alias("brand_count"),

@@ -5,14 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.functions.events import is_stage
+
 SEPARATOR = "#"
 _FUNNEL_KEY = ("dimension", "dt", "event_type", "brand")
 
 
 def encode_funnel(funnel: DataFrame) -> DataFrame:
-    """Rows keyed ``dimension#dt#event_type#brand``, where a piece without a value is empty."""
+    """Rows keyed ``dimension#dt#event_type#brand``, where a piece without a value is empty.
+
+    Only the three stages are published: other event types are free text and would make keys ambiguous.
+    """
     pieces = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in _FUNNEL_KEY]
-    return funnel.select(
+    return funnel.where(is_stage()).select(
         F.concat_ws(SEPARATOR, *pieces).alias("row_key"),
         F.col("session_count").cast("string"),
         F.col("user_count").cast("string"),

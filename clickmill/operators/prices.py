@@ -37,40 +37,33 @@ def price_percentiles(events: DataFrame) -> DataFrame:
     )
 
 
-def extreme_threshold(events: DataFrame) -> float | None:
-    """The exact 99.9th percentile; a price above it is extreme. None without prices."""
-    found = exact_quantiles(events, ["price"], {"p999": PERCENTILES["p999"]}).collect()
-    return found[0].value if found else None
+def with_outlier_reason(events: DataFrame) -> DataFrame:
+    """Add the ``reason`` why a price is an outlier, if it is one, and the ``threshold`` of extreme prices.
 
-
-def outlier_reason(threshold: float | None) -> Column:
-    """``negative``, ``zero`` or ``extreme``; null for an ordinary or unknown price."""
+    The reasons are ``negative``, ``zero`` and ``extreme``, which is above the exact 99.9th percentile.
+    """
     price = finite(F.col("price"))
-    return F.when(price < 0, "negative").when(price == 0, "zero").when(price > F.lit(threshold), "extreme")
+    reason = F.when(price < 0, "negative").when(price == 0, "zero").when(price > F.col("threshold"), "extreme")
+    with_threshold = events.withColumn("threshold", _extreme(events).agg(F.max("value")).scalar())
+    return with_threshold.select(*events.columns, reason.alias("reason"), "threshold")
 
 
-def price_rules(events: DataFrame, threshold: float | None) -> DataFrame:
+def price_rules(events: DataFrame) -> DataFrame:
     """How many rows meet each of the four price rules, and their share of all rows."""
-    price = finite(F.col("price"))
+    signs = ["price < 0", "price = 0", "price <= 0"]
+    extreme = _extreme(events).agg(F.struct(F.max("value").alias("value"), F.max("rows_above").alias("rows")))
+    counts = events.select(finite(F.col("price")).alias("price")).agg(
+        F.count("*").alias("rows"), F.array(*[F.count_if(F.expr(sign)) for sign in signs]).alias("met")
+    )
     rules = [
-        ("price < 0", price < 0, None),
-        ("price = 0", price == 0, None),
-        ("price <= 0", price <= 0, None),
-        ("price > P99.9", price > F.lit(threshold), threshold),
+        *[(sign, F.col("met")[place], None) for place, sign in enumerate(signs)],
+        ("price > P99.9", F.zeroifnull("extreme.rows"), F.col("extreme.value")),
     ]
-    counts = events.agg(F.count("*").alias("rows"), F.array(*[F.count_if(met) for _, met, _ in rules]).alias("met"))
-    return counts.select(
-        stacked(
-            {
-                "rank_no": place + 1,
-                "item": rule,
-                "row_count": F.col("met")[place],
-                "share": F.try_divide(F.col("met")[place], "rows"),
-                "threshold": F.lit(limit).cast("double"),
-            }
-            for place, (rule, _, limit) in enumerate(rules)
-        )
+    listed = stacked(
+        {"rank_no": number, "item": rule, "row_count": count, "share": F.try_divide(count, "rows"), "threshold": limit}
+        for number, (rule, count, limit) in enumerate(rules, start=1)
     )
+    return counts.withColumn("extreme", extreme.scalar()).select(listed)
 
 
 def price_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
@@ -94,3 +87,7 @@ def price_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
             F.zeroifnull("count").alias("row_count"),
         )
     )
+
+
+def _extreme(events: DataFrame) -> DataFrame:
+    return exact_quantiles(events, ["price"], {"p999": PERCENTILES["p999"]})

@@ -14,10 +14,25 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.functions.numbers import is_finite
-from clickmill.functions.reshape import stacked
-
-_BANDS_PER_LOG_UNIT = 4096
+# A band is declared not null. Otherwise the join would add a filter to one of the two readers of
+# ``counts``, and they could no longer share their scan and shuffle.
+_VALUES_AT_RANKS = """
+WITH counts AS (
+         SELECT place, value, count(*) AS copies, zeroifnull(floor(signum(value) * log1p(abs(value)) * 4096)) AS band
+         FROM {values} WHERE abs(value) < double('inf') GROUP BY place, value),
+     bands AS (
+         SELECT place, band, sum(copies) AS band_rows, sum(value * copies) AS band_sum FROM counts GROUP BY place, band),
+     ladder AS (
+         SELECT *, sum(band_rows) OVER (PARTITION BY place) AS n, sum(band_sum) OVER (PARTITION BY place) AS total,
+                sum(band_rows) OVER (PARTITION BY place ORDER BY band) - band_rows AS before
+         FROM bands),
+     wanted AS (SELECT * FROM (SELECT *, inline(array($wanted)) FROM ladder) WHERE rank - before BETWEEN 1 AND band_rows),
+     ordered AS (
+         SELECT /*+ BROADCAST(wanted) */ *, before + sum(copies) OVER (PARTITION BY place, label ORDER BY value) AS through
+         FROM counts JOIN wanted USING (place, band))
+SELECT place, label, value, n - through AS rows_above, n, total / n AS mean
+FROM ordered WHERE rank BETWEEN through - copies + 1 AND through
+"""
 
 
 def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str, Fraction]) -> DataFrame:
@@ -27,7 +42,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Mapping[str
     ``n``, their ``mean``, and in ``rows_above`` how many are strictly greater than the value.
     """
     ranks = {
-        label: F.expr(f"greatest((n * {share.numerator} + {share.denominator - 1}) div {share.denominator}, 1)")
+        label: f"greatest((n * {share.numerator} + {share.denominator - 1}) div {share.denominator}, 1)"
         for label, share in shares.items()
     }
     return _values_at(rows, columns, ranks)
@@ -40,50 +55,13 @@ def at_label(label: str, field: str = "value") -> Column:
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
     """The median, with the two middle values averaged; None without values."""
-    middle = _values_at(rows, [column], {"lower": F.expr("(n + 1) div 2"), "upper": F.expr("n div 2 + 1")}).collect()
+    middle = _values_at(rows, [column], {"lower": "(n + 1) div 2", "upper": "n div 2 + 1"}).collect()
     return sum(row.value for row in middle) / 2 if middle else None
 
 
-def _values_at(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, Column]) -> DataFrame:
-    """The values at ``ranks``, which are expressions of a column's number of values ``n``."""
-    value, rank = F.col("value"), F.col("rank")
-    # The band is declared not null, or the join would filter one of the two readers of these counts,
-    # which could then no longer share their scan and shuffle.
-    band = F.zeroifnull(F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_LOG_UNIT))
-    counts = (
-        rows.select(F.posexplode(F.array(*[F.col(name).cast("double") for name in columns])).alias("place", "value"))
-        .where(is_finite(value))
-        .groupBy("place", "value")
-        .agg(F.count("*").alias("copies"))
-        .withColumn("band", band)
-    )
-
-    whole_column = Window.partitionBy("place")
-    wanted_bands = (
-        counts.groupBy("place", "band")
-        .agg(F.sum("copies").alias("band_rows"), F.sum(value * F.col("copies")).alias("band_sum"))
-        .withColumns(
-            {
-                "n": F.sum("band_rows").over(whole_column),
-                "total": F.sum("band_sum").over(whole_column),
-                "before": F.sum("band_rows").over(whole_column.orderBy("band")) - F.col("band_rows"),
-            }
-        )
-        .select("*", stacked({"label": label, "rank": position} for label, position in ranks.items()))
-        .where((rank - F.col("before")).between(1, F.col("band_rows")))
-    )
-
-    through = F.col("before") + F.sum("copies").over(Window.partitionBy("place", "label").orderBy("value"))
-    return (
-        counts.join(F.broadcast(wanted_bands), ["place", "band"])
-        .withColumn("through", through)
-        .where(rank.between(F.col("through") - F.col("copies") + 1, F.col("through")))
-        .select(
-            F.get(F.lit(list(columns)), "place").alias("column"),
-            "label",
-            "value",
-            (F.col("n") - F.col("through")).alias("rows_above"),
-            "n",
-            (F.col("total") / F.col("n")).alias("mean"),
-        )
-    )
+def _values_at(rows: DataFrame, columns: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
+    """The values at ``ranks``, which are SQL expressions of a column's number of values ``n``."""
+    values = rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("place", "value"))
+    wanted = ", ".join(f"named_struct('label', '{label}', 'rank', {rank})" for label, rank in ranks.items())
+    found = rows.sparkSession.sql(_VALUES_AT_RANKS.replace("$wanted", wanted), values=values)
+    return found.withColumn("place", F.get(F.lit(list(columns)), "place")).withColumnRenamed("place", "column")

@@ -59,7 +59,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         F.when(field["misfit"].isNotNull(), "field_count")
         .when(reduce(or_, [field[name].isNotNull() & F.isnull(name) for name in _NUMBER_FIELDS]), "bad_number")
         .when(reduce(or_, [F.isnull(name) for name in _KEY_FIELDS]), "missing_key")
-        .when(event_timestamp(F.col("event_time")).isNull(), "bad_time")
+        .when(event_timestamp().isNull(), "bad_time")
     )
     return (
         lines.where(IS_DATA_LINE)

@@ -55,7 +55,7 @@ def monthly_brand_funnel(events: DataFrame) -> DataFrame:
             estimate_distinct("user_session").alias("session_count"),
             estimate_distinct("user_id").alias("user_count"),
         )
-        .withColumn("year_month", year_month(F.col("year_month")))
+        .withColumn("year_month", year_month("year_month"))
     )
 
 

@@ -76,7 +76,7 @@ def audit_quality(raw: DataFrame, folder: str) -> DataFrame:
         return section
 
     def price_section() -> DataFrame:
-        return written(prices.price_rules(raw, prices.extreme_threshold(raw)), "price_rules")
+        return written(prices.price_rules(raw), "price_rules")
 
     def skew_section(column: str) -> DataFrame:
         return written(profiling.top_values(raw, column), _SKEW_REPORTS[column])

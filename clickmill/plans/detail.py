@@ -68,11 +68,8 @@ def store_by_date_and_type(detail: DataFrame, path: str) -> DataFrame:
 
 def flag_price_outliers(events: DataFrame, path: str) -> DataFrame:
     """Store all events with a 0/1 ``price_is_outlier``, and return the outliers with reason and threshold."""
-    threshold = prices.extreme_threshold(events)
-    reason, is_outlier = prices.outlier_reason(threshold), F.col("price_is_outlier") == 1
-    stored = parquet.store(events.withColumn("price_is_outlier", reason.isNotNull().cast("int")), path)
-    count, percent = stored.agg(F.count_if(is_outlier), percent_or_zero(F.count_if(is_outlier), F.count("*"))).first()
-    log.info("%d events (%.4f%%) have an outlying price; the threshold is %s", count, percent, threshold)
-    return stored.where(is_outlier).select(
-        *events.columns, reason.alias("reason"), F.lit(threshold).cast("double").alias("threshold")
-    )
+    flagged = prices.with_outlier_reason(events).withColumn("price_is_outlier", F.isnotnull("reason").cast("int"))
+    stored = parquet.store(flagged, path)
+    count, percent = stored.agg(F.count("reason"), percent_or_zero(F.count("reason"), F.count("*"))).first()
+    log.info("%d events (%.4f%%) have an outlying price", count, percent)
+    return stored.where(F.col("price_is_outlier") == 1).drop("price_is_outlier")

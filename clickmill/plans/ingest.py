@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -68,22 +69,22 @@ def validate_lines(lines: DataFrame, folder: str) -> Validation:
     )
 
 
-def file_name_of(month: str) -> str:
-    """The name under which a ``yyyy-MM`` month is delivered."""
-    year, number = month.split("-")
-    return f"{year}-{_MONTH_NAMES[int(number) - 1]}.csv"
+def month_of(file_name: str) -> str | None:
+    """The ``yyyy-MM`` month that a file delivers; None unless its name is exactly that of a monthly file."""
+    found = re.fullmatch(rf"([0-9]{{4}})-({'|'.join(_MONTH_NAMES)})\.csv", file_name)
+    return found and f"{found[1]}-{_MONTH_NAMES.index(found[2]) + 1:02d}"
 
 
-def land_files(delivery: str, raw: LandedRawTable, months: Sequence[str], tolerance: int = SIZE_TOLERANCE) -> Landing:
-    """Copy the files of the expected ``months`` into the raw table, unless they are there already.
+def land_files(delivery: str, raw: LandedRawTable, months: Sequence[str] = (), tolerance: int = SIZE_TOLERANCE) -> Landing:
+    """Copy the monthly files, or those of the listed ``months``, into the raw table unless they are there.
 
     File sizes decide, so an unchanged file isn't read at all. The others are copied block by block
     on all executors, without a shuffle.
     """
     spark = raw.spark
-    month_of = {file_name_of(month): month for month in months}
     files = deliveries.list_files(spark, delivery)
-    paths = {month_of[name]: path for name, path in files.items() if name in month_of}
+    wanted = {name: month for name in files if (month := month_of(name)) and (not months or month in months)}
+    paths = {month: files[name] for name, month in wanted.items()}
     landed = raw.sizes()
 
     def outcome(month: str) -> str:
@@ -91,7 +92,7 @@ def land_files(delivery: str, raw: LandedRawTable, months: Sequence[str], tolera
             return "added"
         return "replaced" if abs(filesystem.size_bytes(spark, paths[month]) - landed[month]) >= tolerance else "skipped"
 
-    landing = Landing({month: outcome(month) for month in paths}, [name for name in files if name not in month_of])
+    landing = Landing({month: outcome(month) for month in paths}, [name for name in files if name not in wanted])
     copies = [
         spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"), F.lit(month).alias("dt_month"))
         for month, path in paths.items()

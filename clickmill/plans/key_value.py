@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill import schema
+from clickmill.functions.reshape import no_rows
 from clickmill.operators import metric_keys, profiles
 from clickmill.session import materialize, side_by_side
 from clickmill.sources import parquet
@@ -47,6 +48,18 @@ def publish_profiles(buyers: DataFrame, clusters: DataFrame, path: str) -> DataF
     return _put(SwappedTable(buyers.sparkSession, path, schema.PROFILE_STORE), profiles.to_profiles(buyers, clusters))
 
 
+def publish_all(store: MetricStore, folder: str) -> None:
+    """Publish whichever metric tables exist to the stores ``funnel``, ``retention`` and ``profiles`` in a folder."""
+    if store.has("funnel_stats"):
+        publish_funnel(store.read("funnel_stats"), f"{folder}/funnel")
+    if store.has("user_retention"):
+        publish_retention(store.read("user_retention"), f"{folder}/retention")
+    if store.has("user_segments"):
+        has_clusters = store.has("user_clusters")
+        clusters = store.read("user_clusters") if has_clusters else no_rows(store.spark, schema.CLUSTERED_BUYERS)
+        publish_profiles(store.read("user_segments"), clusters, f"{folder}/profiles")
+
+
 def refresh_profiles(buyers: DataFrame, path: str, *, inherited: DataFrame | None = None) -> DataFrame:
     """Upsert fresh scores into the profile store, and return its rows with their ``change_kind``.
 

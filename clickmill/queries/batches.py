@@ -8,8 +8,7 @@ from clickmill.plans.daily_batch import DailyBatch
 from clickmill.plans.full_history import refresh_all_metrics, run_full_history
 from clickmill.plans.verification import verify_metrics
 from clickmill.queries import sql_parts as sql
-from clickmill.queries.common import BASELINE_DAY, dated_log, detail_rows, new_metric_folder, new_raw_table
-from clickmill.queries.ingest import unpacked
+from clickmill.queries.common import BASELINE_DAY, dated_log, detail_rows, new_metric_folder, new_raw_table, unpacked
 from clickmill.session import run_folder
 from clickmill.sources.inputs import read_log
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.operators import dashboard, kpis
-from clickmill.operators.audience import Measures, any_event
-from clickmill.operators.funnel import funnel_table
+from clickmill.operators.funnel import brand_sessions
 from clickmill.operators.skew import salted_count
+from clickmill.operators.top_brands import top_brands_without_repeats
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import detail_rows, unique_events
 from clickmill.sources.inputs import read_input, read_log
@@ -111,10 +111,5 @@ FROM events LEFT JOIN brand_dim ON events.brand = brand_dim.brand GROUP BY 1, 2,
 
 
 def _brand_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As much of the cleaned log's funnel table as the brand page reads: sessions per top brand."""
-    return funnel_table(
-        read_log(spark, data_dir),
-        rank_on=unique_events(spark, data_dir),
-        dimensions=["brand"],
-        measures=Measures(sessions={"session_count": any_event()}),
-    )
+    raw = read_log(spark, data_dir)
+    return brand_sessions(raw, top_brands_without_repeats(raw))

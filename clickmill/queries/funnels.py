@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.operators import funnel, profiles, sketches
 from clickmill.plans import metrics
 from clickmill.queries import sql_parts as sql
-from clickmill.queries.common import dated_log, new_metric_folder, new_warehouse, unique_events, warehouse_rows
+from clickmill.queries.common import dated_log, new_metric_folder, new_warehouse, warehouse_rows
 from clickmill.session import materialize, run_folder
 from clickmill.sources import csv_files
 from clickmill.sources.inputs import read_input, read_log
@@ -15,8 +15,7 @@ from clickmill.sources.inputs import read_input, read_log
 
 def funnel_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored funnel of the cleaned log: sessions and users per event type overall, per day and per top brand."""
-    events = dated_log(spark, data_dir)
-    return metrics.refresh_funnel(events, new_metric_folder(spark), rank_on=unique_events(spark, data_dir))
+    return metrics.refresh_funnel(dated_log(spark, data_dir), new_metric_folder(spark), has_repeats=True)
 
 
 FUNNEL_STATS_SQL = f"{sql.LOG} SELECT * FROM {sql.funnel('events')}"

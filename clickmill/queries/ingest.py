@@ -11,7 +11,7 @@ from clickmill.operators.profiling import value_counts
 from clickmill.operators.raw_lines import line_counts
 from clickmill.plans import ingest
 from clickmill.queries import sql_parts as sql
-from clickmill.queries.common import MONTHS, new_raw_table, new_warehouse
+from clickmill.queries.common import MONTHS, new_raw_table, new_warehouse, unpacked
 from clickmill.schema import PURCHASE
 from clickmill.session import run_folder
 from clickmill.sources import deliveries
@@ -19,11 +19,6 @@ from clickmill.sources.inputs import read_input, read_log
 from clickmill.sources.raw_tables import LandedRawTable
 
 
-def unpacked(spark: SparkSession, data_dir: str, archive: str = "raw_file_lines") -> str:
-    """A new folder with the files of an archived delivery."""
-    return deliveries.unpack(read_input(spark, data_dir, archive), run_folder(spark, "delivery"))
-
-
 def month_extract(spark: SparkSession, data_dir: str, month: str = "2019-10") -> DataFrame:
     """One month's events from all delivered CSV files, typed, stored as Parquet and read back."""
     return ingest.extract_month(spark, unpacked(spark, data_dir), run_folder(spark, "month"), month)

@@ -10,6 +10,7 @@ from clickmill.functions.events import is_stage
 from clickmill.operators import clustering, profiles
 from clickmill.operators.funnel import funnel_table
 from clickmill.operators.retention import FOLLOWED_DAYS, cohort_retention
+from clickmill.operators.top_brands import top_brands
 from clickmill.plans import key_value
 from clickmill.plans.buyers import eight_segments
 from clickmill.queries import sql_parts as sql
@@ -20,8 +21,8 @@ from clickmill.sources.inputs import read_input
 
 def funnel_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse funnel as stored rows keyed by dimension, date, stage and brand."""
-    funnel = funnel_table(warehouse_rows(spark, data_dir).where(is_stage()))
-    return key_value.publish_funnel(funnel, run_folder(spark, "funnel-store")).rows
+    stages = warehouse_rows(spark, data_dir).where(is_stage())
+    return key_value.publish_funnel(funnel_table(stages, top_brands(stages)), run_folder(spark, "funnel-store")).rows
 
 
 FUNNEL_STORE_ROWS_SQL = f"""{sql.WAREHOUSE}

@@ -11,7 +11,8 @@ from clickmill.operators import dashboard, kpis, sketches
 from clickmill.operators.funnel import funnel_table
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import dated_log, detail_rows, unique_events, warehouse_rows
-from clickmill.session import materialize, run_folder
+from clickmill.queries.funnels import funnel_stats_warehouse
+from clickmill.session import run_folder
 from clickmill.sources import parquet
 
 
@@ -48,7 +49,7 @@ def kpi_overview(
     spark: SparkSession, data_dir: str, start: date = date(2019, 11, 1), end: date = date(2019, 11, 30)
 ) -> DataFrame:
     """The overview cards for the whole log, for all days, and for a range of days."""
-    funnel = funnel_table(dated_log(spark, data_dir).where(is_stage()), dimensions=["global", "daily"])
+    funnel = funnel_table(dated_log(spark, data_dir).where(is_stage()))
     return dashboard.overview_cards(funnel, start, end)
 
 
@@ -73,7 +74,7 @@ def approx_uniques_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per stage of the warehouse funnel, the distinct counts beside the sums of the daily ones."""
     stages = warehouse_rows(spark, data_dir).where(is_stage())
-    return dashboard.stage_totals(funnel_table(stages, dimensions=["global", "daily"]))
+    return dashboard.stage_totals(funnel_table(stages))
 
 
 FUNNEL_DAILY_TOTALS_SQL = f"""{sql.WAREHOUSE}
@@ -86,7 +87,7 @@ WHERE overall.dimension = 'global' AND days.dimension = 'daily' GROUP BY ALL
 
 def dashboard_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date bounds and the brands that the pages' filters offer, from the warehouse funnel."""
-    return dashboard.filter_options(materialize(funnel_table(warehouse_rows(spark, data_dir).where(is_stage()))))
+    return dashboard.filter_options(funnel_stats_warehouse(spark, data_dir))
 
 
 DASHBOARD_FILTER_OPTIONS_SQL = f"""{sql.LOG}

@@ -164,5 +164,7 @@ WITH fields AS (
      file_events AS (
          SELECT *, f[1] AS event_time, f[2] AS event_type, {_INTEGER_FIELDS[3]} AS product_id,
                 {_INTEGER_FIELDS[4]} AS category_id, f[5] AS category_code, f[6] AS brand,
-                try_cast(f[7] AS DOUBLE) AS price, {_INTEGER_FIELDS[8]} AS user_id, f[9] AS user_session
+                CASE WHEN regexp_full_match(f[7], '{DECIMAL_NUMBER}|NaN|-?Inf(inity)?')
+                     THEN try_cast(f[7] AS DOUBLE) END AS price,
+                {_INTEGER_FIELDS[8]} AS user_id, f[9] AS user_session
          FROM fields)"""

@@ -7,18 +7,28 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 from clickmill.functions.reshape import no_rows
 from clickmill.schema import column_names
+from clickmill.session import setting
 from clickmill.sources import filesystem
 
 # The folder name under which Spark stores a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def read(spark: SparkSession, path: str, schema: str | StructType, folders: Sequence[str] = ()) -> DataFrame:
+    """The table at ``path`` under a declared schema, or only some of its partition ``folders``."""
+    # Left alone, Spark lists a table with one task per partition, and starting those takes longer than listing.
+    with setting(spark, _LISTING_TASKS, str(spark.sparkContext.defaultParallelism)):
+        return spark.read.schema(schema).option("basePath", path).parquet(*(folders or [path]))
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The table at ``path``; no rows if nothing was written there yet."""
-    return spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else no_rows(spark, schema)
+    return read(spark, path, schema) if filesystem.exists(spark, path) else no_rows(spark, schema)
 
 
 def gathered_by(rows: DataFrame, *partitions: str) -> DataFrame:
@@ -40,7 +50,7 @@ def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataF
     """Replace the table at ``path``, and return it as stored."""
     arranged = gathered_by(rows, *partition_by) if partition_by else rows
     replacing_all(arranged).parquet(path, partitionBy=list(partition_by))
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 
 @dataclass(frozen=True)
@@ -63,9 +73,7 @@ class DatedTable:
         """The rows of some days. Unlike a filter on :meth:`read`, this doesn't even list the other folders."""
         wanted = [f"{self.path}/dt={day or _NULL_PARTITION}" for day in days]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders)
+        return read(self.spark, self.path, self.schema, folders) if folders else no_rows(self.spark, self.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files; no existing file is touched."""
@@ -109,6 +117,4 @@ class SwappedTable:
         return self.read().join(rows.select(key), key, "left_anti").unionByName(rows)
 
     def _read(self, version: int) -> DataFrame:
-        if not version:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.folder(version))
+        return read(self.spark, self.folder(version), self.schema) if version else no_rows(self.spark, self.schema)

@@ -36,7 +36,7 @@ class BotAlerts(StreamJob):
         return (
             messages.where(F.col("user_session").isNotNull())
             .groupBy("user_session")
-            .agg(F.count("*").alias("event_count"), F.max(event_timestamp(F.col("event_time"))).alias("last_time"))
+            .agg(F.count("*").alias("event_count"), F.max(event_timestamp()).alias("last_time"))
             .where(F.col("event_count") > self.threshold)
         )
 

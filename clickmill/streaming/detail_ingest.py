@@ -33,7 +33,7 @@ class DetailIngest(StreamJob):
     max_delay: timedelta = MAX_DELAY
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return messages.withColumn("reason", refusal(event_timestamp(F.col("event_time")), self.max_delay))
+        return messages.withColumn("reason", refusal(event_timestamp(), self.max_delay))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         refused = batch.where(F.col("reason").isNotNull()).withColumn("batch_id", F.lit(batch_id))

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill import schema
-from clickmill.functions.events import is_stage, is_type, purchase_cents
+from clickmill.functions.events import each_member, is_stage, is_type, purchase_cents
 from clickmill.functions.money import amount_or_zero, from_cents
-from clickmill.functions.reshape import named, stacked
+from clickmill.functions.reshape import named
 from clickmill.functions.times import hour_start
 from clickmill.operators.cleaning import with_date
 from clickmill.operators.rfm import buyer_purchases, buyer_totals
@@ -53,10 +53,7 @@ class DailyFunnel(LiveTotals):
     """
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        members = stacked(
-            [{"user_session": F.col("user_session"), "user_id": None}, {"user_session": None, "user_id": F.col("user_id")}]
-        )
-        return with_date(messages.where(is_stage())).dropna(subset="dt").select("dt", "event_type", members)
+        return with_date(messages.where(is_stage())).dropna(subset="dt").select("dt", "event_type", each_member())
 
     @property
     def running(self) -> RunningTotals:
@@ -81,7 +78,7 @@ class HourlyKpis(LiveTotals):
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         timely = with_date(messages).where(refusal(F.col("event_timestamp"), self.max_delay).isNull())
-        return timely.select(*EVENT_COLUMNS, hour_start(F.col("event_timestamp")).alias("hour_start"), "dt")
+        return timely.select(*EVENT_COLUMNS, hour_start("event_timestamp").alias("hour_start"), "dt")
 
     @property
     def running(self) -> RunningTotals:
