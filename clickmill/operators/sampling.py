@@ -31,7 +31,7 @@ def sample_rows(rows: DataFrame, size: int, seed: int = SEED) -> DataFrame:
         rows.groupBy(*rows.columns)
         .agg(F.count("*").alias("copies"))
         .withColumn("draw", F.xxhash64(F.lit(seed), *rows.columns))
-        .withColumn("lot", F.pmod("draw", F.lit(_LOTS)))
+        .withColumn("lot", F.col("draw").bitwiseAND(_LOTS - 1))
     )
     in_lot_order = Window.orderBy("lot")
     all_lots = in_lot_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

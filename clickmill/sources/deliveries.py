@@ -14,6 +14,11 @@ from clickmill.sources import filesystem
 
 _IN_PARTS = "file_name="
 
+# Spark gives a plain file's name as it stands in a URI. Few names need the decoding, which is slow.
+_PLAIN_NAME = """if(
+    contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), _metadata.file_name
+) AS file_name"""
+
 
 def unpack(archive: DataFrame, folder: str) -> str:
     """Restore a delivery from a table of its lines into a new ``folder``, and return that."""
@@ -34,7 +39,7 @@ def read_lines(spark: SparkSession, delivery: str) -> DataFrame:
     if any(entry.startswith(_IN_PARTS) for entry in filesystem.list_names(spark, delivery)):
         lines = spark.read.schema("line_text string, file_name string").text(delivery, lineSep="\n")
         return lines.select("file_name", "line_text")
-    return spark.read.text(delivery).select("_metadata.file_name", F.col("value").alias("line_text"))
+    return spark.read.text(delivery).selectExpr(_PLAIN_NAME, "value AS line_text")
 
 
 def read_numbered_lines(spark: SparkSession, delivery: str) -> DataFrame:
@@ -44,10 +49,11 @@ def read_numbered_lines(spark: SparkSession, delivery: str) -> DataFrame:
     to that. Only one row per block is ever ordered.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(delivery).select(
-        *[f"_metadata.{field}" for field in ("file_name", *block)],
-        F.monotonically_increasing_id().alias("position"),
-        F.col("value").alias("line_text"),
+    lines = spark.read.text(delivery).selectExpr(
+        _PLAIN_NAME,
+        *[f"_metadata.{field}" for field in block],
+        "monotonically_increasing_id() AS position",
+        "value AS line_text",
     )
     through = F.sum("lines").over(Window.partitionBy("file_path").orderBy("file_block_start"))
     offsets = (
