@@ -30,7 +30,13 @@ log = logging.getLogger(__name__)
 Args = argparse.Namespace
 Job = Callable[[SparkSession, Args], DataFrame | None]
 
-_STREAMS = {"detail": DetailIngest, "funnel": DailyFunnel, "hourly": HourlyKpis, "buyers": BuyerTotals, "bots": BotAlerts}
+_STREAMS = {
+    "detail": DetailIngest,
+    "funnel": DailyFunnel,
+    "hourly": HourlyKpis,
+    "buyers": BuyerTotals,
+    "bots": BotAlerts,
+}
 _RAW_LAYOUTS = {"landed": LandedRawTable, "csv": CsvRawTable}
 _ROWS_SHOWN = 50
 
@@ -162,7 +168,7 @@ def load(spark: SparkSession, args: Args) -> None:
     detail.load_warehouse_detail(raw.read(args.months), raw.warehouse, args.bot_threshold)
 
 
-@_command("raw", "warehouse", "--as-of", "--database", "--layout", "--month", "--bot-threshold", "--metrics-only", "--run-id")
+@_command(*_COMMANDS[load], "--as-of", "--metrics-only", "--run-id")
 def daily(spark: SparkSession, args: Args) -> DataFrame:
     """Run the daily warehouse batch."""
     batch = DailyBatch(_raw_table(spark, args), args.as_of, months=args.months, bot_threshold=args.bot_threshold)
@@ -173,7 +179,8 @@ def daily(spark: SparkSession, args: Args) -> DataFrame:
 def segment(spark: SparkSession, args: Args) -> None:
     """Replace the warehouse's eight-segment buyer table and its cluster table."""
     warehouse = _warehouse(spark, args)
-    buyers.refresh_clusters(buyers.refresh_eight_segments(buyers.current_buyers(warehouse.detail()), warehouse), warehouse)
+    segmented = buyers.refresh_eight_segments(buyers.current_buyers(warehouse.detail()), warehouse)
+    buyers.refresh_clusters(segmented, warehouse)
 
 
 @_command("metrics", "output", "--database", "--force")
@@ -200,7 +207,8 @@ def publish(spark: SparkSession, args: Args) -> None:
 def stream(spark: SparkSession, args: Args) -> DataFrame:
     """Run a streaming job on the live feed, resuming where it stopped."""
     job = _STREAMS[args.job](spark, args.output)
-    job.start(inputs.stream_input(spark, args.data_dir, "behavior_feed", args.files_per_batch), args.every).awaitTermination()
+    feed = inputs.stream_input(spark, args.data_dir, "behavior_feed", args.files_per_batch)
+    job.start(feed, args.every).awaitTermination()
     return job.table()
 
 

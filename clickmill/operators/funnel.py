@@ -33,10 +33,11 @@ def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
     names, ids = F.lit(list(brands)).cast("array<string>"), list(_BASES.values())
     # Bit 0 stands for any brand or none, and bit i for the i-th brand.
     marked = events.withColumn("place", F.zeroifnull(F.array_position(names, F.col("brand"))))
-    member_days = marked.groupingSets([["event_type", "dt", member] for member in ids], "event_type", "dt", *ids).agg(
+    by_day, by_member = ["event_type", "dt"], ["event_type", *ids]
+    member_days = marked.groupingSets([[*by_day, member] for member in ids], *by_day, *ids).agg(
         F.expr("bit_or(shiftleft(1L, int(place)) | 1) AS bits")
     )
-    days_and_members = member_days.groupingSets([["event_type", "dt"], ["event_type", *ids]], "event_type", "dt", *ids).agg(
+    days_and_members = member_days.groupingSets([by_day, by_member], *by_day, *ids).agg(
         F.expr("grouping(dt) = 0 AS is_day"),
         F.expr("if(grouping(dt) = 0, 1, bit_or(bits)) AS bits"),
         F.count("user_session").alias("sessions"),
@@ -103,7 +104,11 @@ def conversion_rates(events: DataFrame) -> DataFrame:
 def ordered_path(detail: DataFrame) -> DataFrame:
     """How many sessions and users go from a view to a cart to a purchase in time order."""
     reached = _stages_reached(detail).agg(
-        *[F.count(F.when(F.col(stage), F.col(ids))).alias(f"{basis}_{stage}") for basis, ids in _BASES.items() for stage in STAGES]
+        *[
+            F.count(F.when(F.col(stage), F.col(ids))).alias(f"{basis}_{stage}")
+            for basis, ids in _BASES.items()
+            for stage in STAGES
+        ]
     )
     return reached.select(
         stacked(
@@ -142,7 +147,8 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
     in_doubt = spans.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
     carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "event_timestamp").distinct()
     completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"event_timestamp {in_span}")
-    return settled.union(completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")).toDF(*ids, *STAGES)
+    resolved = completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")
+    return settled.union(resolved).toDF(*ids, *STAGES)
 
 
 def _time_of(stage: str) -> Column:

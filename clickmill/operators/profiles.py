@@ -72,7 +72,9 @@ def stored_clusters(store: DataFrame, clusters: int) -> DataFrame:
     return members.select(*measures, cluster_id.try_cast("int").alias("prediction")).dropna()
 
 
-def search(profiles: DataFrame, id_part: str = "", segments: Sequence[str] = (), limit: int = SEARCH_LIMIT) -> DataFrame:
+def search(
+    profiles: DataFrame, id_part: str = "", segments: Sequence[str] = (), limit: int = SEARCH_LIMIT
+) -> DataFrame:
     """The biggest spenders among typed profiles, by a piece of their id and by segment.
 
     An empty ``id_part`` or ``segments`` doesn't filter.

@@ -21,14 +21,17 @@ WITH counts AS (
          SELECT place, value, count(*) AS copies, zeroifnull(floor(signum(value) * log1p(abs(value)) * 4096)) AS band
          FROM {values} WHERE abs(value) < double('inf') GROUP BY place, value),
      bands AS (
-         SELECT place, band, sum(copies) AS band_rows, sum(value * copies) AS band_sum FROM counts GROUP BY place, band),
+         SELECT place, band, sum(copies) AS band_rows, sum(value * copies) AS band_sum
+         FROM counts GROUP BY place, band),
      ladder AS (
          SELECT *, sum(band_rows) OVER (PARTITION BY place) AS n, sum(band_sum) OVER (PARTITION BY place) AS total,
                 sum(band_rows) OVER (PARTITION BY place ORDER BY band) - band_rows AS before
          FROM bands),
-     wanted AS (SELECT * FROM (SELECT *, inline(array($wanted)) FROM ladder) WHERE rank - before BETWEEN 1 AND band_rows),
+     wanted AS (
+         SELECT * FROM (SELECT *, inline(array($wanted)) FROM ladder) WHERE rank - before BETWEEN 1 AND band_rows),
      ordered AS (
-         SELECT /*+ BROADCAST(wanted) */ *, before + sum(copies) OVER (PARTITION BY place, label ORDER BY value) AS through
+         SELECT /*+ BROADCAST(wanted) */ *,
+                before + sum(copies) OVER (PARTITION BY place, label ORDER BY value) AS through
          FROM counts JOIN wanted USING (place, band))
 SELECT place, label, value, n - through AS rows_above, n, total / n AS mean
 FROM ordered WHERE rank BETWEEN through - copies + 1 AND through

@@ -102,4 +102,5 @@ def load_model(spark: SparkSession, path: str) -> ClusterModel:
     saved = reports.read_json(spark, path)
     if saved is None:
         raise FileNotFoundError(f"The cluster model {path} does not exist.")
-    return ClusterModel(Scaling(**saved["scaling"]), {int(number): centre for number, centre in saved["centres"].items()})
+    centres = {int(number): centre for number, centre in saved["centres"].items()}
+    return ClusterModel(Scaling(**saved["scaling"]), centres)

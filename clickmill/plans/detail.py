@@ -20,7 +20,9 @@ from clickmill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def build_detail(raw: DataFrame, path: str, *, deduplicate: bool = True, bot_threshold: int | None = None) -> DatedTable:
+def build_detail(
+    raw: DataFrame, path: str, *, deduplicate: bool = True, bot_threshold: int | None = None
+) -> DatedTable:
     """Clean raw events into the date-partitioned detail table at ``path``, replacing what was there."""
     table, written = DatedTable(raw.sparkSession, path, schema.DETAIL), Observation()
     rows = parquet.gathered_by(clean(raw, deduplicate=deduplicate, bot_threshold=bot_threshold), "dt")

@@ -57,7 +57,8 @@ class RunningTotals:
     def add(self, rows: DataFrame) -> None:
         """Count those ``rows`` that weren't counted before. Totals that they don't touch are carried over."""
         load_no = self.totals.version() + 1
-        offered = append_missing(self.ledger, rows.distinct().withColumn("load_no", F.lit(load_no)), rows.columns).offered
+        numbered = rows.distinct().withColumn("load_no", F.lit(load_no).cast("bigint"))
+        offered = append_missing(self.ledger, numbered, rows.columns).offered
         waiting = self.ledger.read_days(offered).where(F.col("load_no") == load_no)
         changes = materialize(self.summarise(waiting))
         change_count = changes.count()

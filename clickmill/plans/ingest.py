@@ -75,7 +75,9 @@ def month_of(file_name: str) -> str | None:
     return found and f"{found[1]}-{_MONTH_NAMES.index(found[2]) + 1:02d}"
 
 
-def land_files(delivery: str, raw: LandedRawTable, months: Sequence[str] = (), tolerance: int = SIZE_TOLERANCE) -> Landing:
+def land_files(
+    delivery: str, raw: LandedRawTable, months: Sequence[str] = (), tolerance: int = SIZE_TOLERANCE
+) -> Landing:
     """Copy the monthly files, or those of the listed ``months``, into the raw table unless they are there.
 
     File sizes decide, so an unchanged file isn't read at all. The others are copied block by block

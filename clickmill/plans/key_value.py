@@ -69,7 +69,8 @@ def refresh_profiles(buyers: DataFrame, path: str, *, inherited: DataFrame | Non
     stored = table.read() if inherited is None or table.version() else inherited
     merged = materialize(profiles.upsert_scores(stored, buyers))
     table.replace(_in_key_order(merged))
-    log.info("Profiles: %s", dict.fromkeys(profiles.CHANGE_KINDS, 0) | dict(merged.groupBy("change_kind").count().collect()))
+    counts = dict(merged.groupBy("change_kind").count().collect())
+    log.info("Profiles: %s", {kind: counts.get(kind, 0) for kind in profiles.CHANGE_KINDS})
     return merged
 
 

@@ -20,7 +20,8 @@ def store_both(raw: DataFrame, folder: str) -> tuple[DataFrame, DatedTable]:
     """Store all events as CSV and the distinct ones as a detail table, and return both copies."""
     spark, events = raw.sparkSession, raw.select(*schema.EVENT_COLUMNS)
     _, detail = side_by_side(
-        spark, [lambda: csv_files.write_parts(events, f"{folder}/csv"), lambda: build_detail(events, f"{folder}/parquet")]
+        spark,
+        [lambda: csv_files.write_parts(events, f"{folder}/csv"), lambda: build_detail(events, f"{folder}/parquet")],
     )
     return csv_files.read(spark, f"{folder}/csv", schema.EVENT), detail
 

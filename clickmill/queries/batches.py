@@ -62,6 +62,7 @@ UNION ALL SELECT 'funnel_users', event_type, user_count FROM overall
 UNION ALL (SELECT 'retention', concat(cohort_date, '#', period), retention_rate FROM retention
            WHERE period <= 1 ORDER BY cohort_date, period LIMIT 10)
 UNION ALL SELECT 'segment', rfm_segment, count(*) FROM four_segments GROUP BY rfm_segment
-UNION ALL SELECT 'check', 'buyers_not_scored', {sql.ids_with("user_id", "purchase")} - (SELECT count(*) FROM buyers) FROM events
+UNION ALL SELECT 'check', 'buyers_not_scored', {sql.ids_with("user_id", "purchase")} - (SELECT count(*) FROM buyers)
+          FROM events
 UNION ALL SELECT 'check', 'period_zero_not_one', count(*) FROM retention WHERE period = 0 AND retention_rate <> 1
 """

@@ -63,7 +63,8 @@ def brand_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BRAND_PEER_COMPARISON_SQL = f"""{_TOP_BRANDS},
-     sellers AS (SELECT brand, orders, row_number() OVER (ORDER BY orders DESC, brand)::INT AS order_rank FROM brands WHERE sells)
+     sellers AS (SELECT brand, orders, row_number() OVER (ORDER BY orders DESC, brand)::INT AS order_rank
+                 FROM brands WHERE sells)
 SELECT own.brand AS selected_brand, peer.*, own.brand = peer.brand AS is_selected
 FROM sellers AS own JOIN sellers AS peer
   ON peer.order_rank <= CASE WHEN own.order_rank <= 6 THEN 6 ELSE 5 END OR own.brand = peer.brand

@@ -24,7 +24,21 @@ from clickmill.queries import (
     streams,
 )
 
-_TOPICS = (ingest, detail, quality, funnels, retention, buyers, clusters, kpis, brands, key_value, serving, batches, streams)
+_TOPICS = (
+    ingest,
+    detail,
+    quality,
+    funnels,
+    retention,
+    buyers,
+    clusters,
+    kpis,
+    brands,
+    key_value,
+    serving,
+    batches,
+    streams,
+)
 
 
 class Query(NamedTuple):

@@ -93,7 +93,8 @@ _R, _F, _M = (
 )
 BEST_CLUSTER_RADAR_SQL = f"""{sql.PROFILES},
      means AS (SELECT prediction, {_MEANS} FROM profiles WHERE prediction >= 0 GROUP BY prediction),
-     axes AS (SELECT prediction, 100 - {_R} AS r, {_F} AS f, {_M} AS m, 0.30 * r + 0.35 * f + 0.35 * m AS score FROM means)
+     axes AS (SELECT prediction, 100 - {_R} AS r, {_F} AS f, {_M} AS m, 0.30 * r + 0.35 * f + 0.35 * m AS score
+              FROM means)
 SELECT prediction, score, row_number() OVER (ORDER BY score DESC, prediction) = 1 AS is_best, round(r, 1) AS activity,
        round(f, 1) AS purchase_rate, round(m, 1) AS spending, round((r + f) / 2, 1) AS loyalty,
        round((f + m) / 2, 1) AS potential

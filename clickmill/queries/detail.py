@@ -89,7 +89,8 @@ DWD_PARTITION_REPLACE_SQL = f"""{sql.LOG}, resent AS {sql.without_bots(sql.dated
 SELECT dt, loaded_from, count(*) AS row_count, count(*) FILTER (WHERE price <= 0) AS illegal_price_count,
        {sql.GMV} AS purchase_amount
 FROM (SELECT *, 'resent' AS loaded_from FROM resent
-      UNION ALL SELECT *, 'first' FROM humans WHERE NOT EXISTS (FROM resent WHERE resent.dt IS NOT DISTINCT FROM humans.dt))
+      UNION ALL SELECT *, 'first' FROM humans
+                WHERE NOT EXISTS (FROM resent WHERE resent.dt IS NOT DISTINCT FROM humans.dt))
 GROUP BY dt, loaded_from
 """
 
@@ -144,7 +145,8 @@ def event_report_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENT_REPORT_LABELS_SQL = f"""{sql.LOG}
-SELECT {sql.NINE}, dt, strftime(dt, '%G-W%V') AS iso_week, strftime(dt, '%Y-%m') AS year_month, hour(ts)::INT AS hour_of_day,
+SELECT {sql.NINE}, dt, strftime(dt, '%G-W%V') AS iso_week, strftime(dt, '%Y-%m') AS year_month,
+       hour(ts)::INT AS hour_of_day,
        coalesce(brand, 'unknown brand') AS brand_display, (brand IS NULL)::INT AS brand_is_null
 FROM events
 """
@@ -170,7 +172,8 @@ def dws_product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DWS_PRODUCT_DAILY_SQL = f"""{sql.LOG}
-SELECT dt, product_id, {_STAGE_COUNTS}, count(DISTINCT user_id) AS user_count, count(DISTINCT user_session) AS session_count,
+SELECT dt, product_id, {_STAGE_COUNTS}, count(DISTINCT user_id) AS user_count,
+       count(DISTINCT user_session) AS session_count,
        {sql.ids_with("user_id", "purchase")} AS buyer_count, {sql.GMV} AS purchase_amount
 FROM events WHERE dt IS NOT NULL AND product_id IS NOT NULL GROUP BY dt, product_id
 """

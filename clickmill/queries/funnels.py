@@ -82,12 +82,14 @@ FUNNEL_ORDERED_PATH_SQL = f"""{sql.LOG},
      steps AS (
          SELECT unnest(['session', 'user']) AS basis, unnest([user_session, user_id::VARCHAR]) AS id, event_type, ts
          FROM raw WHERE ts IS NOT NULL),
-     viewed AS (SELECT basis, id, min(ts) AS since FROM steps WHERE event_type = 'view' AND id IS NOT NULL GROUP BY ALL),
+     viewed AS (
+         SELECT basis, id, min(ts) AS since FROM steps WHERE event_type = 'view' AND id IS NOT NULL GROUP BY ALL),
      carted AS (
          SELECT basis, id, min(ts) AS since FROM steps JOIN viewed USING (basis, id)
          WHERE event_type = 'cart' AND ts >= viewed.since GROUP BY ALL),
      bought AS (
-         SELECT DISTINCT basis, id FROM steps JOIN carted USING (basis, id) WHERE event_type = 'purchase' AND ts >= since),
+         SELECT DISTINCT basis, id FROM steps JOIN carted USING (basis, id)
+         WHERE event_type = 'purchase' AND ts >= since),
      counts AS (
          SELECT name AS basis, (SELECT count(*) FROM viewed WHERE viewed.basis = name) AS v,
                 (SELECT count(*) FROM carted WHERE carted.basis = name) AS c,

@@ -33,13 +33,15 @@ def raw_file_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RAW_FILE_LINE_COUNTS_SQL = """
-SELECT file_name, count(*) AS line_count FROM raw_file_lines WHERE ends_with(file_name, '.csv') GROUP BY ROLLUP (file_name)
+SELECT file_name, count(*) AS line_count
+FROM raw_file_lines WHERE ends_with(file_name, '.csv') GROUP BY ROLLUP (file_name)
 """
 
 
 def raw_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every delivered line that can't be read under the schema, with the reason."""
-    return ingest.validate_lines(read_input(spark, data_dir, "raw_file_lines"), run_folder(spark, "validation")).rejected
+    lines = read_input(spark, data_dir, "raw_file_lines")
+    return ingest.validate_lines(lines, run_folder(spark, "validation")).rejected
 
 
 RAW_FILE_VALIDATION_SQL = f"""{sql.FILE_EVENTS}
@@ -47,7 +49,8 @@ SELECT * FROM (
     SELECT file_name, line_no, CASE
         WHEN len(f) <> 9 THEN 'field_count'
         WHEN f[3] IS NOT NULL AND product_id IS NULL OR f[4] IS NOT NULL AND category_id IS NULL
-          OR f[8] IS NOT NULL AND user_id IS NULL OR NOT regexp_full_match(f[7], '{sql.DECIMAL_NUMBER}') THEN 'bad_number'
+          OR f[8] IS NOT NULL AND user_id IS NULL
+          OR NOT regexp_full_match(f[7], '{sql.DECIMAL_NUMBER}') THEN 'bad_number'
         WHEN event_time IS NULL OR event_type IS NULL OR user_id IS NULL THEN 'missing_key'
         WHEN {sql.parsed_time()} IS NULL THEN 'bad_time' END AS reason, line_text
     FROM file_events)
@@ -100,6 +103,7 @@ def ods_partition_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 ODS_PARTITION_REPAIR_SQL = f"""
-SELECT dt_month, count(*) AS row_count, count(DISTINCT user_id) AS user_count, {sql.rows_with("purchase")} AS purchase_count
+SELECT dt_month, count(*) AS row_count, count(DISTINCT user_id) AS user_count,
+       {sql.rows_with("purchase")} AS purchase_count
 FROM user_behavior GROUP BY dt_month
 """

@@ -49,7 +49,8 @@ def profile_store_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each buyer's scores, segment and cluster as a stored row under a hashed key."""
     buyers = log_buyers(spark, data_dir)
     segmented, model = side_by_side(spark, [lambda: eight_segments(buyers), lambda: clustering.fit(buyers)])
-    return profiles.flat_cells(key_value.publish_profiles(segmented, model.assign(buyers), run_folder(spark, "profiles")))
+    stored = key_value.publish_profiles(segmented, model.assign(buyers), run_folder(spark, "profiles"))
+    return profiles.flat_cells(stored)
 
 
 def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +60,8 @@ def profile_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PROFILE_STORE_UPSERT_SQL = f"""{sql.BUYERS}, fresh AS (SELECT {sql.PROFILE_KEY} AS row_key, * FROM eight_segments)
-SELECT row_key, rfm.*, model.cluster_id AS cluster_id, 'kept' AS change_kind FROM profile_store ANTI JOIN fresh USING (row_key)
+SELECT row_key, rfm.*, model.cluster_id AS cluster_id, 'kept' AS change_kind
+FROM profile_store ANTI JOIN fresh USING (row_key)
 UNION ALL
 SELECT fresh.row_key, recency::VARCHAR, frequency::VARCHAR, monetary::DECIMAL(38, 2)::VARCHAR, r_score::VARCHAR,
        f_score::VARCHAR, m_score::VARCHAR, rfm_segment, coalesce(model.cluster_id, '-1'),
@@ -71,11 +73,13 @@ FROM fresh LEFT JOIN profile_store ON fresh.row_key = profile_store.row_key
 def profile_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored profiles as typed rows, from which the buyer and cluster tables are restored."""
     store = new_metric_folder(spark)
-    return key_value.restore_buyer_tables(read_input(spark, data_dir, "profile_store"), store, f"{store.folder}/left_out")
+    stored_profiles = read_input(spark, data_dir, "profile_store")
+    return key_value.restore_buyer_tables(stored_profiles, store, f"{store.folder}/left_out")
 
 
 PROFILE_STORE_READ_SQL = f"""{sql.PROFILES}
-SELECT * EXCLUDE (segment, prediction), coalesce(segment, '') AS rfm_segment, prediction FROM profiles WHERE user_id IS NOT NULL
+SELECT * EXCLUDE (segment, prediction), coalesce(segment, '') AS rfm_segment, prediction
+FROM profiles WHERE user_id IS NOT NULL
 """
 
 
@@ -90,7 +94,8 @@ def user_search(
 
 
 USER_SEARCH_SQL = f"""{sql.PROFILES}
-SELECT row_number() OVER (ORDER BY monetary DESC, user_id, row_key)::INT AS rank_no, row_key, user_id, recency, frequency,
+SELECT row_number() OVER (ORDER BY monetary DESC, user_id, row_key)::INT AS rank_no,
+       row_key, user_id, recency, frequency,
        monetary, segment AS rfm_segment
 FROM profiles WHERE contains(user_id::VARCHAR, '7') AND segment IN ('Core Users', 'At-Risk Users', 'New Users')
 QUALIFY rank_no <= 1000

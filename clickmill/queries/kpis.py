@@ -56,7 +56,8 @@ def kpi_overview(
 _CARDS = f"""{sql.ids_with("user_session", "view")} AS pv, {sql.ids_with("user_id", "view")} AS uv,
     {sql.ids_with("user_session", "cart")} AS carts, {sql.ids_with("user_session", "purchase")} AS orders"""
 _SUMS = ", ".join(f"coalesce(sum({card}), 0)::BIGINT" for card in ("pv", "uv", "carts", "orders"))
-KPI_OVERVIEW_SQL = f"""{sql.LOG}, days AS (SELECT dt, {_CARDS} FROM raw WHERE {sql.IS_STAGE} AND dt IS NOT NULL GROUP BY dt)
+KPI_OVERVIEW_SQL = f"""{sql.LOG},
+     days AS (SELECT dt, {_CARDS} FROM raw WHERE {sql.IS_STAGE} AND dt IS NOT NULL GROUP BY dt)
 SELECT *, coalesce(100 * orders / nullif(pv, 0), 0) AS conversion_pct
 FROM (SELECT 'global' AS scope, NULL::DATE AS start_date, NULL::DATE AS end_date, {_CARDS} FROM raw
       UNION ALL SELECT 'all_days', min(dt), max(dt), {_SUMS} FROM days

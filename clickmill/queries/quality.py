@@ -35,14 +35,17 @@ WITH priced AS (FROM user_behavior WHERE isfinite(price)),
          UNION ALL SELECT 3, 'price <= 0', count(*), NULL FROM priced WHERE price <= 0
          UNION ALL SELECT 4, 'price > P99.9', count(*), (FROM extreme) FROM priced WHERE price > (FROM extreme)),
      ranked AS (
-         SELECT section, row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, item NULLS FIRST)::INT AS rank_no,
+         SELECT section,
+                row_number() OVER (PARTITION BY section ORDER BY count(*) DESC, item NULLS FIRST)::INT AS rank_no,
                 item, count(*) AS row_count, count(*) / (SELECT count(*) FROM user_behavior) AS share
-         FROM (SELECT unnest(['brand', 'category_code']) AS section, unnest([brand, category_code]) AS item FROM user_behavior)
+         FROM (SELECT unnest(['brand', 'category_code']) AS section, unnest([brand, category_code]) AS item
+               FROM user_behavior)
          GROUP BY section, item)
 SELECT *, sum(share) OVER (PARTITION BY section ORDER BY rank_no) AS cum_share, NULL::DOUBLE AS threshold
 FROM ranked WHERE rank_no <= 30
 UNION ALL
-SELECT 'price', rank_no, item, row_count, row_count / (SELECT nullif(count(*), 0) FROM user_behavior), NULL, threshold FROM rules
+SELECT 'price', rank_no, item, row_count, row_count / (SELECT nullif(count(*), 0) FROM user_behavior), NULL, threshold
+FROM rules
 """
 
 
@@ -73,7 +76,8 @@ _PERCENTILES = " UNION ALL ".join(
     for label, per_mille in (("p01", 10), ("p50", 500), ("p99", 990), ("p999", 999))
 )
 PRICE_QUANTILES_SQL = f"""
-SELECT label, cut AS price, (SELECT count(*) FROM user_behavior AS b WHERE isfinite(b.price) AND b.price > cut) AS rows_above
+SELECT label, cut AS price,
+       (SELECT count(*) FROM user_behavior AS b WHERE isfinite(b.price) AND b.price > cut) AS rows_above
 FROM ({_PERCENTILES}) AS cuts (label, cut)
 """
 
@@ -91,7 +95,8 @@ WITH priced AS (
          SELECT (CASE WHEN w = 0 THEN 0 ELSE least(floor((price - lo) / w), 119) END)::INT AS bin_no, count(*) AS n
          FROM priced GROUP BY 1)
 SELECT bin_no, lo + bin_no * w AS lower_edge, lo + (bin_no + 1) * w AS upper_edge, coalesce(n, 0) AS row_count
-FROM (SELECT *, unnest(range(120))::INT AS bin_no FROM (SELECT DISTINCT lo, w FROM priced)) LEFT JOIN counts USING (bin_no)
+FROM (SELECT *, unnest(range(120))::INT AS bin_no FROM (SELECT DISTINCT lo, w FROM priced))
+LEFT JOIN counts USING (bin_no)
 """
 
 
@@ -106,7 +111,8 @@ def price_outlier_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PRICE_OUTLIER_FLAGS_SQL = f"""{sql.LOG}
-SELECT {sql.NINE}, CASE WHEN price < 0 THEN 'negative' WHEN price = 0 THEN 'zero' ELSE 'extreme' END AS reason, threshold
+SELECT {sql.NINE},
+       CASE WHEN price < 0 THEN 'negative' WHEN price = 0 THEN 'zero' ELSE 'extreme' END AS reason, threshold
 FROM (SELECT *, {sql.value_at("events", "price", 999, 1000)} AS threshold FROM events)
 WHERE isfinite(price) AND (price <= 0 OR price > threshold)
 """
@@ -142,7 +148,8 @@ FROM raw WHERE user_session IS NOT NULL GROUP BY user_session HAVING count(*) >
 def dwd_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The detail table's entry rules, with the cleaned rows that break each."""
     record = f"{run_folder(spark, 'audit')}/detail_gate.json"
-    return audits.gate_detail(read_log(spark, data_dir), detail_rows(spark, data_dir), FIRST_DAY, LAST_DAY, record).checks
+    raw, detail = read_log(spark, data_dir), detail_rows(spark, data_dir)
+    return audits.gate_detail(raw, detail, FIRST_DAY, LAST_DAY, record).checks
 
 
 DWD_QUALITY_GATE_SQL = f"""{sql.LOG}, checks (check_name, failing_rows) AS (
@@ -150,7 +157,8 @@ DWD_QUALITY_GATE_SQL = f"""{sql.LOG}, checks (check_name, failing_rows) AS (
     UNION ALL SELECT 'null_user_id', count(*) FROM events WHERE user_id IS NULL
     UNION ALL SELECT 'null_event_type', count(*) FROM events WHERE event_type IS NULL
     UNION ALL SELECT 'null_event_time', count(*) FROM events WHERE ts IS NULL
-    UNION ALL SELECT 'unexpected_event_type', count(*) FROM events WHERE NOT ({sql.IS_STAGE} OR event_type = 'remove_from_cart')
+    UNION ALL SELECT 'unexpected_event_type', count(*) FROM events
+              WHERE NOT ({sql.IS_STAGE} OR event_type = 'remove_from_cart')
     UNION ALL SELECT 'unflagged_negative_price', 0
     UNION ALL SELECT 'date_out_of_range', count(*) FROM events WHERE dt < DATE '2019-10-01' OR dt > DATE '2020-04-30')
 SELECT *, CASE check_name WHEN 'row_delta' THEN failing_rate < 0.001 ELSE failing_rows = 0 END AS passed
@@ -160,11 +168,13 @@ FROM (SELECT *, coalesce(failing_rows / (SELECT nullif(count(*), 0) FROM raw), 0
 
 def metric_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's headline figures, with whether they are plausible enough to publish."""
-    return audits.gate_daily_metrics(detail_rows(spark, data_dir), f"{run_folder(spark, 'audit')}/metric_gate.json").checks
+    record = f"{run_folder(spark, 'audit')}/metric_gate.json"
+    return audits.gate_daily_metrics(detail_rows(spark, data_dir), record).checks
 
 
 METRIC_QUALITY_GATE_SQL = f"""{sql.LOG}, days AS (
-    SELECT dt, {sql.rows_with("view")} AS pv, count(DISTINCT user_id) AS uv, {sql.ids_with("user_id", "view")} AS viewers,
+    SELECT dt, {sql.rows_with("view")} AS pv, count(DISTINCT user_id) AS uv,
+           {sql.ids_with("user_id", "view")} AS viewers,
            {sql.ids_with("user_id", "purchase")} AS buyers
     FROM events WHERE dt IS NOT NULL GROUP BY dt)
 SELECT *, rate_ok AND uv_ok AND buyers_ok AND continuous_ok AS passed

@@ -67,7 +67,8 @@ RETENTION_WEEKLY_MONTHLY_SQL = f"""{sql.LOG},
                 count(*) OVER (PARTITION BY grain, date_trunc(grain, first_view)) AS cohort_size
          FROM starts)
 SELECT grain, cohort_start,
-       (CASE grain WHEN 'week' THEN (dt - cohort_start) // 7 ELSE date_diff('month', cohort_start, dt) END)::INT AS period,
+       (CASE grain WHEN 'week' THEN (dt - cohort_start) // 7
+                   ELSE date_diff('month', cohort_start, dt) END)::INT AS period,
        count(DISTINCT user_id) AS retention_count, cohort_size, count(DISTINCT user_id) / cohort_size AS retention_rate
 FROM raw JOIN cohorts USING (user_id) WHERE dt >= cohort_start GROUP BY 1, 2, 3, cohort_size
 """
@@ -93,7 +94,8 @@ def retention_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 RETENTION_MATRIX_SQL = f"""{sql.LOG}, cells AS {sql.retention("raw", "period BETWEEN 0 AND 14")}
 SELECT cohort_date, cohort_size,
        {", ".join(f"max(retention_rate) FILTER (WHERE period = {day}) AS day_{day}" for day in range(1, 15))},
-       (SELECT greatest(coalesce(quantile_cont(retention_rate, 0.95), 1), 0.15) FROM cells WHERE period > 0) AS color_cap
+       (SELECT greatest(coalesce(quantile_cont(retention_rate, 0.95), 1), 0.15)
+        FROM cells WHERE period > 0) AS color_cap
 FROM cells GROUP BY cohort_date, cohort_size
 """
 

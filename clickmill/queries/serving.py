@@ -65,11 +65,13 @@ def serving_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SERVING_CSV_EXPORT_SQL = f"""{sql.WAREHOUSE}
-SELECT 'funnel_stats' AS export_name, 'exported,skipped,exported' AS outcomes, count(*) AS row_count, min(dt) AS first_date,
+SELECT 'funnel_stats' AS export_name, 'exported,skipped,exported' AS outcomes, count(*) AS row_count,
+       min(dt) AS first_date,
        max(dt) AS last_date, sum(session_count)::DOUBLE AS control_total FROM funnel
 UNION ALL SELECT 'user_retention', 'exported,skipped,exported', count(*), min(cohort_date), max(cohort_date),
                  sum(retention_count)::DOUBLE FROM retention
-UNION ALL SELECT 'user_rfm', 'exported,skipped,exported', count(*), NULL, NULL, {sql.money(amount="monetary")} FROM buyers
+UNION ALL SELECT 'user_rfm', 'exported,skipped,exported', count(*), NULL, NULL,
+                 {sql.money(amount="monetary")} FROM buyers
 UNION ALL SELECT 'user_clusters', 'missing,missing,missing', 0, NULL, NULL, NULL
 """
 

@@ -98,7 +98,8 @@ def _cuts_reached(measure: str) -> str:
 
 
 def _integer_cell(cell: str, default: int = 0) -> str:
-    return rf"coalesce(CASE WHEN regexp_full_match(trim({cell}), '[+-]?\d+') THEN try_cast({cell} AS INT) END, {default})"
+    is_integer = rf"regexp_full_match(trim({cell}), '[+-]?\d+')"
+    return f"coalesce(CASE WHEN {is_integer} THEN try_cast({cell} AS INT) END, {default})"
 
 
 GMV = f"""coalesce({money("event_type = 'purchase'")}, 0)"""
@@ -114,7 +115,8 @@ WAREHOUSE = f"""{LOG},
      funnel AS {funnel("human_stages")},
      retention AS {retention("humans", "period BETWEEN 0 AND 14")},
      buyers AS (
-         SELECT user_id, (DATE '2020-05-01' - max(dt))::INT AS recency, count(*)::INT AS frequency, {money()} AS monetary
+         SELECT user_id, (DATE '2020-05-01' - max(dt))::INT AS recency, count(*)::INT AS frequency,
+                {money()} AS monetary
          FROM humans WHERE event_type = 'purchase' AND user_id IS NOT NULL GROUP BY user_id)"""
 
 # These continue any clause that defines ``events``.
@@ -144,7 +146,8 @@ PROFILES = rf"""
 WITH profiles AS (
     SELECT row_key, try_cast(regexp_extract(row_key, '^[^_]*_(\d+)$', 1) AS BIGINT) AS user_id,
            {_integer_cell("rfm.recency")} AS recency, {_integer_cell("rfm.frequency")} AS frequency,
-           CASE WHEN regexp_full_match(trim(rfm.monetary), '{DECIMAL_NUMBER}') AND isfinite(try_cast(rfm.monetary AS DOUBLE))
+           CASE WHEN regexp_full_match(trim(rfm.monetary), '{DECIMAL_NUMBER}')
+                 AND isfinite(try_cast(rfm.monetary AS DOUBLE))
                 THEN try_cast(rfm.monetary AS DOUBLE) ELSE 0 END AS monetary,
            {_integer_cell("rfm.r_score")} AS r_score, {_integer_cell("rfm.f_score")} AS f_score,
            {_integer_cell("rfm.m_score")} AS m_score, rfm.segment AS segment,

@@ -122,5 +122,8 @@ class BuyerTotals(LiveTotals):
 
     def table(self) -> DataFrame:
         return self.running.totals.read().select(
-            "user_id", "last_purchase_date", F.col("frequency").cast("int"), from_cents(F.col("cents")).alias("monetary")
+            "user_id",
+            "last_purchase_date",
+            F.col("frequency").cast("int"),
+            from_cents(F.col("cents")).alias("monetary"),
         )

@@ -20,7 +20,8 @@ from clickmill.sources.inputs import SCHEMAS
 
 HEADER = ",".join(EVENT_COLUMNS)
 NAN, INFINITY = float("nan"), float("inf")
-ODD_TEXTS = ["", " ", "acme ", "ACME", "a_b", "a,b", "a#b", 'say "hi"', "it's", "back\\slash", "two\nlines", "žluť", "😀", "ｚ"]
+ODD_TEXTS = ["", " ", "acme ", "ACME", "a_b", "a,b", "a#b", 'say "hi"', "it's", "back\\slash", "two\nlines"]
+ODD_TEXTS += ["žluť", "😀", "ｚ"]
 
 _CELLS = ("recency", "frequency", "monetary", "r_score", "f_score", "m_score", "segment")
 _ARROW_TYPES = {
@@ -31,8 +32,11 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
 }
-_BAD_TIMES = [None, "", "unknown", "2019-10-01", "2019-10-01T10:00:00Z", "2019-02-30 10:00:00 UTC", "2019-10-01 24:00:00 UTC"]
-_LOG_DAYS = ["2019-09-30", "2019-10-01", "2019-10-02", "2019-10-15", "2019-10-16", "2019-11-30", "2019-12-30", "2020-05-02"]
+_BAD_TIMES = [None, "", "unknown", "2019-10-01", "2019-10-01T10:00:00Z"]
+_BAD_TIMES += ["2019-02-30 10:00:00 UTC", "2019-10-01 24:00:00 UTC"]
+_LOG_DAYS = "2019-09-30 2019-10-01 2019-10-02 2019-10-15 2019-10-16 2019-11-30 2019-12-30 2020-05-02".split()
+_ODD_TYPES = [None, "", "View", "cart ", "remove_from_cart", "přání/50%"]
+_ODD_PRICES = [None, NAN, INFINITY, -INFINITY, 0.0, -3.5, 12_345_678.91]
 
 
 def event(**values: object) -> dict[str, object]:
@@ -99,12 +103,12 @@ def random_events(seed: int, count: int, days: list[str] = _LOG_DAYS) -> list[di
         day, clock = draw.choice(days), draw.choice(["00:00:00", "09:30:00", "09:30:01", "18:20:00", "23:59:59"])
         return {
             "event_time": mostly(f"{day} {clock} UTC", _BAD_TIMES),
-            "event_type": mostly(draw.choice(["view", *schema.STAGES]), [None, "", "View", "cart ", "remove_from_cart"]),
+            "event_type": mostly(draw.choice(["view", *schema.STAGES]), _ODD_TYPES),
             "product_id": mostly(draw.randrange(6), [None]),
             "category_id": mostly(10**17 + draw.randrange(3), [None]),
             "category_code": mostly(f"home.kind{draw.randrange(35)}", [None, *ODD_TEXTS]),
             "brand": draw.choice([None, None, "unknown brand", *ODD_TEXTS, *[f"brand{n}" for n in range(30)]]),
-            "price": mostly(draw.randrange(1, 30_000) / 100, [None, NAN, INFINITY, -INFINITY, 0.0, -3.5, 12_345_678.91]),
+            "price": mostly(draw.randrange(1, 30_000) / 100, _ODD_PRICES),
             "user_id": mostly(4_000_000_000 + draw.randrange(120), [None, -7, 0]),
             "user_session": mostly(f"s{draw.randrange(150)}", [None, "", "S1", "s1 "]),
             "dt_month": mostly(day[:7], ["2019-11", "2019-12"]),
@@ -123,14 +127,16 @@ def awkward_tables() -> dict[str, list[dict]]:
         for row in random_events(seed, size)
     ]
     copies = [event(brand="copied", user_session=None, event_type="purchase")] * 1600
-    arrivals = [*draw.sample(ordinary, 60), *random_events(5, 300, ["2019-09-29", "2019-10-02", "2020-05-02", "2020-05-03"])]
+    feed_days = ["2019-09-29", "2019-10-02", "2020-05-02", "2020-05-03"]
+    arrivals = [*draw.sample(ordinary, 60), *random_events(5, 300, feed_days)]
     delays = [timedelta(hours=hours, microseconds=more) for hours in (-2, 0, 1, 24, 100) for more in (0, 1)]
     january = _lines(6, 20)
     return {
         "user_behavior": [*ordinary, *repeats, *long_sessions, *copies],
         "behavior_resent": [*random_events(7, 120, ["2019-10-02", "2019-10-03"]), *[event(day="2019-10-15")] * 501],
         "behavior_feed": [
-            message(row, 3 * number, draw.choice(delays)) for number, row in enumerate(arrivals + draw.sample(arrivals, 90))
+            message(row, 3 * number, draw.choice(delays))
+            for number, row in enumerate(arrivals + draw.sample(arrivals, 90))
         ],
         "raw_file_lines": _files(
             {
@@ -187,7 +193,8 @@ def _profiles() -> list[dict]:
         rfm, model = dict(zip(_CELLS, [*map(cell, numbers), segment])), {"cluster_id": cell(draw.randrange(4))}
         return {"row_key": row_key, "rfm": draw.choice([rfm] * 15 + [None]), "model": draw.choice([model] * 8 + [None])}
 
-    malformed = ["", "tmp-77", "0000_guest7", "0000_7_7", "zzzz_4000000070", f"0000_{2**63}", "0000_007", profile_key(-7)]
+    malformed = ["", "tmp-77", "0000_guest7", "0000_7_7", "zzzz_4000000070", f"0000_{2**63}", "0000_007"]
+    malformed.append(profile_key(-7))
     return [stored(key) for key in [*[profile_key(4_000_000_050 + n) for n in range(150)], *malformed]]
 
 

@@ -59,7 +59,8 @@ def test_the_detail_gate_passes_sound_rows_and_stops_an_unflagged_price(spark, t
 
     unflagged = clean(raw).replace(1, 0, "price_is_illegal")
     assert not audits.gate_detail(raw, unflagged, *OCTOBER, str(record)).may_publish
-    assert [check["check_name"] for check in read_json(record)["checks"] if not check["passed"]] == ["unflagged_negative_price"]
+    failed = [check["check_name"] for check in read_json(record)["checks"] if not check["passed"]]
+    assert failed == ["unflagged_negative_price"]
 
 
 def test_the_metric_gate_names_the_day_after_a_gap(spark, tmp_path):

@@ -13,7 +13,8 @@ from tests.made_up import csv_line, event, write_delivery
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command line in which ``@`` stands for the test's folder, and returns its exit status."""
-    october = [event(user_id=user, event_type=kind, price=user * 5.0) for user in (1, 2, 3) for kind in ("view", "purchase")]
+    kinds = ("view", "purchase")
+    october = [event(user_id=user, event_type=kind, price=user * 5.0) for user in (1, 2, 3) for kind in kinds]
     files = {"2019-Oct.csv": october, "2019-Nov.csv": [event(day="2019-11-02")]}
     write_delivery(tmp_path / "in", {name: list(map(csv_line, rows)) for name, rows in files.items()})
     return lambda line: main([word.replace("@", str(tmp_path)) for word in line.split()], spark)

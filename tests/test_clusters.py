@@ -98,7 +98,8 @@ def test_refit_takes_twenty_steps_from_the_stored_clusters(spark, data_dir):
     starts = np.array([features([row for row in stored if row[0] == number], buyers).mean(axis=0) for number in "0123"])
 
     labels = lloyd(features(buyers), starts, 20)
-    assert_same_rows(clusters.cluster_refit(spark, data_dir), [(*buyer, int(label)) for buyer, label in zip(buyers, labels)])
+    expected = [(*buyer, int(label)) for buyer, label in zip(buyers, labels)]
+    assert_same_rows(clusters.cluster_refit(spark, data_dir), expected)
 
 
 def test_refit_keeps_the_numbers_of_the_clusters_that_exist(spark):

@@ -31,7 +31,8 @@ def totals(batch: DailyBatch, outcomes: dict):
 def in_new_process(batch: DailyBatch, name: str) -> DailyBatch:
     """The same folders under a database that knows none of their tables."""
     old = batch.warehouse
-    return replace(batch, raw=replace(batch.raw, warehouse=Warehouse.open(old.spark, f"{old.database}_{name}", old.folder)))
+    reopened = Warehouse.open(old.spark, f"{old.database}_{name}", old.folder)
+    return replace(batch, raw=replace(batch.raw, warehouse=reopened))
 
 
 def test_a_second_run_leaves_the_same_tables_and_metrics_can_run_alone(batch, tmp_path):
@@ -46,18 +47,25 @@ def test_a_second_run_leaves_the_same_tables_and_metrics_can_run_alone(batch, tm
 
 
 def test_nothing_follows_a_failed_raw_task(batch):
-    with pytest.raises(BatchFailed, match="ods: failed, dwd: not_run, rfm: not_run, funnel: not_run, retention: not_run"):
+    outcomes = "ods: failed, dwd: not_run, rfm: not_run, funnel: not_run, retention: not_run"
+    with pytest.raises(BatchFailed, match=outcomes):
         replace(batch, arrivals=None).run()
 
 
 def test_restarts_redo_only_unfinished_work(batch, tmp_path):
-    with failing_at(Warehouse, "replace_days", afterwards=True), pytest.raises(BatchFailed, match="dwd: failed, rfm: not_run"):
+    with (
+        failing_at(Warehouse, "replace_days", afterwards=True),
+        pytest.raises(BatchFailed, match="dwd: failed, rfm: not_run"),
+    ):
         batch.run("today")
     raw_files = file_states(tmp_path / "raw")
     with pytest.raises(RuntimeError, match="did not finish"):
         batch.run(metrics_only=True)
 
-    with failing_at(daily_batch, "refresh_stage_funnel"), pytest.raises(BatchFailed, match="rfm: ok, funnel: failed, retention: ok"):
+    with (
+        failing_at(daily_batch, "refresh_stage_funnel"),
+        pytest.raises(BatchFailed, match="rfm: ok, funnel: failed, retention: ok"),
+    ):
         in_new_process(batch, "second").run("today")
     buyer_files = file_states(tmp_path / "warehouse/ads_user_rfm")
 

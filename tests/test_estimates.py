@@ -70,11 +70,14 @@ def test_approximate_scores_come_from_cut_points_near_the_quintiles(spark, data_
     found = rows_of(buyers.approx_rfm_scores(spark, data_dir))
     assert_same_rows([row[:4] for row in found], run_sql(data_dir, f"{sql.BUYERS} SELECT * FROM buyers")[1])
 
-    for measure, cuts_reached in ((1, lambda row: 5 - row[4]), (2, lambda row: row[5] - 1), (3, lambda row: row[6] - 1)):
+    by_measure = {1: lambda row: 5 - row[4], 2: lambda row: row[5] - 1, 3: lambda row: row[6] - 1}
+    for measure, cuts_reached in by_measure.items():
         ordered = sorted(row[measure] for row in found)
-        used = sorted({min(row[measure] for row in found if cuts_reached(row) == n) for n in set(map(cuts_reached, found)) - {0}})
+        steps = set(map(cuts_reached, found)) - {0}
+        used = sorted(min(row[measure] for row in found if cuts_reached(row) == step) for step in steps)
         assert all(cuts_reached(row) == bisect_right(used, row[measure]) for row in found)
-        allowed = [values_near(ordered, step * len(found) / 5, 0.01 * len(found) + 1) & set(used) for step in range(1, 5)]
+        slack = 0.01 * len(found) + 1
+        allowed = [values_near(ordered, step * len(found) / 5, slack) & set(used) for step in range(1, 5)]
         assert any(sorted(set(cuts)) == used for cuts in product(*allowed))
 
 
@@ -94,7 +97,8 @@ def test_price_sample_mirrors_the_prices_and_months(spark, data_dir):
 
 
 def test_cluster_sample_mirrors_the_clusters(spark, larger_data):
-    clustered = f"{sql.PROFILES} SELECT row_key, recency, frequency, monetary, prediction FROM profiles WHERE prediction >= 0"
+    clustered = f"""{sql.PROFILES}
+        SELECT row_key, recency, frequency, monetary, prediction FROM profiles WHERE prediction >= 0"""
     candidates, drawn = run_sql(larger_data, clustered)[1], rows_of(clusters.cluster_sample(spark, larger_data))
     assert len(drawn) == 1000 and Counter(drawn) <= Counter(candidates)
     for cluster, size in Counter(row[4] for row in candidates).items():

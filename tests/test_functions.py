@@ -47,14 +47,16 @@ def test_event_time_takes_the_one_form_and_no_near_miss(spark):
 
 def test_iso_week_follows_the_week_based_year(spark):
     days = [date(2015, 12, 20) + timedelta(days=step) for step in range(2000)]
-    labels = table(spark, [(day,) for day in days], "dt date").select("dt", times.iso_week("dt"), times.year_month("dt"))
+    dates = table(spark, [(day,) for day in days], "dt date")
+    labels = dates.select("dt", times.iso_week("dt"), times.year_month("dt"))
     assert_same_rows(labels, [(day, day.strftime("%G-W%V"), day.strftime("%Y-%m")) for day in days])
 
 
 def test_money_is_exact_however_the_rows_are_split(spark):
     draw = random.Random(1)
     cents = [draw.choice([1, 10, 10**6, 10**10]) * draw.randrange(-50, 1000) + 7 for _ in range(3000)]
-    prices = table(spark, [(amount,) for amount in [*(each / 100 for each in cents), None, NAN, INFINITY]], "price double")
+    amounts = [*(each / 100 for each in cents), None, NAN, INFINITY]
+    prices = table(spark, [(amount,) for amount in amounts], "price double")
     for tasks in (1, 7):
         total = prices.repartition(tasks).agg(money.from_cents(F.sum(money.to_cents(F.col("price"))))).first()[0]
         assert total == float(Decimal(sum(cents)) / 100)

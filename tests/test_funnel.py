@@ -45,7 +45,12 @@ def test_a_funnel_table_holds_63_brands_and_refuses_more(spark):
 def test_ordered_path_for_every_short_history(spark):
     histories = [steps for length in range(1, 6) for steps in product(STAGES, repeat=length)]
     rows = [
-        event(event_time=f"2019-10-01 10:00:0{place // pace} UTC", event_type=stage, user_session=f"{pace}-{n}", user_id=n // 3)
+        event(
+            event_time=f"2019-10-01 10:00:0{place // pace} UTC",
+            event_type=stage,
+            user_session=f"{pace}-{n}",
+            user_id=n // 3,
+        )
         for pace in (1, 2)
         for n, steps in enumerate(histories)
         for place, stage in enumerate(steps)
@@ -56,7 +61,8 @@ def test_ordered_path_for_every_short_history(spark):
         for row in rows:
             times.setdefault(row[ids], {stage: [] for stage in STAGES})[row["event_type"]].append(row["event_time"])
         return sum(
-            any(list(path) == sorted(path) for path in product(*[own[stage] for stage in stages])) for own in times.values()
+            any(list(path) == sorted(path) for path in product(*[own[stage] for stage in stages]))
+            for own in times.values()
         )
 
     assert_same_rows(
@@ -76,6 +82,7 @@ def test_funnel_keys_lead_back_to_the_table(spark):
 
 
 def test_chosen_brands_are_compared_among_themselves(spark):
-    rows = [event(brand=brand, user_session=f"s{n}") for brand, size in {"a": 3, "b": 1, "c": 9}.items() for n in range(size)]
+    sizes = {"a": 3, "b": 1, "c": 9}
+    rows = [event(brand=brand, user_session=f"s{n}") for brand, size in sizes.items() for n in range(size)]
     sessions = funnel.brand_sessions(table(spark, rows), ["a", "b", "c"])
     assert_same_rows(dashboard.compare_brands(sessions, ["a", "b"]), [("a", "view", 3, 0.75), ("b", "view", 1, 0.25)])

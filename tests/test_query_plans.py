@@ -62,7 +62,15 @@ def test_a_date_and_a_month_prune_partitions(spark, awkward_data, warehouse, tmp
 
 @pytest.mark.parametrize(
     "name",
-    ["price_quantiles", "session_size_stats", "price_sample", "kpi_governed", "kpi_trends", "funnel_rates", "brand_sales_share"],
+    [
+        "price_quantiles",
+        "session_size_stats",
+        "price_sample",
+        "kpi_governed",
+        "kpi_trends",
+        "funnel_rates",
+        "brand_sales_share",
+    ],
 )
 def test_a_report_reads_the_log_once_and_stays_in_the_jvm(spark, awkward_data, name):
     plan = executed(all_queries()[name].run(spark, awkward_data))

@@ -49,7 +49,8 @@ def test_exports_are_formatted_for_dashboards_and_read_back_typed(spark, store,
     assert list(exports.export(store).values()) == ["exported", "exported", "exported", "missing"]
 
     funnel, retention = (tmp_path / f"out/{name}.csv" for name in ("funnel_stats", "user_retention"))
-    assert funnel.read_text(encoding="utf-8").splitlines()[1:] == ['view,2,1,brand,,"a,""ž"""', "view,3,2,daily,2019-10-01,"]
+    funnel_lines = funnel.read_text(encoding="utf-8").splitlines()
+    assert funnel_lines[1:] == ['view,2,1,brand,,"a,""ž"""', "view,3,2,daily,2019-10-01,"]
     assert retention.read_text().splitlines()[1] == "2019-10-01,1,1,7000,0.0001"
     assert "1,2,3,12345678.90\n" in "".join(part.read_text() for part in tmp_path.glob("out/export=user_rfm/part-*"))
     assert_same_rows(exports.read("funnel_stats"), FUNNEL)
@@ -118,18 +119,20 @@ def test_publishing_overwrites_equal_keys_and_keeps_the_others(spark, tmp_path):
 def test_a_buyer_without_a_cluster_is_published_and_only_once(spark, tmp_path):
     buyers = table(spark, [(user, 1, 2, 0.0, 3, 4, 5, "Loyal") for user in (7, 8)], schema.SEGMENTED_BUYERS)
     for _ in range(2):
-        stored = key_value.publish_profiles(buyers, table(spark, [(7, 1, 2, 0.0, 3)], schema.CLUSTERED_BUYERS), str(tmp_path))
+        clusters = table(spark, [(7, 1, 2, 0.0, 3)], schema.CLUSTERED_BUYERS)
+        stored = key_value.publish_profiles(buyers, clusters, str(tmp_path))
     cells = ("1", "2", "0.00", "3", "4", "5", "Loyal")
     assert_same_rows(profiles.flat_cells(stored), [(profile_key(7), *cells, "3"), (profile_key(8), *cells, "-1")])
 
 
 def test_published_profiles_hold_the_segments_and_clusters_of_the_log(spark, awkward_data):
+    _, segmented = run_sql(awkward_data, f"{sql.BUYERS} FROM eight_segments")
     cluster_of = {row.user_id: row.prediction for row in user_clusters(spark, awkward_data).collect()}
     assert_same_rows(
         profile_store_publish(spark, awkward_data),
         [
             (profile_key(user), str(recency), str(frequency), f"{money:.2f}", *map(str, scores), str(cluster_of[user]))
-            for user, recency, frequency, money, *scores in run_sql(awkward_data, f"{sql.BUYERS} FROM eight_segments")[1]
+            for user, recency, frequency, money, *scores in segmented
         ],
     )
 

@@ -29,7 +29,8 @@ def test_splitting_by_arrivals_loses_no_row_and_misses_no_match(spark, broadcast
     stored = [(1, "a"), (2, None), (3, "c"), (None, None)]
     arrived = table(spark, [(2, None), (None, None), (9, "z")], "n int, text string")
 
-    touched, untouched = split_by_arrivals(table(spark, stored, "n int, text string"), arrived, ["n", "text"], 3, broadcast_bytes)
+    rows = table(spark, stored, "n int, text string")
+    touched, untouched = split_by_arrivals(rows, arrived, ["n", "text"], 3, broadcast_bytes)
     assert_same_rows(touched.union(untouched), stored)
     assert set(rows_of(touched)) == ({(2, None), (None, None)} if broadcast_bytes else set(stored))
 

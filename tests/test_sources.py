@@ -85,7 +85,8 @@ def test_a_named_file_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_an_empty_catalog_finds_what_the_warehouse_folder_holds(spark, warehouse):
     warehouse.replace("user_rfm", table(spark, [(1, 2, 3, 4.0)], schema.BUYERS))
-    warehouse.replace_days(table(spark, [{"user_id": 1, "dt": date(2019, 10, 1)}, {"user_id": 2}], schema.WAREHOUSE_DETAIL))
+    rows = [{"user_id": 1, "dt": date(2019, 10, 1)}, {"user_id": 2}]
+    warehouse.replace_days(table(spark, rows, schema.WAREHOUSE_DETAIL))
 
     reopened = Warehouse.open(spark, f"{warehouse.database}_again", warehouse.folder)
     assert reopened.has("user_rfm") and not reopened.has("user_clusters")
