@@ -87,7 +87,7 @@ def approximate_cut_points(buyers: DataFrame, rank_error: float = 0.001) -> CutP
 def with_scores(buyers: DataFrame, cut_points: CutPoints) -> DataFrame:
     """Add the three scores, from 1 to 5. Recent, frequent and big buyers score high."""
     recency, frequency, monetary = (
-        sum(((F.col(name) >= cut).cast("int") for cut in cut_points[name]), F.lit(0)) for name in MEASURES
+        F.expr(" + ".join(f"int({name} >= {cut!r}D)" for cut in cut_points[name]) or "0") for name in MEASURES
     )
     return buyers.withColumns(dict(zip(SCORES, (5 - recency, 1 + frequency, 1 + monetary))))
 

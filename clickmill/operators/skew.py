@@ -35,16 +35,17 @@ def exclude_keys(rows: DataFrame, unwanted: DataFrame, key: str, broadcast_bytes
     """The rows whose text ``key`` is not in ``unwanted``, a table of ``key`` and ``event_count``.
 
     The keys are stored and measured first. If they fit ``broadcast_bytes``, the rows aren't
-    shuffled at all. If not, the heaviest keys that do fit are removed by broadcast and the others
-    by a shuffle join, which thus meets no hot key. Rows with a null key stay and bypass the shuffle.
+    shuffled at all. If not, a key is broadcast only if its share of the unwanted rows exceeds its
+    share of that budget, so together those keys fit. The light ones are removed by a shuffle join,
+    which thus meets no hot key. Rows with a null key stay and bypass the shuffle.
     """
     unwanted = materialize(unwanted)
     entry_bytes = F.octet_length(key) + _BYTES_PER_HASH_ENTRY
-    all_bytes, widest = unwanted.agg(F.zeroifnull(F.sum(entry_bytes)), F.max(entry_bytes)).first()
+    all_bytes, all_rows = unwanted.agg(F.zeroifnull(F.sum(entry_bytes)), F.sum("event_count")).first()
     if all_bytes <= broadcast_bytes:
         return rows.join(F.broadcast(unwanted.select(key)), key, "left_anti").select(*rows.columns)
 
-    heaviest = unwanted.orderBy(F.desc("event_count"), key).limit(broadcast_bytes // widest)
+    heaviest = unwanted.where(F.col("event_count") * (broadcast_bytes / all_rows) > entry_bytes)
     keyed = (
         rows.where(F.col(key).isNotNull())
         .join(F.broadcast(heaviest.select(key)), key, "left_anti")

@@ -16,8 +16,8 @@ from clickmill.sources.parquet import replacing_all
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-# The reader tells "" from an empty field only if null has a spelling of its own. This one is a noncharacter.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "\uffff"}
+# The reader tells "" from an empty field only if null has a spelling of its own. It is never written.
+READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "<clickmill: no value>"}
 
 # A file whose fields may hold line breaks is read by one task, so parts are kept small.
 PART_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": "1000000"}

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from clickmill.functions.reshape import no_rows
+from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import column_names
 from clickmill.session import setting
 from clickmill.sources import filesystem
@@ -113,8 +114,14 @@ class SwappedTable:
         return self._read(version)
 
     def with_upserts(self, rows: DataFrame, key: str) -> DataFrame:
-        """What the table holds once ``rows`` have taken the place of stored rows with the same key."""
-        return self.read().join(rows.select(key), key, "left_anti").unionByName(rows)
+        """What the table holds once ``rows`` have taken the place of stored rows with the same key.
+
+        ``rows`` are read several times, so they should be stored. Few of them don't shuffle the table.
+        """
+        if not self.version():
+            return rows
+        touched, untouched = split_by_arrivals(self.read(), rows, [key], rows.count())
+        return untouched.unionByName(touched.join(rows.select(key), key, "left_anti")).unionByName(rows)
 
     def _read(self, version: int) -> DataFrame:
         return read(self.spark, self.folder(version), self.schema) if version else no_rows(self.spark, self.schema)

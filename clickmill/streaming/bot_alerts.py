@@ -46,7 +46,7 @@ class BotAlerts(StreamJob):
             return
         # A bot's row remembers the batch of its alert, so a replayed batch writes the same alerts again.
         earlier = self._bots.read().select("user_session", "batch_id")
-        marked = active_bots.join(earlier, "user_session", "left").fillna({"batch_id": batch_id})
+        marked = materialize(active_bots.join(earlier, "user_session", "left").fillna({"batch_id": batch_id}))
         bots = self._bots.replace(self._bots.with_upserts(marked, "user_session"))
         parquet.replacing_partitions(bots.where(F.col("batch_id") == batch_id), "batch_id").parquet(self._alerts_path)
 
