@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,6 +66,7 @@ _ARGUMENTS = {
     "--keep-repeats": {"action": "store_true"},
     "--metrics-only": {"action": "store_true", "help": "start from the stored detail table"},
     "--run-id": {"help": "a second attempt with the same id skips finished tasks"},
+    "--login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--force": {"action": "store_true", "help": "rewrite existing exports"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int},
@@ -190,11 +193,12 @@ def export_csv(spark: SparkSession, args: Args) -> None:
     serving.CsvExports(spark, args.output, serving.richest_exports(store)).export(store, force=args.force)
 
 
-@_command("metrics", "url", "--database")
+@_command("metrics", "url", "--database", "--login")
 def export_database(spark: SparkSession, args: Args) -> None:
     """Overwrite the metric tables in a relational database."""
     store = _store(spark, args)
-    serving.export_to_database(store, Database(spark, args.url), serving.richest_exports(store))
+    properties = json.loads(args.login.read_text()) if args.login else {}
+    serving.export_to_database(store, Database(spark, args.url, properties), serving.richest_exports(store))
 
 
 @_command("metrics", "output", "--database")

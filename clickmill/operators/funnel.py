@@ -37,6 +37,7 @@ def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
     member_days = marked.groupingSets([[*by_day, member] for member in ids], *by_day, *ids).agg(
         F.expr("bit_or(shiftleft(1L, int(place)) | 1) AS bits")
     )
+    # A day's row counts its members. A member's row counts once, under each of its bits.
     days_and_members = member_days.groupingSets([by_day, by_member], *by_day, *ids).agg(
         F.expr("grouping(dt) = 0 AS is_day"),
         F.expr("if(grouping(dt) = 0, 1, bit_or(bits)) AS bits"),
@@ -44,13 +45,14 @@ def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
         F.count("user_id").alias("users"),
     )
     return (
-        days_and_members.withColumn("place", F.expr(f"explode(sequence(0, {len(brands)}))"))
-        .where("bit_get(bits, place) = 1")
-        .groupBy("event_type", "is_day", "dt", "place")
+        days_and_members.groupBy(*by_day, "is_day", "bits")
         .agg(
-            F.expr("sum(if(is_day, sessions, least(sessions, 1))) AS session_count"),
-            F.expr("sum(if(is_day, users, least(users, 1))) AS user_count"),
+            F.expr("sum(if(is_day, sessions, least(sessions, 1))) AS sessions"),
+            F.expr("sum(if(is_day, users, least(users, 1))) AS users"),
         )
+        .withColumn("place", F.expr(f"explode(filter(sequence(0, {len(brands)}), bit -> bit_get(bits, bit) = 1))"))
+        .groupBy(*by_day, "is_day", "place")
+        .agg(F.sum("sessions").alias("session_count"), F.sum("users").alias("user_count"))
         .select(
             "event_type",
             "session_count",
@@ -116,7 +118,7 @@ def ordered_path(detail: DataFrame) -> DataFrame:
                 "basis": basis,
                 "stage": stage,
                 "reached": F.col(f"{basis}_{stage}"),
-                "step_rate": before and F.try_divide(f"{basis}_{stage}", f"{basis}_{before}"),
+                "step_rate": F.try_divide(f"{basis}_{stage}", f"{basis}_{before}") if before else None,
                 "overall_rate": F.try_divide(f"{basis}_{stage}", f"{basis}_{VIEW}"),
             }
             for basis in _BASES
@@ -145,6 +147,7 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
         *ids, "first_view IS NOT NULL", "last_cart >= first_view", f"first_cart {in_span} OR last_cart {in_span}"
     )
     in_doubt = spans.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
+    # Compared as one struct, the ids match although one of them is null.
     carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "event_timestamp").distinct()
     completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"event_timestamp {in_span}")
     resolved = completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")

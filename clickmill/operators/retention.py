@@ -122,7 +122,7 @@ def user_state(events: DataFrame, max_period: int = FOLLOWED_DAYS) -> DataFrame:
 def changed_users(state: DataFrame, events: DataFrame, max_period: int = FOLLOWED_DAYS) -> DataFrame:
     """The new state of the users whose state ``events`` change, with their ``former_cohort`` if any."""
     arrived = materialize(active_days(events).select("user_id", "dt"))
-    known, _ = split_by_arrivals(state, arrived, ["user_id"], arrived.count())
+    known, _ = split_by_arrivals(state, arrived, ["user_id"])
     known_days = _state_periods(known).select("user_id", F.date_add("cohort_date", "period").alias("dt"))
     former = known.select("user_id", F.col("cohort_date").alias("former_cohort"), F.col("periods").alias("former"))
     unchanged = F.col("cohort_date").eqNullSafe(F.col("former_cohort")) & F.col("periods").eqNullSafe(F.col("former"))

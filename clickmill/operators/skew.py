@@ -1,4 +1,4 @@
-"""Counting, ranking and excluding keys when a few of them hold much of the data."""
+"""Counting, ranking and matching keys when there are very many, and a few of them hold much of the data."""
 
 from __future__ import annotations
 
@@ -37,7 +37,8 @@ def exclude_keys(rows: DataFrame, unwanted: DataFrame, key: str, broadcast_bytes
     The keys are stored and measured first. If they fit ``broadcast_bytes``, the rows aren't
     shuffled at all. If not, a key is broadcast only if its share of the unwanted rows exceeds its
     share of that budget, so together those keys fit. The light ones are removed by a shuffle join,
-    which thus meets no hot key. Rows with a null key stay and bypass the shuffle.
+    which thus meets no hot key, and which only the rows that may have such a key go through.
+    Rows with a null key stay.
     """
     unwanted = materialize(unwanted)
     entry_bytes = F.octet_length(key) + _BYTES_PER_HASH_ENTRY
@@ -46,25 +47,37 @@ def exclude_keys(rows: DataFrame, unwanted: DataFrame, key: str, broadcast_bytes
         return rows.join(F.broadcast(unwanted.select(key)), key, "left_anti").select(*rows.columns)
 
     heaviest = unwanted.where(F.col("event_count") * (broadcast_bytes / all_rows) > entry_bytes)
-    keyed = (
-        rows.where(F.col(key).isNotNull())
-        .join(F.broadcast(heaviest.select(key)), key, "left_anti")
-        .join(unwanted.select(key).hint("merge"), key, "left_anti")
-    )
-    return rows.where(F.col(key).isNull()).unionByName(keyed)
+    light = rows.join(F.broadcast(heaviest.select(key)), key, "left_anti")
+    marked = _with_may_match(light, unwanted, [key], broadcast_bytes)
+    is_suspect = F.col("may_match") & F.col(key).isNotNull()
+    cleared = marked.where(is_suspect).join(unwanted.select(key).hint("merge"), key, "left_anti")
+    return marked.where(~is_suspect).unionByName(cleared).select(*rows.columns)
 
 
 def split_by_arrivals(
-    stored: DataFrame, arrived: DataFrame, key: Sequence[str], arrivals: int, broadcast_bytes: int = BROADCAST_BYTES
+    stored: DataFrame, arrived: DataFrame, key: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> tuple[DataFrame, DataFrame]:
     """The ``stored`` rows that may share a key with an ``arrived`` row, and those that certainly don't.
 
-    It spares a large table the shuffle of being merged with a small update of at most ``arrivals``
-    rows. Only hashes of the keys are broadcast, and only if they fit ``broadcast_bytes``; for a
-    larger update every stored row is a candidate.
+    Only the former need to be shuffled when a large table is merged with an update. Null equals null.
+    """
+    marked = _with_may_match(stored, arrived, key, broadcast_bytes)
+    return marked.where("may_match").drop("may_match"), marked.where("NOT may_match").drop("may_match")
+
+
+def _with_may_match(rows: DataFrame, others: DataFrame, key: Sequence[str], broadcast_bytes: int) -> DataFrame:
+    """Add ``may_match``, which is false only if none of the ``others`` has the row's key.
+
+    This is a Bloom filter as a broadcast table of 64-bit words, in one of which each key sets three
+    bits. The budget fixes the number of words, however many keys there are. With the default, a
+    million keys let one row in a thousand through in vain, and ten million one in fifteen.
     """
-    if arrivals * _BYTES_PER_HASH_ENTRY > broadcast_bytes:
-        return stored, stored.limit(0)
-    hashes = F.broadcast(arrived.select(F.xxhash64(*key).alias("arrived_hash")))
-    meets = F.xxhash64(*key) == F.col("arrived_hash")
-    return stored.join(hashes, meets, "left_semi"), stored.join(hashes, meets, "left_anti")
+    word = F.pmod("key_hash", F.lit(max(broadcast_bytes // _BYTES_PER_HASH_ENTRY, 1)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(key_hash, {place}) & 63))" for place in (46, 52, 58)))
+    key_hash = F.xxhash64(*key).alias("key_hash")
+    words = others.select(key_hash).groupBy(word.alias("word")).agg(F.bit_or(bits).alias("word_bits"))
+    return (
+        rows.select("*", key_hash)
+        .join(F.broadcast(words), word == F.col("word"), "left")
+        .select(*rows.columns, F.col("word_bits").bitwiseAND(bits).eqNullSafe(bits).alias("may_match"))
+    )

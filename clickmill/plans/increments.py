@@ -20,22 +20,22 @@ from clickmill.sources.parquet import DatedTable, SwappedTable
 
 
 class Appended(NamedTuple):
-    """The rows that were new, and how many rows were offered for each date."""
+    """The rows that were new, and all dates for which rows were offered."""
 
     inserted: DataFrame
-    offered: dict[date | None, int]
+    days: list[date | None]
 
 
 def append_missing(table: DatedTable, rows: DataFrame, key: Sequence[str]) -> Appended:
     """Append those of the distinct ``rows`` whose ``key`` the table lacks. Null equals null."""
     rows = materialize(rows)
-    offered = dict(rows.groupBy("dt").count().collect())
+    days = [row.dt for row in rows.select("dt").distinct().collect()]
     if table.exists():
-        known, _ = split_by_arrivals(table.read_days(offered), rows, key, sum(offered.values()))
+        known, _ = split_by_arrivals(table.read_days(days), rows, key)
         same = [F.col(f"new.{name}").eqNullSafe(F.col(f"known.{name}")) for name in key]
         rows = materialize(rows.alias("new").join(known.alias("known"), same, "left_anti"))
     table.append(rows)
-    return Appended(rows, offered)
+    return Appended(rows, days)
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,9 @@ class RunningTotals:
         """Count those ``rows`` that weren't counted before. Totals that they don't touch are carried over."""
         load_no = self.totals.version() + 1
         numbered = rows.distinct().withColumn("load_no", F.lit(load_no).cast("bigint"))
-        offered = append_missing(self.ledger, numbered, rows.columns).offered
-        waiting = self.ledger.read_days(offered).where(F.col("load_no") == load_no)
-        changes = materialize(self.summarise(waiting))
-        change_count = changes.count()
-        if change_count:
-            touched, untouched = split_by_arrivals(self.totals.read(), changes, self.key, change_count)
+        days = append_missing(self.ledger, numbered, rows.columns).days
+        changes = materialize(self.summarise(self.ledger.read_days(days).where(F.col("load_no") == load_no)))
+        if not changes.isEmpty():
+            touched, untouched = split_by_arrivals(self.totals.read(), changes, self.key)
             updated = touched.unionByName(changes).groupBy(*self.key).agg(*self.combine)
             self.totals.replace(untouched.unionByName(updated))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,8 @@ from clickmill.queries.common import (
     new_warehouse,
     warehouse_rows,
 )
-from clickmill.session import is_single_process, run_folder, side_by_side
-from clickmill.sources.databases import Database
+from clickmill.session import run_folder, side_by_side
+from clickmill.sources.databases import Database, rehearsal_database
 from clickmill.sources.inputs import read_input
 
 DATABASE_URL = "spark.clickmill.database.url"
@@ -95,12 +95,10 @@ def serving_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
     rehearses the export against the embedded in-memory database that comes with Spark.
     """
     url = spark.conf.get(DATABASE_URL, None)
-    if url is None and not is_single_process(spark):
-        raise RuntimeError(f"Set {DATABASE_URL} to the JDBC address of a database that all executors can reach.")
-    database = Database(spark, url or f"jdbc:derby:memory:serving_{uuid.uuid4().hex};create=true")
-    store = new_metric_folder(spark)
-    refresh_all_metrics(detail_rows(spark, data_dir), store, with_repeats=dated_log(spark, data_dir))
-    counts = serving.export_to_database(store, database, serving.SEGMENTED_EXPORTS)
+    with nullcontext(Database(spark, url)) if url else rehearsal_database(spark) as database:
+        store = new_metric_folder(spark)
+        refresh_all_metrics(detail_rows(spark, data_dir), store, with_repeats=dated_log(spark, data_dir))
+        counts = serving.export_to_database(store, database, serving.SEGMENTED_EXPORTS)
     return literal_rows(spark, counts.items(), "table_name string, row_count bigint")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -79,7 +80,9 @@ class DatedTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files; no existing file is touched."""
         arranged = gathered_by(rows.select(*column_names(self.schema)), "dt")
-        arranged.write.parquet(self.path, mode="append", partitionBy="dt")
+        # Under Hadoop's default attempt number, the commit would also take in what a killed append left pending.
+        writer = arranged.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.parquet(self.path, mode="append", partitionBy="dt")
 
 
 @dataclass(frozen=True)
@@ -116,11 +119,11 @@ class SwappedTable:
     def with_upserts(self, rows: DataFrame, key: str) -> DataFrame:
         """What the table holds once ``rows`` have taken the place of stored rows with the same key.
 
-        ``rows`` are read several times, so they should be stored. Few of them don't shuffle the table.
+        ``rows`` are read several times, so they should be stored. Most of the table isn't shuffled.
         """
         if not self.version():
             return rows
-        touched, untouched = split_by_arrivals(self.read(), rows, [key], rows.count())
+        touched, untouched = split_by_arrivals(self.read(), rows, [key])
         return untouched.unionByName(touched.join(rows.select(key), key, "left_anti")).unionByName(rows)
 
     def _read(self, version: int) -> DataFrame:

@@ -98,12 +98,14 @@ class Warehouse:
         """Create a metric table if the catalog lacks it, point it at its current files and return its name."""
         table, files = self._metric_name(name), self._files(name)
         path = files.folder(files.version())
-        if self.spark.catalog.tableExists(table):
-            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
-        else:
+        if not self.spark.catalog.tableExists(table):
             filesystem.make_folder(self.spark, path)
             layout = f"({files.schema}) USING parquet"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {layout} LOCATION ?", [table, path])
+        elif self._location(table) != path:
+            self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
+        else:
+            self.spark.catalog.refreshTable(table)
         return table
 
     def has(self, name: str) -> bool:
@@ -119,6 +121,10 @@ class Warehouse:
         self._files(name).replace(rows)
         return self.read(name)
 
+    def _location(self, table: str) -> str:
+        described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
+        return next(row.data_type for row in described if row.col_name == "Location")
+
     def _metric_name(self, name: str) -> str:
         return self.table_name(f"ads_{name}")
 

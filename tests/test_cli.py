@@ -7,6 +7,7 @@ import uuid
 import pytest
 
 from clickmill.cli import main
+from clickmill.sources.databases import rehearsal_database
 from tests.made_up import csv_line, event, write_delivery
 
 
@@ -34,10 +35,12 @@ def test_the_file_track(run, spark, tmp_path):
         "sweep @/metrics @/sweep",
         "verify @/metrics @/report.txt",
         "export-csv @/metrics @/serving",
-        f"export-database @/metrics jdbc:derby:memory:test_{uuid.uuid4().hex};create=true",
         "publish @/metrics @/stores",
     ):
         assert run(line) == 0, line
+    with rehearsal_database(spark) as database:
+        assert run(f"export-database @/metrics {database.url}") == 0
+        assert database.count("ads_user_rfm") == 3
     assert "2019-10-01,32,1,3,0.3333" in (tmp_path / "serving/user_retention.csv").read_text()
     assert "rfm_segment" in spark.read.csv(f"{tmp_path}/serving/export=user_rfm", header=True).columns
     assert run("gate @/october @/detail @/gates --first-day 2019-10-01 --last-day 2019-10-31") == 1

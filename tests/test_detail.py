@@ -64,6 +64,13 @@ def test_a_merge_that_was_cut_short_is_completed_and_then_adds_nothing(spark, tm
     assert untouched and file_states(tmp_path / "dt=2019-10-01") == untouched
 
 
+def test_files_that_a_killed_merge_never_committed_stay_out_of_the_table(spark, tmp_path):
+    stored, feed = detail.build_detail(table(spark, []), str(tmp_path)), table(spark, [event()])
+    clean(feed).write.parquet(f"{tmp_path}/_temporary/0/task_201910010000_0001_m_000000", partitionBy="dt")
+    detail.merge_events(stored, feed)
+    assert_same_rows(stored.read(), clean(feed))
+
+
 def test_flagging_outliers_deletes_no_row(spark, tmp_path):
     prices = [-1.0, 0.0, None, NAN, 900.0, *[5.0] * 1200]
     outliers = detail.flag_price_outliers(table(spark, [(price,) for price in prices], "price double"), str(tmp_path))

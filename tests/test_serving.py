@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 from datetime import date
 from unittest.mock import patch
 
@@ -17,7 +17,7 @@ from clickmill.plans import key_value, serving
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.clusters import user_clusters
 from clickmill.queries.key_value import profile_store_publish
-from clickmill.sources.databases import Database
+from clickmill.sources.databases import Database, rehearsal_database
 from clickmill.sources.inputs import read_input
 from clickmill.sources.warehouse import MetricFolder
 from tests.comparing import assert_same_rows, run_sql
@@ -39,9 +39,9 @@ def store(spark, tmp_path) -> MetricFolder:
 
 
 @pytest.fixture
-def database(spark) -> Database:
-    """An in-memory database inside the session's own process."""
-    return Database(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex};create=true")
+def database(spark) -> Iterator[Database]:
+    with rehearsal_database(spark) as embedded:
+        yield embedded
 
 
 def test_exports_are_formatted_for_dashboards_and_read_back_typed(spark, store, tmp_path):

@@ -24,15 +24,23 @@ def test_excluding_keys_does_not_depend_on_how_many_can_be_broadcast(spark, broa
     assert Counter(row.user_session for row in kept.collect()) == {"at": 3, "small": 1, None: 30}
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["too_many", "few"])
+@pytest.mark.parametrize("broadcast_bytes", [0, 10**6], ids=["one_word", "many_words"])
 def test_splitting_by_arrivals_loses_no_row_and_misses_no_match(spark, broadcast_bytes):
     stored = [(1, "a"), (2, None), (3, "c"), (None, None)]
     arrived = table(spark, [(2, None), (None, None), (9, "z")], "n int, text string")
 
     rows = table(spark, stored, "n int, text string")
-    touched, untouched = split_by_arrivals(rows, arrived, ["n", "text"], 3, broadcast_bytes)
+    touched, untouched = split_by_arrivals(rows, arrived, ["n", "text"], broadcast_bytes)
     assert_same_rows(touched.union(untouched), stored)
-    assert set(rows_of(touched)) == ({(2, None), (None, None)} if broadcast_bytes else set(stored))
+    assert set(rows_of(touched)) == {(2, None), (None, None)}
+
+
+@pytest.mark.parametrize(("words", "most_in_vain"), [(2000, 40), (200, 1600), (1, 18_000)])
+def test_a_crowded_filter_lets_more_rows_through_but_never_loses_a_match(spark, words, most_in_vain):
+    touched, untouched = split_by_arrivals(spark.range(20_000), spark.range(2000), ["id"], broadcast_bytes=64 * words)
+    through, passed_over = ({number for (number,) in rows_of(part)} for part in (touched, untouched))
+    assert through >= set(range(2000)) and through ^ passed_over == set(range(20_000))
+    assert len(through) - 2000 <= most_in_vain
 
 
 @pytest.mark.parametrize("salts", [1, 10])
