@@ -39,6 +39,11 @@ def to_warehouse_detail(raw: DataFrame) -> DataFrame:
     return typed.select(*schema.column_names(schema.WAREHOUSE_DETAIL))
 
 
+def instant_column(detail: DataFrame) -> str:
+    """The column with the event's instant, which the two detail tables name differently."""
+    return "event_timestamp" if "event_timestamp" in detail.columns else "event_time"
+
+
 def clean(raw: DataFrame, *, deduplicate: bool = True, bot_threshold: int | None = None) -> DataFrame:
     """Detail rows without repeats and, given a threshold, without bots. Bots are judged on the raw rows."""
     human = raw if bot_threshold is None else drop_bots(raw, bot_threshold)
@@ -87,5 +92,5 @@ def with_report_labels(detail: DataFrame) -> DataFrame:
         "dt",
         iso_week("dt").alias("iso_week"),
         year_month("dt").alias("year_month"),
-        hour_of_day("event_timestamp").alias("hour_of_day"),
+        hour_of_day(instant_column(detail)).alias("hour_of_day"),
     ).withColumns(brand_labels())

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.events import each_member, is_stage, is_type
 from clickmill.functions.reshape import stacked
 from clickmill.operators.audience import Measures, audience, audience_by_grain, sessions_and_users
+from clickmill.operators.cleaning import instant_column
 from clickmill.schema import CART, PURCHASE, STAGES, VIEW
 
 _BASES = {"session": "user_session", "user": "user_id"}
@@ -135,7 +136,8 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
     lie on both sides of that span are joined to their other carts.
     """
     ids = list(_BASES.values())
-    steps = detail.where(is_stage()).select("event_type", "event_timestamp", each_member()).dropna("all", subset=ids)
+    instant = F.col(instant_column(detail)).alias("instant")
+    steps = detail.where(is_stage()).select("event_type", instant, each_member()).dropna("all", subset=ids)
     spans = steps.groupBy(*ids).agg(
         F.min(_time_of(VIEW)).alias("first_view"),
         F.min(_time_of(CART)).alias("first_cart"),
@@ -148,11 +150,11 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
     )
     in_doubt = spans.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
     # Compared as one struct, the ids match although one of them is null.
-    carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "event_timestamp").distinct()
-    completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"event_timestamp {in_span}")
+    carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "instant").distinct()
+    completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"instant {in_span}")
     resolved = completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")
     return settled.union(resolved).toDF(*ids, *STAGES)
 
 
 def _time_of(stage: str) -> Column:
-    return F.when(is_type(stage), F.col("event_timestamp"))
+    return F.when(is_type(stage), F.col("instant"))

@@ -13,6 +13,7 @@ from clickmill.functions.money import amount_or_zero
 from clickmill.functions.reshape import named
 from clickmill.functions.times import hour_of_day, iso_week, year_month
 from clickmill.operators.audience import Measures, any_event, audience, audience_by_grain
+from clickmill.operators.cleaning import instant_column
 from clickmill.schema import PURCHASE, VIEW
 
 
@@ -45,7 +46,7 @@ def trends(detail: DataFrame) -> DataFrame:
     """
     visits = (
         detail.dropna(subset="dt")
-        .groupBy("dt", hour_of_day("event_timestamp").alias("hour"), "user_session", "user_id")
+        .groupBy("dt", hour_of_day(instant_column(detail)).alias("hour"), "user_session", "user_id")
         .agg(
             F.count_if(is_type(VIEW)).alias("pv"),
             F.count_if(is_type(PURCHASE)).alias("purchases"),

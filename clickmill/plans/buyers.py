@@ -80,25 +80,26 @@ def refresh_clusters(buyers: DataFrame, store: MetricStore, model: ClusterModel
     return clustered
 
 
-def refit_clusters(buyers: DataFrame, profile_store: DataFrame, store: MetricStore, model_path: str) -> DataFrame:
-    """Replace the cluster table by a fit that starts from the stored profiles' clusters, and save its centres."""
-    model = clustering.refit(buyers, profiles.stored_clusters(profile_store, clustering.CLUSTERS))
-    save_model(buyers.sparkSession, model, model_path)
-    return refresh_clusters(buyers, store, model)
-
-
 def sweep_cluster_counts(buyers: DataFrame, path: str, cluster_counts: range = range(2, 7)) -> DataFrame:
     """Store cost and silhouette for each number of clusters, which is the data of an elbow chart."""
     return parquet.store(clustering.sweep(buyers, cluster_counts), path)
 
 
-def save_model(spark: SparkSession, model: ClusterModel, path: str) -> None:
-    """Save the scaling and the centres as one JSON file."""
-    reports.write_json(spark, path, asdict(model))
+def fit_model(buyers: DataFrame, path: str, profile_store: DataFrame | None = None) -> ClusterModel:
+    """Fit the clusters, and save their scaling and centres as one JSON file.
+
+    Given a ``profile_store``, the fit starts from its clusters, whose numbers thus keep their meaning.
+    """
+    if profile_store is None:
+        model = clustering.fit(buyers)
+    else:
+        model = clustering.refit(buyers, profiles.stored_clusters(profile_store, clustering.CLUSTERS))
+    reports.write_json(buyers.sparkSession, path, asdict(model))
+    return model
 
 
 def load_model(spark: SparkSession, path: str) -> ClusterModel:
-    """The model that :func:`save_model` wrote, to the last digit."""
+    """The model that :func:`fit_model` saved, to the last digit."""
     saved = reports.read_json(spark, path)
     if saved is None:
         raise FileNotFoundError(f"The cluster model {path} does not exist.")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -17,7 +17,7 @@ from clickmill.functions.reshape import union_all
 from clickmill.operators.bots import BOT_THRESHOLD
 from clickmill.operators.retention import FOLLOWED_DAYS
 from clickmill.plans.buyers import refresh_buyer_measures
-from clickmill.plans.detail import load_warehouse_detail
+from clickmill.plans.detail import load_days_since, load_months
 from clickmill.plans.metrics import refresh_retention, refresh_stage_funnel
 from clickmill.session import side_by_side
 from clickmill.sources import reports
@@ -50,12 +50,16 @@ class BatchFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class DailyBatch:
-    """The batch over one warehouse. ``arrivals``, if given, are stored in the raw table first."""
+    """The batch over one warehouse.
+
+    ``arrivals``, if given, are stored in the raw table first. The detail table is loaded from all
+    months, or only for the dates from ``since`` on.
+    """
 
     raw: RawTable
     as_of: date
     arrivals: DataFrame | None = None
-    months: Sequence[str] = ()
+    since: date | None = None
     bot_threshold: int = BOT_THRESHOLD
 
     @property
@@ -132,7 +136,10 @@ class DailyBatch:
         log.info("The raw table has the months %s", self.raw.register())
 
     def _load_detail(self) -> None:
-        load_warehouse_detail(self.raw.read(self.months), self.warehouse, self.bot_threshold)
+        if self.since is None:
+            load_months(self.raw, bot_threshold=self.bot_threshold)
+        else:
+            load_days_since(self.raw, self.since, self.bot_threshold)
 
     def _attempt(self, task: str, started: Outcome) -> Outcome:
         self._record(task, started)

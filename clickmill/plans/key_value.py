@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schema
@@ -13,6 +13,7 @@ from clickmill.functions.reshape import no_rows
 from clickmill.operators import metric_keys, profiles
 from clickmill.session import materialize, side_by_side
 from clickmill.sources import parquet
+from clickmill.sources.inputs import read_existing
 from clickmill.sources.parquet import SwappedTable
 from clickmill.sources.warehouse import MetricStore
 
@@ -60,6 +61,12 @@ def publish_all(store: MetricStore, folder: str) -> None:
         publish_profiles(store.read("user_segments"), clusters, f"{folder}/profiles")
 
 
+def read_profiles(spark: SparkSession, path: str) -> DataFrame:
+    """The profiles in a store kept by this library, or in plain Parquet dumped from another."""
+    table = SwappedTable(spark, path, schema.PROFILE_STORE)
+    return table.read() if table.version() else read_existing(spark, path, schema.PROFILE_STORE)
+
+
 def refresh_profiles(buyers: DataFrame, path: str, *, inherited: DataFrame | None = None) -> DataFrame:
     """Upsert fresh scores into the profile store, and return its rows with their ``change_kind``.
 

@@ -49,15 +49,16 @@ def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buyers' clusters fitted from the stored ones, so that cluster numbers keep their meaning."""
-    store, stored_profiles = new_metric_folder(spark), read_input(spark, data_dir, "profile_store")
-    return buyers.refit_clusters(log_buyers(spark, data_dir), stored_profiles, store, f"{store.folder}/model.json")
+    store, measured = new_metric_folder(spark), log_buyers(spark, data_dir)
+    model = buyers.fit_model(measured, f"{store.folder}/model.json", read_input(spark, data_dir, "profile_store"))
+    return buyers.refresh_clusters(measured, store, model)
 
 
 def cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save on the log; then load the model and assign the buyers of log and feed together."""
     store, fitted = new_metric_folder(spark), log_buyers(spark, data_dir)
     model_path = f"{store.folder}/model.json"
-    buyers.save_model(spark, clustering.fit(fitted), model_path)
+    buyers.fit_model(fitted, model_path)
 
     feed = read_input(spark, data_dir, "behavior_feed")
     events = read_log(spark, data_dir).select(*EVENT_COLUMNS).union(feed.select(*EVENT_COLUMNS))

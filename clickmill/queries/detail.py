@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import purchase_cents
 from clickmill.functions.money import amount_or_zero
-from clickmill.operators import summaries
 from clickmill.operators.cleaning import with_report_labels
 from clickmill.plans import audits, detail
 from clickmill.plans.storage_comparison import compare_formats
+from clickmill.plans.summaries import refresh_summary
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import FIRST_DAY, detail_rows, new_raw_table, new_warehouse
 from clickmill.session import run_folder
-from clickmill.sources import parquet
 from clickmill.sources.inputs import read_input, read_log
 
 
@@ -46,7 +45,7 @@ def dwd_month_load(spark: SparkSession, data_dir: str, months: Sequence[str] = (
     """Backfill some months of the raw table into an empty warehouse, and count each date loaded."""
     raw = new_raw_table(spark)
     raw.store(read_log(spark, data_dir))
-    detail.load_warehouse_detail(raw.read(months), raw.warehouse)
+    detail.load_months(raw, months)
     return (
         raw.warehouse.detail()
         .groupBy("dt")
@@ -156,7 +155,7 @@ _STAGE_COUNTS = ", ".join(f"{sql.rows_with(stage)} AS {stage}_count" for stage i
 
 def dws_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of each user's events, sessions and spend per day."""
-    return parquet.store(summaries.user_daily(detail_rows(spark, data_dir)), run_folder(spark, "user-daily"))
+    return refresh_summary("user_daily", detail_rows(spark, data_dir), run_folder(spark, "summaries"))
 
 
 DWS_USER_DAILY_SQL = f"""{sql.LOG}
@@ -168,7 +167,7 @@ FROM events WHERE dt IS NOT NULL AND user_id IS NOT NULL GROUP BY dt, user_id
 
 def dws_product_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored summary of each product's events, audience and takings per day."""
-    return parquet.store(summaries.product_daily(detail_rows(spark, data_dir)), run_folder(spark, "product-daily"))
+    return refresh_summary("product_daily", detail_rows(spark, data_dir), run_folder(spark, "summaries"))
 
 
 DWS_PRODUCT_DAILY_SQL = f"""{sql.LOG}

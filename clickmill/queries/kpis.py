@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.functions.events import is_stage
 from clickmill.operators import dashboard, kpis, sketches
 from clickmill.operators.funnel import funnel_table
+from clickmill.plans.summaries import refresh_summary
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import dated_log, detail_rows, unique_events, warehouse_rows
 from clickmill.queries.funnels import funnel_stats_warehouse
 from clickmill.session import run_folder
-from clickmill.sources import parquet
 
 
 def kpi_governed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ FROM (SELECT 'global' AS scope, NULL::DATE AS start_date, NULL::DATE AS end_date
 
 def approx_uniques_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users and sessions per day, week, month and overall, from one stored sketch per day."""
-    days = parquet.store(sketches.daily_sketches(dated_log(spark, data_dir)), run_folder(spark, "sketches"))
+    days = refresh_summary("daily_sketches", dated_log(spark, data_dir), run_folder(spark, "summaries"))
     return sketches.uniques_by_period(days)
 
 

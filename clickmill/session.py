@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import re
 import tempfile
 import threading
@@ -14,6 +15,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
 # No result depends on these; the library also runs in a session that somebody else has built.
@@ -22,6 +25,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "32768",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -58,7 +62,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/clickmill/{purpose}-{uuid.uuid4().hex[:12]}"
+    folder = f"{shared_folder(spark)}/clickmill/{purpose}-{uuid.uuid4().hex[:12]}"
+    log.info("Writing to %s", folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:

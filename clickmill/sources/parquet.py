@@ -17,7 +17,7 @@ from clickmill.session import setting
 from clickmill.sources import filesystem
 
 # The folder name under which Spark stores a null partition value.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -73,7 +73,7 @@ class DatedTable:
 
     def read_days(self, days: Iterable[date | None]) -> DataFrame:
         """The rows of some days. Unlike a filter on :meth:`read`, this doesn't even list the other folders."""
-        wanted = [f"{self.path}/dt={day or _NULL_PARTITION}" for day in days]
+        wanted = [f"{self.path}/dt={day or NULL_PARTITION}" for day in days]
         folders = [folder for folder in wanted if filesystem.exists(self.spark, folder)]
         return read(self.spark, self.path, self.schema, folders) if folders else no_rows(self.spark, self.schema)
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,8 +42,7 @@ class RawTable(ABC):
             raise FileNotFoundError(f"The raw folder {self.folder} does not exist.")
         partitioned = self._declare()
         self.spark.catalog.recoverPartitions(partitioned)
-        found = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [partitioned]).collect()
-        return sorted(unquote(row.partition.removeprefix(_MONTH_FOLDER)) for row in found)
+        return self.warehouse.partitions(partitioned)
 
     def read(self, months: Sequence[str] = ()) -> DataFrame:
         """The events of the listed months, or of all without a list. Other months' files aren't opened."""

@@ -7,7 +7,9 @@ session with an empty catalog finds everything that earlier sessions left.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from datetime import date
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,6 +89,16 @@ class Warehouse:
         """The detail table."""
         return self.spark.table(self.declare_detail())
 
+    def partitions(self, name: str) -> list[str]:
+        """The values that the catalog knows of a table's only partition column."""
+        found = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()
+        return sorted(unquote(row.partition.partition("=")[2]) for row in found)
+
+    def days(self) -> list[date]:
+        """The dates that the detail table has."""
+        values = self.partitions(self.declare_detail())
+        return [date.fromisoformat(value) for value in values if value != parquet.NULL_PARTITION]
+
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the dates of the detail table for which there are ``rows``, and keep all others."""
         name = self.declare_detail()

@@ -7,7 +7,11 @@ import uuid
 import pytest
 
 from clickmill.cli import main
+from clickmill.plans.metrics import IncrementalRetention
+from clickmill.queries.clusters import cluster_refit
+from clickmill.queries.retention import RETENTION_INCREMENTAL_SQL
 from clickmill.sources.databases import rehearsal_database
+from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import csv_line, event, write_delivery
 
 
@@ -46,6 +50,30 @@ def test_the_file_track(run, spark, tmp_path):
     assert run("gate @/october @/detail @/gates --first-day 2019-10-01 --last-day 2019-10-31") == 1
 
 
+def test_keeping_summaries_models_and_profiles_current(run, spark, awkward_data, tmp_path):
+    log, old_profiles = (f"{awkward_data}/{name}.parquet" for name in ("user_behavior", "profile_store"))
+    for line in (
+        f"reconcile {log} @/reconciliation.json --drop-bots",
+        f"clean {log} @/detail",
+        "flag-outliers @/detail @/flagged",
+        "summarise @/detail @/summaries",
+        f"update-retention {log} @/retention",
+        f"update-retention {awkward_data}/behavior_feed.parquet @/retention",
+        f"fit-clusters @/detail @/model.json --profiles {old_profiles}",
+        "assign-clusters @/detail @/model.json @/metrics",
+        f"refresh-profiles @/detail @/profiles --profiles {old_profiles}",
+        "restore-buyers @/profiles @/restored",
+        f"resegment {old_profiles} @/serving",
+    ):
+        assert run(line) == 0, line
+
+    retention = IncrementalRetention(spark, f"{tmp_path}/retention").table.read()
+    assert_matches_sql(retention, awkward_data, RETENTION_INCREMENTAL_SQL)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/metrics/user_clusters"), cluster_refit(spark, awkward_data))
+    segments = {row.rfm_segment for row in spark.read.parquet(f"{tmp_path}/restored/user_segments").collect()}
+    assert {"Champions", "Core Users"} <= segments
+
+
 def test_the_warehouse_track(run, spark, tmp_path):
     database = f"test_{uuid.uuid4().hex}"
     warehouse = f"@/warehouse --database {database}"
@@ -54,12 +82,16 @@ def test_the_warehouse_track(run, spark, tmp_path):
     assert run(f"load @/raw {warehouse} --month 2019-11 --month 2019-12") == 0
     assert spark.table(f"{database}.dwd_user_behavior").count() == 1
 
-    assert run(f"daily @/raw {warehouse} --as-of 2019-12-01") == 0
+    assert run(f"daily @/raw {warehouse} --as-of 2019-12-01 --since 2019-10-01 --totals") == 0
     assert run(f"segment {warehouse}") == 0
     assert run(f"export-csv @/warehouse @/serving --database {database}") == 0
     assert spark.table(f"{database}.dwd_user_behavior").count() == 7
     assert spark.read.csv(f"{tmp_path}/serving/export=user_clusters", header=True).count() == 3
 
+    assert run("extract-month @/in @/resent 2019-10") == 0
+    assert run(f"replace-days @/resent {warehouse}") == 0
+    assert spark.table(f"{database}.dwd_user_behavior").count() == 7
+
 
 def test_a_rerun_of_the_history_replaces_every_output(run, tmp_path):
     assert run("history @/in @/out") == 0

@@ -7,7 +7,7 @@ import pytest
 
 from clickmill import schema
 from clickmill.operators import clustering
-from clickmill.plans.buyers import load_model, save_model
+from clickmill.plans.buyers import fit_model, load_model
 from clickmill.queries import clusters
 from clickmill.queries import sql_parts as sql
 from tests.comparing import assert_same_rows, rows_of, run_sql
@@ -123,8 +123,7 @@ def test_new_and_updated_buyers_are_scored_under_the_saved_scaling(spark, data_d
 
 def test_a_fit_ignores_row_order_and_survives_saving(spark, tmp_path):
     rows = [(n, n % 37, n % 5, n * 1.25) for n in range(300)]
-    model = clustering.fit(table(spark, rows, schema.BUYERS))
-    save_model(spark, model, f"{tmp_path}/model.json")
+    model = fit_model(table(spark, rows, schema.BUYERS), f"{tmp_path}/model.json")
     assert load_model(spark, f"{tmp_path}/model.json") == model
 
     buyers = table(spark, rows[::-1], schema.BUYERS).repartition(5)
