@@ -1 +1 @@
-"""Column expressions shared by the operators. All are built-in Spark expressions; none is a UDF."""
+"""Small building blocks shared by the operators. All are built-in Spark expressions; none is a UDF."""

@@ -10,6 +10,7 @@ from clickmill.functions.times import event_timestamp
 from clickmill.operators.skew import exclude_keys
 from clickmill.schema import PURCHASE
 
+# The most events that a person's session is taken to have.
 BOT_THRESHOLD = 500
 
 

@@ -13,6 +13,7 @@ from clickmill.functions.reshape import stacked
 from clickmill.operators.audience import Measures, any_event, audience
 from clickmill.schema import KNOWN_EVENT_TYPES, PURCHASE, STAGES, VIEW
 
+# The share of the raw rows from which a loss in cleaning needs explaining.
 MAX_ROW_LOSS = 0.001
 
 

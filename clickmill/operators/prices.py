@@ -11,6 +11,7 @@ from clickmill.functions.numbers import finite, is_finite
 from clickmill.functions.reshape import stacked
 from clickmill.operators.quantiles import at_label, exact_quantiles
 
+# The percentiles that profiles report, the bins of the price chart, and the most prices in its sample.
 PERCENTILES = {
     "p01": Fraction(10, 1000),
     "p50": Fraction(500, 1000),

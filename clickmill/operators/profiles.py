@@ -15,6 +15,7 @@ from clickmill.operators.rfm import MEASURES, SCORES, buyer_totals
 from clickmill.operators.skew import ranked_top
 from clickmill.schema import CART, VIEW
 
+# The cluster of a profile that has none, the longest list of a search, and what an upsert can do to a row.
 NO_CLUSTER = -1
 SEARCH_LIMIT = 1000
 CHANGE_KINDS = ("updated", "inserted", "kept")

@@ -16,6 +16,7 @@ from clickmill.operators.sketches import estimate_distinct
 from clickmill.operators.skew import ranked_top
 from clickmill.schema import EVENT_COLUMNS
 
+# How many of a column's heaviest values the audit lists.
 TOP_VALUES = 30
 
 # A rank error of one in 10,000, fine enough to tell the 99.9th percentile from the maximum.

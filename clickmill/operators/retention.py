@@ -15,6 +15,7 @@ from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import VIEW
 from clickmill.session import materialize
 
+# How long the warehouse and the heat map follow a cohort.
 FOLLOWED_DAYS = 14
 
 # The heat map's colour scale ends at this percentile of its cells, but never below the floor.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.cleaning import distinct_events
 
+# How many brands the funnel table and the brand page show.
 TOP_BRANDS = 20
 
 # Few events agree in all of these, so they tell nearly all distinct events apart.

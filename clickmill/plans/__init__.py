@@ -1,2 +1,4 @@
-"""The jobs: operators joined to storage. A job takes its input and its locations as arguments, logs what it
-did, and lets every error through."""
+"""The jobs: operators joined to storage.
+
+A job takes its input and its locations as arguments, logs what it did, and lets every error through.
+"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators.skew import split_by_arrivals
 from clickmill.session import materialize
+from clickmill.sources import filesystem
 from clickmill.sources.parquet import DatedTable, SwappedTable
 
 
@@ -44,7 +45,7 @@ class RunningTotals:
 
     ``summarise`` turns rows into totals, and ``combine`` are the aggregates that merge two totals.
     A new row enters the ``ledger`` with, in ``load_no``, the version of ``totals`` that will first
-    include it. A run that stops between the two writes leaves that number open, so its repeat
+    include it. A run that stops between the two writes leaves that number open, so the next run
     finds the rows waiting in the ledger; a repeat of a finished run finds nothing to add.
     """
 
@@ -56,10 +57,19 @@ class RunningTotals:
 
     def add(self, rows: DataFrame) -> None:
         """Count those ``rows`` that weren't counted before. Totals that they don't touch are carried over."""
+        spark, marker = self.totals.spark, f"{self.totals.path}/last_run"
+        was_stopped = filesystem.read_text(spark, marker) == "started"
+        filesystem.write_text(spark, marker, "started")
+
         load_no = self.totals.version() + 1
         numbered = rows.distinct().withColumn("load_no", F.lit(load_no).cast("bigint"))
         days = append_missing(self.ledger, numbered, rows.columns).days
-        changes = materialize(self.summarise(self.ledger.read_days(days).where(F.col("load_no") == load_no)))
+        # Only after a stop can rows be waiting under other dates than those just offered.
+        searched = self.ledger.read() if was_stopped else self.ledger.read_days(days)
+        self._fold_in(materialize(self.summarise(searched.where(F.col("load_no") == load_no))))
+        filesystem.write_text(spark, marker, "finished")
+
+    def _fold_in(self, changes: DataFrame) -> None:
         if not changes.isEmpty():
             touched, untouched = split_by_arrivals(self.totals.read(), changes, self.key)
             updated = touched.unionByName(changes).groupBy(*self.key).agg(*self.combine)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 from py4j.java_gateway import JavaClass, JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -69,10 +70,10 @@ def publish_file(spark: SparkSession, draft: str, path: str) -> None:
     """Give a finished file its final name in one step, in place of an earlier file of that name."""
     system, target = _resolve(spark, path)
     _, source = _resolve(spark, draft)
-    if not system.exists(target):
-        if not system.rename(source, target):
-            raise OSError(f"Could not rename {draft} to {path}")
-        return
+    with suppress(Py4JJavaError):
+        if system.rename(source, target):
+            return
+    # Some file systems refuse a plain rename onto an existing file. Any other error comes up again here.
     option = _hadoop(spark, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(option, 1)
     options[0] = option.OVERWRITE

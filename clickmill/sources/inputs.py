@@ -17,6 +17,8 @@ SCHEMAS = {
     "brand_dim": schema.BRAND_DIM,
 }
 
+_BATCH_BYTES_PER_CORE = 256 << 20
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, under its declared schema."""
@@ -35,11 +37,16 @@ def read_existing(spark: SparkSession, path: str, columns: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """One of the input tables as a stream, which takes up files as they are added to it."""
+    """One of the input tables as a stream, which takes up files as they are added to it.
+
+    A backlog is worked off in batches that suit the cluster's size, so that a stop loses little work.
+    """
     _require(spark, f"{data_dir}/{name}.parquet")
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE)
     # A file stream takes a plain path for a folder. As a pattern, the name may also be a single file.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -22,7 +22,7 @@ from clickmill.sources.inputs import read_input
 from clickmill.sources.warehouse import MetricFolder
 from tests.comparing import assert_same_rows, run_sql
 from tests.faults import file_states
-from tests.made_up import profile_key, table
+from tests.made_up import NAN, profile_key, table
 
 DAY = date(2019, 10, 1)
 FUNNEL = [("view", 2, 1, "brand", None, 'a,"ž"'), ("view", 3, 2, "daily", DAY, None)]
@@ -88,11 +88,19 @@ def test_database_tables_are_overwritten_and_read_back_equal(store, database):
         assert_same_rows(database.read(f"ads_{name}"), store.read(name))
 
 
-def test_a_failed_database_load_leaves_the_old_rows(spark, database):
+def test_a_failed_database_load_leaves_the_old_rows_and_no_staging_table(spark, database):
     database.replace("buyers", table(spark, BUYERS, schema.BUYERS))
+    # This database has no NaN, so the task that sends one fails.
     with pytest.raises(Py4JJavaError):
-        database.replace("buyers", table(spark, FUNNEL, schema.FUNNEL))
+        database.replace("buyers", table(spark, [(3, 1, 1, 1.0), (4, 1, 1, NAN)], schema.BUYERS))
     assert_same_rows(database.read("buyers"), BUYERS)
+    assert database.count("sys.systables WHERE tablename LIKE 'BUYERS%'") == 1
+
+
+def test_a_database_table_follows_a_change_of_columns(spark, database):
+    database.replace("buyers", table(spark, BUYERS, schema.BUYERS))
+    database.replace("buyers", table(spark, [(1, 2, 3, 4.0, 0)], schema.CLUSTERED_BUYERS))
+    assert_same_rows(database.read("buyers"), [(1, 2, 3, 4.0, 0)])
 
 
 def test_rows_that_a_repeated_task_sent_twice_do_not_reach_the_table(spark, database):

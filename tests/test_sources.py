@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -114,3 +115,10 @@ def test_a_setting_is_restored(spark):
 
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert session.run_folder(spark, "trial").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    on_cluster = Mock(**{"conf.get.return_value": None})
+    on_cluster.sparkContext = Mock(master="yarn", **{"getCheckpointDir.return_value": None})
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        session.shared_folder(on_cluster)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -18,7 +18,7 @@ from clickmill.streaming.bot_alerts import BotAlerts
 from clickmill.streaming.detail_ingest import DetailIngest
 from clickmill.streaming.live_totals import BuyerTotals, DailyFunnel, HourlyKpis
 from tests.comparing import assert_matches_sql, assert_same_rows
-from tests.faults import failing_at
+from tests.faults import Fault, failing_at
 from tests.made_up import arrow_table, awkward_tables, event, message, table
 
 # Each job with its input, its definition, and the first write of one of its batches.
@@ -62,6 +62,16 @@ def test_shuffled_batches_and_stops_change_nothing(spark, awkward_data, tmp_path
     assert_matches_sql(resume(), awkward_data, definition)
 
 
+def test_rows_of_a_stopped_batch_count_even_if_another_load_comes_first(spark, tmp_path):
+    job = BuyerTotals(spark, str(tmp_path))
+    stopped, other = (table(spark, [event(event_type="purchase", day=day)]) for day in ("2019-10-02", "2019-10-01"))
+    with failing_at(SwappedTable, "replace"), pytest.raises(Fault):
+        job.backfill(stopped)
+    job.backfill(other)
+    job.backfill(stopped)
+    assert_same_rows(job.table(), [(1, date(2019, 10, 2), 2, 20.0)])
+
+
 def test_the_quarantine_holds_each_refused_message_once(spark, tmp_path):
     day = timedelta(hours=24)
     feed = [
