@@ -1,7 +1,7 @@
 """Exact distinct users and sessions, for any number of conditions and grains, in one pass.
 
 Spark copies each input row once per ``countDistinct`` of an aggregation. Here a row is copied once
-per grain and kind of id, and the conditions travel with it as flags. The large shuffle is keyed by
+per grain and kind of id, and the conditions travel with it as bits. The large shuffle is keyed by
 group *and* id, so a heavy group spreads over all tasks and a heavy id collapses before the shuffle.
 """
 
@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,11 +42,6 @@ def any_event() -> Column:
     return F.lit(True)
 
 
-def sessions_and_users() -> Measures:
-    """The two counts of a funnel row."""
-    return Measures(sessions={"session_count": any_event()}, users={"user_count": any_event()})
-
-
 def audience(events: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """One row of ``measures`` per group of ``by``; without ``by``, exactly one row."""
     return _members(events, [by], by, measures).groupBy(*by).agg(*_tallies(measures))
@@ -62,6 +59,7 @@ def audience_by_grain(
     keys in ``skip_null``.
     """
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
+    # A grouping id has a bit for each key and then for each kind of id, set where the row doesn't use it.
     bits = {key: 1 << place for place, key in enumerate(reversed(keys))}
     unused_keys = F.shiftright("set_id", len(measures.ids))
     members = _members(events, list(grains.values()), keys, measures)
@@ -77,26 +75,28 @@ def audience_by_grain(
 
 
 def _members(events: DataFrame, grains: Sequence[Sequence[str]], keys: Sequence[str], measures: Measures) -> DataFrame:
-    """One row per grain, group and id, with the id's flags and its part of the totals."""
-    flags = {**measures.sessions, **measures.users}
-    addends = {**{name: F.when(met, 1) for name, met in measures.events.items()}, **measures.sums}
+    """One row per grain, group and id, with a bit for each condition that the id ``met``, and its totals."""
+    conditions = [*measures.sessions.values(), *measures.users.values()]
+    met = reduce(add, [F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions)])
+    addends = {**{name: F.when(counted, 1) for name, counted in measures.events.items()}, **measures.sums}
     return (
-        events.select(*keys, *measures.ids, *named(flags), *named(addends))
+        events.select(*keys, *measures.ids, met.alias("met"), *named(addends))
         .groupingSets([[*grain, member] for grain in grains for member in measures.ids], *keys, *measures.ids)
         .agg(
             F.grouping_id().alias("set_id"),
-            *[F.bool_or(name).alias(name) for name in flags],
+            F.bit_or("met").alias("met"),
             *[F.sum(name).alias(name) for name in addends],
         )
     )
 
 
 def _tallies(measures: Measures) -> list[Column]:
+    ids_of = dict.fromkeys(measures.sessions, "user_session") | dict.fromkeys(measures.users, "user_id")
     # Each kind of id carries the whole totals, so they are taken from one kind only.
-    once = F.col("set_id").bitwiseAND(1) == 0
-    return [
-        *[F.count(F.when(F.col(name), F.col("user_session"))).alias(name) for name in measures.sessions],
-        *[F.count(F.when(F.col(name), F.col("user_id"))).alias(name) for name in measures.users],
-        *[F.zeroifnull(F.sum(F.when(once, F.col(name)))).alias(name) for name in measures.events],
-        *[F.sum(F.when(once, F.col(name))).alias(name) for name in measures.sums],
-    ]
+    total = "sum(if(bit_get(set_id, 0) = 0, {}, NULL))".format
+    tallies = {
+        **{name: f"count(if(bit_get(met, {bit}) = 1, {ids_of[name]}, NULL))" for bit, name in enumerate(ids_of)},
+        **{name: f"zeroifnull({total(name)})" for name in measures.events},
+        **{name: total(name) for name in measures.sums},
+    }
+    return [F.expr(f"{tally} AS {name}") for name, tally in tallies.items()]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import each_member, is_stage, is_type
 from clickmill.functions.reshape import stacked
-from clickmill.operators.audience import Measures, audience, audience_by_grain, sessions_and_users
+from clickmill.operators.audience import Measures, any_event, audience, audience_by_grain
 from clickmill.operators.cleaning import instant_column
 from clickmill.schema import CART, PURCHASE, STAGES, VIEW
 
@@ -76,7 +76,8 @@ def brand_sessions(events: DataFrame, brands: Sequence[str]) -> DataFrame:
 
 def funnel_by_category(events: DataFrame) -> DataFrame:
     """Sessions and users per stage and category. Uncategorised events form a marked group."""
-    counts = audience(events.where(is_stage()), ["category_code", "event_type"], sessions_and_users())
+    measures = Measures(sessions={"session_count": any_event()}, users={"user_count": any_event()})
+    counts = audience(events.where(is_stage()), ["category_code", "event_type"], measures)
     return counts.withColumn("category_is_null", F.col("category_code").isNull().cast("int"))
 
 

@@ -16,10 +16,13 @@ from clickmill import schema
 from clickmill.functions.numbers import parse_decimal, parse_integer
 from clickmill.functions.times import event_timestamp
 
+# The CSV parser fails the whole job on a line of over 20,480 fields, so it isn't shown more. Nine are read.
+_PARSED_TEXT = "if(octet_length(line_text) > 20000, substring_index(line_text, ',', 20000), line_text)"
+
 # SQL over a ``line_text`` column, shared with the catalog view of the landed files. A field that is
 # empty, absent or not of its type is null; fields after the ninth are ignored; nothing is trimmed.
 IS_DATA_LINE = "line_text != '' AND NOT startswith(line_text, 'event_time,')"
-TYPED_EVENT = f"""from_csv(line_text, '{schema.EVENT}', map('escape', '"'))"""
+TYPED_EVENT = f"""from_csv({_PARSED_TEXT}, '{schema.EVENT}', map('escape', '"'))"""
 
 _NUMBER_FIELDS = {
     "product_id": parse_integer,
@@ -51,7 +54,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     """The data lines with the first ``reason`` to reject each, or else with their typed event columns."""
     as_text = ", ".join(f"{name} string" for name in (*schema.EVENT_COLUMNS, "misfit"))
     # With every field read as text, the parser sets a line aside only for its number of fields.
-    split = F.from_csv("line_text", as_text, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
+    split = F.from_csv(F.expr(_PARSED_TEXT), as_text, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
     field = F.col("fields")
     typed = {name: field[name] for name in schema.EVENT_COLUMNS}
     typed |= {name: parse(field[name]) for name, parse in _NUMBER_FIELDS.items()}

@@ -75,21 +75,12 @@ class DailyBatch:
         process, skips what is finished. Without an id, everything is done anew.
         """
         run_id = run_id or uuid.uuid4().hex
-        recorded = {task: self._recorded(task) for task in TASKS}
-        if metrics_only and recorded["dwd"].status in (STARTED, FAILED):
-            raise RuntimeError("The last load of the detail table did not finish; run the whole batch again.")
-        outcomes = {task: last if last.run_id == run_id else Outcome(NOT_RUN) for task, last in recorded.items()}
+        outcomes = self._resume(run_id, metrics_only)
         started = Outcome(STARTED, run_id, 1 + max(outcome.attempt or 0 for outcome in outcomes.values()))
+        self._create_tables()
 
-        self.warehouse.declare_detail()
-        for table in METRIC_TASKS.values():
-            self.warehouse.declare(table)
-        stages = [list(METRIC_TASKS)] if metrics_only else [*([task] for task in LOAD_TASKS), list(METRIC_TASKS)]
-        if not metrics_only and outcomes["dwd"].status != OK:
-            # Metrics of this run that were made from an earlier detail table don't count as finished.
-            outcomes |= {task: self._record(task, Outcome(NOT_RUN)) for task in METRIC_TASKS if outcomes[task].run_id}
-
-        for stage in stages:
+        load_stages = [] if metrics_only else [[task] for task in LOAD_TASKS]
+        for stage in [*load_stages, METRIC_TASKS]:
             due = [task for task in stage if outcomes[task].status != OK]
             ended = side_by_side(self.warehouse.spark, [partial(self._attempt, task, started) for task in due])
             outcomes.update(zip(due, ended))
@@ -120,6 +111,22 @@ class DailyBatch:
         ]
         return union_all(rows)
 
+    def _resume(self, run_id: str, metrics_only: bool) -> dict[str, Outcome]:
+        """What earlier attempts of this run have left of each task."""
+        recorded = {task: self._recorded(task) for task in TASKS}
+        if metrics_only and recorded["dwd"].status in (STARTED, FAILED):
+            raise RuntimeError("The last load of the detail table did not finish; run the whole batch again.")
+        outcomes = {task: last if last.run_id == run_id else Outcome(NOT_RUN) for task, last in recorded.items()}
+        if not metrics_only and outcomes["dwd"].status != OK:
+            # Metrics of this run that were made from an earlier detail table don't count as finished.
+            outcomes |= {task: self._record(task, Outcome(NOT_RUN)) for task in METRIC_TASKS if outcomes[task].run_id}
+        return outcomes
+
+    def _create_tables(self) -> None:
+        self.warehouse.declare_detail()
+        for table in METRIC_TASKS.values():
+            self.warehouse.declare(table)
+
     def _work(self, task: str) -> Callable[[], object]:
         warehouse = self.warehouse
         return {

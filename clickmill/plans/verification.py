@@ -41,7 +41,7 @@ def verify_metrics(store: MetricStore, report_path: str) -> DataFrame:
     lines += [f"MISSING: the table {name} was not found" for name, table in tables.items() if table is None]
     ordered = sorted(findings.collect(), key=lambda row: (row.section, str(row.item)))
     for section, rows in groupby(ordered, key=lambda row: row.section):
-        lines += ["", section, *[f"  {row.item!r:<28}{row.metric_value:>20.12g}" for row in rows]]
+        lines += ["", section, *[f"  {row.item!r:<28}{row.metric_value!s:>22}" for row in rows]]
     filesystem.write_text(store.spark, report_path, "\n".join(lines) + "\n")
     return findings
 

@@ -114,10 +114,12 @@ class Warehouse:
             filesystem.make_folder(self.spark, path)
             layout = f"({files.schema}) USING parquet"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {layout} LOCATION ?", [table, path])
-        elif self._location(table) != path:
+        elif (location := self._location(table)) == path:
+            self.spark.catalog.refreshTable(table)
+        elif location.startswith(f"{files.path}/"):
             self.spark.sql("ALTER TABLE IDENTIFIER(?) SET LOCATION ?", [table, path])
         else:
-            self.spark.catalog.refreshTable(table)
+            raise ValueError(f"The table {table} lies in {location}, and so is not this warehouse's.")
         return table
 
     def has(self, name: str) -> bool:
@@ -135,7 +137,7 @@ class Warehouse:
 
     def _location(self, table: str) -> str:
         described = self.spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(?)", [table]).collect()
-        return next(row.data_type for row in described if row.col_name == "Location")
+        return unquote(next(row.data_type for row in described if row.col_name == "Location"))
 
     def _metric_name(self, name: str) -> str:
         return self.table_name(f"ads_{name}")

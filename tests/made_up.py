@@ -168,6 +168,7 @@ def awkward_tables() -> dict[str, list[dict]]:
 def _lines(seed: int, count: int) -> list[str]:
     sound = csv_line(event())
     damaged = ["", " ", HEADER, "event_time", "export stopped", sound[:30], f"{sound},", f"{sound},retry", ",,,,,,,,"]
+    damaged.append(sound + "," * 30_000)
     numbers = [event(user_id="guest"), event(user_id=" 5"), event(category_id=2**63), event(product_id="1.5")]
     numbers += [event(price=price) for price in ("n/a", "NaN", "-Inf", "1e3")]
     return [*map(csv_line, random_events(seed, count) + numbers), *damaged]

@@ -95,6 +95,16 @@ def test_an_empty_catalog_finds_what_the_warehouse_folder_holds(spark, warehouse
     assert_same_rows(reopened.detail().select("user_id", "dt"), [(1, date(2019, 10, 1)), (2, None)])
 
 
+def test_a_warehouse_swaps_its_own_tables_and_leaves_those_of_another_folder_alone(spark, warehouse, tmp_path):
+    rows = table(spark, [(1, 2, 3, 4.0)], schema.BUYERS)
+    other = Warehouse.open(spark, warehouse.database, f"{tmp_path}/another house")
+    for _ in range(2):
+        other.replace("user_rfm", rows)
+    with pytest.raises(ValueError, match="not this warehouse's"):
+        warehouse.read("user_rfm")
+    assert_same_rows(spark.table(f"{warehouse.database}.ads_user_rfm"), rows)
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
     files = {"a.csv": [f"line {n}" if n % 7 else "" for n in range(2, 300)], "b b.csv": ["only"]}
     delivery = write_delivery(tmp_path, files)
