@@ -139,6 +139,12 @@ def test_all_clusters_are_used_even_if_nearly_all_buyers_are_alike(spark, distin
     assert {row.prediction for row in assigned} == set(range(min(distinct, 4)))
 
 
+def test_a_lone_buyer_forms_one_cluster(spark):
+    buyer = table(spark, [(1, 0, 1, 0.0)], schema.BUYERS)
+    assert_same_rows(clustering.fit(buyer).assign(buyer), [(1, 0, 1, 0.0, 0)])
+    assert_same_rows(clustering.sweep(buyer, [2]), [(2, 1, 0.0, None, None)])
+
+
 def test_sweep_gives_no_score_for_more_clusters_than_distinct_buyers(spark):
     buyers = table(spark, [(n, n % 3, 1, 1.0) for n in range(30)], schema.BUYERS)
     three, four = sorted(clustering.sweep(buyers, [3, 4]).collect())
