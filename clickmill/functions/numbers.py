@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^[+-]?\d+\z"
-_DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+# The accepted spellings of numbers. Unlike a cast, they refuse "1d", "0x1p3" and stray spaces.
+INTEGER = r"^[+-]?\d+\z"
+DECIMAL = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
+NOT_FINITE = r"^(?:NaN|-?Inf(?:inity)?)\z"
 
 
 def is_finite(number: Column) -> Column:
@@ -19,14 +21,9 @@ def finite(number: Column) -> Column:
     return F.when(is_finite(number), number)
 
 
-def parse_integer(text: Column) -> Column:
-    """A 64-bit integer written in plain digits, else null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
-
-
 def parse_decimal(text: Column) -> Column:
-    """A decimal number, else null. Unlike a cast, it refuses ``NaN``, ``1d`` and stray spaces."""
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double"))
+    """A decimal number, else null."""
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def ratio_or_zero(part: Column, whole: Column) -> Column:

@@ -1,41 +1,60 @@
 """Lines of delivered CSV files: typing them, and judging whether they can be trusted.
 
 A line is one record, so a damaged line never takes its neighbours with it, and files split anywhere.
+It ends at a line feed; a carriage return just before that belongs to the ending, and any other is text.
 Headers are known by their text, as they also turn up in the middle of files.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill import schema
-from clickmill.functions.numbers import parse_decimal, parse_integer
+from clickmill.functions.numbers import DECIMAL, INTEGER, NOT_FINITE
 from clickmill.functions.times import event_timestamp
+from clickmill.schema import EVENT_COLUMNS
 
-# The CSV parser fails the whole job on a line of over 20,480 fields, so it isn't shown more. Nine are read.
-_PARSED_TEXT = "if(octet_length(line_text) > 20000, substring_index(line_text, ',', 20000), line_text)"
-
-# SQL over a ``line_text`` column, shared with the catalog view of the landed files. A field that is
-# empty, absent or not of its type is null; fields after the ninth are ignored; nothing is trimmed.
-IS_DATA_LINE = "line_text != '' AND NOT startswith(line_text, 'event_time,')"
-TYPED_EVENT = f"""from_csv({_PARSED_TEXT}, '{schema.EVENT}', map('escape', '"'))"""
-
+# A quoted field ends with a quote before a comma, or with the line. Possessive repeats need no stack, however long.
+_QUOTED = r'"((?:[^"]++|"")*+)(?:"(?=,|\z)|\z)'
 _NUMBER_FIELDS = {
-    "product_id": parse_integer,
-    "category_id": parse_integer,
-    "price": parse_decimal,
-    "user_id": parse_integer,
+    "product_id": (INTEGER, "bigint"),
+    "category_id": (INTEGER, "bigint"),
+    "price": (f"{DECIMAL}|{NOT_FINITE}", "double"),
+    "user_id": (INTEGER, "bigint"),
 }
 _KEY_FIELDS = ("event_time", "event_type", "user_id")
 
 
+def _text_of(place: int) -> str:
+    field = f"get(fields, {place})"
+    is_quoted = f"""startswith({field}, '"') AND {field} RLIKE r'^{_QUOTED}'"""
+    unquoted = f"""replace(regexp_extract({field}, r'^{_QUOTED}'), '""', '"')"""
+    return f"""CASE WHEN {field} IN ('', '"', '""') THEN NULL WHEN {is_quoted} THEN {unquoted} ELSE {field} END"""
+
+
+def _typed(name: str) -> str:
+    if name not in _NUMBER_FIELDS:
+        return name
+    pattern, kind = _NUMBER_FIELDS[name]
+    return f"if({name} RLIKE r'{pattern}', try_cast({name} AS {kind}), NULL)"
+
+
+# Successive projections in SQL from a ``line_text`` column to a typed event, shared with the catalog view of
+# the landed files. A field that is empty, absent or not of its type is null; fields after the ninth are
+# ignored; nothing is trimmed. Behind a generator a line is split once, whatever filters follow.
+IS_DATA_LINE = "line_text NOT IN ('', chr(13)) AND NOT startswith(line_text, 'event_time,')"
+_WITHOUT_ENDING = "if(endswith(line_text, chr(13)), left(line_text, length(line_text) - 1), line_text)"
+_FIELDS = [f"explode(array(regexp_extract_all(',' || {_WITHOUT_ENDING}, r',({_QUOTED}|[^,]*+)'))) AS fields"]
+_TEXTS = [f"{_text_of(place)} AS {name}" for place, name in enumerate(EVENT_COLUMNS)]
+TYPING_STEPS = (_FIELDS, _TEXTS, [f"{_typed(name)} AS {name}" for name in EVENT_COLUMNS])
+
+
 def typed_events(lines: DataFrame) -> DataFrame:
     """One event under the declared schema for each data line."""
-    return lines.where(IS_DATA_LINE).select(F.expr(TYPED_EVENT).alias("event")).select("event.*")
+    events = lines.where(IS_DATA_LINE)
+    for step in TYPING_STEPS:
+        events = events.selectExpr(*step)
+    return events
 
 
 def month_events(lines: DataFrame, month: str) -> DataFrame:
@@ -51,23 +70,17 @@ def line_counts(lines: DataFrame) -> DataFrame:
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
-    """The data lines with the first ``reason`` to reject each, or else with their typed event columns."""
-    as_text = ", ".join(f"{name} string" for name in (*schema.EVENT_COLUMNS, "misfit"))
-    # With every field read as text, the parser sets a line aside only for its number of fields.
-    split = F.from_csv(F.expr(_PARSED_TEXT), as_text, {"escape": '"', "columnNameOfCorruptRecord": "misfit"})
-    field = F.col("fields")
-    typed = {name: field[name] for name in schema.EVENT_COLUMNS}
-    typed |= {name: parse(field[name]) for name, parse in _NUMBER_FIELDS.items()}
+    """The data lines with the first ``reason`` to reject each, or else with their typed event columns.
+
+    Numbers are read as in :func:`typed_events`, except that a price must be finite in its spelling.
+    """
+    misspelled = [f"{name} IS NOT NULL AND {_typed(name)} IS NULL" for name in _NUMBER_FIELDS]
     reason = (
-        F.when(field["misfit"].isNotNull(), "field_count")
-        .when(reduce(or_, [field[name].isNotNull() & F.isnull(name) for name in _NUMBER_FIELDS]), "bad_number")
-        .when(reduce(or_, [F.isnull(name) for name in _KEY_FIELDS]), "missing_key")
+        F.when(F.size("fields") != len(EVENT_COLUMNS), "field_count")
+        .when(F.expr(" OR ".join(misspelled)) | F.col("price").rlike(NOT_FINITE), "bad_number")
+        .when(F.greatest(*map(F.isnull, _KEY_FIELDS)), "missing_key")
         .when(event_timestamp().isNull(), "bad_time")
     )
-    return (
-        lines.where(IS_DATA_LINE)
-        .withColumn("fields", split)
-        .withColumns(typed)
-        .withColumn("reason", reason)
-        .select(*lines.columns, "reason", *[F.when(F.isnull("reason"), F.col(name)).alias(name) for name in typed])
-    )
+    judged = lines.where(IS_DATA_LINE).selectExpr("*", *_FIELDS).selectExpr("*", *_TEXTS).withColumn("reason", reason)
+    accepted = [F.when(F.isnull("reason"), F.expr(_typed(name))).alias(name) for name in EVENT_COLUMNS]
+    return judged.select(*lines.columns, "reason", *accepted)

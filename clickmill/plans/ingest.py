@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickmill.functions.reshape import union_all
 from clickmill.operators.raw_lines import judge_lines, month_events
 from clickmill.schema import EVENT_COLUMNS
-from clickmill.sources import deliveries, filesystem, parquet, reports
+from clickmill.sources import csv_files, deliveries, filesystem, parquet
 from clickmill.sources.raw_tables import LandedRawTable
 
 log = logging.getLogger(__name__)
@@ -49,7 +49,7 @@ def extract_month(spark: SparkSession, delivery: str, output: str, month: str) -
 def validate_lines(lines: DataFrame, folder: str) -> Validation:
     """Sort numbered lines, in one pass, into typed rows and a quarantine that says what is wrong.
 
-    They are stored as ``lines/verdict=accepted`` and ``lines/verdict=rejected``, beside the counts per file.
+    They are stored as ``lines/verdict=accepted`` and ``lines/verdict=rejected``, beside the ``counts`` per file.
     """
     spark, is_sound = lines.sparkSession, F.col("verdict") == "accepted"
     judged = judge_lines(lines).withColumn("verdict", F.when(F.isnull("reason"), "accepted").otherwise("rejected"))
@@ -59,10 +59,8 @@ def validate_lines(lines: DataFrame, folder: str) -> Validation:
     counts = stored.groupBy("file_name").agg(
         F.count_if(is_sound).alias("accepted"), F.count_if(~is_sound).alias("rejected")
     )
-    files = sorted(reports.records(counts), key=lambda file: file["file_name"])
-    reports.write_json(spark, f"{folder}/counts.json", {"files": files})
-    for file in files:
-        log.info("%(file_name)s: %(accepted)d lines accepted, %(rejected)d rejected", file)
+    csv_files.write_parts(counts, f"{folder}/counts")
+    log.info("The accepted and rejected lines of each file are counted in %s/counts", folder)
     return Validation(
         accepted=stored.where(is_sound).select(*EVENT_COLUMNS),
         rejected=stored.where(~is_sound).select("file_name", "line_no", "reason", "line_text"),
@@ -96,7 +94,7 @@ def land_files(
 
     landing = Landing({month: outcome(month) for month in paths}, [name for name in files if name not in wanted])
     copies = [
-        spark.read.text(path, lineSep="\n").select(F.col("value").alias("line_text"), F.lit(month).alias("dt_month"))
+        spark.read.text(path, lineSep=deliveries.LINE_END).select("value", F.lit(month)).toDF("line_text", "dt_month")
         for month, path in paths.items()
         if landing.outcomes[month] != "skipped"
     ]

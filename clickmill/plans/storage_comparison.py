@@ -21,9 +21,12 @@ def store_both(raw: DataFrame, folder: str) -> tuple[DataFrame, DatedTable]:
     spark, events = raw.sparkSession, raw.select(*schema.EVENT_COLUMNS)
     _, detail = side_by_side(
         spark,
-        [lambda: csv_files.write_parts(events, f"{folder}/csv"), lambda: build_detail(events, f"{folder}/parquet")],
+        [
+            lambda: csv_files.write_by_line(events, f"{folder}/csv", schema.EVENT),
+            lambda: build_detail(events, f"{folder}/parquet"),
+        ],
     )
-    return csv_files.read(spark, f"{folder}/csv", schema.EVENT), detail
+    return csv_files.read_by_line(spark, f"{folder}/csv", schema.EVENT), detail
 
 
 def questions(csv: DataFrame, detail: DatedTable, day: date) -> dict[tuple[str, str], DataFrame]:

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from itertools import groupby
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_type
-from clickmill.functions.reshape import no_rows, union_all
+from clickmill.functions.reshape import literal_rows, no_rows, union_all
 from clickmill.schema import PURCHASE
 from clickmill.session import materialize
 from clickmill.sources import filesystem, reports
@@ -37,15 +35,22 @@ def verify_metrics(store: MetricStore, report_path: str) -> DataFrame:
         parts.append(_unscored_buyers(funnel, buyers))
     findings = materialize(union_all(parts))
 
-    lines = [f"Verification of the metric tables, {reports.now()}"]
-    lines += [f"MISSING: the table {name} was not found" for name, table in tables.items() if table is None]
-    ordered = sorted(findings.collect(), key=lambda row: (row.section, str(row.item)))
-    for section, rows in groupby(ordered, key=lambda row: row.section):
-        lines += ["", section, *[f"  {row.item!r:<28}{row.metric_value!s:>22}" for row in rows]]
-    filesystem.write_text(store.spark, report_path, "\n".join(lines) + "\n")
+    heading = [f"Verification of the metric tables, {reports.now()}"]
+    heading += [f"MISSING: the table {name} was not found" for name, table in tables.items() if table is None]
+    _write_report("\n".join(heading), findings, report_path)
     return findings
 
 
+def _write_report(heading: str, findings: DataFrame, path: str) -> None:
+    """Event types are free text, so the findings have no fixed number; a task streams them into the file."""
+    spark = findings.sparkSession
+    line = F.format_string("%-16s %-30s %22s", "section", F.quote("item"), "metric_value")
+    lines = literal_rows(spark, [(0, heading)], "place int, line string").union(findings.select(F.lit(1), line))
+    with filesystem.single_part(spark, path) as staging:
+        ordered = lines.repartition(1).sortWithinPartitions("place", "line").select("line")
+        ordered.write.option("maxRecordsPerFile", 0).text(staging, compression="none")
+
+
 def _funnel_findings(funnel: DataFrame) -> list[DataFrame]:
     overall = funnel.where(F.col("dimension") == "global")
     return [

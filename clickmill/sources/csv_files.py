@@ -1,43 +1,88 @@
 """Headered UTF-8 CSV that this library writes, and reads back without loss.
 
 Text keeps its white space, quotes and line breaks. A null is an empty field and the empty text is
-``""``. For files that others deliver, which may be damaged, see :mod:`clickmill.sources.deliveries`.
+``""``. Reports and exports quote their line breaks, as other programs expect. Copies of the log
+escape them instead, so that a record is one line and many tasks can share a file of any size.
+For files that others deliver, which may be damaged, see :mod:`clickmill.sources.deliveries`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickmill.functions.reshape import literal_rows
 from clickmill.sources import filesystem
-from clickmill.sources.parquet import replacing_all
+from clickmill.sources.parquet import replacing_all, replacing_partitions
 
 _DIALECT = {"header": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 # The reader tells "" from an empty field only if null has a spelling of its own. It is never written.
-READ_OPTIONS = {**_DIALECT, "multiLine": "true", "nullValue": "<clickmill: no value>"}
+READ_OPTIONS = {**_DIALECT, "nullValue": "<clickmill: no value>"}
 
-# A file whose fields may hold line breaks is read by one task, so parts are kept small.
-PART_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": "1000000"}
+# A file whose fields may hold line breaks is read by one task, so such parts are kept small.
+_PART_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": "1000000"}
+
+# Escapes begin with U+241B, the symbol for escape, so that backslashes in other people's files mean nothing.
+_ESCAPE = "␛"
+_ESCAPES = ((_ESCAPE, f"{_ESCAPE}e"), (r"\n", f"{_ESCAPE}n"), (r"\r", f"{_ESCAPE}r"))
 
 
 def write_parts(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
     """Replace a folder of CSV parts, which all tasks write at once."""
-    replacing_all(rows).options(**PART_OPTIONS).partitionBy(*partition_by).csv(folder)
+    replacing_all(rows).options(**_PART_OPTIONS).partitionBy(*partition_by).csv(folder)
+
+
+def publish_parts(rows: DataFrame, folder: str, column: str, value: str) -> None:
+    """Replace ``folder/column=value`` by CSV parts that are staged first and then renamed together.
+
+    Spark stages nothing for a partition without rows, so an empty table is staged as its header line.
+    """
+    if rows.isEmpty():
+        header = literal_rows(rows.sparkSession, [(",".join(rows.columns), value)], f"line string, {column} string")
+        replacing_partitions(header, column).text(folder, compression="none")
+    else:
+        replacing_partitions(rows.withColumn(column, F.lit(value)), column).options(**_PART_OPTIONS).csv(folder)
 
 
 def write_file(rows: DataFrame, path: str, order: Sequence[Column | str]) -> None:
     """Write one named file, which appears only when complete. For tables that don't grow with the log."""
-    spark = rows.sparkSession
-    with filesystem.staging_beside(spark, path) as staging:
+    with filesystem.single_part(rows.sparkSession, path) as staging:
         writer = rows.repartition(1).sortWithinPartitions(*order).write
         writer.options(**WRITE_OPTIONS, maxRecordsPerFile=0, compression="none").csv(staging)
-        (part,) = filesystem.list_names(spark, staging)
-        filesystem.publish_file(spark, f"{staging}/{part}", path)
 
 
 def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A file, or a folder of parts, under a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """A report or an export, as a file or a folder of parts, under a declared schema."""
+    return spark.read.schema(schema).options(**READ_OPTIONS, multiLine="true").csv(path)
+
+
+def write_by_line(rows: DataFrame, folder: str, schema: str) -> None:
+    """Replace a folder of CSV parts in which every record is one line."""
+    replacing_all(rows.selectExpr(*escaped(schema))).options(**WRITE_OPTIONS).csv(folder)
+
+
+def read_by_line(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What :func:`write_by_line` wrote."""
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(folder).selectExpr(*unescaped(schema))
+
+
+def escaped(schema: str) -> list[str]:
+    """SQL for each column, without line breaks in those of text."""
+    return _replaced(schema, _ESCAPES)
+
+
+def unescaped(schema: str) -> list[str]:
+    """SQL for each column as it was before :func:`escaped`."""
+    return _replaced(schema, [(escape, plain) for plain, escape in reversed(_ESCAPES)])
+
+
+def _replaced(schema: str, replacements: Iterable[tuple[str, str]]) -> list[str]:
+    change = "{0}"
+    for old, new in replacements:
+        change = f"replace({change}, '{old}', '{new}')"
+    columns = map(str.split, schema.split(", "))
+    return [f"{change.format(name)} AS {name}" if kind == "string" else name for name, kind in columns]

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from clickmill.sources import filesystem
 
+# Left alone, Spark would also end a line at a bare carriage return.
+LINE_END = "\n"
+
 _IN_PARTS = "file_name="
 
 # Spark gives a plain file's name as it stands in a URI. Few names need the decoding, which is slow.
@@ -37,9 +40,9 @@ def list_files(spark: SparkSession, folder: str) -> dict[str, str]:
 def read_lines(spark: SparkSession, delivery: str) -> DataFrame:
     """``file_name`` and ``line_text`` of every line in a folder, a single file or a glob pattern."""
     if any(entry.startswith(_IN_PARTS) for entry in filesystem.list_names(spark, delivery)):
-        lines = spark.read.schema("line_text string, file_name string").text(delivery, lineSep="\n")
+        lines = spark.read.schema("line_text string, file_name string").text(delivery, lineSep=LINE_END)
         return lines.select("file_name", "line_text")
-    return spark.read.text(delivery).selectExpr(_PLAIN_NAME, "value AS line_text")
+    return spark.read.text(delivery, lineSep=LINE_END).selectExpr(_PLAIN_NAME, "value AS line_text")
 
 
 def read_numbered_lines(spark: SparkSession, delivery: str) -> DataFrame:
@@ -49,7 +52,7 @@ def read_numbered_lines(spark: SparkSession, delivery: str) -> DataFrame:
     to that. Only one row per block is ever ordered.
     """
     block = ["file_path", "file_block_start"]
-    lines = spark.read.text(delivery).selectExpr(
+    lines = spark.read.text(delivery, lineSep=LINE_END).selectExpr(
         _PLAIN_NAME,
         *[f"_metadata.{field}" for field in block],
         "monotonically_increasing_id() AS position",

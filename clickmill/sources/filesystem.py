@@ -92,6 +92,15 @@ def staging_beside(spark: SparkSession, path: str) -> Iterator[str]:
         system.delete(location, True)
 
 
+@contextmanager
+def single_part(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder for Spark to write one part into, which becomes the file ``path`` if the block ends well."""
+    with staging_beside(spark, path) as staging:
+        yield staging
+        (part,) = list_names(spark, staging)
+        publish_file(spark, f"{staging}/{part}", path)
+
+
 def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = _hadoop(spark, "Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

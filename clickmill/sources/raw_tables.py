@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schema
-from clickmill.operators.raw_lines import IS_DATA_LINE, TYPED_EVENT
+from clickmill.operators.raw_lines import IS_DATA_LINE, TYPING_STEPS
 from clickmill.sources import csv_files, filesystem
+from clickmill.sources.deliveries import LINE_END
 from clickmill.sources.parquet import replacing_partitions
 from clickmill.sources.warehouse import Warehouse
 
@@ -61,21 +62,24 @@ class RawTable(ABC):
 
 
 class CsvRawTable(RawTable):
-    """Well-formed headered CSV, as :meth:`store` writes it from typed rows."""
+    """Well-formed headered CSV with one record per line, behind a view that restores escaped line breaks."""
 
     def store(self, rows: DataFrame) -> None:
         """Store typed events under their ``dt_month``."""
-        events = rows.select(*schema.column_names(schema.RAW_LOG))
-        replacing_partitions(events, "dt_month").options(**csv_files.PART_OPTIONS).csv(self.folder)
+        events = rows.selectExpr(*csv_files.escaped(schema.EVENT), "dt_month")
+        replacing_partitions(events, "dt_month").options(**csv_files.WRITE_OPTIONS).csv(self.folder)
 
     def _declare(self) -> str:
+        files = f"{self.name}_files"
         options = ", ".join(f"{option} :{option}" for option in csv_files.READ_OPTIONS)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({schema.RAW_LOG}) "
             f"USING csv OPTIONS ({options}) PARTITIONED BY (dt_month) LOCATION :folder",
-            {"name": self.name, "folder": filesystem.qualified(self.spark, self.folder), **csv_files.READ_OPTIONS},
+            {"name": files, "folder": filesystem.qualified(self.spark, self.folder), **csv_files.READ_OPTIONS},
         )
-        return self.name
+        restored = ", ".join(csv_files.unescaped(schema.EVENT))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT {restored}, dt_month FROM {files}")
+        return files
 
 
 class LandedRawTable(RawTable):
@@ -97,9 +101,11 @@ class LandedRawTable(RawTable):
         lines = f"{self.name}_lines"
         self.spark.sql(
             "CREATE TABLE IF NOT EXISTS IDENTIFIER(?) (line_text string, dt_month string) "
-            "USING text PARTITIONED BY (dt_month) LOCATION ?",
-            [lines, filesystem.qualified(self.spark, self.folder)],
+            "USING text OPTIONS (lineSep ?) PARTITIONED BY (dt_month) LOCATION ?",
+            [lines, LINE_END, filesystem.qualified(self.spark, self.folder)],
         )
-        typed = f"SELECT {TYPED_EVENT} AS event, dt_month FROM {lines} WHERE {IS_DATA_LINE}"
-        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS SELECT event.*, dt_month FROM ({typed})")
+        events = f"SELECT * FROM {lines} WHERE {IS_DATA_LINE}"
+        for step in TYPING_STEPS:
+            events = f"SELECT {', '.join(step)}, dt_month FROM ({events})"
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.name} AS {events}")
         return lines

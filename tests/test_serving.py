@@ -17,6 +17,7 @@ from clickmill.plans import key_value, serving
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.clusters import user_clusters
 from clickmill.queries.key_value import profile_store_publish
+from clickmill.sources import csv_files
 from clickmill.sources.databases import Database, rehearsal_database
 from clickmill.sources.inputs import read_input
 from clickmill.sources.warehouse import MetricFolder
@@ -68,9 +69,20 @@ def test_an_export_changes_only_by_force_and_only_as_a_whole(spark, store, tmp_p
             exports.write(name, store.read("user_rfm").where(F.assert_true(F.col("user_id") < 2).isNull()))
     assert file_states(exports.folder) == files and not exports.exists("user_clusters")
 
-    store.replace("user_rfm", table(spark, [], schema.BUYERS))
-    assert exports.export(store, force=True)["user_rfm"] == "exported"
+
+def test_an_empty_export_is_staged_like_any_other(spark, store, tmp_path):
+    exports, nobody = serving.CsvExports(spark, f"{tmp_path}/out"), table(spark, [], schema.BUYERS)
+    exports.export(store)
+    failing = table(spark, [("", "user_rfm")], "line string, export string").repartition(2)
+    failing = failing.where(F.raise_error(F.spark_partition_id().cast("string")).isNull())
+    with patch.object(csv_files, "literal_rows", return_value=failing), pytest.raises(PySparkException):
+        exports.write("user_rfm", nobody)
+    assert_same_rows(exports.read("user_rfm"), BUYERS)
+
+    exports.write("user_rfm", nobody)
     assert exports.read("user_rfm").count() == 0
+    (part,) = tmp_path.glob("out/export=user_rfm/part-*")
+    assert part.read_text() == "user_id,recency,frequency,monetary\n"
 
 
 def test_resegmenting_is_skipped_unless_forced(spark, awkward_data, tmp_path):

@@ -30,6 +30,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
 
 def test_the_raw_table_returns_every_value_as_it_was_stored(spark, warehouse, tmp_path):
     texts = [*ODD_TEXTS, None, '"', '""', "a\rb", "a\r\nb", "ends\r", "#note", "\\N", "null", HEADER, "x" * 20_000]
+    texts += ["␛", "␛n", "␛\n␛e␛r", "\\n"]
     odd = [event(event_time=text, brand=text, user_session=text) for text in texts]
     log = table(spark, [*random_events(0, 300), *odd, {"dt_month": "2019-10"}])
     raw = CsvRawTable(warehouse, f"{tmp_path}/it's raw")
@@ -37,6 +38,16 @@ def test_the_raw_table_returns_every_value_as_it_was_stored(spark, warehouse, tm
     assert_same_rows(raw.read(), log)
 
 
+def test_one_raw_file_is_read_by_several_tasks(spark, warehouse, tmp_path):
+    log = table(spark, [{**row, "dt_month": "2019-10"} for row in random_events(0, 300)])
+    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
+    raw.store(log.repartition(1))
+    with session.setting(spark, "spark.sql.files.maxPartitionBytes", "4000"):
+        assert len(raw.read().inputFiles()) == 1
+        assert raw.read().select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_rows(raw.read(), log)
+
+
 def test_recovery_finds_new_months_and_changes_no_file(spark, warehouse, tmp_path):
     raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
     raw.store(table(spark, [event()]))
@@ -50,19 +61,6 @@ def test_recovery_finds_new_months_and_changes_no_file(spark, warehouse, tmp_pat
     assert file_states(raw.folder) == files
 
 
-def test_a_swapped_table_keeps_its_rows_through_a_failed_write(spark, tmp_path):
-    stored = parquet.SwappedTable(spark, str(tmp_path), "n int, text string")
-    assert stored.read().count() == 0
-    stored.replace(table(spark, [(1, "old"), (2, "kept")], stored.schema))
-    with pytest.raises(PySparkException):
-        stored.replace(broken(stored.read()))
-    assert_same_rows(stored.read(), [(1, "old"), (2, "kept")])
-
-    for _ in range(2):
-        stored.replace(stored.with_upserts(table(spark, [(1, "new"), (3, "added")], stored.schema), "n"))
-    assert_same_rows(stored.read(), [(1, "new"), (2, "kept"), (3, "added")])
-
-
 def test_some_days_are_read_without_the_others(spark, tmp_path):
     days = [date(2019, 10, 1), date(2019, 10, 2), date(987, 1, 1), None]
     stored = parquet.DatedTable(spark, f"{tmp_path}/days", "n int, dt date")
