@@ -16,42 +16,49 @@ from clickmill.functions.events import each_member, is_stage, is_type
 from clickmill.functions.reshape import stacked
 from clickmill.operators.audience import Measures, any_event, audience, audience_by_grain
 from clickmill.operators.cleaning import instant_column
+from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import CART, PURCHASE, STAGES, VIEW
+from clickmill.session import materialize
 
 _BASES = {"session": "user_session", "user": "user_id"}
-_MAX_BRANDS = 63
+_WORD_BITS = 64
+_CART_SALTS = 32
 
 
 def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
-    """Distinct sessions and users per event type: overall, per day, and for each of up to 63 ``brands``.
+    """Distinct sessions and users per event type: overall, per day, and for each of the ``brands``.
 
     The log is read once. It is folded to one row per day and member, a session or a user, with a
     bit for each brand that the member touched, so that brands add nothing to the large shuffle.
     Repeated rows change nothing, and a busy member collapses before it is shuffled.
     """
-    if len(brands) > _MAX_BRANDS:
-        raise ValueError(f"A funnel table holds at most {_MAX_BRANDS} brands; brand_sessions takes any number.")
     names, ids = F.lit(list(brands)).cast("array<string>"), list(_BASES.values())
-    # Bit 0 stands for any brand or none, and bit i for the i-th brand.
+    # Bit 0 stands for any brand or none, and bit i for the i-th brand, in as many words as that takes.
+    words = {f"bits_{word}": word for word in range(len(brands) // _WORD_BITS + 1)}
+    own_bit = f"shiftleft(1L, int(place % {_WORD_BITS}))"
+    is_set = f"bit_get(get(array({', '.join(words)}), int(bit div {_WORD_BITS})), bit % {_WORD_BITS}) = 1"
     marked = events.withColumn("place", F.zeroifnull(F.array_position(names, F.col("brand"))))
     by_day, by_member = ["event_type", "dt"], ["event_type", *ids]
     member_days = marked.groupingSets([[*by_day, member] for member in ids], *by_day, *ids).agg(
-        F.expr("bit_or(shiftleft(1L, int(place)) | 1) AS bits")
+        *[
+            F.expr(f"bit_or(if(place div {_WORD_BITS} = {word}, {own_bit}, 0) | {int(word == 0)}) AS {bits}")
+            for bits, word in words.items()
+        ]
     )
     # A day's row counts its members. A member's row counts once, under each of its bits.
     days_and_members = member_days.groupingSets([by_day, by_member], *by_day, *ids).agg(
         F.expr("grouping(dt) = 0 AS is_day"),
-        F.expr("if(grouping(dt) = 0, 1, bit_or(bits)) AS bits"),
+        *[F.expr(f"if(grouping(dt) = 0, {int(word == 0)}, bit_or({bits})) AS {bits}") for bits, word in words.items()],
         F.count("user_session").alias("sessions"),
         F.count("user_id").alias("users"),
     )
     return (
-        days_and_members.groupBy(*by_day, "is_day", "bits")
+        days_and_members.groupBy(*by_day, "is_day", *words)
         .agg(
             F.expr("sum(if(is_day, sessions, least(sessions, 1))) AS sessions"),
             F.expr("sum(if(is_day, users, least(users, 1))) AS users"),
         )
-        .withColumn("place", F.expr(f"explode(filter(sequence(0, {len(brands)}), bit -> bit_get(bits, bit) = 1))"))
+        .withColumn("place", F.expr(f"explode(filter(sequence(0, {len(brands)}), bit -> {is_set}))"))
         .groupBy(*by_day, "is_day", "place")
         .agg(F.sum("sessions").alias("session_count"), F.sum("users").alias("user_count"))
         .select(
@@ -134,7 +141,7 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
 
     The path is complete if some cart lies between the first view and the last purchase, so nobody's
     events need sorting. The first and the last cart mostly settle that. Only members whose carts
-    lie on both sides of that span are joined to their other carts.
+    lie on both sides of that span are joined to their other carts, salted so that no member is a hot key.
     """
     ids = list(_BASES.values())
     instant = F.col(instant_column(detail)).alias("instant")
@@ -145,14 +152,18 @@ def _stages_reached(detail: DataFrame) -> DataFrame:
         F.max(_time_of(CART)).alias("last_cart"),
         F.max(_time_of(PURCHASE)).alias("last_purchase"),
     )
+    spans = materialize(spans)
     in_span = "BETWEEN first_view AND last_purchase"
     settled = spans.selectExpr(
         *ids, "first_view IS NOT NULL", "last_cart >= first_view", f"first_cart {in_span} OR last_cart {in_span}"
     )
     in_doubt = spans.where("first_cart < first_view AND first_view <= last_purchase AND last_purchase < last_cart")
+    carts, _ = split_by_arrivals(steps.where(is_type(CART)), in_doubt, ids)
     # Compared as one struct, the ids match although one of them is null.
-    carts = steps.where(is_type(CART)).select(F.struct(*ids).alias("member"), "instant").distinct()
-    completed = in_doubt.join(carts, F.struct(*ids) == F.col("member")).where(f"instant {in_span}")
+    member, salt = F.struct(*ids).alias("member"), F.pmod(F.hash("instant"), F.lit(_CART_SALTS)).alias("salt")
+    spread = in_doubt.select("*", member, F.explode(F.sequence(F.lit(0), F.lit(_CART_SALTS - 1))).alias("salt"))
+    joined = spread.join(carts.select(member, salt, "instant").distinct(), ["member", "salt"])
+    completed = joined.where(f"instant {in_span}")
     resolved = completed.select(*ids).distinct().selectExpr("*", "false", "false", "true")
     return settled.union(resolved).toDF(*ids, *STAGES)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import patch
+
 import numpy as np
 import pytest
 
@@ -72,6 +74,14 @@ def test_sweep_scores_every_number_of_clusters(spark, data_dir):
         assert 0 < score.silhouette <= 1
 
 
+def test_each_number_of_clusters_is_fitted_once_with_seed_42(spark, awkward_data):
+    with patch.object(clustering, "KMeans", wraps=clustering.KMeans) as fits:
+        clusters.user_clusters(spark, awkward_data)
+        clusters.cluster_count_sweep(spark, awkward_data)
+    asked = [(call.kwargs["k"], call.kwargs["seed"]) for call in fits.call_args_list]
+    assert sorted(asked) == [(k, 42) for k in (2, 3, 4, 4, 5, 6)]
+
+
 def test_cost_and_silhouette_are_those_of_the_fit(spark):
     draw = np.random.default_rng(0)
     rows = [(n, int(draw.integers(60)), int(draw.integers(9)), float(draw.lognormal(4, 1))) for n in range(200)]

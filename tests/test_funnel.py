@@ -31,15 +31,14 @@ def test_stages_are_unordered_and_a_session_counts_on_each_of_its_days(spark):
     )
 
 
-def test_a_funnel_table_holds_63_brands_and_refuses_more(spark):
-    brands = [f"brand{n}" for n in range(64)]
+@pytest.mark.parametrize("count", [63, 64, 100, 130])
+def test_a_funnel_table_of_any_number_of_brands_has_their_distinct_counts(spark, count):
+    brands = [f"brand{n}" for n in range(count + 1)]
     rows = [event(brand=brand, user_session=f"s{n}") for place, brand in enumerate(brands) for n in range(place + 1)]
     events = with_date(table(spark, rows))
 
-    listed = funnel.funnel_table(events, brands[:63]).where("dimension = 'brand'").select("brand", "session_count")
-    assert_same_rows(listed, zip(brands, range(1, 64)))
-    with pytest.raises(ValueError, match="at most 63"):
-        funnel.funnel_table(events, brands)
+    listed = funnel.funnel_table(events, brands[:count]).select("brand", "session_count")
+    assert_same_rows(listed, [*zip(brands, range(1, count + 1)), (None, count + 1), (None, count + 1)])
 
 
 def test_ordered_path_for_every_short_history(spark):
