@@ -18,7 +18,7 @@ from clickmill.schema import CART, VIEW
 # The cluster of a profile that has none, the longest list of a search, and what an upsert can do to a row.
 NO_CLUSTER = -1
 SEARCH_LIMIT = 1000
-CHANGE_KINDS = ("updated", "inserted", "kept")
+UPDATED, INSERTED, KEPT = ("updated", "inserted", "kept")
 
 
 def to_profiles(buyers: DataFrame, clusters: DataFrame) -> DataFrame:
@@ -28,22 +28,29 @@ def to_profiles(buyers: DataFrame, clusters: DataFrame) -> DataFrame:
     return _with_cells(clustered).select("row_key", "rfm", F.struct(cluster_id).alias("model"))
 
 
-def upsert_scores(store: DataFrame, buyers: DataFrame) -> DataFrame:
-    """The store with the buyers' fresh ``rfm`` cells, and in ``change_kind`` what became of each row.
+def fresh_scores(buyers: DataFrame) -> DataFrame:
+    """The ``row_key`` and the ``rfm`` cells of each segmented buyer."""
+    return _with_cells(buyers).select("row_key", "rfm")
 
-    Stored clusters stay, and so does every row that isn't refreshed, however malformed.
-    """
-    updated, inserted, kept = CHANGE_KINDS
-    fresh = _with_cells(buyers).select("row_key", F.col("rfm").alias("fresh"))
-    stored = store.select("row_key", "rfm", "model", F.lit(True).alias("is_stored"))
-    is_kept = F.col("fresh").isNull()
-    model = F.struct(F.coalesce("model.cluster_id", F.lit(str(NO_CLUSTER))).alias("cluster_id"))
-    return stored.join(fresh, "row_key", "full").select(
-        "row_key",
-        F.coalesce("fresh", "rfm").alias("rfm"),
-        F.when(is_kept, F.col("model")).otherwise(model).alias("model"),
-        F.when(is_kept, kept).when(F.col("is_stored"), updated).otherwise(inserted).alias("change_kind"),
-    )
+
+def with_stored_clusters(fresh: DataFrame, store: DataFrame) -> DataFrame:
+    """Fresh scores as whole profiles that keep their stored clusters; ``change_kind`` tells whether they are new."""
+    stored = store.select("row_key", "model.cluster_id", F.lit(UPDATED).alias("change_kind"))
+    model = F.struct(F.coalesce("cluster_id", F.lit(str(NO_CLUSTER))).alias("cluster_id")).alias("model")
+    change_kind = F.coalesce("change_kind", F.lit(INSERTED)).alias("change_kind")
+    return fresh.join(stored, "row_key", "left").select("row_key", "rfm", model, change_kind)
+
+
+def keys_of(users: DataFrame) -> DataFrame:
+    """Each distinct non-null ``user_id`` with its ``row_key``."""
+    return users.select("user_id").dropna().distinct().withColumn("row_key", profile_key(F.col("user_id")))
+
+
+def with_profiles(keys: DataFrame, store: DataFrame) -> DataFrame:
+    """Add ``has_profile`` and the typed cells stored under exactly that key, which are null without a profile."""
+    typed = typed_profiles(store).drop("user_id")
+    found = keys.join(typed.select(F.lit(True).alias("has_profile"), "*"), "row_key", "left")
+    return found.fillna({"has_profile": False}).select(*keys.columns, "has_profile", *typed.columns[1:])
 
 
 def flat_cells(store: DataFrame) -> DataFrame:

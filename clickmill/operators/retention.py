@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_type
 from clickmill.functions.reshape import stacked
-from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import VIEW
-from clickmill.session import materialize
 
 # How long the warehouse and the heat map follow a cohort.
 FOLLOWED_DAYS = 14
@@ -56,13 +54,7 @@ def calendar_retention(events: DataFrame, cohort_event: str | None = VIEW) -> Da
 
 def count_cohorts(members: DataFrame, *cohort: str) -> DataFrame:
     """The retention table of ``members``, which has one row per user and ``period`` of activity."""
-    size = F.max(F.when(F.col("period") == 0, F.col("retention_count"))).over(Window.partitionBy(*cohort))
-    return (
-        members.groupBy(*cohort, "period")
-        .agg(F.count("*").alias("retention_count"))
-        .withColumn("cohort_size", size)
-        .withColumn("retention_rate", F.col("retention_count") / F.col("cohort_size"))
-    )
+    return _with_rates(members.groupBy(*cohort, "period").agg(F.count("*").alias("retention_count")), *cohort)
 
 
 def next_day_retention(events: DataFrame) -> DataFrame:
@@ -120,15 +112,26 @@ def user_state(events: DataFrame, max_period: int = FOLLOWED_DAYS) -> DataFrame:
     )
 
 
-def changed_users(state: DataFrame, events: DataFrame, max_period: int = FOLLOWED_DAYS) -> DataFrame:
-    """The new state of the users whose state ``events`` change, with their ``former_cohort`` if any."""
-    arrived = materialize(active_days(events).select("user_id", "dt"))
-    known, _ = split_by_arrivals(state, arrived, ["user_id"])
+def changed_users(known: DataFrame, arrived: DataFrame, max_period: int = FOLLOWED_DAYS) -> DataFrame:
+    """The new state of the users whose state the ``arrived`` days change, and their ``former`` state if any.
+
+    ``known`` must hold the stored state of every user who has arrived.
+    """
     known_days = _state_periods(known).select("user_id", F.date_add("cohort_date", "period").alias("dt"))
-    former = known.select("user_id", F.col("cohort_date").alias("former_cohort"), F.col("periods").alias("former"))
-    unchanged = F.col("cohort_date").eqNullSafe(F.col("former_cohort")) & F.col("periods").eqNullSafe(F.col("former"))
-    merged = user_state(known_days.unionByName(arrived), max_period)
-    return merged.join(former, "user_id", "left").where(~unchanged).drop("former")
+    state = F.struct("cohort_date", "periods")
+    merged = user_state(known_days.unionByName(arrived.select("user_id", "dt")), max_period)
+    with_former = merged.join(known.select("user_id", state.alias("former")), "user_id", "left")
+    return with_former.where(~state.eqNullSafe(F.col("former")))
+
+
+def adjusted(retention: DataFrame, changed: DataFrame) -> DataFrame:
+    """A retention table in which the ``changed`` users have left their former cells and entered their new ones."""
+    cell = ["cohort_date", "period"]
+    entering = _state_periods(changed).select(*cell, F.lit(1))
+    leaving = _state_periods(changed.select("user_id", "former.*")).select(*cell, F.lit(-1))
+    steps = retention.select(*cell, "retention_count").union(entering).union(leaving)
+    counts = steps.groupBy(*cell).agg(F.sum("retention_count").alias("retention_count"))
+    return _with_rates(counts.where(F.col("retention_count") > 0), "cohort_date")
 
 
 def retention_of_state(state: DataFrame) -> DataFrame:
@@ -136,6 +139,12 @@ def retention_of_state(state: DataFrame) -> DataFrame:
     return count_cohorts(_state_periods(state), "cohort_date")
 
 
+def _with_rates(counts: DataFrame, *cohort: str) -> DataFrame:
+    size = F.max(F.when(F.col("period") == 0, F.col("retention_count"))).over(Window.partitionBy(*cohort))
+    sized = counts.withColumn("cohort_size", size)
+    return sized.withColumn("retention_rate", F.col("retention_count") / F.col("cohort_size"))
+
+
 def _state_periods(state: DataFrame) -> DataFrame:
     return state.select("user_id", "cohort_date", F.explode("periods").alias("period"))
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from clickmill.operators.skew import split_by_arrivals
 from clickmill.session import materialize
 from clickmill.sources import filesystem
-from clickmill.sources.parquet import DatedTable, SwappedTable
+from clickmill.sources.parquet import DatedTable
+from clickmill.sources.versioned import KeyedTable
 
 
 class Appended(NamedTuple):
@@ -41,7 +42,7 @@ def append_missing(table: DatedTable, rows: DataFrame, key: Sequence[str]) -> Ap
 
 @dataclass(frozen=True)
 class RunningTotals:
-    """Totals by ``key`` over all distinct rows ever added.
+    """Totals by key over all distinct rows ever added.
 
     ``summarise`` turns rows into totals, and ``combine`` are the aggregates that merge two totals.
     A new row enters the ``ledger`` with, in ``load_no``, the version of ``totals`` that will first
@@ -50,13 +51,12 @@ class RunningTotals:
     """
 
     ledger: DatedTable
-    totals: SwappedTable
-    key: Sequence[str]
+    totals: KeyedTable
     summarise: Callable[[DataFrame], DataFrame]
     combine: Sequence[Column]
 
     def add(self, rows: DataFrame) -> None:
-        """Count those ``rows`` that weren't counted before. Totals that they don't touch are carried over."""
+        """Count those ``rows`` that weren't counted before. Only the totals that they change are written."""
         spark, marker = self.totals.spark, f"{self.totals.path}/last_run"
         was_stopped = filesystem.read_text(spark, marker) == "started"
         filesystem.write_text(spark, marker, "started")
@@ -71,6 +71,6 @@ class RunningTotals:
 
     def _fold_in(self, changes: DataFrame) -> None:
         if not changes.isEmpty():
-            touched, untouched = split_by_arrivals(self.totals.read(), changes, self.key)
-            updated = touched.unionByName(changes).groupBy(*self.key).agg(*self.combine)
-            self.totals.replace(untouched.unionByName(updated))
+            key = list(self.totals.key)
+            former = self.totals.candidates_for(changes).join(changes, key, "left_semi")
+            self.totals.upsert(materialize(former.unionByName(changes).groupBy(*key).agg(*self.combine)))

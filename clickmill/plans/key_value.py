@@ -1,20 +1,23 @@
-"""The key-value serving layer: rows of text cells under a ``row_key``, stored in key order."""
+"""The key-value serving layer: writing, looking up and scanning rows of text cells under a ``row_key``."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill import schema
-from clickmill.functions.reshape import no_rows
+from clickmill.functions.reshape import literal_rows, no_rows, stacked
 from clickmill.operators import metric_keys, profiles
+from clickmill.operators.prefix_sums import with_prefix_sum
+from clickmill.operators.profiles import INSERTED, KEPT, UPDATED
 from clickmill.session import materialize, side_by_side
-from clickmill.sources import parquet
+from clickmill.sources import parquet, stores
 from clickmill.sources.inputs import read_existing
-from clickmill.sources.parquet import SwappedTable
+from clickmill.sources.versioned import KeyedTable
 from clickmill.sources.warehouse import MetricStore
 
 log = logging.getLogger(__name__)
@@ -29,7 +32,7 @@ class Published(NamedTuple):
 
 def publish_funnel(funnel: DataFrame, path: str) -> Published:
     """Put a funnel table's rows into the store at ``path``. Rows with other keys stay."""
-    rows = _put(SwappedTable(funnel.sparkSession, path, schema.FUNNEL_STORE), metric_keys.encode_funnel(funnel))
+    rows = _put(stores.FUNNEL.at(funnel.sparkSession, path), metric_keys.encode_funnel(funnel))
     typed = metric_keys.decode_funnel(rows)
     log.info("The funnel store has %d rows, up to %s", *typed.agg(F.count("*"), F.max("dt")).first())
     return Published(rows, typed)
@@ -37,8 +40,7 @@ def publish_funnel(funnel: DataFrame, path: str) -> Published:
 
 def publish_retention(retention: DataFrame, path: str) -> Published:
     """Put a retention table's rows into the store at ``path``. Rows with other keys stay."""
-    table = SwappedTable(retention.sparkSession, path, schema.RETENTION_STORE)
-    rows = _put(table, metric_keys.encode_retention(retention))
+    rows = _put(stores.RETENTION.at(retention.sparkSession, path), metric_keys.encode_retention(retention))
     typed = metric_keys.decode_retention(rows)
     log.info("The retention store has %d rows, up to %s", *typed.agg(F.count("*"), F.max("cohort_date")).first())
     return Published(rows, typed)
@@ -46,7 +48,7 @@ def publish_retention(retention: DataFrame, path: str) -> Published:
 
 def publish_profiles(buyers: DataFrame, clusters: DataFrame, path: str) -> DataFrame:
     """Put each segmented buyer, with their cluster, into the profile store at ``path``, and return the store."""
-    return _put(SwappedTable(buyers.sparkSession, path, schema.PROFILE_STORE), profiles.to_profiles(buyers, clusters))
+    return _put(stores.PROFILES.at(buyers.sparkSession, path), profiles.to_profiles(buyers, clusters))
 
 
 def publish_all(store: MetricStore, folder: str) -> None:
@@ -63,7 +65,7 @@ def publish_all(store: MetricStore, folder: str) -> None:
 
 def read_profiles(spark: SparkSession, path: str) -> DataFrame:
     """The profiles in a store kept by this library, or in plain Parquet dumped from another."""
-    table = SwappedTable(spark, path, schema.PROFILE_STORE)
+    table = stores.PROFILES.at(spark, path)
     return table.read() if table.version() else read_existing(spark, path, schema.PROFILE_STORE)
 
 
@@ -72,13 +74,33 @@ def refresh_profiles(buyers: DataFrame, path: str, *, inherited: DataFrame | Non
 
     A store that doesn't exist yet starts from the ``inherited`` profiles.
     """
-    table = SwappedTable(buyers.sparkSession, path, schema.PROFILE_STORE)
-    stored = table.read() if inherited is None or table.version() else inherited
-    merged = materialize(profiles.upsert_scores(stored, buyers))
-    table.replace(_in_key_order(merged))
-    counts = dict(merged.groupBy("change_kind").count().collect())
-    log.info("Profiles: %s", {kind: counts.get(kind, 0) for kind in profiles.CHANGE_KINDS})
-    return merged
+    table, fresh = stores.PROFILES.at(buyers.sparkSession, path), materialize(profiles.fresh_scores(buyers))
+    if inherited is not None and not table.version():
+        table.replace(inherited)
+    changed = materialize(profiles.with_stored_clusters(fresh, table.candidates_for(fresh)))
+    table.upsert(changed)
+    stored, counts = table.read(), dict(changed.groupBy("change_kind").count().collect())
+    log.info("Profiles: %s", {INSERTED: 0, UPDATED: 0, **counts, KEPT: stored.count() - sum(counts.values())})
+    return stored.join(changed.select("row_key", "change_kind"), "row_key", "left").fillna({"change_kind": KEPT})
+
+
+def look_up_profiles(store: KeyedTable, users: DataFrame | Iterable[int]) -> DataFrame:
+    """A row for each user asked for, as ids or in a ``user_id`` column, with their profile if they have one.
+
+    Only the parts of the store that can hold their keys are read.
+    """
+    if not isinstance(users, DataFrame):
+        users = literal_rows(store.spark, zip(users), "user_id bigint")
+    keys = materialize(profiles.keys_of(users))
+    return profiles.with_profiles(keys, store.candidates_for(keys))
+
+
+def scan_prefix(store: KeyedTable, prefix: str = "") -> DataFrame:
+    """A row for each cell under a key that starts with ``prefix``. ``key_no`` counts the keys in order, from 1."""
+    found = profiles.flat_cells(stores.rows_with_prefix(store, prefix))
+    numbered = with_prefix_sum(found, F.lit(1), ["row_key"], within=F.lit(0))
+    cells = stacked({"cell_name": name, "cell_value": F.col(name)} for name in found.columns[1:])
+    return numbered.select((F.col("before") + 1).alias("key_no"), "row_key", cells)
 
 
 def restore_buyer_tables(profile_store: DataFrame, store: MetricStore, rejects_path: str) -> DataFrame:
@@ -100,13 +122,8 @@ def restore_buyer_tables(profile_store: DataFrame, store: MetricStore, rejects_p
     return known
 
 
-def _put(table: SwappedTable, rows: DataFrame) -> DataFrame:
+def _put(table: KeyedTable, rows: DataFrame) -> DataFrame:
     rows = materialize(rows)
-    stored = table.replace(_in_key_order(table.with_upserts(rows, "row_key")))
+    table.upsert(rows)
     log.info("Wrote %d rows to %s", rows.count(), table.path)
-    return stored
-
-
-def _in_key_order(rows: DataFrame) -> DataFrame:
-    """Each file gets its own range of keys, so that a lookup or a prefix scan skips the others."""
-    return rows.orderBy("row_key")
+    return table.read()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_stage
+from clickmill.functions.reshape import union_all
 from clickmill.operators import clustering, profiles
 from clickmill.operators.funnel import funnel_table
 from clickmill.operators.retention import FOLLOWED_DAYS, cohort_retention
@@ -16,13 +19,22 @@ from clickmill.plans.buyers import eight_segments
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import log_buyers, new_metric_folder, warehouse_rows
 from clickmill.session import run_folder, side_by_side
+from clickmill.sources import stores
 from clickmill.sources.inputs import read_input
 
+# The whole daily trend, one month of it, the overall funnel, one cohort, and a sixteenth of the profiles.
+SCANS = (
+    ("funnel", "daily#"),
+    ("funnel", "daily#2019-11"),
+    ("funnel", "global#"),
+    ("retention", "2019-10-01#"),
+    ("profile", "c"),
+)
+
 
 def funnel_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse funnel as stored rows keyed by dimension, date, stage and brand."""
-    stages = warehouse_rows(spark, data_dir).where(is_stage())
-    return key_value.publish_funnel(funnel_table(stages, top_brands(stages)), run_folder(spark, "funnel-store")).rows
+    return _publish_funnel(warehouse_rows(spark, data_dir), run_folder(spark, "funnel-store"))
 
 
 FUNNEL_STORE_ROWS_SQL = f"""{sql.WAREHOUSE}
@@ -34,8 +46,7 @@ FROM funnel
 
 def retention_store_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fourteen-day retention as stored rows whose keys sort by cohort and period."""
-    retention = cohort_retention(warehouse_rows(spark, data_dir), max_period=FOLLOWED_DAYS)
-    return key_value.publish_retention(retention, run_folder(spark, "retention-store")).rows
+    return _publish_retention(warehouse_rows(spark, data_dir), run_folder(spark, "retention-store"))
 
 
 RETENTION_STORE_ROWS_SQL = f"""{sql.WAREHOUSE}
@@ -83,6 +94,58 @@ FROM profiles WHERE user_id IS NOT NULL
 """
 
 
+def profile_store_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored profile of everyone in the live feed, fetched by their hashed key, and who has none."""
+    store = stores.PROFILES.at(spark, run_folder(spark, "profiles"))
+    store.replace(read_input(spark, data_dir, "profile_store"))
+    return key_value.look_up_profiles(store, read_input(spark, data_dir, "behavior_feed"))
+
+
+PROFILE_STORE_LOOKUP_SQL = f"""{sql.PROFILES},
+     asked AS (SELECT DISTINCT user_id, {sql.PROFILE_KEY} AS row_key FROM behavior_feed WHERE user_id IS NOT NULL)
+SELECT asked.*, profiles.row_key IS NOT NULL AS has_profile, recency, frequency, monetary, r_score, f_score, m_score,
+       CASE WHEN has_profile THEN coalesce(segment, '') END AS rfm_segment, prediction
+FROM asked LEFT JOIN profiles ON asked.row_key = profiles.row_key
+"""
+
+
+def store_prefix_scan(spark: SparkSession, data_dir: str, scans: Sequence[tuple[str, str]] = SCANS) -> DataFrame:
+    """Fill the funnel, retention and profile stores, and list the cells under some key prefixes in key order."""
+    folder, detail = run_folder(spark, "stores"), warehouse_rows(spark, data_dir)
+    layouts = {"funnel": stores.FUNNEL, "retention": stores.RETENTION, "profile": stores.PROFILES}
+    tables = {name: layout.at(spark, f"{folder}/{name}") for name, layout in layouts.items()}
+    side_by_side(
+        spark,
+        [
+            lambda: _publish_funnel(detail, tables["funnel"].path),
+            lambda: _publish_retention(detail, tables["retention"].path),
+            lambda: tables["profile"].replace(read_input(spark, data_dir, "profile_store")),
+        ],
+    )
+
+    def scan(name: str, prefix: str) -> DataFrame:
+        found = key_value.scan_prefix(tables[name], prefix)
+        return found.select(F.lit(name).alias("store_name"), F.lit(prefix).alias("key_prefix"), "*")
+
+    return union_all(side_by_side(spark, [partial(scan, *asked) for asked in scans]))
+
+
+def _cells_sql(rows: str) -> str:
+    return f"({rows}) UNPIVOT INCLUDE NULLS (cell_value FOR cell_name IN (COLUMNS(* EXCLUDE (row_key))))"
+
+
+STORE_PREFIX_SCAN_SQL = f"""
+WITH cells AS (
+         SELECT 'funnel' AS store_name, * FROM {_cells_sql(FUNNEL_STORE_ROWS_SQL)}
+         UNION ALL SELECT 'retention', * FROM {_cells_sql(RETENTION_STORE_ROWS_SQL)}
+         UNION ALL SELECT 'profile', * FROM {_cells_sql("SELECT row_key, rfm.*, model.* FROM profile_store")}),
+     scans (store_name, key_prefix) AS (VALUES {", ".join(map(str, SCANS))})
+SELECT store_name, key_prefix, dense_rank() OVER (PARTITION BY store_name, key_prefix ORDER BY row_key) AS key_no,
+       row_key, cell_name, cell_value
+FROM cells JOIN scans USING (store_name) WHERE starts_with(row_key, key_prefix)
+"""
+
+
 def user_search(
     spark: SparkSession,
     data_dir: str,
@@ -100,3 +163,12 @@ SELECT row_number() OVER (ORDER BY monetary DESC, user_id, row_key)::INT AS rank
 FROM profiles WHERE contains(user_id::VARCHAR, '7') AND segment IN ('Core Users', 'At-Risk Users', 'New Users')
 QUALIFY rank_no <= 1000
 """
+
+
+def _publish_funnel(detail: DataFrame, path: str) -> DataFrame:
+    stages = detail.where(is_stage())
+    return key_value.publish_funnel(funnel_table(stages, top_brands(stages)), path).rows
+
+
+def _publish_retention(detail: DataFrame, path: str) -> DataFrame:
+    return key_value.publish_retention(cohort_retention(detail, max_period=FOLLOWED_DAYS), path).rows

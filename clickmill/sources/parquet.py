@@ -1,4 +1,4 @@
-"""Parquet tables kept by path: plain ones, ones partitioned by date, and ones that are swapped as a whole."""
+"""Parquet tables kept by path: plain ones, and ones partitioned by date."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickmill.functions.reshape import no_rows
-from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import column_names
 from clickmill.session import setting
 from clickmill.sources import filesystem
@@ -33,6 +33,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return read(spark, path, schema) if filesystem.exists(spark, path) else no_rows(spark, schema)
 
 
+def is_on(days: Sequence[date | None]) -> Column:
+    """Whether ``dt`` is one of the days, among which None stands for the undated rows."""
+    dates = ", ".join(f"DATE '{day}'" for day in days if day)
+    return F.when(F.isnull("dt"), None in days).otherwise(F.expr(f"dt IN ({dates})") if dates else False)
+
+
 def gathered_by(rows: DataFrame, *partitions: str) -> DataFrame:
     """Rows arranged for a partitioned write: few files per partition, and several tasks for a large one."""
     return rows.hint("rebalance", *partitions)
@@ -83,48 +89,3 @@ class DatedTable:
         # Under Hadoop's default attempt number, the commit would also take in what a killed append left pending.
         writer = arranged.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
         writer.parquet(self.path, mode="append", partitionBy="dt")
-
-
-@dataclass(frozen=True)
-class SwappedTable:
-    """A table whose old content stays readable until the new is complete, so the new may be made from the old.
-
-    Versions take turns in two folders, and a small file names the current one. There is one writer
-    at a time, and a reader must be done before the second write after it.
-    """
-
-    spark: SparkSession
-    path: str
-    schema: str
-
-    def version(self) -> int:
-        """How many writes have been completed."""
-        return int(filesystem.read_text(self.spark, f"{self.path}/version") or 0)
-
-    def folder(self, version: int) -> str:
-        """Where the files of a version lie."""
-        return f"{self.path}/{'odd' if version % 2 else 'even'}"
-
-    def read(self) -> DataFrame:
-        """The current rows; none if nothing was written yet."""
-        return self._read(self.version())
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the next version, and return it as stored."""
-        version = self.version() + 1
-        replacing_all(rows.select(*column_names(self.schema))).parquet(self.folder(version))
-        filesystem.write_text(self.spark, f"{self.path}/version", str(version))
-        return self._read(version)
-
-    def with_upserts(self, rows: DataFrame, key: str) -> DataFrame:
-        """What the table holds once ``rows`` have taken the place of stored rows with the same key.
-
-        ``rows`` are read several times, so they should be stored. Most of the table isn't shuffled.
-        """
-        if not self.version():
-            return rows
-        touched, untouched = split_by_arrivals(self.read(), rows, [key])
-        return untouched.unionByName(touched.join(rows.select(key), key, "left_anti")).unionByName(rows)
-
-    def _read(self, version: int) -> DataFrame:
-        return read(self.spark, self.folder(version), self.schema) if version else no_rows(self.spark, self.schema)

@@ -6,6 +6,7 @@ session with an empty catalog finds everything that earlier sessions left.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -17,6 +18,7 @@ from clickmill import schema
 from clickmill.schema import METRIC_TABLES
 from clickmill.session import setting
 from clickmill.sources import filesystem, parquet
+from clickmill.sources.versioned import SwappedTable
 
 DETAIL_TABLE = "dwd_user_behavior"
 
@@ -94,10 +96,10 @@ class Warehouse:
         found = self.spark.sql("SHOW PARTITIONS IDENTIFIER(?)", [name]).collect()
         return sorted(unquote(row.partition.partition("=")[2]) for row in found)
 
-    def days(self) -> list[date]:
-        """The dates that the detail table has."""
+    def days(self) -> list[date | None]:
+        """The partitions of the detail table, None for that of the undated rows."""
         values = self.partitions(self.declare_detail())
-        return [date.fromisoformat(value) for value in values if value != parquet.NULL_PARTITION]
+        return [None if value == parquet.NULL_PARTITION else date.fromisoformat(value) for value in values]
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the dates of the detail table for which there are ``rows``, and keep all others."""
@@ -106,10 +108,23 @@ class Warehouse:
         with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
             parquet.gathered_by(in_declared_order, "dt").write.insertInto(name, overwrite=True)
 
+    def empty_days(self, days: Iterable[date | None]) -> None:
+        """Replace these dates of the detail table by no rows."""
+        name, nulls = self.declare_detail(), ["NULL"] * (len(schema.column_names(schema.WAREHOUSE_DETAIL)) - 1)
+        nothing = f"SELECT {', '.join(nulls)} WHERE false"
+        for day in days:
+            value = f"'{day.isoformat()}'" if day else "NULL"
+            self.spark.sql(f"INSERT OVERWRITE IDENTIFIER(?) PARTITION (dt = {value}) {nothing}", [name])
+
+    def replace_detail(self, rows: DataFrame) -> None:
+        """Make ``rows``, which should be stored, the whole detail table."""
+        self.replace_days(rows)
+        self.empty_days(set(self.days()) - {row.dt for row in rows.select("dt").distinct().collect()})
+
     def declare(self, name: str) -> str:
         """Create a metric table if the catalog lacks it, point it at its current files and return its name."""
         table, files = self._metric_name(name), self._files(name)
-        path = files.folder(files.version())
+        path = files.folder()
         if not self.spark.catalog.tableExists(table):
             filesystem.make_folder(self.spark, path)
             layout = f"({files.schema}) USING parquet"
@@ -142,5 +157,5 @@ class Warehouse:
     def _metric_name(self, name: str) -> str:
         return self.table_name(f"ads_{name}")
 
-    def _files(self, name: str) -> parquet.SwappedTable:
-        return parquet.SwappedTable(self.spark, f"{self.folder}/ads_{name}", METRIC_TABLES[name])
+    def _files(self, name: str) -> SwappedTable:
+        return SwappedTable(self.spark, f"{self.folder}/ads_{name}", METRIC_TABLES[name])

@@ -12,6 +12,7 @@ from clickmill.functions.times import event_timestamp
 from clickmill.operators.bots import BOT_THRESHOLD
 from clickmill.session import materialize, setting
 from clickmill.sources import parquet
+from clickmill.sources.versioned import KeyedTable, hash_parts
 from clickmill.streaming.job import StreamJob
 
 _BOT = "user_session string, event_count bigint, last_time timestamp"
@@ -47,8 +48,8 @@ class BotAlerts(StreamJob):
         # A bot's row remembers the batch of its alert, so a replayed batch writes the same alerts again.
         earlier = self._bots.read().select("user_session", "batch_id")
         marked = materialize(active_bots.join(earlier, "user_session", "left").fillna({"batch_id": batch_id}))
-        bots = self._bots.replace(self._bots.with_upserts(marked, "user_session"))
-        parquet.replacing_partitions(bots.where(F.col("batch_id") == batch_id), "batch_id").parquet(self._alerts_path)
+        self._bots.upsert(marked)
+        parquet.replacing_partitions(marked.where(F.col("batch_id") == batch_id), "batch_id").parquet(self._alerts_path)
 
     def alerts(self) -> DataFrame:
         """Every alert, with the session's figures in the batch that raised it."""
@@ -59,8 +60,9 @@ class BotAlerts(StreamJob):
         return self._bots.read().drop("batch_id").join(alert_counts, "user_session", "left").fillna({"alert_count": 0})
 
     @property
-    def _bots(self) -> parquet.SwappedTable:
-        return parquet.SwappedTable(self.spark, f"{self.folder}/bots", _ALERT)
+    def _bots(self) -> KeyedTable:
+        key = ["user_session"]
+        return KeyedTable(self.spark, f"{self.folder}/bots", _ALERT, key, hash_parts(key, 1))
 
     @property
     def _alerts_path(self) -> str:

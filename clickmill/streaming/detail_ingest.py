@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.times import event_timestamp
+from clickmill.plans import compaction
 from clickmill.plans.detail import merge_events
 from clickmill.session import side_by_side
 from clickmill.sources import parquet
@@ -48,6 +49,9 @@ class DetailIngest(StreamJob):
     def table(self) -> DataFrame:
         return self._detail.read()
 
+    def compact(self) -> None:
+        compaction.compact(self._detail)
+
     def quarantine(self) -> DataFrame:
         """The messages set aside, with their reason and batch."""
         return parquet.read_or_empty(self.spark, self._quarantine_path, _QUARANTINE)

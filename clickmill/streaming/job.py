@@ -28,6 +28,9 @@ class StreamJob(ABC):
     def table(self) -> DataFrame:
         """The job's result so far."""
 
+    def compact(self) -> None:
+        """Merge the small files that batches have appended, if the job has any. The stream must not be running."""
+
     def start(self, messages: DataFrame, every: str | None = None) -> StreamingQuery:
         """Take a batch at intervals such as ``5 minutes`` or, without one, work off what has arrived and end."""
         writer = self.prepare(messages).writeStream.outputMode("update").foreachBatch(self.apply)

@@ -16,9 +16,11 @@ from clickmill.functions.reshape import named
 from clickmill.functions.times import hour_start
 from clickmill.operators.cleaning import with_date
 from clickmill.operators.rfm import buyer_purchases, buyer_totals
+from clickmill.plans import compaction
 from clickmill.plans.increments import RunningTotals
 from clickmill.schema import CART, EVENT_COLUMNS, PURCHASE, VIEW
-from clickmill.sources.parquet import DatedTable, SwappedTable
+from clickmill.sources.parquet import DatedTable
+from clickmill.sources.versioned import USER_PARTS, KeyedTable, hash_parts
 from clickmill.streaming.detail_ingest import MAX_DELAY, refusal
 from clickmill.streaming.job import StreamJob
 
@@ -38,11 +40,14 @@ class LiveTotals(StreamJob):
         """Count stored history, while the stream isn't running. The feed may overlap with it."""
         self.running.add(self.prepare(history))
 
+    def compact(self) -> None:
+        compaction.compact(self.running.ledger)
+
     def _ledger(self, columns: str) -> DatedTable:
         return DatedTable(self.spark, f"{self.folder}/ledger", f"{columns}, load_no bigint, dt date")
 
-    def _totals(self, columns: str) -> SwappedTable:
-        return SwappedTable(self.spark, f"{self.folder}/totals", columns)
+    def _totals(self, columns: str, key: list[str], parts: int = 1) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/totals", columns, key, hash_parts(key, parts))
 
 
 class DailyFunnel(LiveTotals):
@@ -60,8 +65,7 @@ class DailyFunnel(LiveTotals):
         key, counted = ["dt", "event_type"], {"session_count": "user_session", "user_count": "user_id"}
         return RunningTotals(
             ledger=self._ledger("event_type string, user_session string, user_id bigint"),
-            totals=self._totals("dt date, event_type string, session_count bigint, user_count bigint"),
-            key=key,
+            totals=self._totals("dt date, event_type string, session_count bigint, user_count bigint", key),
             summarise=lambda rows: rows.groupBy(*key).agg(*[F.count(ids).alias(name) for name, ids in counted.items()]),
             combine=[F.sum(name).alias(name) for name in counted],
         )
@@ -92,9 +96,9 @@ class HourlyKpis(LiveTotals):
         return RunningTotals(
             ledger=self._ledger(f"{schema.EVENT}, hour_start timestamp"),
             totals=self._totals(
-                "hour_start timestamp, event_count bigint, pv bigint, carts bigint, purchases bigint, cents double"
+                "hour_start timestamp, event_count bigint, pv bigint, carts bigint, purchases bigint, cents double",
+                ["hour_start"],
             ),
-            key=["hour_start"],
             summarise=lambda rows: rows.groupBy("hour_start").agg(*named(figures)),
             combine=[F.sum(name).alias(name) for name in figures],
         )
@@ -103,8 +107,11 @@ class HourlyKpis(LiveTotals):
         return self.running.totals.read().withColumn("gmv", amount_or_zero(F.col("cents"))).drop("cents")
 
 
+@dataclass(frozen=True)
 class BuyerTotals(LiveTotals):
-    """Each buyer's last purchase date, number of purchases and spend."""
+    """Each buyer's last purchase date, number of purchases and spend, in a table of so many ``parts``."""
+
+    parts: int = USER_PARTS
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return with_date(buyer_purchases(messages)).select(*EVENT_COLUMNS, "dt")
@@ -114,8 +121,9 @@ class BuyerTotals(LiveTotals):
         merged = {"last_purchase_date": F.max, "frequency": F.sum, "cents": F.sum}
         return RunningTotals(
             ledger=self._ledger(schema.EVENT),
-            totals=self._totals("user_id bigint, last_purchase_date date, frequency bigint, cents double"),
-            key=["user_id"],
+            totals=self._totals(
+                "user_id bigint, last_purchase_date date, frequency bigint, cents double", ["user_id"], self.parts
+            ),
             summarise=buyer_totals,
             combine=[merge(name).alias(name) for name, merge in merged.items()],
         )

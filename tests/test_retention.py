@@ -11,7 +11,7 @@ from clickmill.operators import metric_keys
 from clickmill.operators.cleaning import with_date
 from clickmill.operators.retention import cohort_retention
 from clickmill.plans.metrics import IncrementalRetention
-from clickmill.sources.parquet import SwappedTable
+from clickmill.sources.versioned import KeyedTable, SwappedTable
 from tests.comparing import assert_same_rows
 from tests.faults import Fault, failing_at
 from tests.made_up import event, random_events, table
@@ -36,7 +36,8 @@ def test_a_late_event_moves_a_user_and_removes_their_old_cohort(spark, tmp_path)
     assert_same_rows(stored.update(with_date(table(spark, [event()]))), [(FIRST, 0, 1, 1, 1.0), (FIRST, 9, 1, 1, 1.0)])
 
 
-def test_updates_equal_starting_over_even_if_stopped_or_repeated(spark, tmp_path):
+@pytest.mark.parametrize("write", [(KeyedTable, "upsert"), (SwappedTable, "replace")])
+def test_updates_equal_starting_over_even_if_stopped_or_repeated(spark, tmp_path, write):
     old, later, earlier = (
         with_date(table(spark, random_events(seed, 200, span)))
         for seed, span in enumerate([days(10, 40), days(35, 50), days(0, 20)])
@@ -44,7 +45,7 @@ def test_updates_equal_starting_over_even_if_stopped_or_repeated(spark, tmp_path
     stored = IncrementalRetention(spark, str(tmp_path))
     stored.build(old)
     stored.update(later)
-    with failing_at(SwappedTable, "replace", call=2), pytest.raises(Fault):
+    with failing_at(*write, afterwards=True), pytest.raises(Fault):
         stored.update(earlier)
     stored.update(earlier)
 

@@ -13,7 +13,8 @@ from pyspark.errors import StreamingQueryException
 from clickmill import schema
 from clickmill.queries import streams
 from clickmill.sources.inputs import SCHEMAS, read_log, stream_input
-from clickmill.sources.parquet import DatedTable, SwappedTable
+from clickmill.sources.parquet import DatedTable
+from clickmill.sources.versioned import KeyedTable
 from clickmill.streaming.bot_alerts import BotAlerts
 from clickmill.streaming.detail_ingest import DetailIngest
 from clickmill.streaming.live_totals import BuyerTotals, DailyFunnel, HourlyKpis
@@ -27,7 +28,7 @@ JOBS = {
     DailyFunnel: ("behavior_feed", streams.STREAM_DAILY_FUNNEL_SQL, (DatedTable, "append")),
     HourlyKpis: ("behavior_feed", streams.STREAM_HOURLY_KPIS_SQL, (DatedTable, "append")),
     BuyerTotals: ("behavior_feed", streams.STREAM_RFM_UPSERT_SQL, (DatedTable, "append")),
-    BotAlerts: ("user_behavior", streams.STREAM_BOT_ALERTS_SQL, (SwappedTable, "replace")),
+    BotAlerts: ("user_behavior", streams.STREAM_BOT_ALERTS_SQL, (KeyedTable, "upsert")),
 }
 
 
@@ -65,7 +66,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, awkward_data, tmp_path
 def test_rows_of_a_stopped_batch_count_even_if_another_load_comes_first(spark, tmp_path):
     job = BuyerTotals(spark, str(tmp_path))
     stopped, other = (table(spark, [event(event_type="purchase", day=day)]) for day in ("2019-10-02", "2019-10-01"))
-    with failing_at(SwappedTable, "replace"), pytest.raises(Fault):
+    with failing_at(KeyedTable, "upsert"), pytest.raises(Fault):
         job.backfill(stopped)
     job.backfill(other)
     job.backfill(stopped)
