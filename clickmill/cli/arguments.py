@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import schema
 from clickmill.operators.bots import BOT_THRESHOLD
+from clickmill.plans.compaction import ROWS_PER_FILE
 from clickmill.queries.catalogue import all_queries
+from clickmill.sources import stores
 from clickmill.sources.inputs import read_existing
 from clickmill.sources.raw_tables import CsvRawTable, LandedRawTable
 from clickmill.sources.warehouse import MetricFolder, MetricStore, Warehouse
@@ -47,6 +49,14 @@ ARGUMENTS = {
     "url": {"help": "JDBC address"},
     "query": {"choices": list(all_queries()), "metavar": "query", "help": "a name that 'queries' lists"},
     "job": {"choices": list(STREAMS)},
+    "stores": {"help": "folder of the key-value stores"},
+    "store": {"choices": list(stores.LAYOUTS)},
+    "users": {"type": int, "nargs": "+", "help": "user ids"},
+    "--prefix": {"default": "", "help": "what the keys start with"},
+    "--deduplicate": {"action": "store_true", "help": "keep each event once"},
+    "--eight-segments": {"action": "store_true", "help": "also score and segment the buyers"},
+    "--waive": {"action": "store_true", "help": "publish although a gate fails; the audit record says so"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "the most rows of a compacted file"},
     "--database": {"help": "the warehouse's database in the catalog"},
     "--layout": {"choices": list(RAW_LAYOUTS), "default": "landed", "help": "what the raw folder holds"},
     "--month": {"action": "append", "default": [], "dest": "months", "help": "as yyyy-MM; may be repeated"},
@@ -64,6 +74,7 @@ ARGUMENTS = {
     "--history": {"help": "Parquet of earlier events, which the funnel or buyer job counts first"},
     "--login": {"type": Path, "help": "JSON file of JDBC properties, such as user and password"},
     "--force": {"action": "store_true", "help": "replace what the job would otherwise leave alone"},
+    "--compact": {"action": "store_true", "help": "first merge the small files of earlier batches"},
     "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     "--files-per-batch": {"type": int, "help": "take at most this many new files at a time"},
     "--save-to": {"help": "store the whole result as Parquet"},

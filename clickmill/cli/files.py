@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill import schema
 from clickmill.cli.arguments import command, detail_of, events_of
 from clickmill.operators.raw_lines import line_counts
-from clickmill.plans import audits, detail, ingest
+from clickmill.plans import audits, compaction, detail, ingest
 from clickmill.plans.full_history import run_full_history
 from clickmill.sources import deliveries
 from clickmill.sources.inputs import read_existing
@@ -72,6 +72,18 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     log.info("Inserted %d events", inserted.count())
 
 
+@command("detail", "--rows-per-file")
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files that merges and streams have left in the file-based detail table."""
+    compaction.compact(DatedTable(spark, args.detail, schema.DETAIL), args.rows_per_file)
+
+
+@command("events", "output")
+def triage_zero_prices(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Tell free goods from pricing errors among the products seen at price zero."""
+    return audits.triage_zero_prices(events_of(spark, args), args.output)
+
+
 @command("detail", "output")
 def flag_outliers(spark: SparkSession, args: Namespace) -> DataFrame:
     """Store a copy of the detail rows with their outlying prices flagged."""

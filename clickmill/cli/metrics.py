@@ -65,7 +65,7 @@ def verify(spark: SparkSession, args: Namespace) -> DataFrame:
     return verify_metrics(store_of(spark, args), args.output)
 
 
-@command("job", "data_dir", "output", "--history", "--every", "--files-per-batch")
+@command("job", "data_dir", "output", "--history", "--compact", "--every", "--files-per-batch")
 def stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a streaming job on the live feed, resuming where it stopped."""
     job = STREAMS[args.job](spark, args.output)
@@ -73,6 +73,8 @@ def stream(spark: SparkSession, args: Namespace) -> DataFrame:
         if not isinstance(job, DailyFunnel | BuyerTotals):
             raise ValueError(f"The {args.job} job takes no history.")
         job.backfill(inputs.read_existing(spark, args.history, schema.EVENT))
+    if args.compact:
+        job.compact()
     feed = inputs.stream_input(spark, args.data_dir, "behavior_feed", args.files_per_batch)
     job.start(feed, args.every).awaitTermination()
     return job.table()

@@ -5,13 +5,21 @@ from __future__ import annotations
 import json
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from clickmill.cli.arguments import command, detail_of, store_of
 from clickmill.plans import key_value
 from clickmill.plans.buyers import current_buyers, eight_segments
-from clickmill.plans.serving import CsvExports, export_resegmented, export_to_database, richest_exports
+from clickmill.plans.serving import (
+    CsvExports,
+    export_audiences,
+    export_resegmented,
+    export_to_database,
+    richest_exports,
+)
+from clickmill.sources import stores
 from clickmill.sources.databases import Database
+from clickmill.sources.versioned import KeyedTable
 
 
 @command("metrics", "output", "--database", "--force")
@@ -35,6 +43,24 @@ def publish(spark: SparkSession, args: Namespace) -> None:
     key_value.publish_all(store_of(spark, args), args.output)
 
 
+@command("stores", "users")
+def look_up(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Fetch the stored profiles of some users."""
+    return key_value.look_up_profiles(_published(spark, args.stores, "profiles"), args.users)
+
+
+@command("stores", "store", "--prefix")
+def scan(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the cells of a key-value store under the keys with a prefix."""
+    return key_value.scan_prefix(_published(spark, args.stores, args.store), args.prefix).orderBy("key_no", "cell_name")
+
+
+@command("profiles", "output")
+def audiences(spark: SparkSession, args: Namespace) -> None:
+    """Name the stored clusters and export each one's members as a marketing list."""
+    export_audiences(key_value.read_profiles(spark, args.profiles), args.output)
+
+
 @command("detail", "output", "--profiles")
 def refresh_profiles(spark: SparkSession, args: Namespace) -> None:
     """Upsert fresh buyer scores into a profile store, keeping its clusters."""
@@ -53,3 +79,10 @@ def restore_buyers(spark: SparkSession, args: Namespace) -> None:
 def resegment(spark: SparkSession, args: Namespace) -> None:
     """Export stored profiles as CSV with the eight segments in place of their old ones."""
     export_resegmented(key_value.read_profiles(spark, args.profiles), CsvExports(spark, args.output), force=args.force)
+
+
+def _published(spark: SparkSession, folder: str, name: str) -> KeyedTable:
+    store = stores.LAYOUTS[name].at(spark, f"{folder}/{name}")
+    if not store.version():
+        raise FileNotFoundError(f"Nothing has been published to {store.path}.")
+    return store

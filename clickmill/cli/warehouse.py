@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from clickmill.cli.arguments import RAW_LAYOUTS, command, events_of
 from clickmill.plans import buyers
 from clickmill.plans.daily_batch import DailyBatch
-from clickmill.plans.detail import load_months, load_warehouse_detail
+from clickmill.plans.detail import load_warehouse_detail
+from clickmill.plans.gated_batch import GatedBatch
 from clickmill.plans.ingest import land_files
+from clickmill.plans.month_loads import load_months
 from clickmill.sources.raw_tables import LandedRawTable, RawTable
 from clickmill.sources.warehouse import Warehouse
 
 _DEFAULT_DATABASE = "clickmill"
-_LOADING = ("raw", "warehouse", "--database", "--layout", "--bot-threshold")
+_LOADING = ("raw", "warehouse", "--database", "--layout", "--bot-threshold", "--deduplicate")
 
 
 @command("delivery", "raw", "warehouse", "--database", "--month")
@@ -29,23 +31,34 @@ def load(spark: SparkSession, args: Namespace) -> None:
     """Load all months of the raw table, or the listed ones, into the warehouse detail table."""
     raw = _raw_table(spark, args)
     raw.register()
-    load_months(raw, args.months, args.bot_threshold, force=args.force)
+    load_months(raw, args.months, args.bot_threshold, deduplicate=args.deduplicate, force=args.force)
 
 
-@command("events", "warehouse", "--database", "--bot-threshold")
+@command("events", "warehouse", "--database", "--bot-threshold", "--deduplicate")
 def replace_days(spark: SparkSession, args: Namespace) -> None:
     """Replace the dates of the warehouse detail table that the source has sent again."""
-    load_warehouse_detail(events_of(spark, args), _warehouse(spark, args), args.bot_threshold)
+    events = events_of(spark, args)
+    load_warehouse_detail(events, _warehouse(spark, args), args.bot_threshold, deduplicate=args.deduplicate)
 
 
-@command(*_LOADING, "--as-of", "--since", "--metrics-only", "--run-id", "--totals")
+@command(*_LOADING, "--as-of", "--since", "--eight-segments", "--metrics-only", "--run-id", "--totals")
 def daily(spark: SparkSession, args: Namespace) -> DataFrame | None:
     """Run the daily warehouse batch."""
-    batch = DailyBatch(_raw_table(spark, args), args.as_of, since=args.since, bot_threshold=args.bot_threshold)
+    batch = DailyBatch(_raw_table(spark, args), args.as_of, since=args.since, **_options(args))
     outcomes = batch.run(args.run_id, metrics_only=args.metrics_only)
     return batch.summary(outcomes) if args.totals else None
 
 
+@command(*_LOADING, "output", "--first-day", "--last-day", "--eight-segments", "--waive")
+def gated(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Rebuild the warehouse and its CSV exports from the raw table, but only if both quality gates pass."""
+    raw = _raw_table(spark, args)
+    raw.register()
+    batch = GatedBatch(raw.warehouse, args.output, args.first_day, args.last_day, **_options(args))
+    batch.run(raw.read(), waive=args.waive)
+    return batch.summary()
+
+
 @command("warehouse", "--database")
 def segment(spark: SparkSession, args: Namespace) -> None:
     """Replace the warehouse's eight-segment buyer table and its cluster table."""
@@ -54,6 +67,10 @@ def segment(spark: SparkSession, args: Namespace) -> None:
     buyers.refresh_clusters(segmented, warehouse)
 
 
+def _options(args: Namespace) -> dict[str, object]:
+    return {name: getattr(args, name) for name in ("bot_threshold", "deduplicate", "eight_segments")}
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse.open(spark, args.database or _DEFAULT_DATABASE, args.warehouse)
 

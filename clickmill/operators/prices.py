@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.functions.events import is_type
 from clickmill.functions.numbers import finite, is_finite
 from clickmill.functions.reshape import stacked
+from clickmill.operators.cleaning import distinct_events
 from clickmill.operators.quantiles import at_label, exact_quantiles
+from clickmill.operators.skew import split_by_arrivals
+from clickmill.schema import PURCHASE
 
 # The percentiles that profiles report, the bins of the price chart, and the most prices in its sample.
 PERCENTILES = {
@@ -90,5 +94,29 @@ def price_histogram(events: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     )
 
 
+def zero_price_verdicts(raw: DataFrame) -> DataFrame:
+    """Each product that has an event at price zero: ``free`` if it never costs more, and else an ``error``.
+
+    ``usual_price`` is the lower median of its positive prices. Events without a product are one group,
+    ``unknown``. Only these products' events are deduplicated, and a window holds a row per distinct price.
+    """
+    price, has_product = F.col("price"), F.col("product_id").isNotNull()
+    suspects, _ = split_by_arrivals(raw.where(is_finite(price) & (price >= 0)), raw.where(price == 0), ["product_id"])
+    counts = {"zero_rows": price == 0, "zero_purchases": (price == 0) & is_type(PURCHASE), "priced_rows": price > 0}
+    product = Window.partitionBy("product_id")
+    past_half = 2 * F.sum("priced_rows").over(product.orderBy("price")) >= F.sum("priced_rows").over(product)
+    verdict = F.when(~has_product, "unknown").when(F.col("priced_rows") > 0, "error").otherwise("free")
+    return (
+        distinct_events(suspects)
+        .groupBy("product_id", "price")
+        .agg(*[F.count_if(condition).alias(name) for name, condition in counts.items()])
+        .withColumn("upper_price", F.when(has_product & (price > 0) & past_half, price))
+        .groupBy("product_id")
+        .agg(*[F.sum(name).alias(name) for name in counts], F.min("upper_price").alias("usual_price"))
+        .where(F.col("zero_rows") > 0)
+        .withColumn("verdict", verdict)
+    )
+
+
 def _extreme(events: DataFrame) -> DataFrame:
     return exact_quantiles(events, ["price"], {"p999": PERCENTILES["p999"]})

@@ -22,10 +22,15 @@ _LISTED_IN_SUMMARY = 10
 
 
 class Verdict(NamedTuple):
-    """A gate's checks, and whether all of them passed."""
+    """A gate's checks, and how many of them failed."""
 
     checks: DataFrame
-    may_publish: bool
+    failures: int
+
+    @property
+    def may_publish(self) -> bool:
+        """Whether all checks passed."""
+        return not self.failures
 
 
 def profile_log(raw: DataFrame, folder: str) -> DataFrame:
@@ -94,6 +99,17 @@ def audit_quality(raw: DataFrame, folder: str) -> DataFrame:
     return audit
 
 
+def triage_zero_prices(raw: DataFrame, folder: str) -> DataFrame:
+    """Write the verdict on each product seen at price zero, and each verdict's share of those rows, as CSV."""
+    verdicts = materialize(prices.zero_price_verdicts(raw))
+    csv_files.write_parts(verdicts, f"{folder}/verdicts")
+    rows = verdicts.groupBy("verdict").agg(F.sum("zero_rows").alias("zero_rows"))
+    shares = rows.withColumn("share", F.col("zero_rows") / verdicts.agg(F.sum("zero_rows")).scalar())
+    csv_files.write_file(shares, f"{folder}/shares.csv", ["verdict"])
+    log.info("Zero prices: %s", reports.records(shares))
+    return verdicts
+
+
 def reconcile_cleaning(
     raw: DataFrame, path: str, *, deduplicate: bool = True, bot_threshold: int | None = BOT_THRESHOLD
 ) -> DataFrame:
@@ -112,7 +128,7 @@ def gate_detail(raw: DataFrame, detail: DataFrame, first_day: date, last_day: da
     failed = [result["check_name"] for result in results if not result["passed"]]
     reports.write_json(raw.sparkSession, path, {"may_publish": not failed, "checks": results})
     log.info("Detail rows may be published: %s; failed checks: %s", not failed, failed)
-    return Verdict(checks, not failed)
+    return Verdict(checks, len(failed))
 
 
 def gate_daily_metrics(detail: DataFrame, path: str) -> Verdict:
@@ -121,4 +137,4 @@ def gate_daily_metrics(detail: DataFrame, path: str) -> Verdict:
     failed = reports.records(checks.where(~F.col("passed")))
     reports.write_json(detail.sparkSession, path, {"may_publish": not failed, "failed_days": failed})
     log.info("Daily metrics may be published: %s; %d days failed", not failed, len(failed))
-    return Verdict(checks, not failed)
+    return Verdict(checks, len(failed))

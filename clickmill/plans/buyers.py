@@ -41,6 +41,13 @@ def refresh_buyer_measures(detail: DataFrame, store: MetricStore, as_of: date) -
     return buyers
 
 
+def refresh_warehouse_buyers(detail: DataFrame, store: MetricStore, as_of: date, *, with_segments: bool) -> None:
+    """Replace the buyers' measures, and their eight segments if these are asked for or would otherwise go stale."""
+    refresh_buyer_measures(detail, store, as_of)
+    if with_segments or store.has("user_segments"):
+        refresh_eight_segments(current_buyers(detail), store)
+
+
 def score(buyers: DataFrame, *, exact: bool = True) -> DataFrame:
     """Add the three quintile scores, from exact cut points or from ones estimated in a single pass."""
     cut_points = rfm.exact_cut_points(buyers) if exact else rfm.approximate_cut_points(buyers)

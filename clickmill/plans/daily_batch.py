@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from clickmill.functions.reshape import union_all
 from clickmill.operators.bots import BOT_THRESHOLD
 from clickmill.operators.retention import FOLLOWED_DAYS
-from clickmill.plans.buyers import refresh_buyer_measures
-from clickmill.plans.detail import load_days_since, load_months
+from clickmill.plans.buyers import refresh_warehouse_buyers
 from clickmill.plans.metrics import refresh_retention, refresh_stage_funnel
+from clickmill.plans.month_loads import load_days_since, load_months
 from clickmill.session import side_by_side
 from clickmill.sources import reports
 from clickmill.sources.raw_tables import RawTable
@@ -53,7 +53,8 @@ class DailyBatch:
     """The batch over one warehouse.
 
     ``arrivals``, if given, are stored in the raw table first. The detail table is loaded from all
-    months, or only for the dates from ``since`` on.
+    months, or only for the dates from ``since`` on. ``deduplicate`` keeps each event once. With
+    ``eight_segments`` the buyer task also writes the scored table, as it always does once that exists.
     """
 
     raw: RawTable
@@ -61,6 +62,8 @@ class DailyBatch:
     arrivals: DataFrame | None = None
     since: date | None = None
     bot_threshold: int = BOT_THRESHOLD
+    deduplicate: bool = False
+    eight_segments: bool = False
 
     @property
     def warehouse(self) -> Warehouse:
@@ -132,7 +135,7 @@ class DailyBatch:
         return {
             "ods": self._register_raw,
             "dwd": self._load_detail,
-            "rfm": lambda: refresh_buyer_measures(warehouse.detail(), warehouse, self.as_of),
+            "rfm": self._refresh_buyers,
             "funnel": lambda: refresh_stage_funnel(warehouse.detail(), warehouse),
             "retention": lambda: refresh_retention(warehouse.detail(), warehouse, FOLLOWED_DAYS),
         }[task]
@@ -144,9 +147,12 @@ class DailyBatch:
 
     def _load_detail(self) -> None:
         if self.since is None:
-            load_months(self.raw, bot_threshold=self.bot_threshold)
+            load_months(self.raw, bot_threshold=self.bot_threshold, deduplicate=self.deduplicate)
         else:
-            load_days_since(self.raw, self.since, self.bot_threshold)
+            load_days_since(self.raw, self.since, self.bot_threshold, deduplicate=self.deduplicate)
+
+    def _refresh_buyers(self) -> None:
+        refresh_warehouse_buyers(self.warehouse.detail(), self.warehouse, self.as_of, with_segments=self.eight_segments)
 
     def _attempt(self, task: str, started: Outcome) -> Outcome:
         self._record(task, started)

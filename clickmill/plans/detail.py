@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -13,11 +11,10 @@ from clickmill import schema
 from clickmill.functions.numbers import percent_or_zero
 from clickmill.operators import prices
 from clickmill.operators.bots import BOT_THRESHOLD, drop_bots
-from clickmill.operators.cleaning import clean, to_warehouse_detail, with_date
+from clickmill.operators.cleaning import clean, distinct_events, to_warehouse_detail
 from clickmill.plans.increments import append_missing
 from clickmill.sources import parquet
 from clickmill.sources.parquet import DatedTable
-from clickmill.sources.raw_tables import RawTable
 from clickmill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -35,41 +32,19 @@ def build_detail(
     return table
 
 
-def load_warehouse_detail(raw: DataFrame, warehouse: Warehouse, bot_threshold: int = BOT_THRESHOLD) -> DataFrame:
+def load_warehouse_detail(
+    raw: DataFrame, warehouse: Warehouse, bot_threshold: int = BOT_THRESHOLD, *, deduplicate: bool = False
+) -> DataFrame:
     """Load raw events without their bots, replacing exactly the dates loaded, and return the rows loaded.
 
-    Bots are judged within the load, and repeats stay.
+    Bots are judged within the load, repeats included. Repeats stay unless ``deduplicate`` is set.
     """
-    rows = to_warehouse_detail(drop_bots(raw, bot_threshold))
+    human = drop_bots(raw, bot_threshold)
+    rows = to_warehouse_detail(distinct_events(human) if deduplicate else human)
     warehouse.replace_days(rows)
     return rows
 
 
-def load_months(
-    raw: RawTable, months: Sequence[str] = (), bot_threshold: int = BOT_THRESHOLD, *, force: bool = False
-) -> None:
-    """Load the listed months of the raw table, or all, whatever the dates of their events.
-
-    A month also delivers late rows of earlier days. Loaded alone, these few rows would replace such
-    a day if the table has it already, so that is refused unless ``force`` is set.
-    """
-    events = raw.read(months)
-    if months and not force:
-        other_days = [day for day in raw.warehouse.days() if _month_of(day) not in months]
-        if other_days and not with_date(events).where(F.col("dt").isin(other_days)).isEmpty():
-            raise ValueError("These months hold rows of other days in the table, which loading them would replace.")
-    load_warehouse_detail(events, raw.warehouse, bot_threshold)
-
-
-def load_days_since(raw: RawTable, since: date, bot_threshold: int = BOT_THRESHOLD) -> None:
-    """Reload the dates from ``since`` on, late rows included, without reading the months before it.
-
-    Earlier and undated rows stay as they are. Bots are judged within the months read.
-    """
-    recent = raw.read().where(F.col("dt_month") >= _month_of(since))
-    raw.warehouse.replace_days(to_warehouse_detail(drop_bots(recent, bot_threshold)).where(F.col("dt") >= since))
-
-
 def merge_events(table: DatedTable, events: DataFrame) -> DataFrame:
     """Insert each raw event that the detail table lacks, once, and return the rows inserted."""
     return append_missing(table, clean(events), schema.EVENT_COLUMNS).inserted
@@ -103,7 +78,3 @@ def flag_price_outliers(events: DataFrame, path: str) -> DataFrame:
     count, percent = stored.agg(F.count("reason"), percent_or_zero(F.count("reason"), F.count("*"))).first()
     log.info("%d events (%.4f%%) have an outlying price", count, percent)
     return stored.where(F.col("price_is_outlier") == 1).drop("price_is_outlier")
-
-
-def _month_of(day: date) -> str:
-    return f"{day.year:04d}-{day.month:02d}"

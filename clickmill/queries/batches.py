@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from clickmill.functions.reshape import union_all
 from clickmill.plans.daily_batch import DailyBatch
 from clickmill.plans.full_history import refresh_all_metrics, run_full_history
+from clickmill.plans.gated_batch import GatedBatch, GateFailed
 from clickmill.plans.verification import verify_metrics
 from clickmill.queries import sql_parts as sql
-from clickmill.queries.common import BASELINE_DAY, dated_log, detail_rows, new_metric_folder, new_raw_table, unpacked
-from clickmill.session import run_folder
-from clickmill.sources.inputs import read_log
+from clickmill.queries.common import (
+    BASELINE_DAY,
+    FIRST_DAY,
+    LAST_DAY,
+    dated_log,
+    detail_rows,
+    new_metric_folder,
+    new_raw_table,
+    new_warehouse,
+    unpacked,
+)
+from clickmill.schema import EVENT_COLUMNS
+from clickmill.session import materialize, run_folder
+from clickmill.sources.inputs import read_input, read_log
 
 
 def daily_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +43,60 @@ SELECT task_name, task_order, 'ok' AS status, row_count, coalesce(total, 0)::BIG
 """
 
 
+def daily_batch_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the gated batch on the log, and twice with the feed; per run, the gates' findings and what is published.
+
+    The second run waives nothing, so a failed gate leaves it with the tables and exports of the first.
+    """
+    log = read_log(spark, data_dir).select(*EVENT_COLUMNS)
+    with_feed = log.union(read_input(spark, data_dir, "behavior_feed").select(*EVENT_COLUMNS))
+    serving = run_folder(spark, "serving")
+    batch = GatedBatch(new_warehouse(spark), serving, FIRST_DAY, LAST_DAY, deduplicate=True, eight_segments=True)
+    runs = []
+    for run_no, (events, waive) in enumerate([(log, True), (with_feed, False), (with_feed, True)], start=1):
+        try:
+            record = batch.run(events, waive=waive, run_id=str(run_no))
+        except GateFailed as stop:
+            record = stop.record
+        found = [F.lit(getattr(record, name)).cast("int").alias(name) for name in ("failed_checks", "failed_days")]
+        tables, published = batch.summary(), F.lit(record.published).alias("published")
+        account = tables.select(F.lit(run_no).alias("run_no"), "table_name", *found, published, *tables.columns[1:])
+        runs.append(materialize(account))
+    return union_all(runs)
+
+
+def _gated_run_sql(rows: str) -> str:
+    return f"""(
+        WITH raw AS {sql.dated(f"({rows})")}, events AS (SELECT DISTINCT * FROM {sql.without_bots("raw")}),
+             stages AS (FROM events WHERE {sql.IS_STAGE}), {sql.BUYER_TABLES},
+             totals (table_name, row_count, total) AS (
+                 SELECT 'dwd', count(*), sum((price <= 0)::INT) FROM events
+                 UNION ALL SELECT 'rfm', count(*), sum((rfm_segment = 'Champions')::INT) FROM eight_segments
+                 UNION ALL SELECT 'funnel', count(*), sum(session_count) FROM {sql.funnel("stages")}
+                 UNION ALL SELECT 'retention', count(*), sum(retention_count)
+                           FROM {sql.retention("events", "period BETWEEN 0 AND 14")})
+        SELECT table_name, (SELECT count(*) FROM {sql.DETAIL_CHECKS} WHERE NOT passed)::INT AS failed_checks,
+               (SELECT count(*) FROM {sql.DAY_CHECKS} WHERE NOT passed)::INT AS failed_days, true AS published,
+               row_count, coalesce(total, 0)::BIGINT AS control_total
+        FROM totals)"""
+
+
+_LOG_ROWS = f"SELECT {sql.NINE} FROM user_behavior"
+DAILY_BATCH_GATED_SQL = f"""
+WITH earlier AS {_gated_run_sql(_LOG_ROWS)},
+     later AS {_gated_run_sql(f"{_LOG_ROWS} UNION ALL SELECT {sql.NINE} FROM behavior_feed")},
+     runs AS (
+         SELECT 1 AS run_no, * FROM earlier
+         UNION ALL SELECT 2, table_name, later.failed_checks, if(later.failed_checks = 0, later.failed_days, NULL),
+                          later.failed_checks + later.failed_days = 0 AS passes,
+                          if(passes, later.row_count, earlier.row_count),
+                          if(passes, later.control_total, earlier.control_total)
+                   FROM earlier JOIN later USING (table_name)
+         UNION ALL SELECT 3, * FROM later)
+SELECT * EXCLUDE (control_total), if(table_name = 'dwd', NULL, row_count) AS exported_rows, control_total FROM runs
+"""
+
+
 def full_history_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take all delivered files through to the exports; per table its rows, control total and exported rows."""
     return run_full_history(spark, unpacked(spark, data_dir), run_folder(spark, "history"))

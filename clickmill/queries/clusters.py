@@ -11,6 +11,7 @@ from clickmill.operators.profiles import typed_profiles
 from clickmill.operators.rfm import MEASURES
 from clickmill.operators.sampling import sample_by_key
 from clickmill.plans import buyers
+from clickmill.plans.serving import export_audiences
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import log_buyers, new_metric_folder
 from clickmill.schema import EVENT_COLUMNS
@@ -103,6 +104,24 @@ FROM axes
 """
 
 
+def cluster_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clustered profile under its cluster's business name, as exported in the marketing lists."""
+    return export_audiences(read_input(spark, data_dir, "profile_store"), run_folder(spark, "audiences"))
+
+
+CLUSTER_AUDIENCES_SQL = f"""{sql.PROFILES}, members AS (FROM profiles WHERE user_id IS NOT NULL AND prediction >= 0),
+     means AS (SELECT prediction, {_MEANS} FROM members GROUP BY prediction),
+     best AS (SELECT prediction FROM means ORDER BY avg_monetary DESC, prediction LIMIT 1),
+     newest AS (SELECT prediction FROM means WHERE prediction NOT IN (FROM best) ORDER BY avg_recency, 1 LIMIT 1),
+     drifting AS (SELECT prediction FROM means WHERE prediction NOT IN (FROM best UNION FROM newest)
+                  ORDER BY avg_monetary DESC, prediction LIMIT 1)
+SELECT row_key, user_id, coalesce(segment, '') AS rfm_segment, prediction,
+       CASE WHEN prediction IN (FROM best) THEN 'SVIP' WHEN prediction IN (FROM newest) THEN 'New Active'
+            WHEN prediction IN (FROM drifting) THEN 'Potential Lost' ELSE 'Lost Cheap' END AS cluster_label
+FROM members
+"""
+
+
 def cluster_sample(spark: SparkSession, data_dir: str, size: int = 1000) -> DataFrame:
     """A repeatable uniform sample of the clustered profiles, for a scatter plot."""
     clustered = _stored_profiles(spark, data_dir).where(F.col("prediction") >= 0)

@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickmill.functions.events import purchase_cents
+from clickmill import schema
+from clickmill.functions.events import has_illegal_price, purchase_cents
 from clickmill.functions.money import amount_or_zero
-from clickmill.operators.cleaning import with_report_labels
-from clickmill.plans import audits, detail
+from clickmill.functions.times import utc_date
+from clickmill.operators.cleaning import with_date, with_report_labels
+from clickmill.plans import audits, compaction, detail
+from clickmill.plans.month_loads import load_in_turn, load_months
 from clickmill.plans.storage_comparison import compare_formats
 from clickmill.plans.summaries import refresh_summary
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import FIRST_DAY, detail_rows, new_raw_table, new_warehouse
-from clickmill.session import run_folder
+from clickmill.session import materialize, run_folder
 from clickmill.sources.inputs import read_input, read_log
+from clickmill.sources.parquet import DatedTable
 
 
 def dwd_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,16 +49,8 @@ def dwd_month_load(spark: SparkSession, data_dir: str, months: Sequence[str] = (
     """Backfill some months of the raw table into an empty warehouse, and count each date loaded."""
     raw = new_raw_table(spark)
     raw.store(read_log(spark, data_dir))
-    detail.load_months(raw, months)
-    return (
-        raw.warehouse.detail()
-        .groupBy("dt")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("user_session").alias("session_count"),
-            F.count_if(F.col("price_is_illegal") == 1).alias("illegal_price_count"),
-        )
-    )
+    load_months(raw, months)
+    return _day_counts(raw.warehouse.detail())
 
 
 DWD_MONTH_LOAD_SQL = f"""{sql.LOG}
@@ -64,6 +60,50 @@ FROM {sql.without_bots("(FROM raw WHERE dt_month IN ('2019-10', '2019-11'))")} G
 """
 
 
+def dwd_incremental_load(spark: SparkSession, data_dir: str, again: Sequence[str] = ("2019-12",)) -> DataFrame:
+    """Load the months one at a time and then some ``again``; per load and date, what came, went and is stored."""
+    raw = new_raw_table(spark)
+    raw.store(read_log(spark, data_dir))
+    return load_in_turn(raw, [*raw.register(), *again])
+
+
+DWD_INCREMENTAL_LOAD_SQL = f"""{sql.LOG},
+     months AS (SELECT (row_number() OVER (ORDER BY dt_month))::INT AS load_no, dt_month FROM raw GROUP BY dt_month),
+     loads AS (FROM months UNION ALL SELECT (count(*) + 1)::INT, '2019-12' FROM months),
+     counted AS (
+         SELECT dt, price, user_session, load_no AS came,
+                count(user_session) OVER (PARTITION BY user_session ORDER BY load_no) AS so_far
+         FROM raw JOIN months USING (dt_month)),
+     stays AS (
+         SELECT *, coalesce(min(came) FILTER (WHERE so_far > 500) OVER (PARTITION BY user_session), 1e9) AS went
+         FROM counted)
+SELECT load_no, dt_month, dt, count(*) FILTER (WHERE came = load_no) AS rows_added,
+       count(*) FILTER (WHERE went = load_no) AS rows_withdrawn, count(*) FILTER (WHERE went > load_no) AS row_count,
+       count(*) FILTER (WHERE went > load_no AND price <= 0) AS illegal_price_count
+FROM loads JOIN stays ON came < went AND load_no BETWEEN came AND went GROUP BY ALL
+"""
+
+
+def dwd_compaction(spark: SparkSession, data_dir: str, rows_per_file: int = compaction.ROWS_PER_FILE) -> DataFrame:
+    """Store the log, append the feed day by day, and compact; per date its writes, its files and what it holds."""
+    table = DatedTable(spark, run_folder(spark, "detail"), f"{schema.EVENT}, dt date")
+    log = with_date(read_log(spark, data_dir))
+    feed = with_date(read_input(spark, data_dir, "behavior_feed").withColumn("arrival", utc_date("received_at")))
+    table.append(log)
+    for (arrival,) in sorted(feed.select("arrival").distinct().collect()):
+        table.append(feed.where(F.col("arrival") == arrival))
+    before = materialize(compaction.file_counts(table))
+    compaction.compact(table, rows_per_file)
+
+    writes = feed.select("dt", "arrival").union(log.select("dt", F.lit(None))).distinct().groupBy("dt").count()
+    figures = {"write_count": writes, "files_before": before, "files_after": compaction.file_counts(table)}
+    days = _day_counts(table.read())
+    for name, counts in figures.items():
+        figure = counts.select(F.col("dt").alias("day"), counts[1].cast("int").alias(name))
+        days = days.join(figure, F.col("dt").eqNullSafe(F.col("day"))).drop("day")
+    return days.select("dt", *figures, "row_count", "session_count", "illegal_price_count")
+
+
 def dwd_partition_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the log and then the resent days; per final date, which load it comes from and what it holds."""
     warehouse = new_warehouse(spark)
@@ -191,3 +231,11 @@ UNION ALL SELECT 'sum_price', 'parquet', coalesce({sql.money()}, 0) FROM events
 UNION ALL SELECT 'one_day', 'csv', count(*) FROM raw WHERE contains(event_time, '2019-10-01')
 UNION ALL SELECT 'one_day', 'parquet', count(*) FROM events WHERE dt = DATE '2019-10-01'
 """
+
+
+def _day_counts(stored: DataFrame) -> DataFrame:
+    return stored.groupBy("dt").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("user_session").alias("session_count"),
+        F.count_if(has_illegal_price()).alias("illegal_price_count"),
+    )

@@ -118,6 +118,23 @@ WHERE isfinite(price) AND (price <= 0 OR price > threshold)
 """
 
 
+def zero_price_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product that appears at price zero, judged by its other prices as free or as a pricing error."""
+    return audits.triage_zero_prices(read_log(spark, data_dir), run_folder(spark, "zero-prices"))
+
+
+ZERO_PRICE_TRIAGE_SQL = f"""{sql.LOG}, products AS (
+    SELECT product_id, count(*) FILTER (WHERE price = 0) AS zero_rows,
+           count(*) FILTER (WHERE price = 0 AND event_type = 'purchase') AS zero_purchases,
+           coalesce(list(price ORDER BY price) FILTER (WHERE price > 0 AND isfinite(price)), []) AS prices
+    FROM events GROUP BY product_id)
+SELECT product_id, zero_rows, zero_purchases, len(prices) AS priced_rows,
+       CASE WHEN product_id IS NOT NULL THEN prices[(priced_rows + 1) // 2] END AS usual_price,
+       CASE WHEN product_id IS NULL THEN 'unknown' WHEN priced_rows > 0 THEN 'error' ELSE 'free' END AS verdict
+FROM products WHERE zero_rows > 0
+"""
+
+
 def session_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least, median, upper percentiles, greatest and mean number of events in a session."""
     return profiling.describe_sessions(read_log(spark, data_dir))
@@ -152,18 +169,7 @@ def dwd_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.gate_detail(raw, detail, FIRST_DAY, LAST_DAY, record).checks
 
 
-DWD_QUALITY_GATE_SQL = f"""{sql.LOG}, checks (check_name, failing_rows) AS (
-    SELECT 'row_delta', (SELECT count(*) FROM raw) - count(*) FROM events
-    UNION ALL SELECT 'null_user_id', count(*) FROM events WHERE user_id IS NULL
-    UNION ALL SELECT 'null_event_type', count(*) FROM events WHERE event_type IS NULL
-    UNION ALL SELECT 'null_event_time', count(*) FROM events WHERE ts IS NULL
-    UNION ALL SELECT 'unexpected_event_type', count(*) FROM events
-              WHERE NOT ({sql.IS_STAGE} OR event_type = 'remove_from_cart')
-    UNION ALL SELECT 'unflagged_negative_price', 0
-    UNION ALL SELECT 'date_out_of_range', count(*) FROM events WHERE dt < DATE '2019-10-01' OR dt > DATE '2020-04-30')
-SELECT *, CASE check_name WHEN 'row_delta' THEN failing_rate < 0.001 ELSE failing_rows = 0 END AS passed
-FROM (SELECT *, coalesce(failing_rows / (SELECT nullif(count(*), 0) FROM raw), 0) AS failing_rate FROM checks)
-"""
+DWD_QUALITY_GATE_SQL = f"{sql.LOG} FROM {sql.DETAIL_CHECKS}"
 
 
 def metric_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,17 +178,7 @@ def metric_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.gate_daily_metrics(detail_rows(spark, data_dir), record).checks
 
 
-METRIC_QUALITY_GATE_SQL = f"""{sql.LOG}, days AS (
-    SELECT dt, {sql.rows_with("view")} AS pv, count(DISTINCT user_id) AS uv,
-           {sql.ids_with("user_id", "view")} AS viewers,
-           {sql.ids_with("user_id", "purchase")} AS buyers
-    FROM events WHERE dt IS NOT NULL GROUP BY dt)
-SELECT *, rate_ok AND uv_ok AND buyers_ok AND continuous_ok AS passed
-FROM (SELECT *, buyers / nullif(viewers, 0) AS conversion_rate, viewers > 0 AND buyers <= viewers AS rate_ok,
-             uv <= pv AS uv_ok, buyers <= uv AS buyers_ok,
-             dt - 1 IN (SELECT dt FROM days) OR dt = (SELECT min(dt) FROM days) AS continuous_ok
-      FROM days)
-"""
+METRIC_QUALITY_GATE_SQL = f"{sql.LOG} FROM {sql.DAY_CHECKS}"
 
 
 def missing_dates(spark: SparkSession, data_dir: str) -> DataFrame:

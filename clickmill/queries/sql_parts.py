@@ -140,6 +140,32 @@ BUYER_TABLES = f"""
      eight_segments AS (SELECT * EXCLUDE (h) FROM {eight_segments("scored")})"""
 BUYERS = f"{LOG},{BUYER_TABLES}"
 
+# The two gates, as subqueries over ``raw`` and the cleaned ``events``.
+DETAIL_CHECKS = f"""(
+    WITH checks (check_name, failing_rows) AS (
+        SELECT 'row_delta', (SELECT count(*) FROM raw) - count(*) FROM events
+        UNION ALL SELECT 'null_user_id', count(*) FROM events WHERE user_id IS NULL
+        UNION ALL SELECT 'null_event_type', count(*) FROM events WHERE event_type IS NULL
+        UNION ALL SELECT 'null_event_time', count(*) FROM events WHERE ts IS NULL
+        UNION ALL SELECT 'unexpected_event_type', count(*) FROM events
+                  WHERE NOT ({IS_STAGE} OR event_type = 'remove_from_cart')
+        UNION ALL SELECT 'unflagged_negative_price', 0
+        UNION ALL SELECT 'date_out_of_range', count(*) FROM events
+                  WHERE dt < DATE '2019-10-01' OR dt > DATE '2020-04-30')
+    SELECT *, CASE check_name WHEN 'row_delta' THEN failing_rate < 0.001 ELSE failing_rows = 0 END AS passed
+    FROM (SELECT *, coalesce(failing_rows / (SELECT nullif(count(*), 0) FROM raw), 0) AS failing_rate FROM checks))"""
+
+DAY_CHECKS = f"""(
+    WITH days AS (
+        SELECT dt, {rows_with("view")} AS pv, count(DISTINCT user_id) AS uv, {ids_with("user_id", "view")} AS viewers,
+               {ids_with("user_id", "purchase")} AS buyers
+        FROM events WHERE dt IS NOT NULL GROUP BY dt)
+    SELECT *, rate_ok AND uv_ok AND buyers_ok AND continuous_ok AS passed
+    FROM (SELECT *, buyers / nullif(viewers, 0) AS conversion_rate, viewers > 0 AND buyers <= viewers AS rate_ok,
+                 uv <= pv AS uv_ok, buyers <= uv AS buyers_ok,
+                 dt - 1 IN (SELECT dt FROM days) OR dt = (SELECT min(dt) FROM days) AS continuous_ok
+          FROM days))"""
+
 DECIMAL_NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 PROFILES = rf"""

@@ -35,11 +35,16 @@ def test_the_file_track(run, spark, tmp_path):
         "clean @/october @/detail --drop-bots",
         "gate @/october @/detail @/gates --first-day 2019-10-01 --last-day 2019-10-31",
         "merge @/november @/detail",
+        "compact @/detail",
+        "triage-zero-prices @/october @/zero-prices",
         "metrics @/detail @/metrics",
         "sweep @/metrics @/sweep",
         "verify @/metrics @/report.txt",
         "export-csv @/metrics @/serving",
         "publish @/metrics @/stores",
+        "look-up @/stores 1 9",
+        "scan @/stores funnel --prefix daily#2019-11",
+        "audiences @/stores/profiles @/audiences",
     ):
         assert run(line) == 0, line
     with rehearsal_database(spark) as database:
@@ -88,6 +93,9 @@ def test_the_warehouse_track(run, spark, tmp_path):
     assert spark.table(f"{database}.dwd_user_behavior").count() == 7
     assert spark.read.csv(f"{tmp_path}/serving/export=user_clusters", header=True).count() == 3
 
+    gated = f"gated @/raw {warehouse} @/gated --first-day 2019-10-01 --last-day 2019-11-30 --deduplicate"
+    assert (run(gated), run(f"{gated} --waive")) == (1, 0)
+
     assert run("extract-month @/in @/resent 2019-10") == 0
     assert run(f"replace-days @/resent {warehouse}") == 0
     assert spark.table(f"{database}.dwd_user_behavior").count() == 7
@@ -105,6 +113,6 @@ def test_queries_and_streams_run_by_name(run, spark, sample_data, tmp_path, caps
     assert "kpi_governed" in capsys.readouterr().out
     assert run(f"query kpi_governed {sample_data} --save-to @/kpis") == 0
     assert spark.read.parquet(f"{tmp_path}/kpis").count() == 1
-    assert run(f"stream hourly {sample_data} @/hours") == 0
+    assert run(f"stream hourly {sample_data} @/hours --compact") == 0
     assert "hour_start" in capsys.readouterr().out
     assert run("query kpi_governed @/nowhere") == 1

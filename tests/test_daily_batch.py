@@ -9,6 +9,7 @@ import pytest
 
 from clickmill.plans import daily_batch
 from clickmill.plans.daily_batch import BatchFailed, DailyBatch
+from clickmill.plans.serving import CsvExports, richest_exports
 from clickmill.sources.raw_tables import CsvRawTable
 from clickmill.sources.warehouse import Warehouse
 from tests.comparing import assert_same_rows
@@ -46,6 +47,14 @@ def test_a_second_run_leaves_the_same_tables_and_metrics_can_run_alone(batch, tm
     assert file_states(tmp_path / "warehouse/dwd_user_behavior") == detail_files
 
 
+def test_an_export_after_a_second_batch_holds_the_current_buyers(spark, batch, tmp_path):
+    replace(batch, eight_segments=True).run()
+    replace(batch, arrivals=table(spark, [event(day="2019-11-01", event_type="purchase", user_id=2)])).run()
+    exports = CsvExports(spark, f"{tmp_path}/serving", richest_exports(batch.warehouse))
+    exports.export(batch.warehouse)
+    assert_same_rows(exports.read("user_rfm").select("user_id", "r_score"), [(1, 3), (2, 4)])
+
+
 def test_nothing_follows_a_failed_raw_task(batch):
     outcomes = "ods: failed, dwd: not_run, rfm: not_run, funnel: not_run, retention: not_run"
     with pytest.raises(BatchFailed, match=outcomes):

@@ -11,7 +11,6 @@ from clickmill.operators.cleaning import clean, reconcile, to_warehouse_detail
 from clickmill.operators.funnel import ordered_path
 from clickmill.operators.kpis import trends
 from clickmill.plans import detail
-from clickmill.sources.raw_tables import CsvRawTable
 from tests.comparing import assert_same_rows
 from tests.faults import file_states
 from tests.made_up import NAN, event, random_events, table
@@ -54,31 +53,6 @@ def test_a_load_replaces_only_its_own_dates(spark, warehouse, tmp_path):
     assert untouched and file_states(tmp_path / "warehouse/dwd_user_behavior/dt=2019-10-01") == untouched
 
 
-def test_late_rows_of_a_month_never_replace_a_loaded_day_unasked(spark, warehouse, tmp_path):
-    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
-    raw.store(table(spark, [event(), event(), event(dt_month="2019-11"), event(day="2019-12-01")]))
-    detail.load_months(raw, ["2019-10"])
-    detail.load_months(raw, ["2019-12"])
-    with pytest.raises(ValueError, match="would replace"):
-        detail.load_months(raw, ["2019-11"])
-    assert warehouse.detail().count() == 3
-
-    detail.load_months(raw, ["2019-11"], force=True)
-    assert warehouse.detail().count() == 2
-
-
-def test_reloading_recent_days_takes_their_late_rows_and_leaves_the_rest(spark, warehouse, tmp_path):
-    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
-    october = [event(), event(day="2019-10-02"), event(event_time=None)]
-    raw.store(table(spark, october))
-    detail.load_months(raw)
-
-    raw.store(table(spark, [{**row, "dt_month": "2019-11"} for row in october]))
-    raw.register()
-    detail.load_days_since(raw, SECOND)
-    assert_same_rows(warehouse.detail().groupBy("dt").count(), [(FIRST, 1), (SECOND, 2), (None, 1)])
-
-
 @pytest.mark.parametrize("report", [trends, ordered_path])
 def test_reports_by_time_read_either_detail_table(spark, report):
     raw = table(spark, random_events(0, 200))
