@@ -134,9 +134,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FITTING_RULES_SQL = f"""
 WITH parsed AS (
-    SELECT page_id, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS found,
-        translate(found.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host, found.path AS path
-    FROM pages
+    SELECT page_id, found.path AS path,
+        translate(found.host, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host
+    FROM (SELECT *, regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', ['host', 'path']) AS found FROM pages)
 ), rules(verdict, domain, start) AS (VALUES {", ".join(str(tuple(rule)) for rule in URL_RULES)})
 SELECT page_id, host, path, arg_max(domain || start, length(domain || start)) AS rule
 FROM parsed LEFT JOIN rules ON ends_with('.' || host, '.' || domain) AND starts_with(path, start)

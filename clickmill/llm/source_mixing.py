@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import SYMBOL, plain_text, uniform, with_prefix_sum, words
+from clickmill.llm.frames import SYMBOL, plain_text, uniform, words
+from clickmill.operators.prefix_sums import with_prefix_sum
 from clickmill.session import materialize
 
 LEAST_QUALITY = 0.01

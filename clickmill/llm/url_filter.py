@@ -100,7 +100,7 @@ def apply_rules(
     host, path, rest = (F.regexp_extract(url, r"(?s)://([^/?#]*)([^?#]*)(.*)", group) for group in (1, 2, 3))
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
     address = F.when(url.contains("://"), F.concat(host, path, rest)).otherwise(url)
-    parsed = pages.select(F.col(id_column).alias("id"), host.alias("host"), path.alias("path"), address.alias("address"))
+    parsed = pages.select(id_column, host, path, address).toDF("id", "host", "path", "address")
 
     def outcome(rule: Rule) -> Column:
         fits = F.concat(F.lit("."), "host").endswith(f".{rule.host}") & F.col("path").startswith(rule.path)
