@@ -1,13 +1,14 @@
 """Toxicity: a linear classifier over character n-grams, each scaled by its naive Bayes log-count ratio.
 
-The method is that of Wang and Manning, "Baselines and Bigrams" (2012). An n-gram counts once per
-text and most weights are zero, so one insult shows as clearly in a book as in a sentence.
+The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Counts are damped but not
+divided by a text's length, and most weights are zero, so one insult shows as clearly in a book as in a sentence.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,18 +16,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
 from clickmill.llm.samples import Sample, SampleBound, sample_by_table
-from clickmill.llm.text_batches import character_ngrams, pieces, sigmoid, sorted_distinct, text_udf
+from clickmill.llm.text_batches import character_ngrams, pieces, sigmoid, text_udf
 
 THRESHOLD = 0.5
 TRAINING_BOUND = SampleBound(rows=12_000, bytes=24 << 20)
 
-_NGRAM_SIZES = (3, 5, 6, 7, 9)
+_NGRAM_SIZES = (4, 5, 6, 8)
 _BUCKET_BITS = 22
 _SMOOTHING = 0.25
-_PENALTY_L1, _PENALTY_L2 = 1.0, 5.0
+_PENALTY_L1, _PENALTY_L2 = 3.0, 1.0
 _STEPS = 400
 
 
+class _Counts(NamedTuple):
+    """A sparse matrix of texts by features. A value is one more than the logarithm of a count."""
+
+    rows: np.ndarray
+    features: np.ndarray
+    values: np.ndarray
+
+    def times(self, weights: np.ndarray, texts: int) -> np.ndarray:
+        return np.bincount(self.rows, weights[self.features] * self.values, texts)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """The hash buckets of the n-grams that matter, each with its fitted weight times its log-count ratio."""
@@ -41,8 +53,7 @@ class ToxicityModel:
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`score` for texts at hand."""
-        rows, features = _present_features(texts, self._feature_of)
-        return pa.array(sigmoid(np.bincount(rows, self.weights[features], len(texts)) + self.bias))
+        return pa.array(sigmoid(_count_features(texts, self._feature_of).times(self.weights, len(texts)) + self.bias))
 
     @cached_property
     def _feature_of(self) -> np.ndarray:
@@ -76,25 +87,25 @@ def train(sample: Sample, max_features: int = 2048) -> ToxicityModel:
     """Scale the ``max_features`` n-grams that tell the classes apart best, and fit a logistic regression on them."""
     is_toxic = sample.labels == 1
     buckets, ratios = _telling_ngrams(sample.texts.filter(is_toxic), sample.texts.filter(~is_toxic), max_features)
-    feature_of, rows, features, done = _numbering(buckets), [np.zeros(0, int)], [np.zeros(0, int)], 0
+    feature_of, found, done = _numbering(buckets), [np.zeros((3, 0), int)], 0
     for texts in pieces(sample.texts):
-        owners, present = _present_features(texts, feature_of)
-        rows.append(owners + done)
-        features.append(present)
+        counts = _count_features(texts, feature_of)
+        found.append(counts._replace(rows=counts.rows + done))
         done += len(texts)
-    weights, bias = _logistic_regression(np.concatenate(rows), np.concatenate(features), ratios, is_toxic)
+    weights, bias = _logistic_regression(_Counts(*map(np.concatenate, zip(*found))), ratios, is_toxic)
     return ToxicityModel(buckets[weights != 0], (weights * ratios)[weights != 0], bias)
 
 
-def _present_features(texts: pa.Array, feature_of: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Each pair of a text and a feature in it, once. Without a numbering, every bucket is a feature."""
-    folded = pc.replace_substring(pc.utf8_lower(texts), "\n", " ")
-    cells = []
+def _count_features(texts: pa.Array, feature_of: np.ndarray | None = None) -> _Counts:
+    """The features of some texts. Without a numbering, every bucket is a feature."""
+    folded = pc.replace_substring_regex(pc.utf8_lower(texts), r"[\t-\r]", " ")
+    found = []
     for owners, buckets in character_ngrams(folded, _NGRAM_SIZES, _BUCKET_BITS):
         features = buckets if feature_of is None else feature_of[buckets]
         known = np.flatnonzero(features >= 0)
-        cells.append(sorted_distinct(owners[known].astype(np.int64) << _BUCKET_BITS | features[known]))
-    return np.divmod(sorted_distinct(np.concatenate(cells)), 1 << _BUCKET_BITS)
+        found.append(owners[known].astype(np.int64) << _BUCKET_BITS | features[known])
+    cells, counts = np.unique(np.concatenate(found), return_counts=True)
+    return _Counts(*np.divmod(cells, 1 << _BUCKET_BITS), 1 + np.log(counts))
 
 
 def _numbering(buckets: np.ndarray) -> np.ndarray:
@@ -108,7 +119,7 @@ def _telling_ngrams(toxic: pa.Array, clean: pa.Array, most: int) -> tuple[np.nda
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for of_class, texts in zip(counts, (toxic, clean)):
         for piece in pieces(texts):
-            np.add.at(of_class, _present_features(piece)[1], np.float32(1))
+            np.add.at(of_class, _count_features(piece).features, np.float32(1))
     totals = counts.sum(axis=1, dtype=float) + _SMOOTHING * max(np.count_nonzero(counts.any(axis=0)), 1)
     buckets = np.flatnonzero(counts[0])
     in_toxic, in_clean = counts[:, buckets] + _SMOOTHING
@@ -119,9 +130,7 @@ def _telling_ngrams(toxic: pa.Array, clean: pa.Array, most: int) -> tuple[np.nda
     return buckets[best], ratios[best]
 
 
-def _logistic_regression(
-    rows: np.ndarray, features: np.ndarray, ratios: np.ndarray, is_toxic: np.ndarray
-) -> tuple[np.ndarray, float]:
+def _logistic_regression(counts: _Counts, ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative weights under an elastic net, and a bias, by projected AdaGrad over the whole sample.
 
     One imaginary clean text without features keeps the bias finite and below zero when there is no data.
@@ -129,8 +138,9 @@ def _logistic_regression(
     weights, bias = np.zeros(len(ratios)), 0.0
     weight_scale, bias_scale = np.full(len(ratios), 1e-6), 1e-6
     for _ in range(_STEPS):
-        errors = sigmoid(np.bincount(rows, (weights * ratios)[features], len(is_toxic)) + bias) - is_toxic
-        slope = ratios * np.bincount(features, errors[rows], len(ratios)) + _PENALTY_L2 * weights + _PENALTY_L1
+        errors = sigmoid(counts.times(weights * ratios, len(is_toxic)) + bias) - is_toxic
+        slope = ratios * np.bincount(counts.features, errors[counts.rows] * counts.values, len(ratios))
+        slope += _PENALTY_L2 * weights + _PENALTY_L1
         bias_slope = errors.sum() + sigmoid(bias)
         weight_scale, bias_scale = weight_scale + slope**2, bias_scale + bias_slope**2
         weights = np.maximum(weights - 0.3 * slope / np.sqrt(weight_scale), 0)

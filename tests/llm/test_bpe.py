@@ -21,7 +21,8 @@ from clickmill.llm.text_batches import code_points
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, documents, prose
 
-AWKWARD = [*"aab  '’sSΣİé\u0301\x1c\x85\u2003\n.!19½中😀", "'ll", "</w>", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
+AWKWARD = [*"aab  '’sSΣİé\u0301\x1c\x85\u2003\n.!19½中😀", "'ll", "</w>"]
+AWKWARD += ["<|endoftext|>", "<|ENDOFTEXT|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
