@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
+BROADCAST_BYTES = 16 << 20
+_BYTES_PER_HASH_ENTRY = 64
+
 
 def plain_text(column: str) -> Column:
     """The column as valid text: null reads as empty, and bytes that are no UTF-8 as U+FFFD."""
@@ -37,3 +40,21 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     name = unused_name(rows, "record")
     widened = rows.withColumn(name, record)
     return widened.withColumns({field: F.col(name)[field] for field in widened.schema[name].dataType.names}).drop(name)
+
+
+def with_looked_up(
+    rows: DataFrame, table: DataFrame, key: str, uses: str, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """A left join with a stored ``table`` that stays even when one key holds a third of the ``rows``.
+
+    Column ``uses`` of the table tells how many rows have each key; all but ``key`` are of fixed width.
+    The table is measured, and broadcast if it fits. If not, only those keys are broadcast whose share of
+    the rows exceeds their share of that budget, so together they fit, and only the other rows are shuffled.
+    """
+    entry_bytes = F.octet_length(F.col(key).cast("string")) + 8 * len(table.columns) + _BYTES_PER_HASH_ENTRY
+    all_bytes, all_uses = table.agg(F.zeroifnull(F.sum(entry_bytes)), F.sum(uses)).first()
+    if all_bytes <= broadcast_bytes:
+        return rows.join(F.broadcast(table), key, "left")
+    heavy = table.where(F.col(uses) * (broadcast_bytes / all_uses) > entry_bytes)
+    light = rows.join(F.broadcast(heavy.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(heavy), key).union(light.join(table.hint("merge"), key, "left"))
