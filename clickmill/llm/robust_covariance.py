@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from clickmill.session import materialize
 
+_DRAWN_STARTS, _ROWS_PER_START = 7, 3
 _BANDS_PER_DOUBLING = 32
 # A step that lowers the logarithm of the determinant by less than this has settled.
 _TOLERANCE = 1e-3
@@ -61,50 +62,52 @@ def with_robust_distance(
     floors = list(features.values())
     point = [group.alias("mcd_group"), *(F.col(name).alias(f"x{i}") for i, name in enumerate(features))]
     estimates = _fit(rows.where(takes_part).select(*point), floors, support, max_steps)
-    measured = _with_distance(rows.select("*", *point).join(estimates, "mcd_group", "left"), len(floors))
+    measured = _with_distance(rows.select("*", *point), estimates, len(floors))
     return measured.select(*rows.columns, F.when(takes_part, F.col("distance")).alias("distance"))
 
 
 def _fit(points: DataFrame, floors: list[float], support: float, max_steps: int) -> DataFrame:
-    """Concentrate from two starts until every group has settled, and keep the one with the lower determinant."""
+    """Take two steps from every start, and go on from each group's best until all have settled."""
     size = len(floors)
-    estimates = materialize(_factored(_starts(points, size), floors))
+
+    def stepped(estimates: DataFrame) -> DataFrame:
+        return materialize(_factored(_concentrated(points, estimates, size, support), floors))
+
+    tried = stepped(stepped(materialize(_factored(_starts(points, size), floors))))
+    best = tried.groupBy("mcd_group").agg(F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("best"))
+    estimates = materialize(best.select("best.*"))
     for _ in range(max_steps):
-        estimates = materialize(_factored(_concentrated(points, estimates, size, support), floors))
         if estimates.where(F.col("log_det") < F.col("earlier_log_det") - _TOLERANCE).isEmpty():
             break
+        estimates = stepped(estimates)
     # The nearest rows of a normal population scatter less than the whole, by a known factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
-    moments = [F.col(f"m{i}") for i in range(size)]
-    moments += [(F.col(f"c{i}_{j}") * consistency).alias(f"c{i}_{j}") for i, j in _pairs(size)]
-    best = estimates.groupBy("mcd_group").agg(F.min_by(F.struct(*moments), F.struct("log_det", "start")).alias("best"))
-    return materialize(_factored(best.select("mcd_group", "best.*"), floors))
+    widened = {f"c{i}_{j}": F.col(f"c{i}_{j}") * consistency for i, j in _pairs(size)}
+    return materialize(_factored(estimates.withColumns(widened), floors))
 
 
 def _starts(points: DataFrame, size: int) -> DataFrame:
-    """Two first guesses per group: the plain mean with the plain covariance, and with the ridge alone."""
-    means = [F.avg(f"x{i}").alias(f"m{i}") for i in range(size)]
-    products = [F.avg(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"p{i}_{j}") for i, j in _pairs(size)]
-    plain = points.groupBy("mcd_group").agg(*means, *products).select("*", F.explode(F.lit([0, 1])).alias("start"))
-    return plain.withColumns({f"c{i}_{j}": _covariance(i, j) * F.col("start") for i, j in _pairs(size)})
+    """First guesses per group: the moments of all its rows, and of some tiny subsets that are drawn by hash."""
+    point, terms = F.struct(*(f"x{i}" for i in range(size))), _terms(size)
+    averages = [F.avg(term).alias(name) for name, term in terms.items()]
+    drawn = F.array(*(F.min_by(point, F.xxhash64(point, F.lit(n))) for n in range(_DRAWN_STARTS * _ROWS_PER_START)))
+    whole = materialize(points.groupBy("mcd_group").agg(F.count("*").alias("rows"), *averages, drawn.alias("drawn")))
+    each = whole.select("mcd_group", "rows", F.posexplode("drawn")).select("*", "col.*")
+    subsets = each.groupBy("mcd_group", "rows", F.floor(F.col("pos") / _ROWS_PER_START).alias("start")).agg(*averages)
+    return _with_covariance(subsets.unionByName(whole.drop("drawn").withColumn("start", F.lit(-1))), size)
 
 
 def _concentrated(points: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
     """The mean and covariance of each group's nearest rows. The band at the border counts in part, ties alike."""
-    # A start is no subset of the rows, so its determinant says nothing about the first step's.
-    earlier = F.col("log_det") if "earlier_log_det" in estimates.columns else F.lit(math.inf)
-    measured = _with_distance(points.join(estimates, "mcd_group"), size).withColumn("earlier_log_det", earlier)
-    terms = {f"m{i}": F.col(f"x{i}") for i in range(size)}
-    terms |= {f"p{i}_{j}": F.col(f"x{i}") * F.col(f"x{j}") for i, j in _pairs(size)}
-    key, band = ["mcd_group", "start", "earlier_log_det"], F.floor(F.log2(F.col("distance") + 1) * _BANDS_PER_DOUBLING)
-    bands = measured.groupBy(*key, band.alias("band")).agg(
-        F.count("*").alias("n"), *(F.sum(term).alias(name) for name, term in terms.items())
-    )
-    whole = Window.partitionBy(*key)
-    room = F.ceil(F.sum("n").over(whole) * support) - F.sum("n").over(whole.orderBy("band")) + F.col("n")
+    measured = _with_distance(points, estimates, size).withColumn("earlier_log_det", F.col("log_det"))
+    key, terms = ["mcd_group", "rows", "start", "earlier_log_det"], _terms(size)
+    band = F.floor(F.log2(F.col("distance") + 1) * _BANDS_PER_DOUBLING).alias("band")
+    sums = [F.sum(term).alias(name) for name, term in terms.items()]
+    bands = measured.groupBy(*key, band).agg(F.count("*").alias("n"), *sums)
+    room = F.ceil(F.col("rows") * support) - F.sum("n").over(Window.partitionBy(*key).orderBy("band")) + F.col("n")
     nearest = bands.withColumn("used", F.least("n", room)).where("used > 0")
     averages = [(F.sum(F.col(name) * (F.col("used") / F.col("n"))) / F.sum("used")).alias(name) for name in terms]
-    return nearest.groupBy(*key).agg(*averages).withColumns({f"c{i}_{j}": _covariance(i, j) for i, j in _pairs(size)})
+    return _with_covariance(nearest.groupBy(*key).agg(*averages), size)
 
 
 def _factored(moments: DataFrame, floors: list[float]) -> DataFrame:
@@ -120,16 +123,23 @@ def _factored(moments: DataFrame, floors: list[float]) -> DataFrame:
     return moments.withColumn("log_det", 2 * _total(F.log(f"l{j}_{j}") for j in range(len(floors))))
 
 
-def _with_distance(joined: DataFrame, size: int) -> DataFrame:
-    """Whiten each row by forward substitution, and sum the squares."""
+def _with_distance(points: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
+    """Whiten each row by forward substitution under each estimate of its group, and sum the squares."""
+    joined = points.join(estimates, "mcd_group", "left")
     for i in range(size):
         explained = _total(F.col(f"l{i}_{k}") * F.col(f"z{k}") for k in range(i))
         joined = joined.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - explained) / F.col(f"l{i}_{i}"))
     return joined.withColumn("distance", _total(F.col(f"z{i}") * F.col(f"z{i}") for i in range(size)))
 
 
-def _covariance(i: int, j: int) -> Column:
-    return F.col(f"p{i}_{j}") - F.col(f"m{i}") * F.col(f"m{j}")
+def _terms(size: int) -> dict[str, Column]:
+    """What is averaged for each mean and each mean product."""
+    products = {f"p{i}_{j}": F.col(f"x{i}") * F.col(f"x{j}") for i, j in _pairs(size)}
+    return {f"m{i}": F.col(f"x{i}") for i in range(size)} | products
+
+
+def _with_covariance(moments: DataFrame, size: int) -> DataFrame:
+    return moments.withColumns({f"c{i}_{j}": F.expr(f"p{i}_{j} - m{i} * m{j}") for i, j in _pairs(size)})
 
 
 def _pairs(size: int) -> list[tuple[int, int]]:
