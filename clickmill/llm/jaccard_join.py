@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.llm.components import connected_components
-from clickmill.llm.frames import plain_text
+from clickmill.llm.frames import plain_text, with_looked_up
 from clickmill.llm.text_batches import MIXER, sorted_distinct, text_udf, word_ngrams
 from clickmill.operators.skew import split_by_arrivals
 from clickmill.session import materialize
@@ -33,6 +33,8 @@ from clickmill.session import materialize
 _NGRAMS_PER_SEAT = 512
 _COLUMNS_PER_PRODUCT = 2048
 _BLOOM_BYTES = 16 << 20
+# Room for the ten thousand or so largest groups of copies.
+_HOT_GROUP_BYTES = 1 << 20
 _SKETCH = "fingerprint binary, seats int, bands array<long>"
 
 
@@ -97,12 +99,13 @@ def jaccard_classes(
         .join(relatives, "id", "left")
         .select(
             "fingerprint",
+            "copies",
             F.coalesce("class_id", "id").alias("class_id"),
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    # With both sides stored, adaptive execution splits the fingerprint of a very large group of copies.
-    return sketches.join(materialize(outcomes), "fingerprint", "left").select(
+    linked = materialize(outcomes.where("n_links > 0"))
+    return with_looked_up(sketches, linked, "fingerprint", "copies", _HOT_GROUP_BYTES).select(
         F.col("id").alias(id_column),
         F.coalesce("class_id", "id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
