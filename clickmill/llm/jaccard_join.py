@@ -60,7 +60,7 @@ class JoinSettings(NamedTuple):
     threshold: float = 0.8
     recall: float = 0.9999
     max_hashes: int = 128
-    block_seats: int = 512
+    block_seats: int = 256
 
     def banding(self) -> Banding:
         """The most rows per band, and so the fewest idle candidates, that reach the recall within ``max_hashes``."""

@@ -40,7 +40,7 @@ def test_the_banding_is_the_most_selective_that_reaches_the_recall():
         JoinSettings(threshold=0.01, max_hashes=8).banding()
 
 
-@pytest.mark.parametrize("block_seats", [512, 8])
+@pytest.mark.parametrize("block_seats", [256, 8])
 def test_links_and_classes_are_those_of_all_pairs_however_buckets_are_cut(spark, block_seats):
     counting, passage, book = [f"w{n}" for n in range(400)], prose(1, 60), prose(2, 30_000)
     texts = [edited(prose(0, 200), seed, seed % 5) for seed in range(70)]
