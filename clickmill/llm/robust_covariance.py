@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickmill.llm.frames import with_looked_up
 from clickmill.session import materialize
 
 _DRAWN_STARTS, _ROWS_PER_START = 7, 3
@@ -125,7 +126,7 @@ def _factored(moments: DataFrame, floors: list[float]) -> DataFrame:
 
 def _with_distance(points: DataFrame, estimates: DataFrame, size: int) -> DataFrame:
     """Whiten each row by forward substitution under each estimate of its group, and sum the squares."""
-    joined = points.join(estimates, "mcd_group", "left")
+    joined = with_looked_up(points, estimates, "mcd_group", "rows")
     for i in range(size):
         explained = _total(F.col(f"l{i}_{k}") * F.col(f"z{k}") for k in range(i))
         joined = joined.withColumn(f"z{i}", (F.col(f"x{i}") - F.col(f"m{i}") - explained) / F.col(f"l{i}_{i}"))
