@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import plain_text
+from clickmill.llm.frames import plain_text, with_looked_up
 from clickmill.llm.role_repair import ASSISTANT, START, STATES, RepairCosts, cheapest_states, closers, combined, fillers
 from clickmill.operators.prefix_sums import with_prefix_sum
 from clickmill.session import materialize
@@ -50,12 +50,12 @@ def format_chats(
     role = F.zeroifnull(F.array_position(F.lit(list(STATES[1:])), F.lower(F.trim("role")))).cast("int")
     item = F.struct(F.isnull("turn").alias("unnumbered"), "turn", role.alias("role"), plain_text("text").alias("text"))
     items = turns.select(F.struct("conv_id").alias("chat"), item.alias("item"))
-    lengthy = materialize(items.groupBy("chat").count().where(F.col("count") > turns_per_part).select("chat"))
+    lengthy = materialize(items.groupBy("chat").count().where(F.col("count") > turns_per_part))
+    marked = with_looked_up(items, lengthy, "chat", "count")
 
-    brief = items.join(lengthy, "chat", "left_anti").select("chat", F.lit(0).cast("long").alias("part"), "item")
-    parts = _as_wholes(_gathered(brief))
+    parts = _as_wholes(_gathered(marked.where(F.isnull("count")).withColumn("part", F.lit(0).cast("long"))))
     if not lengthy.isEmpty():
-        distinct = items.join(lengthy, "chat", "left_semi").distinct()
+        distinct = marked.where(F.isnotnull("count")).select("chat", "item").distinct()
         parts = parts.unionByName(_in_parts(distinct, costs, turns_per_part))
 
     render = F.udf(partial(_render, costs, costs.turn_matrices(), template), _RENDERED, useArrow=True)
@@ -66,9 +66,8 @@ def format_chats(
 
 
 def _gathered(items: DataFrame) -> DataFrame:
-    """The sorted, distinct ``items`` of each part. With a key of its own, a join below is free to split a hot chat."""
-    parts = items.groupBy(F.struct("chat", "part").alias("key")).agg(F.sort_array(F.collect_set("item")).alias("items"))
-    return parts.select("key.*", "items")
+    """The sorted, distinct ``items`` of each part."""
+    return items.groupBy("chat", "part").agg(F.sort_array(F.collect_set("item")).alias("items"))
 
 
 def _as_wholes(parts: DataFrame) -> DataFrame:
