@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from clickmill.llm import queries
+from clickmill.llm.__main__ import main
 from clickmill.llm.tables import read_table
 from clickmill.session import materialize, side_by_side
 from tests.comparing import assert_same_rows
@@ -79,6 +80,11 @@ def test_queries_agree_with_their_sql(spark, request, data):
         assert_agrees_with_sql(result, data_dir, sql)
 
 
+def test_a_query_runs_by_name(spark, odd_corpus, tmp_path):
+    main(["url_verdicts", odd_corpus, f"{tmp_path}/verdicts"], spark)
+    assert spark.read.parquet(f"{tmp_path}/verdicts").count() == 6
+
+
 def test_token_digests_are_those_of_the_library(spark, odd_corpus):
     tokenizer, expected = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)), []
     for row in read_table(spark, odd_corpus, "documents").collect():
