@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import SYMBOL, plain_text, uniform, words
+from clickmill.llm.frames import SYMBOL, plain_text, uniform, with_looked_up, words
 from clickmill.operators.prefix_sums import with_prefix_sum
 from clickmill.session import materialize
 
@@ -48,8 +48,8 @@ def measure_documents(
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
-    """``source`` and ``source_size``. Null is a source like any other."""
-    return measured.groupBy("source").agg(F.sum("size").alias("source_size"))
+    """``source``, ``source_size`` and its number of ``documents``. Null is a source like any other."""
+    return measured.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("documents"))
 
 
 def with_weights_in_turn(sources: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -60,7 +60,7 @@ def with_weights_in_turn(sources: DataFrame, pattern: Sequence[float]) -> DataFr
 
 
 def with_targets(sources: DataFrame, share: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
-    """Add ``target`` to ``source``, ``source_size`` and ``weight``.
+    """Add ``target`` to :func:`source_sizes` with a ``weight``.
 
     The sources divide ``share`` of all their sizes by weight. A target stops at ``max_epochs`` times its
     source's size, and the excess is divided again until none is above. A source whose weight is null or
@@ -87,11 +87,12 @@ def plan_mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     """
     key = (-F.log(uniform("digest", F.lit(seed))) / F.col("quality")).alias("key")
     queued = with_prefix_sum(measured.select("*", key), F.col("size"), ["key", "doc_id", "digest"], F.col("source"))
-    goals = targets.select(F.col("source").alias("target_source"), "source_size", "target")
+    origin = F.struct("source").alias("origin")
+    goals = targets.select(origin, "documents", "source_size", "target")
     epochs = F.floor(F.try_divide("target", "source_size"))
     is_drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = F.zeroifnull(F.when(F.col("size") > 0, epochs + is_drawn.cast("int")))
-    return queued.join(goals, F.col("source").eqNullSafe(F.col("target_source")), "left").select(
+    return with_looked_up(queued.select("*", origin), goals, "origin", "documents").select(
         *measured.columns, "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 
