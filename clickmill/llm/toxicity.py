@@ -23,6 +23,7 @@ TRAINING_BOUND = SampleBound(rows=12_000, bytes=24 << 20)
 
 _NGRAM_SIZES = (4, 5, 6, 8)
 _BUCKET_BITS = 22
+_COUNTING_BYTES = 1 << 17
 _SMOOTHING = 0.25
 _PENALTY_L1, _PENALTY_L2 = 3.0, 1.0
 _STEPS = 400
@@ -115,13 +116,13 @@ def _numbering(buckets: np.ndarray) -> np.ndarray:
 
 
 def _telling_ngrams(toxic: pa.Array, clean: pa.Array, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets that are most clearly commoner in toxic texts, and their log-count ratios."""
+    """Of the buckets in several toxic texts, those most clearly commoner there, and their log-count ratios."""
     counts = np.zeros((2, 1 << _BUCKET_BITS), np.float32)
     for of_class, texts in zip(counts, (toxic, clean)):
-        for piece in pieces(texts):
+        for piece in pieces(texts, _COUNTING_BYTES):
             np.add.at(of_class, _count_features(piece).features, np.float32(1))
     totals = counts.sum(axis=1, dtype=float) + _SMOOTHING * max(np.count_nonzero(counts.any(axis=0)), 1)
-    buckets = np.flatnonzero(counts[0])
+    buckets = np.flatnonzero(counts[0] > 1)
     in_toxic, in_clean = counts[:, buckets] + _SMOOTHING
     ratios = np.log(in_toxic / totals[0]) - np.log(in_clean / totals[1])
     evidence = in_toxic * (ratios + np.expm1(-ratios)) * np.sign(ratios)
