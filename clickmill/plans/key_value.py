@@ -87,12 +87,15 @@ def refresh_profiles(buyers: DataFrame, path: str, *, inherited: DataFrame | Non
 def look_up_profiles(store: KeyedTable, users: DataFrame | Iterable[int]) -> DataFrame:
     """A row for each user asked for, as ids or in a ``user_id`` column, with their profile if they have one.
 
-    Only the parts of the store that can hold their keys are read.
+    Only the parts of the store that can hold their keys are read. The keys of listed ids also reach the
+    scan, which then skips most of a part's sorted files.
     """
-    if not isinstance(users, DataFrame):
-        users = literal_rows(store.spark, zip(users), "user_id bigint")
-    keys = materialize(profiles.keys_of(users))
-    return profiles.with_profiles(keys, store.candidates_for(keys))
+    if isinstance(users, DataFrame):
+        keys = materialize(profiles.keys_of(users))
+        return profiles.with_profiles(keys, store.candidates_for(keys))
+    keys = profiles.keys_of(literal_rows(store.spark, zip(users), "user_id bigint"))
+    is_listed = F.col("row_key").isin([key.row_key for key in keys.collect()])
+    return profiles.with_profiles(keys, store.candidates_for(keys).where(is_listed))
 
 
 def scan_prefix(store: KeyedTable, prefix: str = "") -> DataFrame:

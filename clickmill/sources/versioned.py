@@ -115,22 +115,18 @@ class KeyedTable(_VersionedTable):
 
     def read(self, parts: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some parts. The folders of other parts aren't even listed."""
-        current, names = self._manifest().current, column_names(self.schema)
-        chosen = current if parts is None else [part for part in parts if part in current]
-        layers = [[f"{self.path}/part=p{part}/slot={slot}" for slot in current[part]] for part in chosen]
-        if not layers:
-            return no_rows(self.spark, self.schema)
-        bottom = self._read_folders([folders[0] for folders in layers]).select(*names)
+        layers, names = self._layers(self.parts() if parts is None else parts), column_names(self.schema)
+        bottom = self._read_folders([folders[0] for folders in layers])
         above = [folder for folders in layers for folder in folders[1:]]
         if not above:
-            return bottom
+            return bottom.select(*names)
         changes = self._read_folders(above)
-        newest = changes.groupBy(*self.key).agg(F.max_by(F.struct(*names), "written_in").alias("row"))
-        return bottom.join(changes, list(self.key), "left_anti").select(*names).union(newest.select("row.*"))
+        return bottom.join(changes, list(self.key), "left_anti").select(*names).union(self._newest(changes))
 
     def candidates_for(self, rows: DataFrame) -> DataFrame:
-        """Every stored row that has the key of one of the stored ``rows``, and few others."""
-        return split_by_arrivals(self.read(self._parts_of(rows)), rows, self.key)[0]
+        """Every current row that has the key of one of the stored ``rows``, and few others. Only these are shuffled."""
+        stored = self._read_folders([folder for folders in self._layers(self._parts_of(rows)) for folder in folders])
+        return self._newest(split_by_arrivals(stored, rows, self.key)[0])
 
     def upsert(self, rows: DataFrame) -> None:
         """Let ``rows``, which should be stored, take the place of any with the same keys."""
@@ -154,8 +150,18 @@ class KeyedTable(_VersionedTable):
     def _parts_of(self, rows: DataFrame) -> list[str]:
         return [part for (part,) in rows.selectExpr(f"string({self.parted_by})").distinct().collect()]
 
+    def _layers(self, parts: Iterable[str]) -> list[list[str]]:
+        current = self._manifest().current
+        return [[f"{self.path}/part=p{part}/slot={slot}" for slot in current[part]] for part in current.keys() & parts]
+
     def _read_folders(self, folders: list[str]) -> DataFrame:
-        return parquet.read(self.spark, self.path, f"{self.schema}, written_in int, part string, slot int", folders)
+        columns = f"{self.schema}, written_in int, part string, slot int"
+        return parquet.read(self.spark, self.path, columns, folders) if folders else no_rows(self.spark, columns)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        names = column_names(self.schema)
+        values = [F.max_by(name, "written_in").alias(name) for name in names if name not in self.key]
+        return rows.groupBy(*self.key).agg(*values).select(*names)
 
     def _write(self, manifest: Manifest, rows: DataFrame, parts: list[str], replaced: list[str]) -> None:
         slots = {part: manifest.free_slot(part, self.retention) for part in parts}

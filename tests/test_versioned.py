@@ -103,6 +103,7 @@ def test_a_lookup_reads_only_the_parts_of_its_keys(profile_store):
         found, [(1, "c4ca_1", True, 7, 0, 0.0, 0, 0, 0, "", -1), (999, "b706_999", False, *[None] * 8)]
     )
     assert parts_read(found) == {"part=p62", "part=p63"}
+    assert "PushedFilters: [In(row_key" in found._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize(("prefix", "parts"), [("", 19), ("c", 1), ("c4c", 1), ("c%", 1), ("ž", 1), ("x", 0)])
