@@ -33,7 +33,7 @@ from clickmill.session import materialize
 _NGRAMS_PER_SEAT = 512
 _COLUMNS_PER_PRODUCT = 2048
 _BLOOM_BYTES = 16 << 20
-# Room for the ten thousand or so largest groups of copies.
+# Room for the ten thousand or so largest buckets, or groups of copies.
 _HOT_GROUP_BYTES = 1 << 20
 _SKETCH = "fingerprint binary, seats int, bands array<long>"
 
@@ -58,8 +58,8 @@ class JoinSettings(NamedTuple):
 
     ngram_words: int = 5
     threshold: float = 0.8
-    recall: float = 0.9999
-    max_hashes: int = 128
+    recall: float = 0.999999
+    max_hashes: int = 192
     block_seats: int = 256
 
     def banding(self) -> Banding:
@@ -167,9 +167,10 @@ def _candidates(originals: DataFrame, block_seats: int) -> DataFrame:
     )
     shared = filled.where("size > 1")
     place = F.struct("band", "bucket", F.least("size", F.ceil(F.col("seats") / block_seats)).alias("blocks"))
-    buckets = materialize(shared.groupBy("size", "first", "roll").agg(F.min(place).alias("place")).select("place.*"))
+    firsts = shared.groupBy("size", "first", "roll").agg(F.min(place).alias("place"))
+    buckets = materialize(firsts.select("place.bucket", "place.blocks", "size"))
     likely, _ = split_by_arrivals(members, buckets, ["bucket"], _BLOOM_BYTES)
-    places = likely.join(buckets, ["band", "bucket"]).groupBy("id")
+    places = with_looked_up(likely, buckets, "bucket", "size", _HOT_GROUP_BYTES).where("blocks > 0").groupBy("id")
     places = places.agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
     return materialize(originals.select("id", "copies", "bands").join(places, "id"))
 

@@ -34,7 +34,8 @@ def edited(text: str, seed: int, edits: int) -> str:
 
 
 def test_the_banding_is_the_most_selective_that_reaches_the_recall():
-    assert JoinSettings().banding() == Banding(bands=24, rows=5)
+    assert JoinSettings().banding() == Banding(bands=35, rows=5)
+    assert JoinSettings(recall=0.9999, max_hashes=128).banding() == Banding(bands=24, rows=5)
     assert Banding(24, 5).recall(0.8) >= 0.9999 > max(Banding(23, 5).recall(0.8), Banding(21, 6).recall(0.8))
     with pytest.raises(ValueError, match="can't reach"):
         JoinSettings(threshold=0.01, max_hashes=8).banding()
