@@ -24,7 +24,8 @@ from clickmill.llm.frames import with_looked_up
 from clickmill.session import materialize
 
 _DRAWN_STARTS, _ROWS_PER_START = 7, 3
-_BANDS_PER_DOUBLING = 32
+# Bands per doubling of the distance: few while the starts are only being compared, and then many.
+_COARSE, _FINE = 2, 32
 # A step that lowers the logarithm of the determinant by less than this has settled.
 _TOLERANCE = 1e-3
 
@@ -71,16 +72,16 @@ def _fit(points: DataFrame, floors: list[float], support: float, max_steps: int)
     """Take two steps from every start, and go on from each group's best until all have settled."""
     size = len(floors)
 
-    def stepped(estimates: DataFrame) -> DataFrame:
-        return materialize(_factored(_concentrated(points, estimates, size, support), floors))
+    def stepped(estimates: DataFrame, fineness: int) -> DataFrame:
+        return materialize(_factored(_concentrated(points, estimates, size, support, fineness), floors))
 
-    tried = stepped(stepped(materialize(_factored(_starts(points, size), floors))))
+    tried = stepped(stepped(materialize(_factored(_starts(points, size), floors)), _COARSE), _COARSE)
     best = tried.groupBy("mcd_group").agg(F.min_by(F.struct("*"), F.struct("log_det", "start")).alias("best"))
     estimates = materialize(best.select("best.*"))
     for _ in range(max_steps):
+        estimates = stepped(estimates, _FINE)
         if estimates.where(F.col("log_det") < F.col("earlier_log_det") - _TOLERANCE).isEmpty():
             break
-        estimates = stepped(estimates)
     # The nearest rows of a normal population scatter less than the whole, by a known factor.
     consistency = support / chi_square_cdf(chi_square_quantile(support, size), size + 2)
     widened = {f"c{i}_{j}": F.col(f"c{i}_{j}") * consistency for i, j in _pairs(size)}
@@ -98,11 +99,11 @@ def _starts(points: DataFrame, size: int) -> DataFrame:
     return _with_covariance(subsets.unionByName(whole.drop("drawn").withColumn("start", F.lit(-1))), size)
 
 
-def _concentrated(points: DataFrame, estimates: DataFrame, size: int, support: float) -> DataFrame:
+def _concentrated(points: DataFrame, estimates: DataFrame, size: int, support: float, fineness: int) -> DataFrame:
     """The mean and covariance of each group's nearest rows. The band at the border counts in part, ties alike."""
     measured = _with_distance(points, estimates, size).withColumn("earlier_log_det", F.col("log_det"))
     key, terms = ["mcd_group", "rows", "start", "earlier_log_det"], _terms(size)
-    band = F.floor(F.log2(F.col("distance") + 1) * _BANDS_PER_DOUBLING).alias("band")
+    band = F.floor(F.log2(F.col("distance") + 1) * fineness).alias("band")
     sums = [F.sum(term).alias(name) for name, term in terms.items()]
     bands = measured.groupBy(*key, band).agg(F.count("*").alias("n"), *sums)
     room = F.ceil(F.col("rows") * support) - F.sum("n").over(Window.partitionBy(*key).orderBy("band")) + F.col("n")
