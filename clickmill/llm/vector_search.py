@@ -133,6 +133,8 @@ def search(
     vector with the query's id is no candidate. The shorter of two vectors counts as ending in zeros.
     Odd query rows are treated as in :func:`build_index`.
     """
+    if k < 1:
+        raise ValueError("At least one result must be asked for.")
     asked, blocks = _dealt(queries, id_column, vector_column, "block", block_components)
     asked = asked.select("*", _each_of(index.shards).alias("shard")).groupBy("shard", "block")
     files = index.files.select("*", _each_of(blocks).alias("block")).groupBy("shard", "block")
