@@ -5,19 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import with_looked_up
+from clickmill.llm.frames import HOT_KEY_BYTES, with_looked_up
 from clickmill.session import materialize
 
-# Room for the ten thousand or so busiest nodes.
-_HOT_NODE_BYTES = 1 << 20
-
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it is connected to, for every node that isn't itself the smallest.
 
     ``edges`` has two columns of one type. Loops, repeats and edges with a null end are passed over.
     Neighbours are reduced by partial aggregation, and the edges of a node that has very many are never
-    brought together. Rounds grow with the logarithm of a component's size.
+    brought together. The steps grow with the logarithm of a component's size.
     """
     one, other = edges.columns
     downward = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
@@ -36,13 +33,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its lowest."""
-    handed = with_looked_up(links, nodes.withColumnRenamed("node", "low"), "low", "neighbours", _HOT_NODE_BYTES)
+    handed = with_looked_up(links, nodes.withColumnRenamed("node", "low"), "low", "neighbours", HOT_KEY_BYTES)
     return materialize(handed.select("high", F.col("lowest").alias("low")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the lowest of them."""
     parents = materialize(links.groupBy("high").agg(F.min("low").alias("parent"), F.count("*").alias("neighbours")))
-    handed = with_looked_up(links, parents, "high", "neighbours", _HOT_NODE_BYTES).where("low != parent")
+    handed = with_looked_up(links, parents, "high", "neighbours", HOT_KEY_BYTES).where("low != parent")
     both = parents.select("high", "parent").union(handed.select("low", "parent"))
     return materialize(both.toDF("high", "low").distinct())

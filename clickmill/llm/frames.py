@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOL = r"[#*$%&|<>]"
 
-BROADCAST_BYTES = 16 << 20
+# Room for a table that usually fits, and for the ten thousand or so busiest keys of one that usually doesn't.
+BROADCAST_BYTES, HOT_KEY_BYTES = 16 << 20, 1 << 20
 _BYTES_PER_HASH_ENTRY = 64
 
 

@@ -1,19 +1,17 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Each text is sketched where it lies, and copies collapse into one *original*.
-2. Originals are shuffled on their band hashes. Only those that share a bucket have their text fetched.
-3. A bucket is cut into blocks of bounded size, and each pair of blocks, a *tile*, is verified on the
-   full n-gram sets. A tile returns a row per document, not per pair: its links, and its lowest relative.
-4. Connected components over those rows give the classes.
+2. Originals are shuffled on their band hashes. Those that share a bucket are candidates.
+3. Close relatives meet in many bands. So that they aren't compared in each, those that share many
+   buckets with one *head* form a *family*, which is verified once; buckets verify only the other pairs.
+4. Connected components over the verified links give the classes.
 
-Counting every link among m different but similar texts takes work in m squared, which the tiles spread
-over the cluster. Copies, however many, cost one row each.
+Copies, however many, cost one row each. Counting every link in a family of m different texts takes work
+in m squared, spread over the cluster. Deduplication needs no counts, and compares each with its head alone.
 """
 
 from __future__ import annotations
 
-import math
-from fractions import Fraction
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -21,20 +19,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickmill.llm.bucket_tiles import verify_buckets
 from clickmill.llm.components import connected_components
-from clickmill.llm.frames import plain_text, with_looked_up
-from clickmill.llm.text_batches import MIXER, sorted_distinct, text_udf, word_ngrams
+from clickmill.llm.frames import BROADCAST_BYTES, HOT_KEY_BYTES, plain_text, with_looked_up
+from clickmill.llm.text_batches import MIXER, text_udf, word_ngrams
 from clickmill.operators.skew import split_by_arrivals
 from clickmill.session import materialize
 
 _NGRAMS_PER_SEAT = 512
-_COLUMNS_PER_PRODUCT = 2048
-_BLOOM_BYTES = 16 << 20
-# Room for the ten thousand or so largest buckets, or groups of copies.
-_HOT_GROUP_BYTES = 1 << 20
 _SKETCH = "fingerprint binary, seats int, bands array<long>"
 
 
@@ -83,6 +78,27 @@ def jaccard_classes(
     rows, ``n_rows`` of them, is one document; if their texts differ, the one that hashes lowest counts.
     Other columns are ignored.
     """
+    return _classes(docs, settings, id_column, text_column, every_link=True).withColumnRenamed("id", id_column)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, settings: JoinSettings = JoinSettings(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """One row of the smallest id of each class of :func:`jaccard_classes`, with all its columns.
+
+    Rows without an id stay. A Bloom filter of fixed size spares most other rows the shuffle.
+    """
+    classes = _classes(docs, settings, id_column, text_column, every_link=False)
+    affected = materialize(classes.where("class_id != id OR n_rows > 1").select("id", "class_id"))
+    digest = F.xxhash64(plain_text(text_column)).alias("digest")
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), digest, F.struct("*").alias("row"))
+    suspects, clear = split_by_arrivals(rows.where("id IS NOT NULL"), affected, ["id"], BROADCAST_BYTES)
+    once = suspects.groupBy("id").agg(F.min_by("row", "digest").alias("row"))
+    cleared = once.join(affected.where("class_id != id"), "id", "left_anti")
+    return clear.select("row.*").union(cleared.select("row.*")).union(docs.where(F.col(id_column).isNull()))
+
+
+def _classes(docs: DataFrame, settings: JoinSettings, id_column: str, text_column: str, every_link: bool) -> DataFrame:
     texts = docs.select(F.col(id_column).cast("long").alias("id"), plain_text(text_column).alias("text"))
     texts = texts.where(F.col("id").isNotNull())
     sketch = text_udf(partial(_sketch, settings.ngram_words, settings.banding()), _SKETCH, "text")
@@ -92,7 +108,7 @@ def jaccard_classes(
     copies = sketches.where("seats > 0").groupBy("fingerprint", "seats", "bands")
     originals = materialize(copies.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
 
-    verified = materialize(_verify_tiles(_candidates(originals, settings.block_seats), texts, settings))
+    verified = _verified(_candidates(originals, settings.banding().bands), texts, settings, every_link)
     relatives = connected_components(verified.select("id", "relative")).toDF("id", "class_id")
     outcomes = (
         originals.join(verified.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
@@ -105,31 +121,14 @@ def jaccard_classes(
         )
     )
     linked = materialize(outcomes.where("n_links > 0"))
-    return with_looked_up(sketches, linked, "fingerprint", "copies", _HOT_GROUP_BYTES).select(
-        F.col("id").alias(id_column),
+    return with_looked_up(sketches, linked, "fingerprint", "copies", HOT_KEY_BYTES).select(
+        "id",
         F.coalesce("class_id", "id").alias("class_id"),
         F.zeroifnull("n_links").alias("n_links"),
         "n_rows",
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, settings: JoinSettings = JoinSettings(), id_column: str = "doc_id", text_column: str = "text"
-) -> DataFrame:
-    """One row of the smallest id of each class of :func:`jaccard_classes`, with all its columns.
-
-    Rows without an id stay. A Bloom filter of fixed size spares most other rows the shuffle.
-    """
-    classes = jaccard_classes(docs, settings, id_column, text_column).withColumnRenamed(id_column, "id")
-    affected = materialize(classes.where("class_id != id OR n_rows > 1").select("id", "class_id"))
-    digest = F.xxhash64(plain_text(text_column)).alias("digest")
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), digest, F.struct("*").alias("row"))
-    suspects, clear = split_by_arrivals(rows.where("id IS NOT NULL"), affected, ["id"], _BLOOM_BYTES)
-    once = suspects.groupBy("id").agg(F.min_by("row", "digest").alias("row"))
-    cleared = once.join(affected.where("class_id != id"), "id", "left_anti")
-    return clear.select("row.*").union(cleared.select("row.*")).union(docs.where(F.col(id_column).isNull()))
-
-
 def _sketch(ngram_words: int, banding: Banding, texts: pa.Array) -> pa.Array:
     """Per text: a 128-bit fingerprint of its words, the seats that it takes in a block, and its band hashes."""
     owners, ngrams = word_ngrams(texts, ngram_words)
@@ -153,86 +152,41 @@ def _sketch(ngram_words: int, banding: Banding, texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(fields.values(), list(fields))
 
 
-def _candidates(originals: DataFrame, block_seats: int) -> DataFrame:
-    """The originals that share a bucket with another, each with those ``buckets`` and their numbers of blocks.
+def _candidates(originals: DataFrame, bands: int) -> DataFrame:
+    """The originals that share a bucket with another, each with those ``buckets`` and the id of its ``family``.
 
-    Close relatives meet in many bands. Of buckets with the very same members, only the first is kept.
+    A bucket's head is its smallest id. A family's pairs cost no more than the buckets' that they
+    replace if each member is in as many of its head's buckets as the square root of the ``bands``.
     """
-    members = originals.select("id", "seats", F.posexplode("bands").alias("band", "bucket"))
-    filled = members.groupBy("band", "bucket").agg(
-        F.count("*").alias("size"),
-        F.sum("seats").alias("seats"),
-        F.min("id").alias("first"),
-        F.bit_xor(F.xxhash64("id")).alias("roll"),
-    )
-    shared = filled.where("size > 1")
-    place = F.struct("band", "bucket", F.least("size", F.ceil(F.col("seats") / block_seats)).alias("blocks"))
-    firsts = shared.groupBy("size", "first", "roll").agg(F.min(place).alias("place"))
-    buckets = materialize(firsts.select("place.bucket", "place.blocks", "size"))
-    likely, _ = split_by_arrivals(members, buckets, ["bucket"], _BLOOM_BYTES)
-    places = with_looked_up(likely, buckets, "bucket", "size", _HOT_GROUP_BYTES).where("blocks > 0").groupBy("id")
-    places = places.agg(F.collect_list(F.struct("band", "bucket", "blocks")).alias("buckets"))
-    return materialize(originals.select("id", "copies", "bands").join(places, "id"))
-
-
-def _verify_tiles(candidates: DataFrame, texts: DataFrame, settings: JoinSettings) -> DataFrame:
-    """``id``, ``links`` and ``relative`` for each tile and each original that has a link in it."""
-    likely, _ = split_by_arrivals(texts, candidates, ["id"], _BLOOM_BYTES)
-    fetched = likely.groupBy("id").agg(F.min_by("text", F.xxhash64("text")).alias("text"))
-    seated = candidates.join(fetched, "id").select("id", "copies", "bands", "text", F.inline("buckets"))
-    block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
-    tiled = seated.select("*", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing"))
-    tiles = tiled.withColumns({"left": F.least("block", "facing"), "right": F.greatest("block", "facing")})
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _verify(tile.sort_by("id"), settings)
-
-    return tiles.groupBy("band", "bucket", "left", "right").applyInArrow(verify, "id long, links long, relative long")
-
-
-def _verify(tile: pa.Table, settings: JoinSettings) -> pa.Table:
-    ids, copies, blocks = (tile[name].to_numpy() for name in ("id", "copies", "block"))
-    left, right = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("left", "right"))
-    sizes, common = _overlaps(tile["text"].combine_chunks(), left, right, settings.ngram_words)
-    least = Fraction(settings.threshold).limit_denominator()
-    linked = common * least.denominator >= (sizes[left, None] + sizes[right] - common) * least.numerator
-    in_left, in_right = np.nonzero(np.triu(linked, 1) if np.array_equal(left, right) else linked)
-    one, other = left[in_left], right[in_right]
-
-    # A pair that meets in several bands is counted in the first of them.
-    is_new = np.ones(len(one), bool)
-    bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-    for earlier in bands.T[: tile["band"][0].as_py()]:
-        is_new &= earlier[one] != earlier[other]
-    links = np.bincount(one, copies[other] * is_new, len(ids)) + np.bincount(other, copies[one] * is_new, len(ids))
-    told = links > 0
-    relatives = ids[_lowest_relatives(len(ids), one, other)]
-    return pa.table({"id": ids[told], "links": links[told].astype(np.int64), "relative": relatives[told]})
-
-
-def _overlaps(texts: pa.Array, left: np.ndarray, right: np.ndarray, ngram_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The size of each text's n-gram set, and of the intersection of each ``left`` one with each ``right`` one."""
-    owners, ngrams = word_ngrams(texts, ngram_words)
-    numbers = np.unique(ngrams, return_inverse=True)[1]
-    numbers, owners = np.divmod(sorted_distinct(numbers * len(texts) + owners), len(texts))
-    sizes = np.bincount(owners, minlength=len(texts))
-    is_shared = np.bincount(numbers)[numbers] > 1
-    owners, columns = owners[is_shared], np.cumsum(np.diff(numbers[is_shared], prepend=-1) != 0) - 1
-    common = np.zeros((len(left), len(right)), np.int64)
-    n_columns = columns[-1] + 1 if len(columns) else 0
-    for first in range(0, n_columns, _COLUMNS_PER_PRODUCT):
-        cells = slice(*np.searchsorted(columns, [first, first + _COLUMNS_PER_PRODUCT]))
-        holds = np.zeros((len(texts), min(n_columns - first, _COLUMNS_PER_PRODUCT)), np.float32)
-        holds[owners[cells], columns[cells] - first] = 1
-        common += (holds[left] @ holds[right].T).astype(np.int64)
-    return sizes, common
-
-
-def _lowest_relatives(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the lowest that these edges connect it to."""
-    lowest = np.arange(count)
-    while (lowest[one] != lowest[other]).any():
-        np.minimum.at(lowest, np.maximum(lowest[one], lowest[other]), np.minimum(lowest[one], lowest[other]))
-        for _ in range(math.ceil(math.log2(count))):
-            lowest = lowest[lowest]
-    return lowest
+    members = originals.select("id", F.posexplode("bands").alias("band", "bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("head"))
+    shared = materialize(sizes.where("size > 1"))
+    likely, _ = split_by_arrivals(members, shared, ["bucket"], BROADCAST_BYTES)
+    sharing = with_looked_up(likely, shared, "bucket", "size", HOT_KEY_BYTES).where("size > 1")
+    listed = sharing.groupBy("id").agg(F.collect_list(F.struct("band", "bucket", "head")).alias("buckets"))
+    heads = F.col("buckets.head")
+    most_others = F.size(heads) - bands**0.5
+    close = F.filter(F.array_distinct(heads), lambda head: F.size(F.array_remove(heads, head)) <= most_others)
+    return materialize(originals.join(listed, "id").withColumn("family", F.coalesce(F.array_min(close), "id")))
+
+
+def _verified(candidates: DataFrame, texts: DataFrame, settings: JoinSettings, every_link: bool) -> DataFrame:
+    """Every link, or else enough of them to connect the same documents."""
+
+    def verify(members: DataFrame, places: Column) -> DataFrame:
+        placed = members.withColumn("places", places)
+        return verify_buckets(placed, texts, settings.ngram_words, settings.threshold, settings.block_seats)
+
+    def place(band: Column, bucket: Column, kin: Column) -> Column:
+        return F.struct(band.alias("band"), bucket.alias("bucket"), kin.cast("long").alias("kin"))
+
+    def in_family(kin: Column) -> Column:
+        return F.array(place(F.lit(0), F.xxhash64("family"), kin))
+
+    in_bands = F.transform("buckets", lambda shared: place(shared.band, shared.bucket, F.col("family")))
+    if every_link:
+        return verify(candidates, F.concat(in_family(F.col("id")), in_bands))
+    to_heads = verify(candidates, in_family(F.col("id") == F.col("family")))
+    proven = F.when(F.col("links") > 0, F.col("family")).otherwise(F.col("id"))
+    linked = candidates.join(to_heads.groupBy("id").agg(F.sum("links").alias("links")), "id", "left")
+    return to_heads.union(verify(materialize(linked.withColumn("family", proven)), in_bands))

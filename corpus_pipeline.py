@@ -23,7 +23,7 @@ from clickmill.session import build_session, run_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the toxicity classifier doesn't reject. Null and empty texts stay."""
+    """The documents that the toxicity classifier doesn't reject. A null text is scored like an empty one."""
     return drop_toxic(docs, queries.toxicity_model(spark, sf_dir))
 
 

@@ -53,8 +53,10 @@ def test_links_and_classes_are_those_of_all_pairs_however_buckets_are_cut(spark,
     texts += ["too short", "too\n short ", "too short still", "Too short", None, None, "", " "]
     random.Random(0).shuffle(texts)
 
-    found = jaccard_classes(documents(spark, enumerate(texts)).repartition(3), JoinSettings(block_seats=block_seats))
-    assert_same_rows(found.drop("n_rows"), by_brute_force(texts))
+    docs, settings = documents(spark, enumerate(texts)).repartition(3), JoinSettings(block_seats=block_seats)
+    expected = by_brute_force(texts)
+    assert_same_rows(jaccard_classes(docs, settings).drop("n_rows"), expected)
+    assert_same_rows(drop_near_duplicates(docs, settings).select("doc_id"), zip({row[1] for row in expected}))
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
