@@ -5,7 +5,7 @@ Everything here is DataFrame code. Texts are reduced to a few counts where they
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -79,23 +79,31 @@ def apply_quality_rules(
 def _with_repeats(split: DataFrame) -> DataFrame:
     """Add ``repeats``, the places at which a repeated run of three words begins.
 
-    Each run is tagged with its place as a fourth word. Sorting brings equal runs together.
+    Runs are tagged with their places and sorted, which brings equal ones together. That is done first
+    with hashes, which is cheap and can only find too many, and then with the words of those found.
     """
-    n_runs = F.greatest(F.size("words") - 2, F.lit(0))
 
-    def tagged(word: Column, at: Column) -> Column:
-        return F.concat_ws(" ", word, F.get("words", at + 1), F.get("words", at + 2), at.cast("string"))
+    def run_at(at: Column) -> list[Column]:
+        return [F.get("words", at + step) for step in range(3)]
 
-    def place_of(run: Column) -> Column:
-        return F.substring_index(run, " ", -1).cast("int")
+    def hashed(_: Column, at: Column) -> Column:
+        return F.shiftleft(F.hash(*run_at(at)).cast("long"), 32).bitwiseOR(at)
 
-    def has_twin(_: Column, at: Column) -> Column:
-        return (F.get("runs", at) == F.get("runs", at - 1)) | (F.get("runs", at) == F.get("runs", at + 1))
+    def spelled(tagged: Column) -> Column:
+        at = tagged.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(at)).alias("run"), at.alias("at"))
 
+    def twins(tagged: str, run_of: Callable[[Column], Column]) -> Column:
+        def has_twin(own: Column, at: Column) -> Column:
+            return (run_of(own) == run_of(F.get(tagged, at - 1))) | (run_of(own) == run_of(F.get(tagged, at + 1)))
+
+        return F.filter(tagged, has_twin)
+
+    firsts = F.slice("words", 1, F.greatest(F.size("words") - 2, F.lit(0)))
     return (
-        split.withColumn("tagged", F.sort_array(F.transform(F.slice("words", 1, n_runs), tagged)))
-        .withColumn("runs", F.transform("tagged", lambda run: F.substring_index(run, " ", 3)))
-        .withColumn("repeats", F.transform(F.filter("tagged", has_twin), place_of))
+        split.withColumn("hashed", F.sort_array(F.transform(firsts, hashed)))
+        .withColumn("spelled", F.sort_array(F.transform(twins("hashed", lambda own: F.shiftright(own, 32)), spelled)))
+        .withColumn("repeats", twins("spelled", lambda own: own["run"])["at"])
     )
 
 
