@@ -28,10 +28,11 @@ from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from clickmill.llm.frames import with_fields
-from clickmill.llm.text_batches import code_points, pieces, text_udf
+from clickmill.llm.text_batches import ARROW_BATCH_BYTES, code_points, pieces, text_udf
 
 # The more text is encoded at once, the smaller is the share of its words that are distinct.
-_BATCH_BYTES = 8 << 20
+_BATCH_BYTES = 2 * ARROW_BATCH_BYTES
+_ROWS_PER_DECODING = 128
 _NO_MERGE = np.iinfo(np.int32).max
 
 
@@ -79,6 +80,10 @@ class Vocabulary:
 
     def decode_batch(self, ids: pa.Array) -> pa.Array:
         """The text of each list of ids at hand. Without a decoder in the file, tokens are joined by spaces."""
+        firsts = range(0, max(len(ids), 1), _ROWS_PER_DECODING)
+        return pa.concat_arrays(self._decode(ids[first : first + _ROWS_PER_DECODING]) for first in firsts)
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()
         is_known = (flat >= 0) & (flat < len(self.tokens))
         ends = np.cumsum(np.append(0, pc.list_value_length(ids).fill_null(0)))
@@ -89,7 +94,8 @@ class Vocabulary:
         return pa.array((self.stages.decoder.decode(own.as_py()) for own in tokens), pa.string())
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
-        words = pa.array(map(self._words_of, chunks.to_numpy(zero_copy_only=False)), pa.list_(pa.string()))
+        listed = (map(self._words_of, piece.to_numpy(zero_copy_only=False)) for piece in pieces(chunks))
+        words = pa.concat_arrays(pa.array(lists, pa.list_(pa.string())) for lists in listed)
         return _concatenated(words, lambda distinct: pa.concat_arrays(map(self._encode_words, pieces(distinct))))
 
     def _encode_words(self, words: pa.Array) -> pa.Array:

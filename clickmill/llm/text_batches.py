@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from clickmill.llm.frames import plain_text
@@ -19,6 +19,8 @@ from clickmill.llm.frames import plain_text
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 PIECE_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BYTES_PER_ROW = 128
 _CHARACTERS_PER_STEP = 1 << 16
 
@@ -29,11 +31,17 @@ def text_udf(
     """``apply`` over a column of texts, a bounded piece at a time. It never sees a null, and gives a value per text.
 
     ``apply`` is sent to the executors with whatever it refers to, which must thus be of bounded size.
+    Spark holds several copies of an Arrow batch outside the heap, so a session that hasn't chosen their
+    size is given a small one. No result depends on it.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_ARROW_BATCH_SETTING, None) is None:
+        settings.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
     def over_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(apply, pieces(batch, piece_bytes))
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(over_pieces, returns)(plain_text(text_column))
 
