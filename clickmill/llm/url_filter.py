@@ -3,24 +3,23 @@
 The URLs that the rules allow and block train one variable-order Markov model each, with Witten-Bell
 smoothing. A URL's log-likelihood difference per character is turned into a probability by a logistic
 curve, fitted on ruled URLs that the models haven't seen.
+
+The models are a stored table of counts, which grows with the corpus and is neither pruned nor collected.
 """
 
 from __future__ import annotations
 
-import math
 import string
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, lru_cache
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import plain_text, uniform
-from clickmill.llm.text_batches import sigmoid, text_udf
+from clickmill.llm.frames import HOT_KEY_BYTES, plain_text, uniform, with_looked_up
+from clickmill.llm.text_batches import sigmoid
 from clickmill.session import materialize
 
 ALLOW, BLOCK = VERDICTS = "allow", "block"
@@ -29,6 +28,8 @@ _START, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _CALIBRATION_SHARE = 0.2
 _CALIBRATION_DECIMALS = 3
+# Logarithms are added as whole multiples of the inverse of this, so that no sum depends on the order of adding.
+_GRID = 2.0**30
 
 
 class Rule(NamedTuple):
@@ -41,50 +42,62 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both language models, with a value for accepted and one for rejected URLs in each entry.
+    """Both language models and their calibration.
 
-    The probability of a character after a context is ``shares[context + character]`` plus
-    ``escapes[context]`` times its probability after the next shorter context.
+    ``counts`` tells how often each ``gram``, a context of up to ``order`` characters and the character
+    after it, occurs under either verdict.
     """
 
     order: int
-    shares: dict[str, tuple[float, float]]
-    escapes: dict[str, tuple[float, float]]
+    counts: DataFrame
     slope: float = 0.0
     intercept: float = 0.0
 
-    def ratio(self, address_column: str) -> Column:
-        """The log-likelihood of each whole address as rejected less that as accepted, per character."""
-        return text_udf(self.ratio_batch, "double", address_column)
-
-    def ratio_batch(self, addresses: pa.Array) -> pa.Array:
-        """:meth:`ratio` for addresses at hand."""
-        ratios = []
-        for address in addresses.to_pylist():
-            padded = _START * self.order + address + _END
-            grams = (padded[place : place + self.order + 1] for place in range(len(address) + 1))
-            ratios.append(sum(map(self._log_ratio, grams)) / (len(address) + 1))
-        return pa.array(ratios, pa.float64())
-
-    def chances(self, gram: str) -> tuple[float, float]:
-        """Under each model, the probability of the last character of ``gram`` after the others."""
-        accepted = rejected = _UNSEEN_CHARACTER
-        for start in reversed(range(len(gram))):
-            escape = self.escapes.get(gram[start:-1])
-            if escape is None:
-                break
-            share = self.shares.get(gram[start:], (0.0, 0.0))
-            accepted, rejected = share[0] + escape[0] * accepted, share[1] + escape[1] * rejected
-        return accepted, rejected
-
-    @cached_property
-    def _log_ratio(self) -> Callable[[str], float]:
-        @lru_cache(1 << 17)
-        def log_ratio(gram: str) -> float:
-            accepted, rejected = self.chances(gram)
-            return math.log(rejected / accepted)
-
-        return log_ratio
+    @classmethod
+    def counted(cls, examples: DataFrame, order: int) -> UrlModel:
+        """The models of these rows of ``address`` and ``verdict``, not yet calibrated."""
+        longest = examples.select("verdict", _each_gram(order)).groupBy("gram").agg(*_counts_by_verdict())
+        return cls(order, materialize(_summed(_each_ending(longest, order))))
+
+    def with_ratio(self, rows: DataFrame) -> DataFrame:
+        """Add ``ratio``: the log-likelihood of the whole ``address`` as rejected less that as accepted, per character.
+
+        Each distinct address is scored once. Common grams are looked up where the address lies, and only
+        those too rare for a broadcast of fixed size are shuffled.
+        """
+        keyed = rows.withColumn("digest", F.unhex(F.sha2("address", 256)))
+        addresses = materialize(keyed.groupBy("digest", "address").agg(F.count("*").alias("copies")))
+        grams = addresses.select("digest", "copies", _each_gram(self.order))
+        chances = self.chances(grams.groupBy("gram").agg(F.count("*").alias("uses")))
+        log_ratio = F.rint(F.log(F.col(BLOCK) / F.col(ALLOW)) * _GRID).cast("long").alias("log_ratio")
+        scored = with_looked_up(grams, materialize(chances.select("gram", "uses", log_ratio)), "gram", "uses")
+        ratios = scored.groupBy("digest", "copies").agg((F.sum("log_ratio") / F.count("*") / _GRID).alias("ratio"))
+        found = with_looked_up(keyed, materialize(ratios), "digest", "copies", HOT_KEY_BYTES)
+        return found.select(*rows.columns, "ratio")
+
+    def chances(self, asked: DataFrame) -> DataFrame:
+        """For distinct rows of a longest ``gram`` and its ``uses``, add its last character's probability per verdict.
+
+        That is the gram's own share of its context, plus the context's escape times the probability after the
+        next shorter context. A context, or a shorter gram, meets at most one row per character of the alphabet.
+        """
+        known = _summed(self.counts.unionByName(_each_ending(asked, self.order), allowMissingColumns=True))
+        context = Window.partitionBy(F.left("gram", F.length("gram") - 1))
+
+        def smoothed(count: Column) -> Column:
+            kinds = F.count_if(count > 0).over(context)
+            total = F.sum(count).over(context) + kinds
+            escape = F.coalesce(F.try_divide(kinds, total), F.lit(1.0))
+            return F.struct(F.zeroifnull(F.try_divide(count, total)).alias("share"), escape.alias("escape"))
+
+        terms = known.select("gram", "uses", *(smoothed(F.col(name)).alias(f"own_{name}") for name in VERDICTS))
+        terms = materialize(terms.where("uses > 0")).withColumn("ending", F.substr("gram", F.lit(2)))
+        blended = [F.expr(f"own_{name}.share + own_{name}.escape * {name}").alias(name) for name in VERDICTS]
+        level = terms.where(F.length("gram") == 1).withColumns(dict.fromkeys(VERDICTS, F.lit(_UNSEEN_CHARACTER)))
+        for size in range(2, self.order + 2):
+            shorter = level.select(F.col("gram").alias("ending"), *blended)
+            level = terms.where(F.length("gram") == size).join(shorter, "ending")
+        return level.select("gram", "uses", *blended)
 
 
 def apply_rules(
@@ -111,22 +124,17 @@ def apply_rules(
     return parsed.select("*", ruling.alias("ruling")).select(*parsed.columns, "ruling.*")
 
 
-def fit_url_model(judged: DataFrame, order: int = 4, max_grams: int = 200_000) -> UrlModel:
+def fit_url_model(judged: DataFrame, order: int = 4) -> UrlModel:
     """Fit on every distinct ``address`` that has a ``verdict``: four fifths are counted, and the rest calibrate.
 
-    Contexts have up to ``order`` characters. If there are more than ``max_grams`` grams, the rarest
-    hand their probability to shorter contexts, which bounds the model. Unless both verdicts are among
-    the calibrating addresses, the model has no opinion and gives every address 0.5.
+    Contexts have up to ``order`` characters. Unless both verdicts are among the calibrating addresses,
+    the model has no opinion and gives every address 0.5.
     """
     examples = materialize(judged.where(F.col("verdict").isNotNull()).select("address", "verdict").distinct())
     calibrates = uniform("address") < _CALIBRATION_SHARE
-    shares, escapes = {}, {}
-    for gram, *share in _commonest(materialize(_gram_shares(examples.where(~calibrates), order)), max_grams):
-        shares[gram] = tuple(share)
-        escapes[gram[:-1]] = tuple(left - own for left, own in zip(escapes.get(gram[:-1], (1.0, 1.0)), share))
-    model = UrlModel(order, shares, escapes)
-    rounded = F.round(model.ratio("address"), _CALIBRATION_DECIMALS).alias("ratio")
-    histogram = examples.where(calibrates).select(rounded, "verdict").groupBy("ratio").agg(*_counts_by_verdict())
+    model = UrlModel.counted(examples.where(~calibrates), order)
+    rounded = F.round("ratio", _CALIBRATION_DECIMALS)
+    histogram = model.with_ratio(examples.where(calibrates)).groupBy(rounded).agg(*_counts_by_verdict())
     slope, intercept = _platt_scaling(*np.array(sorted(histogram.collect()), float).reshape(-1, 3).T)
     return replace(model, slope=slope, intercept=intercept)
 
@@ -147,9 +155,9 @@ def judge_urls(
     """
     ruled = apply_rules(pages, rules, id_column, url_column)
     model = model or fit_url_model(ruled)
-    probability = 1 / (1 + F.exp(-(model.ratio("address") * model.slope + model.intercept)))
+    probability = 1 / (1 + F.exp(-(F.col("ratio") * model.slope + model.intercept)))
     verdict = F.coalesce("verdict", F.when(F.col("block_probability") > threshold, BLOCK).otherwise(ALLOW))
-    return ruled.withColumn("block_probability", probability).select(
+    return model.with_ratio(ruled).withColumn("block_probability", probability).select(
         F.col("id").alias(id_column), "host", "path", "rule", verdict.alias("verdict"), "block_probability"
     )
 
@@ -158,34 +166,20 @@ def _counts_by_verdict() -> list[Column]:
     return [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS]
 
 
-def _gram_shares(examples: DataFrame, order: int) -> DataFrame:
-    """Each ``gram`` of a context and a character, its ``uses``, and its Witten-Bell share under each verdict."""
-    characters = F.split(F.concat(F.lit(_START * order), "address", F.lit(_END)), "")
-    padded = examples.select("verdict", characters.alias("characters"))
-    places = F.sequence(F.lit(1), F.size("characters") - order)
-    longest = F.transform(places, lambda place: F.concat_ws("", F.slice("characters", place, order + 1)))
-    found = padded.select("verdict", F.explode_outer(longest).alias("longest"))
-    counted = found.groupBy("longest").agg(*_counts_by_verdict())
-    endings = F.array(*(F.substring("longest", -size, size) for size in range(1, order + 2)))
-    grams = counted.select(F.explode(endings).alias("gram"), *VERDICTS).groupBy("gram")
-    grams = grams.agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
-    # A context has at most one row per character of the alphabet.
-    context = Window.partitionBy(F.left("gram", F.length("gram") - 1))
-    shares = [
-        F.zeroifnull(F.try_divide(count, F.sum(F.col(count) + F.sign(count)).over(context))).alias(count)
-        for count in VERDICTS
-    ]
-    return grams.select("gram", (F.col(ALLOW) + F.col(BLOCK)).alias("uses"), *shares)
-
-
-def _commonest(grams: DataFrame, most: int) -> list[tuple[str, float, float]]:
-    """At most ``most`` grams with their shares. A histogram of the uses, of 512 bins or fewer, finds the cut."""
-    level = F.floor(F.log2("uses") * 8)
-    cut, kept = math.inf, 0
-    for own, count in sorted(grams.groupBy(level).count().collect(), reverse=True):
-        kept += count
-        cut = own if kept <= most else cut
-    return sorted(grams.where(level >= cut).select("gram", *VERDICTS).collect())
+def _each_gram(order: int) -> Column:
+    """A row for each character of ``address`` and for its end, with the ``order`` characters before it."""
+    padded = F.concat(F.lit(_START * order), "address", F.lit(_END))
+    return F.explode_outer(F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)).alias("gram")
+
+
+def _each_ending(grams: DataFrame, order: int) -> DataFrame:
+    """Repeat the row of each longest ``gram`` for every one of its endings."""
+    return grams.withColumn("gram", F.explode(F.array(*(F.right("gram", F.lit(n + 1)) for n in range(order + 1)))))
+
+
+def _summed(grams: DataFrame) -> DataFrame:
+    counts = [name for name in grams.columns if name != "gram"]
+    return grams.groupBy("gram").agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
 
 
 def _platt_scaling(ratios: np.ndarray, accepted: np.ndarray, rejected: np.ndarray) -> tuple[float, float]:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter, defaultdict
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
+from clickmill.llm import url_filter
+from clickmill.llm.frames import with_looked_up
 from clickmill.llm.queries import URL_RULES
-from clickmill.llm.url_filter import ALLOW, BLOCK, Rule, apply_rules, fit_url_model, judge_urls
+from clickmill.llm.url_filter import ALLOW, BLOCK, Rule, UrlModel, apply_rules, fit_url_model, judge_urls
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import PAGES, with_clashes
 from tests.made_up import table
@@ -39,6 +44,25 @@ def urls_like(verdict: str, ending: str, count: int) -> list[str]:
     return [f"http://{word()}{word()}.{ending}/{word()}/{n}" for n in range(count)]
 
 
+def steps_of(address: str, order: int) -> list[tuple[str, str]]:
+    padded = "\x02" * order + address + "\x03"
+    return [(padded[place : place + order], padded[place + order]) for place in range(len(address) + 1)]
+
+
+def log_likelihood(address: str, examples: list[str], order: int) -> float:
+    """Witten-Bell smoothing by its definition, per character."""
+    following, total = defaultdict(Counter), 0.0
+    for context, character in (step for example in examples for step in steps_of(example, order)):
+        for start in range(order + 1):
+            following[context[start:]][character] += 1
+    for context, character in steps_of(address, order):
+        chance = 1 / 256
+        for seen in filter(None, (following[context[start:]] for start in range(order, -1, -1))):
+            chance = (seen[character] + len(seen) * chance) / (seen.total() + len(seen))
+        total += math.log(chance)
+    return total / (len(address) + 1)
+
+
 def test_the_longest_fitting_rule_decides(spark):
     ruled = apply_rules(pages(spark, WORKED_BY_HAND), URL_RULES).drop("address")
     assert_same_rows(ruled, [(number, *outcome) for number, outcome in enumerate(WORKED_BY_HAND.values())])
@@ -52,14 +76,27 @@ def test_the_models_judge_what_no_rule_fits_and_never_overrule(spark):
     assert_same_rows(judged.select("page_id", "verdict"), [(n, verdict) for n, (_, verdict) in enumerate(cases)])
 
 
-@pytest.mark.parametrize("max_grams", [200_000, 60])
-def test_probabilities_add_up_to_one_however_far_the_model_is_pruned(spark, max_grams):
+@pytest.mark.parametrize(("order", "broadcast_bytes"), [(4, 1 << 20), (4, 5000), (0, 1 << 20)])
+def test_ratios_follow_the_definition_however_few_grams_fit_a_broadcast(spark, monkeypatch, order, broadcast_bytes):
+    monkeypatch.setattr(url_filter, "with_looked_up", lambda *given: with_looked_up(*given[:4], broadcast_bytes))
+    examples = {ALLOW: [*urls_like(ALLOW, "example", 30), "😀é\n😀é"], BLOCK: urls_like(BLOCK, "invalid", 30)}
+    rows = [(address, verdict) for verdict, own in examples.items() for address in own]
+    model = UrlModel.counted(table(spark, rows, "address string, verdict string"), order)
+    asked = [*urls_like(ALLOW, "test", 5), *examples[BLOCK][:5] * 3, "", "😀é\r\n😀😀", "\x02\x03 ", "q" * 900]
+    found = model.with_ratio(table(spark, [(address,) for address in asked], "address string")).collect()
+    assert Counter(row.address for row in found) == Counter(asked)
+    for address, ratio in found:
+        accepted, rejected = (log_likelihood(address, own, order) for own in examples.values())
+        assert ratio == pytest.approx(rejected - accepted, abs=1e-8)
+
+
+def test_probabilities_add_up_to_one(spark):
     urls = [*urls_like(ALLOW, "example", 40), *urls_like(BLOCK, "invalid", 40)]
-    model = fit_url_model(apply_rules(pages(spark, urls), BY_ENDING), max_grams=max_grams)
-    assert 0 < len(model.shares) <= max_grams and model.slope > 0
-    for context in ("libr", "ckp0", "????", "??ga"):
-        totals = map(sum, zip(*(model.chances(context + chr(point)) for point in range(256))))
-        assert list(totals) == pytest.approx([1, 1])
+    model = fit_url_model(apply_rules(pages(spark, urls), BY_ENDING))
+    grams = [(context + chr(point), 1) for context in ("libr", "ckp0", "????", "??ga") for point in range(256)]
+    chances = model.chances(table(spark, grams, "gram string, uses bigint"))
+    totals = chances.groupBy(F.substring("gram", 1, 4)).sum(ALLOW, BLOCK).collect()
+    assert model.slope > 0 and [total for row in totals for total in row[1:]] == pytest.approx([1] * 8)
 
 
 def test_without_examples_of_both_kinds_nothing_is_blocked_unruled(spark):
