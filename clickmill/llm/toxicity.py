@@ -2,6 +2,7 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). Counts are damped but not
 divided by a text's length, and most weights are zero, so one insult shows as clearly in a book as in a sentence.
+An n-gram that clean texts hold too counts only beyond what chance explains in a text of that length.
 """
 
 from __future__ import annotations
@@ -25,27 +26,38 @@ _NGRAM_SIZES = (4, 5, 6, 8)
 _BUCKET_BITS = 22
 _COUNTING_BYTES = 1 << 17
 _SMOOTHING = 0.25
+# Words come in bursts, so a count is held against this multiple of a clean text's mean.
+_CHANCE_MARGIN = 12
 _PENALTY_L1, _PENALTY_L2 = 3.0, 1.0
 _STEPS = 400
 
 
 class _Counts(NamedTuple):
-    """A sparse matrix of texts by features. A value is one more than the logarithm of a count."""
+    """A sparse matrix of texts by features."""
 
     rows: np.ndarray
     features: np.ndarray
     values: np.ndarray
 
+    def beyond_chance(self, clean_rates: np.ndarray, lengths: np.ndarray) -> _Counts:
+        """Damp each count to one plus its logarithm, after dividing it by what chance would bring."""
+        by_chance = _CHANCE_MARGIN * clean_rates[self.features] * lengths[self.rows]
+        return self._replace(values=np.maximum(1 + np.log(self.values / (1 + by_chance)), 0))
+
     def times(self, weights: np.ndarray, texts: int) -> np.ndarray:
         return np.bincount(self.rows, weights[self.features] * self.values, texts)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hash buckets of the n-grams that matter, each with its fitted weight times its log-count ratio."""
+    """The hash buckets of the n-grams that matter.
+
+    Each has its fitted weight times its log-count ratio, and its occurrences per character of clean text.
+    """
 
     buckets: np.ndarray
     weights: np.ndarray
+    clean_rates: np.ndarray
     bias: float
 
     def score(self, text_column: str = "text") -> Column:
@@ -54,7 +66,8 @@ class ToxicityModel:
 
     def score_batch(self, texts: pa.Array) -> pa.Array:
         """:meth:`score` for texts at hand."""
-        return pa.array(sigmoid(_count_features(texts, self._feature_of).times(self.weights, len(texts)) + self.bias))
+        counts = _count_features(texts, self._feature_of).beyond_chance(self.clean_rates, _lengths(texts))
+        return pa.array(sigmoid(counts.times(self.weights, len(texts)) + self.bias))
 
     @cached_property
     def _feature_of(self) -> np.ndarray:
@@ -93,8 +106,12 @@ def train(sample: Sample, max_features: int = 2048) -> ToxicityModel:
         counts = _count_features(texts, feature_of)
         found.append(counts._replace(rows=counts.rows + done))
         done += len(texts)
-    weights, bias = _logistic_regression(_Counts(*map(np.concatenate, zip(*found))), ratios, is_toxic)
-    return ToxicityModel(buckets[weights != 0], (weights * ratios)[weights != 0], bias)
+    counts, lengths = _Counts(*map(np.concatenate, zip(*found))), _lengths(sample.texts)
+    in_clean = np.bincount(counts.features, counts.values * ~is_toxic[counts.rows], len(buckets))
+    clean_rates = in_clean / max(lengths[~is_toxic].sum(), 1)
+    weights, bias = _logistic_regression(counts.beyond_chance(clean_rates, lengths), ratios, is_toxic)
+    used = weights != 0
+    return ToxicityModel(buckets[used], (weights * ratios)[used], clean_rates[used], bias)
 
 
 def _count_features(texts: pa.Array, feature_of: np.ndarray | None = None) -> _Counts:
@@ -106,7 +123,11 @@ def _count_features(texts: pa.Array, feature_of: np.ndarray | None = None) -> _C
         known = np.flatnonzero(features >= 0)
         found.append(owners[known].astype(np.int64) << _BUCKET_BITS | features[known])
     cells, counts = np.unique(np.concatenate(found), return_counts=True)
-    return _Counts(*np.divmod(cells, 1 << _BUCKET_BITS), 1 + np.log(counts))
+    return _Counts(*np.divmod(cells, 1 << _BUCKET_BITS), counts)
+
+
+def _lengths(texts: pa.Array) -> np.ndarray:
+    return pc.utf8_length(texts).to_numpy()
 
 
 def _numbering(buckets: np.ndarray) -> np.ndarray:

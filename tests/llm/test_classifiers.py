@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clickmill.llm import language_id
+from clickmill.llm import language_id, toxicity
 from clickmill.llm.quality_classifier import drop_low_quality, fit_quality
-from clickmill.llm.samples import SampleBound, sample_by_column, sample_by_table
+from clickmill.llm.samples import Sample, SampleBound, sample_by_column, sample_by_table
 from clickmill.llm.text_batches import character_ngrams
 from clickmill.llm.toxicity import drop_toxic, fit_toxicity
 from tests.comparing import assert_same_rows
@@ -61,6 +61,17 @@ def test_toxic_documents_go_even_for_one_insult_at_the_end_of_a_book(spark, corp
     assert_same_rows(drop_toxic(docs, fit_toxicity(*corpus)), documents(spark, [*clean, *WORDLESS, (3, book)]))
 
 
+def test_a_word_that_clean_texts_use_now_and_then_does_not_add_up_over_a_book():
+    def text(seed: int, uses: int) -> str:
+        return " ".join([prose(seed, 80), *["donkey"] * uses])
+
+    labels = np.arange(400) % 4 == 0
+    texts = [text(n, 6 if is_toxic else n % 20 == 1) for n, is_toxic in enumerate(labels)]
+    book = " ".join(text(n, n % 20 == 1) for n in range(1000, 3000))
+    scores = toxicity.train(Sample(pa.array(texts), labels)).score_batch(pa.array([book, text(500, 6)])).to_pylist()
+    assert scores[0] < 0.1 and scores[1] > 0.9
+
+
 def test_junk_goes_even_behind_a_clean_beginning(spark, corpus):
     book = prose(7, 200_000)
     good = [row for row, (_, quality, _) in zip(UNSEEN, UNSEEN_LABELS) if quality]
