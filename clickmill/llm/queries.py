@@ -94,11 +94,15 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
+def mix_targets(sources: DataFrame) -> DataFrame:
+    """The targets of a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn."""
+    return source_mixing.with_targets(source_mixing.with_weights_in_turn(sources, SOURCE_WEIGHTS))
+
+
 def mix_plan(docs: DataFrame) -> DataFrame:
-    """The plan for a mix as large as the corpus, in which the sources weigh 5, 2 and 1 in turn."""
+    """How often the mix with :func:`mix_targets` takes each document."""
     measured = source_mixing.measure_documents(docs)
-    weighted = source_mixing.with_weights_in_turn(source_mixing.source_sizes(measured), SOURCE_WEIGHTS)
-    return source_mixing.plan_mix(measured, source_mixing.with_targets(weighted))
+    return source_mixing.plan_mix(measured, mix_targets(source_mixing.source_sizes(measured)))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

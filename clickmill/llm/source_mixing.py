@@ -7,17 +7,20 @@ quality weight, and documents are taken in key order until their sizes add up to
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickmill.llm.frames import SYMBOL, plain_text, uniform, with_looked_up, words
+from clickmill.llm.frames import BROADCAST_BYTES, SYMBOL, plain_text, uniform, with_looked_up, words
 from clickmill.operators.prefix_sums import with_prefix_sum
+from clickmill.operators.skew import split_by_arrivals
 from clickmill.session import materialize
 
 LEAST_QUALITY = 0.01
 
+_ORDER = ("key", "doc_id", "digest")
+
 
 def measure_documents(
     docs: DataFrame,
@@ -30,21 +33,12 @@ def measure_documents(
 
     Without a ``quality`` of the caller's, it is the variety of the text's words times its share of
     characters that aren't symbols. One that is null, NaN or under ``LEAST_QUALITY`` counts as that. A null
-    text has size 0. Rows that agree in id, source and text, nulls too, are one document, told by ``digest``.
+    text has size 0. Rows that agree in id, source and text, nulls too, are one document, told by ``digest``,
+    with the highest quality of its ``n_rows``.
     """
-    text = F.col("text")
-    split = docs.select(
-        F.col(id_column).alias("doc_id"),
-        F.col(source_column).alias("source"),
-        _digest(id_column, text_column, source_column),
-        plain_text(text_column).alias("text"),
-        (F.lit(None) if quality is None else quality).cast("double").alias("given"),
-    ).withColumn("words", words(text))
-    variety = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(F.size("words")))
-    own = variety * (1 - F.try_divide(F.regexp_count(text, F.lit(SYMBOL)), F.length(text)))
-    weight = F.greatest(own if quality is None else F.nanvl("given", F.lit(0.0)), F.lit(LEAST_QUALITY))
-    sized = split.withColumns({"size": F.size("words").cast("long"), "quality": weight})
-    return materialize(sized.groupBy("doc_id", "source", "digest", "size").agg(F.max("quality").alias("quality")))
+    described = _described(docs, quality, id_column, text_column, source_column)
+    per_document = described.groupBy("doc_id", "source", "digest", "size")
+    return materialize(per_document.agg(F.max("quality").alias("quality"), F.count("*").alias("n_rows")))
 
 
 def source_sizes(measured: DataFrame) -> DataFrame:
@@ -85,33 +79,87 @@ def plan_mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFram
     target, so a source misses it by half a document at most. Documents without a word, and sources
     without a target, get no copy. Keys are hashes, so reruns and repeated tasks agree; ties go by id.
     """
-    key = (-F.log(uniform("digest", F.lit(seed))) / F.col("quality")).alias("key")
-    queued = with_prefix_sum(measured.select("*", key), F.col("size"), ["key", "doc_id", "digest"], F.col("source"))
-    origin = F.struct("source").alias("origin")
-    goals = targets.select(origin, "documents", "source_size", "target")
+    queued = with_prefix_sum(measured.select("*", _key(seed)), F.col("size"), _ORDER, F.col("source"))
+    goals = targets.select(_origin(), "documents", "source_size", "target")
     epochs = F.floor(F.try_divide("target", "source_size"))
     is_drawn = F.col("before") + F.col("size") / 2 < F.col("target") - epochs * F.col("source_size")
     copies = F.zeroifnull(F.when(F.col("size") > 0, epochs + is_drawn.cast("int")))
-    return with_looked_up(queued.select("*", origin), goals, "origin", "documents").select(
+    return with_looked_up(queued.select("*", _origin()), goals, "origin", "documents").select(
         *measured.columns, "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 
 
-def apply_mix(
+def mix_documents(
     docs: DataFrame,
-    plan: DataFrame,
+    targets_of: Callable[[DataFrame], DataFrame],
+    quality: Column | None = None,
+    seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
     source_column: str = "source",
 ) -> DataFrame:
-    """The mix itself: a row of each document, with all its columns, as many times as the plan takes it."""
-    rows = docs.select(
-        F.struct(F.col(id_column).alias("doc_id"), _digest(id_column, text_column, source_column)).alias("document"),
+    """The mix itself: a row of each document, with all its columns, as many times as :func:`plan_mix` takes it.
+
+    ``targets_of`` adds the ``target`` to :func:`source_sizes`. Texts aren't shuffled to meet the plan. It is
+    reduced to the last document that each source draws, with which every text compares its own key where it lies.
+    """
+    columns = id_column, text_column, source_column
+    measured = measure_documents(docs, quality, *columns)
+    plan = plan_mix(measured, targets_of(source_sizes(measured)), seed).select("*", _key(seed))
+    last = [F.max(F.struct("copies", *_ORDER))[name].alias(f"last_{name}") for name in ("copies", *_ORDER)]
+    borders = materialize(plan.groupBy(_origin()).agg(F.count("*").alias("documents"), *last))
+
+    described = _described(_once_each(docs, measured.where("n_rows > 1"), quality, *columns), quality, *columns)
+    placed = with_looked_up(described.select("*", _key(seed), _origin()), borders, "origin", "documents")
+    is_beyond = F.struct(*_ORDER) > F.struct(*(F.col(f"last_{name}").alias(name) for name in _ORDER))
+    copies = F.when(F.col("size") > 0, F.col("last_copies").cast("int") - is_beyond.cast("int"))
+    return placed.select("row", F.explode(F.array_repeat(F.lit(0), copies))).select("row.*")
+
+
+def _described(
+    docs: DataFrame, quality: Column | None, id_column: str, text_column: str, source_column: str
+) -> DataFrame:
+    """Each ``row`` beside its ``doc_id``, ``source``, ``digest``, ``size`` and ``quality``."""
+    text = F.col("text")
+    split = docs.select(
         F.struct("*").alias("row"),
-    )
-    taken = plan.where("copies > 0").select(F.struct("doc_id", "digest").alias("document"), "copies")
-    repeated = rows.dropDuplicates(["document"]).join(taken, "document")
-    return repeated.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+        F.col(id_column).alias("doc_id"),
+        F.col(source_column).alias("source"),
+        _digest(id_column, text_column, source_column),
+        plain_text(text_column).alias("text"),
+        _given(quality),
+    ).withColumn("words", words(text))
+    variety = F.try_divide(F.log1p(F.size(F.array_distinct("words"))), F.log1p(F.size("words")))
+    own = variety * (1 - F.try_divide(F.regexp_count(text, F.lit(SYMBOL)), F.length(text)))
+    weight = F.greatest(own if quality is None else F.col("given"), F.lit(LEAST_QUALITY))
+    return split.withColumns({"size": F.size("words").cast("long"), "quality": weight}).drop("text", "given", "words")
+
+
+def _once_each(
+    docs: DataFrame, repeated: DataFrame, quality: Column | None, id_column: str, text_column: str, source_column: str
+) -> DataFrame:
+    """Keep the best row of each ``repeated`` document. A Bloom filter spares most other rows the shuffle."""
+    if repeated.isEmpty():
+        return docs
+    digest = _digest(id_column, text_column, source_column)
+    rows = docs.select(F.col(id_column).alias("doc_id"), digest, _given(quality), F.struct("*").alias("row"))
+    suspects, clear = split_by_arrivals(rows, repeated, ["digest"], BROADCAST_BYTES)
+    best = suspects.groupBy("doc_id", "digest").agg(F.max_by("row", "given").alias("row"))
+    return clear.select("row.*").union(best.select("row.*"))
+
+
+def _given(quality: Column | None) -> Column:
+    given = (F.lit(None) if quality is None else quality).cast("double")
+    return F.zeroifnull(F.nanvl(given, F.lit(0.0))).alias("given")
+
+
+def _key(seed: int) -> Column:
+    return (-F.log(uniform("digest", F.lit(seed))) / F.col("quality")).alias("key")
+
+
+def _origin() -> Column:
+    """The source in a form in which null joins with null."""
+    return F.struct("source").alias("origin")
 
 
 def _digest(id_column: str, text_column: str, source_column: str) -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from clickmill.llm import bpe, queries
 from clickmill.llm.jaccard_join import drop_near_duplicates
 from clickmill.llm.quality_classifier import drop_low_quality
-from clickmill.llm.source_mixing import apply_mix
+from clickmill.llm.source_mixing import mix_documents
 from clickmill.llm.tables import read_table
 from clickmill.llm.toxicity import drop_toxic
 from clickmill.session import build_session, run_folder
@@ -39,7 +39,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it, which is up to three times, and never if it has no word."""
-    return apply_mix(docs, queries.mix_plan(docs))
+    return mix_documents(docs, queries.mix_targets)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

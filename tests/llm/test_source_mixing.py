@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import Counter
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from clickmill.llm import source_mixing as mixing
 from clickmill.llm.frames import uniform
-from clickmill.llm.queries import mix_plan
-from clickmill.session import setting
+from clickmill.llm.queries import mix_plan, mix_targets
+from clickmill.session import materialize, setting
 from tests.comparing import assert_same_rows
 from tests.llm.made_up import ODD_TEXTS, as_junk, documents, prose
 from tests.made_up import NAN, table
@@ -69,4 +70,23 @@ def test_junk_gets_less_weight_than_prose_of_any_length(spark):
 def test_the_mix_repeats_whole_rows_and_counts_repeated_input_once(spark):
     small, large = (None, "one two", "north", "a"), (2, prose(0, 98), None, None)
     docs = documents(spark, [small, small, large, (3, "", None, "a")])
-    assert_same_rows(mixing.apply_mix(docs, mix_plan(docs)), documents(spark, [small] * 3 + [large]))
+    assert_same_rows(mixing.mix_documents(docs, mix_targets), documents(spark, [small] * 3 + [large]))
+
+
+@pytest.mark.parametrize(("quality", "seed"), [(None, 0), ("nullif(doc_id % 5, 3) + length(lang)", 7)])
+def test_the_mix_holds_each_document_as_often_as_the_plan_says(spark, quality, seed):
+    sources, quality = ["hot", "hot", "hot", None, "a", "z"], quality and F.expr(quality)
+    rows = [(n or None, prose(n, 5 + n % 40), "north", sources[n % 6]) for n in range(240)]
+    rows += [(n, text, "north", "a") for n, text in enumerate(ODD_TEXTS, 300)] + [(400, None, "north", "void")]
+    docs = documents(spark, [*rows, *[(key, text, "east", source) for key, text, _, source in rows[:30]]])
+    measured = mixing.measure_documents(docs, quality)
+    plan = mixing.plan_mix(measured, mix_targets(mixing.source_sizes(measured)), seed)
+    mixed = mixing.mix_documents(docs, mix_targets, quality, seed)
+    assert_same_rows(mixed.groupBy("doc_id").count(), plan.where("copies > 0").select("doc_id", "copies"))
+
+
+def test_no_text_is_shuffled_into_the_mix(spark, capsys):
+    docs = materialize(documents(spark, [(n, prose(n), None, str(n % 3)) for n in range(9)]))
+    mixing.mix_documents(docs, mix_targets).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == plan.count("array_distinct") == 1
