@@ -11,7 +11,7 @@ from clickmill.functions.cells import integer_cell, key_user_id, number_cell, pr
 from clickmill.functions.events import is_type
 from clickmill.functions.money import amount_or_zero, money_text
 from clickmill.operators.cleaning import distinct_events, with_date
-from clickmill.operators.rfm import MEASURES, SCORES, buyer_totals
+from clickmill.operators.rfm import MEASURES, SCORES, buyer_purchases, buyer_totals
 from clickmill.operators.skew import ranked_top
 from clickmill.schema import CART, VIEW
 
@@ -105,7 +105,8 @@ def segment_funnel(raw: DataFrame, store: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg(F.bool_or(is_type(VIEW)).alias("viewed"), F.bool_or(is_type(CART)).alias("carted"))
     )
-    spend = buyer_totals(with_date(distinct_events(raw))).select("user_id", "cents", F.lit(True).alias("bought"))
+    purchases = with_date(distinct_events(buyer_purchases(raw)))
+    spend = buyer_totals(purchases).select("user_id", "cents", F.lit(True).alias("bought"))
     segments = store.select("row_key", "rfm.segment")
     return (
         visitors.join(spend, "user_id", "left")

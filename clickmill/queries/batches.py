@@ -16,10 +16,10 @@ from clickmill.queries.common import (
     FIRST_DAY,
     LAST_DAY,
     dated_log,
-    detail_rows,
     new_metric_folder,
     new_raw_table,
     new_warehouse,
+    purchase_rows,
     unpacked,
 )
 from clickmill.schema import EVENT_COLUMNS
@@ -118,8 +118,8 @@ FROM totals
 
 def ads_verification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the funnel, retention and buyer tables, read them back, and check that they agree."""
-    store = new_metric_folder(spark)
-    refresh_all_metrics(detail_rows(spark, data_dir), store, with_repeats=dated_log(spark, data_dir), clusters=False)
+    store, purchases = new_metric_folder(spark), purchase_rows(spark, data_dir)
+    refresh_all_metrics(purchases, store, with_repeats=dated_log(spark, data_dir), clusters=False)
     return verify_metrics(store, f"{store.folder}/verification.txt")
 
 

@@ -12,7 +12,7 @@ from clickmill.operators.funnel import brand_sessions
 from clickmill.operators.skew import salted_count
 from clickmill.operators.top_brands import top_brands_without_repeats
 from clickmill.queries import sql_parts as sql
-from clickmill.queries.common import detail_rows, unique_events
+from clickmill.queries.common import detail_rows, purchase_rows, unique_events
 from clickmill.sources.inputs import read_input, read_log
 
 _TOP_BRANDS = f"""{sql.LOG}, brands AS (
@@ -85,7 +85,7 @@ FROM {sql.funnel("events")} WHERE dimension = 'brand'
 
 def brand_sales_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every brand's purchases, buyers, takings and share of all takings; the missing brand is marked."""
-    return kpis.brand_sales(unique_events(spark, data_dir))
+    return kpis.brand_sales(purchase_rows(spark, data_dir))
 
 
 BRAND_SALES_SHARE_SQL = f"""{sql.LOG}

@@ -11,10 +11,10 @@ from clickmill.plans import buyers
 from clickmill.queries import sql_parts as sql
 from clickmill.queries.common import (
     BASELINE_DAY,
-    detail_rows,
     log_buyers,
     new_metric_folder,
     new_warehouse,
+    purchase_rows,
     warehouse_rows,
 )
 
@@ -74,7 +74,7 @@ FROM eight_segments GROUP BY ALL
 
 def buyer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of buyers, their mean frequency, the percentage who bought again, and their spend."""
-    totals = rfm.buyer_totals(detail_rows(spark, data_dir)).dropna()
+    totals = rfm.buyer_totals(purchase_rows(spark, data_dir)).dropna()
     # No figure needs recency, which spares the scan for the log's last day.
     return rfm.buyer_kpis(rfm.buyer_measures(totals, as_of=None))
 

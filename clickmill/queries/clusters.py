@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickmill.operators import cluster_reports, clustering
 from clickmill.operators.cleaning import clean, with_date
 from clickmill.operators.profiles import typed_profiles
-from clickmill.operators.rfm import MEASURES
+from clickmill.operators.rfm import MEASURES, buyer_purchases
 from clickmill.operators.sampling import sample_by_key
 from clickmill.plans import buyers
 from clickmill.plans.serving import export_audiences
@@ -63,7 +63,7 @@ def cluster_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feed = read_input(spark, data_dir, "behavior_feed")
     events = read_log(spark, data_dir).select(*EVENT_COLUMNS).union(feed.select(*EVENT_COLUMNS))
-    updated = buyers.current_buyers(clean(events), dated_by=with_date(events))
+    updated = buyers.current_buyers(clean(buyer_purchases(events)), dated_by=with_date(events))
     assigned = buyers.refresh_clusters(updated, store, buyers.load_model(spark, model_path))
     return (
         assigned.join(fitted.select("user_id", F.lit(False).alias("is_new")), "user_id", "left")
