@@ -1,21 +1,22 @@
-"""Exact distinct users and sessions, for any number of conditions and grains, in one pass.
+"""Exact distinct users and sessions, for any number of conditions and grains, with one large shuffle.
 
-Spark copies each input row once per ``countDistinct`` of an aggregation. Here a row is copied once
-per grain and kind of id, and the conditions travel with it as bits. The large shuffle is keyed by
-group *and* id, so a heavy group spreads over all tasks and a heavy id collapses before the shuffle.
+Spark copies each input row once per ``countDistinct`` of an aggregation. Here a row is shuffled once
+per kind of id, with the conditions as bits, and is copied for the grains only afterwards. The shuffle
+is keyed by id, so a heavy group spreads over all tasks, while a heavy id collapses before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.functions.reshape import named
+from clickmill.operators.folding import fold_by
 
 
 @dataclass(frozen=True)
@@ -36,6 +37,11 @@ class Measures:
         """The id columns that are counted."""
         return [name for name, wanted in (("user_session", self.sessions), ("user_id", self.users)) if wanted]
 
+    @property
+    def addends(self) -> dict[str, Column]:
+        """What an event adds to each total."""
+        return {**{name: F.when(counted, 1) for name, counted in self.events.items()}, **self.sums}
+
 
 def any_event() -> Column:
     """The condition that every event meets."""
@@ -44,7 +50,8 @@ def any_event() -> Column:
 
 def audience(events: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """One row of ``measures`` per group of ``by``; without ``by``, exactly one row."""
-    return _members(events, [by], by, measures).groupBy(*by).agg(*_tallies(measures))
+    rows = _per_id(_marked(events, by, measures), measures)
+    return fold_by(rows, measures.ids, partial(_members, by, measures)).groupBy(*by).agg(*_tallies(measures))
 
 
 def audience_by_grain(
@@ -59,44 +66,48 @@ def audience_by_grain(
     keys in ``skip_null``.
     """
     keys = list(dict.fromkeys(key for grain in grains.values() for key in grain))
-    # A grouping id has a bit for each key and then for each kind of id, set where the row doesn't use it.
-    bits = {key: 1 << place for place, key in enumerate(reversed(keys))}
-    unused_keys = F.shiftright("set_id", len(measures.ids))
-    members = _members(events, list(grains.values()), keys, measures)
-    for key in keys:
-        if key in skip_null:
-            members = members.where(F.col(key).isNotNull() | (unused_keys.bitwiseAND(bits[key]) != 0))
-    labels = [
-        F.when(F.col("grain") == sum(bits[key] for key in keys if key not in grain), name)
-        for name, grain in grains.items()
-    ]
-    groups = members.groupBy(unused_keys.alias("grain"), *keys).agg(*_tallies(measures))
-    return groups.withColumn("grain", F.coalesce(*labels))
-
-
-def _members(events: DataFrame, grains: Sequence[Sequence[str]], keys: Sequence[str], measures: Measures) -> DataFrame:
-    """One row per grain, group and id, with a bit for each condition that the id ``met``, and its totals."""
+    used = {key: F.col("grain").isin([no for no, grain in enumerate(grains.values()) if key in grain]) for key in keys}
+
+    def members(rows: DataFrame) -> DataFrame:
+        copies = rows.withColumn("grain", F.explode(F.lit(list(range(len(grains))))))
+        for key in keys:
+            if key in skip_null:
+                copies = copies.where(F.col(key).isNotNull() | ~used[key])
+        keyed = copies.withColumns({key: F.when(used[key], F.col(key)) for key in keys})
+        return _members(["grain", *keys], measures, keyed)
+
+    rows = _per_id(_marked(events, keys, measures), measures)
+    groups = fold_by(rows, measures.ids, members).groupBy("grain", *keys).agg(*_tallies(measures))
+    return groups.withColumn("grain", F.get(F.lit(list(grains)), "grain"))
+
+
+def _marked(events: DataFrame, keys: Sequence[str], measures: Measures) -> DataFrame:
+    """Each event's keys and ids, a bit for each condition that it ``met``, and what it adds to the totals."""
     conditions = [*measures.sessions.values(), *measures.users.values()]
     met = reduce(add, [F.when(condition, 1 << bit).otherwise(0) for bit, condition in enumerate(conditions)])
-    addends = {**{name: F.when(counted, 1) for name, counted in measures.events.items()}, **measures.sums}
-    return (
-        events.select(*keys, *measures.ids, met.alias("met"), *named(addends))
-        .groupingSets([[*grain, member] for grain in grains for member in measures.ids], *keys, *measures.ids)
-        .agg(
-            F.grouping_id().alias("set_id"),
-            F.bit_or("met").alias("met"),
-            *[F.sum(name).alias(name) for name in addends],
-        )
-    )
+    return events.select(*keys, *measures.ids, met.alias("met"), *named(measures.addends))
+
+
+def _per_id(marked: DataFrame, measures: Measures) -> DataFrame:
+    """A row for each kind of id, without the other id. Only the last kind carries the totals."""
+    kinds = {name: no for no, name in enumerate(measures.ids)}
+    carriers = kinds | dict.fromkeys(measures.addends, len(kinds) - 1)
+    copies = marked.withColumn("kind", F.explode(F.lit(list(kinds.values()))))
+    carried = {name: F.when(F.col("kind") == no, F.col(name)) for name, no in carriers.items()}
+    return copies.withColumns(carried).drop("kind")
+
+
+def _members(by: Sequence[str], measures: Measures, rows: DataFrame) -> DataFrame:
+    """One row per group and id, with a bit for each condition that the id ``met``, and its totals."""
+    totals = [F.sum(name).alias(name) for name in measures.addends]
+    return rows.groupBy(*by, *measures.ids).agg(F.bit_or("met").alias("met"), *totals)
 
 
 def _tallies(measures: Measures) -> list[Column]:
     ids_of = dict.fromkeys(measures.sessions, "user_session") | dict.fromkeys(measures.users, "user_id")
-    # Each kind of id carries the whole totals, so they are taken from one kind only.
-    total = "sum(if(bit_get(set_id, 0) = 0, {}, NULL))".format
     tallies = {
         **{name: f"count(if(bit_get(met, {bit}) = 1, {ids_of[name]}, NULL))" for bit, name in enumerate(ids_of)},
-        **{name: f"zeroifnull({total(name)})" for name in measures.events},
-        **{name: total(name) for name in measures.sums},
+        **{name: f"zeroifnull(sum({name}))" for name in measures.events},
+        **{name: f"sum({name})" for name in measures.sums},
     }
     return [F.expr(f"{tally} AS {name}") for name, tally in tallies.items()]

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from clickmill.operators import cleaning, folding
 from clickmill.queries.catalogue import all_queries
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import event, message, random_events, table, write_tables
+from tests.test_query_plans import executed
 
 DAYS = ["2019-10-01", "2019-10-31", "2019-11-01", "2019-12-30"]
 # Made up for the test: dirty events, some repeats, one event that comes very often, a bot, and odd prices.
@@ -80,3 +83,8 @@ def test_a_task_folds_no_more_rows_as_the_table_grows(spark, size):
     folded = folding.fold_by(rows, ["key"], lambda part: part.groupBy("key").count())
     assert_same_rows(folded, rows.groupBy("key").count())
     assert max(row["count"] for row in folded.groupBy(F.spark_partition_id()).count().collect()) < 600
+
+
+def test_conversion_rates_are_not_aggregated_in_the_scan_tasks(checked):
+    plan = executed(checked("funnel_rates"))
+    assert re.search(r"hashpartitioning\(user_session#\d+, user_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
