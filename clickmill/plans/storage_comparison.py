@@ -16,13 +16,16 @@ from clickmill.sources import csv_files, reports
 from clickmill.sources.parquet import DatedTable
 
 
-def store_both(raw: DataFrame, folder: str) -> tuple[DataFrame, DatedTable]:
-    """Store all events as CSV and the distinct ones as a detail table, and return both copies."""
+def store_both(raw: DataFrame, folder: str, *, plain_csv: bool = False) -> tuple[DataFrame, DatedTable]:
+    """Store all events as CSV and the distinct ones as a detail table, and return both copies.
+
+    A large CSV copy is gzipped unless ``plain_csv`` is set.
+    """
     spark, events = raw.sparkSession, raw.select(*schema.EVENT_COLUMNS)
     _, detail = side_by_side(
         spark,
         [
-            lambda: csv_files.write_by_line(events, f"{folder}/csv", schema.EVENT),
+            lambda: csv_files.write_by_line(events, f"{folder}/csv", schema.EVENT, plain=plain_csv),
             lambda: build_detail(events, f"{folder}/parquet"),
         ],
     )

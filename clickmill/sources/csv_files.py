@@ -2,7 +2,8 @@
 
 Text keeps its white space, quotes and line breaks. A null is an empty field and the empty text is
 ``""``. Reports and exports quote their line breaks, as other programs expect. Copies of the log
-escape them instead, so that a record is one line and many tasks can share a file of any size.
+escape them instead, so that a record is one line and many tasks can share a plain file of any size.
+Large copies are written as gzipped parts, each small enough for one task.
 For files that others deliver, which may be damaged, see :mod:`clickmill.sources.deliveries`.
 """
 
@@ -26,6 +27,10 @@ READ_OPTIONS = {**_DIALECT, "nullValue": "<clickmill: no value>"}
 # A file whose fields may hold line breaks is read by one task, so such parts are kept small.
 _PART_OPTIONS = {**WRITE_OPTIONS, "maxRecordsPerFile": "1000000"}
 
+# As plain text a log takes eight times the room of its Parquet, so a copy of more rows is compressed.
+MAX_PLAIN_ROWS = 1_000_000
+_GZIP_OPTIONS = {**WRITE_OPTIONS, "compression": "gzip", "zlib.compress.level": "FOUR", "maxRecordsPerFile": "250000"}
+
 # Escapes begin with U+241B, the symbol for escape, so that backslashes in other people's files mean nothing.
 _ESCAPE = "␛"
 _ESCAPES = ((_ESCAPE, f"{_ESCAPE}e"), (r"\n", f"{_ESCAPE}n"), (r"\r", f"{_ESCAPE}r"))
@@ -60,9 +65,15 @@ def read(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**READ_OPTIONS, multiLine="true").csv(path)
 
 
-def write_by_line(rows: DataFrame, folder: str, schema: str) -> None:
-    """Replace a folder of CSV parts in which every record is one line."""
-    replacing_all(rows.selectExpr(*escaped(schema))).options(**WRITE_OPTIONS).csv(folder)
+def copy_options(rows: DataFrame) -> dict[str, str]:
+    """How to write a copy of a log: as plain text, or as short gzipped parts if it is large."""
+    return _GZIP_OPTIONS if rows.count() > MAX_PLAIN_ROWS else WRITE_OPTIONS
+
+
+def write_by_line(rows: DataFrame, folder: str, schema: str, *, plain: bool = False) -> None:
+    """Replace a folder of CSV parts in which every record is one line. ``plain`` ones are never compressed."""
+    options = WRITE_OPTIONS if plain else copy_options(rows)
+    replacing_all(rows.selectExpr(*escaped(schema))).options(**options).csv(folder)
 
 
 def read_by_line(spark: SparkSession, folder: str, schema: str) -> DataFrame:

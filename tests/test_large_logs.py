@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, folding
+from clickmill.plans.storage_comparison import store_both
 from clickmill.queries.catalogue import all_queries
+from clickmill.sources import csv_files
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import event, message, random_events, table, write_tables
 from tests.test_query_plans import executed
@@ -31,6 +33,7 @@ def small_limits(monkeypatch):
     """Limits under which the log above counts as large."""
     monkeypatch.setattr(folding, "FEW_ROWS", 0)
     monkeypatch.setattr(folding, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(csv_files, "MAX_PLAIN_ROWS", 100)
 
 
 @pytest.fixture
@@ -88,3 +91,12 @@ def test_a_task_folds_no_more_rows_as_the_table_grows(spark, size):
 def test_conversion_rates_are_not_aggregated_in_the_scan_tasks(checked):
     plan = executed(checked("funnel_rates"))
     assert re.search(r"hashpartitioning\(user_session#\d+, user_id#\d+L, \d+\), REPARTITION_BY_NUM", plan)
+
+
+def test_a_large_csv_copy_is_compressed_unless_it_is_wanted_plain(spark, checked, tmp_path):
+    checked("storage_format_comparison")
+    log = table(spark, LOG)
+    for plain, suffix in ((False, ".csv.gz"), (True, ".csv")):
+        csv, _ = store_both(log, f"{tmp_path}/copies", plain_csv=plain)
+        assert all(name.endswith(suffix) for name in csv.inputFiles())
+        assert_same_rows(csv, log.drop("dt_month"))
