@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_type
 from clickmill.functions.times import event_timestamp
-from clickmill.operators.skew import exclude_keys
+from clickmill.operators.skew import exclude_keys, split_by_arrivals
 from clickmill.schema import PURCHASE
+from clickmill.session import materialize
 
 # The most events that a person's session is taken to have.
 BOT_THRESHOLD = 500
@@ -20,6 +21,19 @@ def session_sizes(events: DataFrame) -> DataFrame:
     return named_sessions.groupBy("user_session").agg(F.count("*").alias("event_count"))
 
 
+def sessions_over(counts: DataFrame, threshold: int) -> DataFrame:
+    """The sessions whose rows' ``event_count`` adds up to more than ``threshold``, with that sum.
+
+    The counts are first added up by a short hash of the token. A session is no larger than the sum
+    of its hash, so only the tokens of the few large sums are shuffled and counted exactly.
+    """
+    hashed = counts.dropna(subset="user_session").withColumn("session_hash", F.hash("user_session"))
+    total, is_large = F.sum("event_count").alias("event_count"), F.col("event_count") > threshold
+    large = materialize(hashed.groupBy("session_hash").agg(total).where(is_large))
+    suspects, _ = split_by_arrivals(hashed, large, ["session_hash"])
+    return suspects.groupBy("user_session").agg(total).where(is_large)
+
+
 def drop_bots(events: DataFrame, threshold: int = BOT_THRESHOLD) -> DataFrame:
     """The events outside sessions of more than ``threshold`` rows. Events without a session stay."""
     return exclude_keys(events, session_sizes(events).where(F.col("event_count") > threshold), "user_session")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from clickmill import schema
 from clickmill.functions.reshape import literal_rows, union_all
 from clickmill.functions.times import year_month
-from clickmill.operators.bots import BOT_THRESHOLD
+from clickmill.operators.bots import BOT_THRESHOLD, sessions_over
 from clickmill.operators.cleaning import distinct_events, to_warehouse_detail, with_date
 from clickmill.operators.skew import exclude_keys
 from clickmill.schema import EVENT_COLUMNS
@@ -127,8 +127,7 @@ def _settle(raw: RawTable, bot_threshold: int, deduplicate: bool, first_day: str
     """Write the dates from ``first_day`` on whose recorded digest isn't that of the ledger."""
     warehouse, recorded = raw.warehouse, _recorded(raw.warehouse)
     ledger = parquet.read_or_empty(raw.spark, _ledger_path(warehouse), _LEDGER).dropna(subset="event_count")
-    sizes = ledger.dropna(subset="user_session").groupBy("user_session").agg(F.sum("event_count").alias("event_count"))
-    bots = materialize(sizes.where(F.col("event_count") > bot_threshold))
+    bots = materialize(sessions_over(ledger, bot_threshold))
     human = exclude_keys(ledger, bots, "user_session")
 
     due: Digests = {day: {} for day in recorded}

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, folding
+from clickmill.operators.bots import sessions_over
 from clickmill.plans.storage_comparison import store_both
+from clickmill.queries import common
 from clickmill.queries.catalogue import all_queries
 from clickmill.sources import csv_files
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -100,3 +102,23 @@ def test_a_large_csv_copy_is_compressed_unless_it_is_wanted_plain(spark, checked
         csv, _ = store_both(log, f"{tmp_path}/copies", plain_csv=plain)
         assert all(name.endswith(suffix) for name in csv.inputFiles())
         assert_same_rows(csv, log.drop("dt_month"))
+
+
+@pytest.fixture
+def raw_suffixes(monkeypatch, tmp_path):
+    """Tells the endings of the raw files that the queries have stored."""
+    monkeypatch.setattr(common, "run_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    return lambda: {path.suffix for path in tmp_path.glob("raw/*/part-*")}
+
+
+def test_months_are_loaded_in_turn_from_compressed_parts(checked, raw_suffixes):
+    checked("dwd_incremental_load")
+    assert raw_suffixes() == {".gz"}
+
+
+def test_sessions_that_share_a_hash_are_judged_apart(spark):
+    tokens = spark.range(300_000).selectExpr("md5(string(id)) AS token")
+    twins = tokens.groupBy(F.hash("token")).agg(F.min("token").alias("one"), F.max("token").alias("other"))
+    _, one, other = twins.where("one <> other").first()
+    counts = [(one, 300), (one, 201), (other, 500), (None, 900), ("small", 1)]
+    assert_same_rows(sessions_over(table(spark, counts, "user_session string, event_count bigint"), 500), [(one, 501)])
