@@ -122,3 +122,8 @@ def test_sessions_that_share_a_hash_are_judged_apart(spark):
     _, one, other = twins.where("one <> other").first()
     counts = [(one, 300), (one, 201), (other, 500), (None, 900), ("small", 1)]
     assert_same_rows(sessions_over(table(spark, counts, "user_session string, event_count bigint"), 500), [(one, 501)])
+
+
+def test_cleaning_shuffles_only_repeats_to_drop_them(checked, compared):
+    checked("dwd_clean")
+    assert max(compared) < len(LOG) / 3
