@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -10,10 +11,12 @@ from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, folding
 from clickmill.operators.bots import sessions_over
+from clickmill.plans.month_loads import load_months
 from clickmill.plans.storage_comparison import store_both
 from clickmill.queries import common
 from clickmill.queries.catalogue import all_queries
-from clickmill.sources import csv_files
+from clickmill.sources import csv_files, parquet
+from clickmill.sources.raw_tables import CsvRawTable
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.made_up import event, message, random_events, table, write_tables
 from tests.test_query_plans import executed
@@ -127,3 +130,12 @@ def test_sessions_that_share_a_hash_are_judged_apart(spark):
 def test_cleaning_shuffles_only_repeats_to_drop_them(checked, compared):
     checked("dwd_clean")
     assert max(compared) < len(LOG) / 3
+
+
+def test_the_ledger_is_shuffled_once(spark, warehouse, tmp_path, monkeypatch):
+    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
+    raw.store(table(spark, LOG))
+    writer = Mock(wraps=parquet.replacing_partitions)
+    monkeypatch.setattr(parquet, "replacing_partitions", writer)
+    load_months(raw)
+    assert executed(writer.call_args.args[0]).count("Exchange hashpartitioning") == 1
