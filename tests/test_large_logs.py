@@ -139,3 +139,8 @@ def test_the_ledger_is_shuffled_once(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(parquet, "replacing_partitions", writer)
     load_months(raw)
     assert executed(writer.call_args.args[0]).count("Exchange hashpartitioning") == 1
+
+
+def test_a_feed_merge_shuffles_only_repeats_to_drop_them(checked, compared):
+    checked("dwd_feed_merge")
+    assert max(compared) < len(LOG) / 3
