@@ -144,3 +144,8 @@ def test_the_ledger_is_shuffled_once(spark, warehouse, tmp_path, monkeypatch):
 def test_a_feed_merge_shuffles_only_repeats_to_drop_them(checked, compared):
     checked("dwd_feed_merge")
     assert max(compared) < len(LOG) / 3
+
+
+def test_the_daily_batch_runs_on_compressed_parts(checked, raw_suffixes):
+    checked("daily_batch")
+    assert raw_suffixes() == {".gz"}
