@@ -149,3 +149,8 @@ def test_a_feed_merge_shuffles_only_repeats_to_drop_them(checked, compared):
 def test_the_daily_batch_runs_on_compressed_parts(checked, raw_suffixes):
     checked("daily_batch")
     assert raw_suffixes() == {".gz"}
+
+
+def test_the_inventory_shuffles_only_repeats_to_drop_them(checked, compared):
+    checked("dwd_partition_inventory")
+    assert max(compared) < len(LOG) / 3
