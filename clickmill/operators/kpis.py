@@ -39,25 +39,15 @@ def headline(events: DataFrame) -> DataFrame:
 
 
 def trends(detail: DataFrame) -> DataFrame:
-    """Traffic and takings per day, ISO week, month and hour of the day.
-
-    Events are first folded into visits, one per session, user and hour, so that the four grains
-    multiply visits and not events.
-    """
-    visits = (
-        detail.dropna(subset="dt")
-        .groupBy("dt", hour_of_day(instant_column(detail)).alias("hour"), "user_session", "user_id")
-        .agg(
-            F.count_if(is_type(VIEW)).alias("pv"),
-            F.count_if(is_type(PURCHASE)).alias("purchases"),
-            F.sum(purchase_cents()).alias("cents"),
-        )
-        .withColumns({"week": F.trunc("dt", "week"), "month": F.trunc("dt", "month")})
+    """Traffic and takings per day, ISO week, month and hour of the day."""
+    events = detail.dropna(subset="dt").withColumns(
+        {"hour": hour_of_day(instant_column(detail)), "week": F.trunc("dt", "week"), "month": F.trunc("dt", "month")}
     )
     measures = Measures(
         sessions={"sessions": any_event()},
         users={"uv": any_event()},
-        sums={name: F.col(name) for name in ("pv", "purchases", "cents")},
+        events={"pv": is_type(VIEW), "purchases": is_type(PURCHASE)},
+        sums={"cents": purchase_cents()},
     )
     grains = {"day": ["dt"], "week": ["week"], "month": ["month"], "hour": ["hour"]}
     label = F.coalesce(
@@ -67,7 +57,7 @@ def trends(detail: DataFrame) -> DataFrame:
         F.lpad(F.col("hour").cast("string"), 2, "0"),
     )
     gmv = amount_or_zero(F.col("cents"))
-    return audience_by_grain(visits, grains, measures).select(
+    return audience_by_grain(events, grains, measures).select(
         "grain", label.alias("period_label"), "pv", "purchases", "uv", "sessions", gmv.alias("gmv")
     )
 

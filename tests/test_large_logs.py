@@ -154,3 +154,7 @@ def test_the_daily_batch_runs_on_compressed_parts(checked, raw_suffixes):
 def test_the_inventory_shuffles_only_repeats_to_drop_them(checked, compared):
     checked("dwd_partition_inventory")
     assert max(compared) < len(LOG) / 3
+
+
+def test_trends_do_not_shuffle_visits(checked):
+    assert not re.search(r"hashpartitioning\(dt#\d+, \w+#\d+, user_session#", executed(checked("kpi_trends")))
