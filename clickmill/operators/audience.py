@@ -54,6 +54,15 @@ def audience(events: DataFrame, by: Sequence[str], measures: Measures) -> DataFr
     return fold_by(rows, measures.ids, partial(_members, by, measures)).groupBy(*by).agg(*_tallies(measures))
 
 
+def audience_of_small_groups(events: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+    """:func:`audience` for groups whose number grows with the log. Their events are shuffled once, by group."""
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return _members(by, measures, _per_id(rows, measures)).groupBy(*by).agg(*_tallies(measures))
+
+    return fold_by(_marked(events, by, measures), by, tally)
+
+
 def audience_by_grain(
     events: DataFrame,
     grains: Mapping[str, Sequence[str]],

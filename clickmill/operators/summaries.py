@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickmill.functions.events import is_type, purchase_cents
 from clickmill.functions.money import amount_or_zero
-from clickmill.operators.audience import Measures, any_event, audience
+from clickmill.operators.audience import Measures, any_event, audience_of_small_groups
 from clickmill.schema import PURCHASE, STAGES
 
 
@@ -39,6 +39,6 @@ def _stage_counts() -> dict[str, Column]:
 
 
 def _per_day(events: DataFrame, key: str, measures: Measures) -> DataFrame:
-    days = audience(events.dropna(subset=["dt", key]), ["dt", key], measures)
+    days = audience_of_small_groups(events.dropna(subset=["dt", key]), ["dt", key], measures)
     amount = amount_or_zero(F.col("cents")).alias("purchase_amount")
     return days.select("dt", key, *measures.events, *measures.users, *measures.sessions, amount)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, folding
 from clickmill.operators.bots import sessions_over
+from clickmill.operators.summaries import product_daily
 from clickmill.plans.month_loads import load_months
 from clickmill.plans.storage_comparison import store_both
 from clickmill.queries import common
@@ -158,3 +159,13 @@ def test_the_inventory_shuffles_only_repeats_to_drop_them(checked, compared):
 
 def test_trends_do_not_shuffle_visits(checked):
     assert not re.search(r"hashpartitioning\(dt#\d+, \w+#\d+, user_session#", executed(checked("kpi_trends")))
+
+
+def test_the_product_summary_takes_one_shuffle(spark):
+    events = [event(product_id=number % 50, user_id=number) for number in range(900)]
+    assert executed(product_daily(cleaning.with_date(table(spark, events)))).count("Exchange hashpartitioning") == 1
+
+
+def test_the_product_summary_shuffles_only_repeats_to_drop_them(checked, compared):
+    checked("dws_product_daily")
+    assert max(compared) < len(LOG) / 3
