@@ -169,3 +169,8 @@ def test_the_product_summary_takes_one_shuffle(spark):
 def test_the_product_summary_shuffles_only_repeats_to_drop_them(checked, compared):
     checked("dws_product_daily")
     assert max(compared) < len(LOG) / 3
+
+
+def test_chosen_months_are_loaded_from_compressed_parts(checked, raw_suffixes):
+    checked("dwd_month_load")
+    assert raw_suffixes() == {".gz"}
