@@ -174,3 +174,7 @@ def test_the_product_summary_shuffles_only_repeats_to_drop_them(checked, compare
 def test_chosen_months_are_loaded_from_compressed_parts(checked, raw_suffixes):
     checked("dwd_month_load")
     assert raw_suffixes() == {".gz"}
+
+
+def test_events_are_labelled_where_they_lie(checked):
+    assert "hashpartitioning(event_time" not in executed(checked("event_report_labels"))
