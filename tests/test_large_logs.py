@@ -178,3 +178,8 @@ def test_chosen_months_are_loaded_from_compressed_parts(checked, raw_suffixes):
 
 def test_events_are_labelled_where_they_lie(checked):
     assert "hashpartitioning(event_time" not in executed(checked("event_report_labels"))
+
+
+def test_the_user_summary_shuffles_only_repeats_to_drop_them(checked, compared):
+    checked("dws_user_daily")
+    assert max(compared) < len(LOG) / 3
