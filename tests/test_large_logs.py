@@ -183,3 +183,8 @@ def test_events_are_labelled_where_they_lie(checked):
 def test_the_user_summary_shuffles_only_repeats_to_drop_them(checked, compared):
     checked("dws_user_daily")
     assert max(compared) < len(LOG) / 3
+
+
+def test_the_detail_gate_holds_only_repeats_in_memory(checked, compared):
+    checked("dwd_quality_gate")
+    assert max(compared) < len(LOG) / 3
