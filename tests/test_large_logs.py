@@ -188,3 +188,8 @@ def test_the_user_summary_shuffles_only_repeats_to_drop_them(checked, compared):
 def test_the_detail_gate_holds_only_repeats_in_memory(checked, compared):
     checked("dwd_quality_gate")
     assert max(compared) < len(LOG) / 3
+
+
+def test_headline_figures_shuffle_only_repeats_to_drop_them(checked, compared):
+    checked("kpi_governed")
+    assert max(compared) < len(LOG) / 3
