@@ -193,3 +193,8 @@ def test_the_detail_gate_holds_only_repeats_in_memory(checked, compared):
 def test_headline_figures_shuffle_only_repeats_to_drop_them(checked, compared):
     checked("kpi_governed")
     assert max(compared) < len(LOG) / 3
+
+
+def test_outlier_flags_shuffle_only_repeats_to_drop_them(checked, compared):
+    checked("price_outlier_flags")
+    assert max(compared) < len(LOG) / 3
