@@ -68,7 +68,7 @@ def reconcile(raw: DataFrame, *, deduplicate: bool = True, bot_threshold: int |
     names = F.lit([month for month, _ in months]).cast("array<string>")
     human = raw if bot_threshold is None else drop_bots(raw, bot_threshold)
     human = human.withColumn("place", F.array_position(names, F.col("dt_month")).cast("int"))
-    kept = human.groupBy(*EVENT_COLUMNS).agg(F.min("place").alias("place")) if deduplicate else human
+    kept = merge_repeats(human.select(*EVENT_COLUMNS, "place"), EVENT_COLUMNS, _earliest) if deduplicate else human
     kept_counts = {
         "kept_rows": F.count("*"),
         "undated_rows": F.count_if(F.isnull("dt")),
@@ -98,3 +98,7 @@ def with_report_labels(detail: DataFrame) -> DataFrame:
         year_month("dt").alias("year_month"),
         hour_of_day(instant_column(detail)).alias("hour_of_day"),
     ).withColumns(brand_labels())
+
+
+def _earliest(events: DataFrame) -> DataFrame:
+    return events.groupBy(*EVENT_COLUMNS).agg(F.min("place").alias("place"))

@@ -198,3 +198,8 @@ def test_headline_figures_shuffle_only_repeats_to_drop_them(checked, compared):
 def test_outlier_flags_shuffle_only_repeats_to_drop_them(checked, compared):
     checked("price_outlier_flags")
     assert max(compared) < len(LOG) / 3
+
+
+def test_the_reconciliation_holds_only_repeats_in_memory(checked, compared):
+    checked("dwd_reconciliation")
+    assert max(compared) < len(LOG) / 3
