@@ -119,7 +119,7 @@ def _enter(raw: RawTable, months: Sequence[str]) -> None:
     # With a row that counts nothing, a month that has become empty is replaced too.
     marks = literal_rows(raw.spark, zip(months), "dt_month string")
     entries = counted.drop("task").unionByName(marks, allowMissingColumns=True)
-    parquet.replacing_partitions(entries, "dt_month").parquet(_ledger_path(raw.warehouse))
+    parquet.replacing_partitions(entries, "dt_month").parquet(_ledger_path(raw.warehouse), compression="zstd")
 
 
 def _settle(raw: RawTable, bot_threshold: int, deduplicate: bool, first_day: str, force: bool) -> list[DayChange]:

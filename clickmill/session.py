@@ -9,10 +9,11 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
@@ -99,6 +100,22 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
                 spark.conf.set(name, before)
 
 
+@contextmanager
+def under_own_setting(rows: DataFrame, name: str, value: str) -> Iterator[DataFrame]:
+    """``rows`` in a copy of their session, with a setting that jobs in other threads must not see."""
+    spark, view = rows.sparkSession, f"clickmill_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, wanted in (spark.conf.getAll | {name: value}).items() - own.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            own.conf.set(key, wanted)
+    rows.createGlobalTempView(view)
+    try:
+        yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def side_by_side(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions together, so that one's idle cores serve the others."""
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:

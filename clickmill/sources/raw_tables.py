@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.operators.raw_lines import IS_DATA_LINE, TYPING_STEPS
-from clickmill.session import setting
+from clickmill.session import under_own_setting
 from clickmill.sources import csv_files, filesystem
 from clickmill.sources.deliveries import LINE_END
 from clickmill.sources.parquet import replacing_partitions
@@ -69,10 +69,9 @@ class CsvRawTable(RawTable):
     def store(self, rows: DataFrame) -> None:
         """Store typed events under their ``dt_month``."""
         events = rows.selectExpr(*csv_files.escaped(schema.EVENT), "dt_month")
-        writer = replacing_partitions(events, "dt_month").options(**csv_files.copy_options(rows))
         # With a file open for each month, a task needn't sort its rows, which would spill them all.
-        with setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_MONTHS)):
-            writer.csv(self.folder)
+        with under_own_setting(events, "spark.sql.maxConcurrentOutputFileWriters", str(_OPEN_MONTHS)) as unsorted:
+            replacing_partitions(unsorted, "dt_month").options(**csv_files.copy_options(rows)).csv(self.folder)
 
     def _declare(self) -> str:
         files = f"{self.name}_files"

@@ -81,7 +81,7 @@ class Warehouse:
         """Create the detail table if the catalog lacks it, and return its name."""
         name, path = self.table_name(DETAIL_TABLE), f"{self.folder}/{DETAIL_TABLE}"
         if not self.spark.catalog.tableExists(name):
-            layout = f"({schema.WAREHOUSE_DETAIL}) USING parquet PARTITIONED BY (dt)"
+            layout = f"({schema.WAREHOUSE_DETAIL}) USING parquet OPTIONS (compression 'zstd') PARTITIONED BY (dt)"
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {layout} LOCATION ?", [name, path])
             if filesystem.exists(self.spark, path):
                 self.spark.catalog.recoverPartitions(name)

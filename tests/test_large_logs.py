@@ -120,6 +120,20 @@ def test_months_are_loaded_in_turn_from_compressed_parts(checked, raw_suffixes):
     assert raw_suffixes() == {".gz"}
 
 
+def test_a_month_load_writes_its_ledger_and_dates_with_zstd(spark, warehouse, tmp_path):
+    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
+    raw.store(table(spark, [event()]))
+    load_months(raw)
+    assert [path.suffixes[-2] for path in tmp_path.glob("warehouse/**/part-*.parquet")] == [".zstd"] * 2
+
+
+def test_storing_raw_months_does_not_change_how_other_threads_write(spark, warehouse, tmp_path, monkeypatch):
+    seen, name = [], "spark.sql.maxConcurrentOutputFileWriters"
+    monkeypatch.setattr("pyspark.sql.DataFrameWriter.csv", lambda *_: seen.append(spark.conf.get(name)))
+    CsvRawTable(warehouse, f"{tmp_path}/raw").store(table(spark, [event()]))
+    assert seen == ["0"]
+
+
 def test_sessions_that_share_a_hash_are_judged_apart(spark):
     tokens = spark.range(300_000).selectExpr("md5(string(id)) AS token")
     twins = tokens.groupBy(F.hash("token")).agg(F.min("token").alias("one"), F.max("token").alias("other"))
