@@ -217,3 +217,16 @@ def test_outlier_flags_shuffle_only_repeats_to_drop_them(checked, compared):
 def test_the_reconciliation_holds_only_repeats_in_memory(checked, compared):
     checked("dwd_reconciliation")
     assert max(compared) < len(LOG) / 3
+
+
+def test_partitions_of_compressed_parts_are_recovered(checked, raw_suffixes):
+    checked("ods_partition_repair")
+    assert raw_suffixes() == {".gz"}
+
+
+def test_plain_and_compressed_months_share_a_raw_table(spark, warehouse, tmp_path, raw_suffixes):
+    raw, small = CsvRawTable(warehouse, f"{tmp_path}/raw"), [event(day="2021-01-01")]
+    raw.store(table(spark, LOG))
+    raw.store(table(spark, small))
+    assert raw_suffixes() == {".csv", ".gz"}
+    assert_same_rows(raw.read(), table(spark, LOG + small))
