@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickmill import schema
 from clickmill.functions.numbers import percent_or_zero
+from clickmill.functions.times import event_timestamp
 from clickmill.operators import prices
 from clickmill.operators.bots import BOT_THRESHOLD, drop_bots
 from clickmill.operators.cleaning import clean, distinct_events, to_warehouse_detail
@@ -25,9 +26,10 @@ def build_detail(
 ) -> DatedTable:
     """Clean raw events into the date-partitioned detail table at ``path``, replacing what was there."""
     table, written = DatedTable(raw.sparkSession, path, schema.DETAIL), Observation()
-    rows = parquet.gathered_by(clean(raw, deduplicate=deduplicate, bot_threshold=bot_threshold), "dt")
+    cleaned = clean(raw, deduplicate=deduplicate, bot_threshold=bot_threshold)
+    rows = parquet.gathered_by(cleaned, "dt", derived=_parsed_time())
     counts = F.count("*").alias("rows"), F.count_if(F.col("price_is_illegal") == 1).alias("illegal")
-    parquet.replacing_all(rows.observe(written, *counts)).parquet(path, partitionBy="dt")
+    parquet.replacing_all(rows.observe(written, *counts)).parquet(path, partitionBy="dt", compression=parquet.CODEC)
     log.info("The detail table has %(rows)d rows, %(illegal)d with an illegal price", written.get)
     return table
 
@@ -78,3 +80,8 @@ def flag_price_outliers(events: DataFrame, path: str) -> DataFrame:
     count, percent = stored.agg(F.count("reason"), percent_or_zero(F.count("reason"), F.count("*"))).first()
     log.info("%d events (%.4f%%) have an outlying price", count, percent)
     return stored.where(F.col("price_is_outlier") == 1).drop("price_is_outlier")
+
+
+def _parsed_time() -> dict[str, Column]:
+    """A detail row holds its time twice, and only the text need be shuffled."""
+    return {"event_timestamp": event_timestamp()}

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -18,6 +18,8 @@ from clickmill.sources import filesystem
 
 # The folder name under which Spark stores a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Events take far less room with this than with Spark's default, snappy.
+CODEC = "zstd"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -39,9 +41,15 @@ def is_on(days: Sequence[date | None]) -> Column:
     return F.when(F.isnull("dt"), None in days).otherwise(F.expr(f"dt IN ({dates})") if dates else False)
 
 
-def gathered_by(rows: DataFrame, *partitions: str) -> DataFrame:
-    """Rows arranged for a partitioned write: few files per partition, and several tasks for a large one."""
-    return rows.hint("rebalance", *partitions)
+def gathered_by(rows: DataFrame, *partitions: str, derived: Mapping[str, Column] | None = None) -> DataFrame:
+    """Rows arranged for a partitioned write: few files per partition, and several tasks for a large one.
+
+    ``derived`` tells how columns follow from the others. Those that the rows have are computed again, not shuffled.
+    """
+    again = {name: value for name, value in (derived or {}).items() if name in rows.columns}
+    if not again:
+        return rows.hint("rebalance", *partitions)
+    return rows.drop(*again).hint("rebalance", *partitions).withColumns(again).select(*rows.columns)
 
 
 def replacing_all(rows: DataFrame) -> DataFrameWriter:

@@ -14,8 +14,9 @@ from clickmill.operators.bots import sessions_over
 from clickmill.operators.summaries import product_daily
 from clickmill.plans.month_loads import load_months
 from clickmill.plans.storage_comparison import store_both
-from clickmill.queries import common
+from clickmill.queries import common, detail
 from clickmill.queries.catalogue import all_queries
+from clickmill.schema import EVENT_COLUMNS
 from clickmill.sources import csv_files, parquet
 from clickmill.sources.raw_tables import CsvRawTable
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -230,3 +231,31 @@ def test_plain_and_compressed_months_share_a_raw_table(spark, warehouse, tmp_pat
     raw.store(table(spark, small))
     assert raw_suffixes() == {".csv", ".gz"}
     assert_same_rows(raw.read(), table(spark, LOG + small))
+
+
+@pytest.fixture
+def gathered(spark, monkeypatch):
+    """The columns of each table that was shuffled for a partitioned write."""
+    seen, frame = [], type(spark.range(0))
+    hint = frame.hint
+
+    def noting(rows, name, *parameters):
+        if name == "rebalance":
+            seen.append(rows.columns)
+        return hint(rows, name, *parameters)
+
+    monkeypatch.setattr(frame, "hint", noting)
+    return seen
+
+
+@pytest.fixture
+def detail_codecs(monkeypatch, tmp_path):
+    """Tells the codecs of the detail files that the queries have stored."""
+    monkeypatch.setattr(detail, "run_folder", lambda _, purpose: f"{tmp_path}/{purpose}")
+    return lambda: {path.suffixes[-2] for path in tmp_path.glob("detail/**/part-*.parquet")}
+
+
+def test_cleaning_shuffles_each_time_once_and_writes_zstd(checked, gathered, detail_codecs):
+    checked("dwd_clean")
+    assert gathered == [[*EVENT_COLUMNS, "price_is_illegal", "dt"]]
+    assert detail_codecs() == {".zstd"}
