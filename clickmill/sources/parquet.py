@@ -96,4 +96,4 @@ class DatedTable:
         arranged = gathered_by(rows.select(*column_names(self.schema)), "dt")
         # Under Hadoop's default attempt number, the commit would also take in what a killed append left pending.
         writer = arranged.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.parquet(self.path, mode="append", partitionBy="dt")
+        writer.parquet(self.path, mode="append", partitionBy="dt", compression=CODEC)

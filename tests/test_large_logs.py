@@ -259,3 +259,8 @@ def test_cleaning_shuffles_each_time_once_and_writes_zstd(checked, gathered, det
     checked("dwd_clean")
     assert gathered == [[*EVENT_COLUMNS, "price_is_illegal", "dt"]]
     assert detail_codecs() == {".zstd"}
+
+
+def test_a_feed_merge_stores_old_and_inserted_rows_with_zstd(checked, detail_codecs):
+    assert sum(day.rows_inserted for day in checked("dwd_feed_merge").collect()) == 1
+    assert detail_codecs() == {".zstd"}
