@@ -70,7 +70,8 @@ def store_by_date_and_type(detail: DataFrame, path: str) -> DataFrame:
     The counts come from the files' footers. An empty event type shares the partition of a null one.
     """
     levels = ["dt", "event_type"]
-    return parquet.store(detail, path, levels).groupBy(*levels).agg(F.count("*").alias("row_count"))
+    stored = parquet.store(detail, path, levels, derived=_parsed_time())
+    return stored.groupBy(*levels).agg(F.count("*").alias("row_count"))
 
 
 def flag_price_outliers(events: DataFrame, path: str) -> DataFrame:

@@ -62,10 +62,12 @@ def replacing_partitions(rows: DataFrame, *partitions: str) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions)
 
 
-def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table at ``path``, and return it as stored."""
-    arranged = gathered_by(rows, *partition_by) if partition_by else rows
-    replacing_all(arranged).parquet(path, partitionBy=list(partition_by))
+def store(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), *, derived: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Replace the table at ``path``, and return it as stored. For ``derived``, see :func:`gathered_by`."""
+    arranged = gathered_by(rows, *partition_by, derived=derived) if partition_by else rows
+    replacing_all(arranged).parquet(path, partitionBy=list(partition_by), compression=CODEC)
     return read(rows.sparkSession, path, rows.schema).select(*rows.columns)
 
 

@@ -264,3 +264,9 @@ def test_cleaning_shuffles_each_time_once_and_writes_zstd(checked, gathered, det
 def test_a_feed_merge_stores_old_and_inserted_rows_with_zstd(checked, detail_codecs):
     assert sum(day.rows_inserted for day in checked("dwd_feed_merge").collect()) == 1
     assert detail_codecs() == {".zstd"}
+
+
+def test_the_inventory_shuffles_each_time_once_and_writes_zstd(checked, gathered, detail_codecs):
+    checked("dwd_partition_inventory")
+    assert gathered == [[*EVENT_COLUMNS, "price_is_illegal", "dt"]]
+    assert detail_codecs() == {".zstd"}
