@@ -16,6 +16,7 @@ from clickmill.functions.events import each_member, is_stage, is_type
 from clickmill.functions.reshape import stacked
 from clickmill.operators.audience import Measures, any_event, audience, audience_by_grain
 from clickmill.operators.cleaning import instant_column
+from clickmill.operators.folding import fold_by
 from clickmill.operators.skew import split_by_arrivals
 from clickmill.schema import CART, PURCHASE, STAGES, VIEW
 from clickmill.session import materialize
@@ -28,9 +29,9 @@ _CART_SALTS = 32
 def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
     """Distinct sessions and users per event type: overall, per day, and for each of the ``brands``.
 
-    The log is read once. It is folded to one row per day and member, a session or a user, with a
-    bit for each brand that the member touched, so that brands add nothing to the large shuffle.
-    Repeated rows change nothing, and a busy member collapses before it is shuffled.
+    All counts share one large shuffle by member, a session or a user, over as many tasks as the log
+    needs. There each member is folded with a bit for each brand that it touched, so that brands add
+    no rows. Repeated rows change nothing, and a busy member collapses before it is shuffled.
     """
     names, ids = F.lit(list(brands)).cast("array<string>"), list(_BASES.values())
     # Bit 0 stands for any brand or none, and bit i for the i-th brand, in as many words as that takes.
@@ -38,28 +39,25 @@ def funnel_table(events: DataFrame, brands: Sequence[str] = ()) -> DataFrame:
     own_bit = f"shiftleft(1L, int(place % {_WORD_BITS}))"
     is_set = f"bit_get(get(array({', '.join(words)}), int(bit div {_WORD_BITS})), bit % {_WORD_BITS}) = 1"
     marked = events.withColumn("place", F.zeroifnull(F.array_position(names, F.col("brand"))))
-    by_day, by_member = ["event_type", "dt"], ["event_type", *ids]
-    member_days = marked.groupingSets([[*by_day, member] for member in ids], *by_day, *ids).agg(
-        *[
-            F.expr(f"bit_or(if(place div {_WORD_BITS} = {word}, {own_bit}, 0) | {int(word == 0)}) AS {bits}")
-            for bits, word in words.items()
-        ]
-    )
-    # A day's row counts its members. A member's row counts once, under each of its bits.
-    days_and_members = member_days.groupingSets([by_day, by_member], *by_day, *ids).agg(
-        F.expr("grouping(dt) = 0 AS is_day"),
-        *[F.expr(f"if(grouping(dt) = 0, {int(word == 0)}, bit_or({bits})) AS {bits}") for bits, word in words.items()],
-        F.count("user_session").alias("sessions"),
-        F.count("user_id").alias("users"),
-    )
-    return (
-        days_and_members.groupBy(*by_day, "is_day", *words)
-        .agg(
-            F.expr("sum(if(is_day, sessions, least(sessions, 1))) AS sessions"),
-            F.expr("sum(if(is_day, users, least(users, 1))) AS users"),
+    group = ["event_type", "dt", "is_day"]
+
+    def members(rows: DataFrame) -> DataFrame:
+        # A member has a row for each of its days, and one for all days that counts under each of its bits.
+        copies = rows.withColumn("is_day", F.explode(F.lit([True, False])))
+        keyed = copies.withColumns({"dt": F.expr("if(is_day, dt, NULL)"), "place": F.expr("if(is_day, 0, place)")})
+        return keyed.groupBy(*group, *ids).agg(
+            *[
+                F.expr(f"bit_or(if(place div {_WORD_BITS} = {word}, {own_bit}, 0) | {int(word == 0)}) AS {bits}")
+                for bits, word in words.items()
+            ]
         )
+
+    return (
+        fold_by(marked.select("place", "event_type", "dt", each_member()), ids, members)
+        .groupBy(*group, *words)
+        .agg(F.count("user_session").alias("sessions"), F.count("user_id").alias("users"))
         .withColumn("place", F.expr(f"explode(filter(sequence(0, {len(brands)}), bit -> {is_set}))"))
-        .groupBy(*by_day, "is_day", "place")
+        .groupBy(*group, "place")
         .agg(F.sum("sessions").alias("session_count"), F.sum("users").alias("user_count"))
         .select(
             "event_type",

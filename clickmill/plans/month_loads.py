@@ -9,6 +9,7 @@ digest of what each date should hold, and only dates whose digest has changed ar
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 from typing import NamedTuple
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from clickmill import schema
 from clickmill.functions.reshape import literal_rows, union_all
 from clickmill.functions.times import year_month
+from clickmill.operators import folding
 from clickmill.operators.bots import BOT_THRESHOLD, sessions_over
 from clickmill.operators.cleaning import distinct_events, to_warehouse_detail, with_date
 from clickmill.operators.skew import exclude_keys
 from clickmill.schema import EVENT_COLUMNS
-from clickmill.session import materialize
+from clickmill.session import materialize, under_own_setting
 from clickmill.sources import filesystem, parquet, reports
 from clickmill.sources.raw_tables import RawTable
 from clickmill.sources.warehouse import Warehouse
@@ -35,6 +37,7 @@ _LEDGER = (
     "event_count bigint, checksum decimal(30, 0), dt_month string"
 )
 _UNDATED = ""
+_SHUFFLE_TASKS, _MERGERS_PER_READER = "spark.sql.shuffle.partitions", 2
 
 # By date as text, and then by delivering month: the rows and their checksum. None marks a date being written.
 Digests = dict[str, dict[str, list] | None]
@@ -119,7 +122,10 @@ def _enter(raw: RawTable, months: Sequence[str]) -> None:
     # With a row that counts nothing, a month that has become empty is replaced too.
     marks = literal_rows(raw.spark, zip(months), "dt_month string")
     entries = counted.drop("task").unionByName(marks, allowMissingColumns=True)
-    parquet.replacing_partitions(entries, "dt_month").parquet(_ledger_path(raw.warehouse), compression="zstd")
+    # With more tasks merging the counts than reading the rows, a task's share doesn't grow with the log.
+    tasks = max(int(raw.spark.conf.get(_SHUFFLE_TASKS)), _MERGERS_PER_READER * rows.rdd.getNumPartitions())
+    with under_own_setting(entries, _SHUFFLE_TASKS, str(tasks)) as spread:
+        parquet.replacing_partitions(spread, "dt_month").parquet(_ledger_path(raw.warehouse), compression="zstd")
 
 
 def _settle(raw: RawTable, bot_threshold: int, deduplicate: bool, first_day: str, force: bool) -> list[DayChange]:
@@ -139,19 +145,38 @@ def _settle(raw: RawTable, bot_threshold: int, deduplicate: bool, first_day: str
 
     strays = human.where(F.col("stray").isNotNull() & _is_on(stale))
     events = strays.select("stray", F.explode(F.sequence(F.lit(1), "event_count"))).select("stray.*")
-    if homes := sorted({day[:7] for day in stale if day[:7] in due[day]}):
+    in_place = []
+    if homes := _rows_at_home(due, stale):
         if lost := set(homes) - set(raw.register()):
             raise FileNotFoundError(f"The raw table no longer has the months {sorted(lost)}.")
-        at_home = with_date(raw.read(homes)).where(_is_on(stale) & (year_month("dt") == F.col("dt_month")))
-        events = events.union(exclude_keys(at_home.select(*EVENT_COLUMNS), bots, "user_session"))
+        at_home = with_date(raw.read(sorted(homes))).where(_is_on(stale) & (year_month("dt") == F.col("dt_month")))
+        at_home = exclude_keys(at_home.select(*EVENT_COLUMNS, "dt_month"), bots, "user_session")
+        # A large month is written by the tasks that read it, unless its rows must meet their repeats first.
+        large = [month for month in sorted(homes) if homes[month] > folding.ROWS_PER_TASK and not deduplicate]
+        in_place = [_month_detail(at_home, month, homes[month]) for month in large]
+        events = events.union(at_home.where(~F.col("dt_month").isin(large)).drop("dt_month"))
 
     _record(warehouse, recorded | dict.fromkeys(stale))
-    warehouse.replace_days(to_warehouse_detail(distinct_events(events) if deduplicate else events))
+    warehouse.replace_days(to_warehouse_detail(distinct_events(events) if deduplicate else events), *in_place)
     warehouse.empty_days(_day(day) for day in stale if not due[day])
     _record(warehouse, recorded | {day: due[day] for day in stale})
     return [_change(day, recorded.get(day) or {}, due[day]) for day in stale]
 
 
+def _rows_at_home(due: Digests, days: Sequence[str]) -> Counter[str]:
+    """How many rows each month has delivered for those of the ``days`` that lie in it."""
+    rows: Counter[str] = Counter()
+    for day in days:
+        if digest := due[day].get(day[:7]):
+            rows[day[:7]] += digest[0]
+    return rows
+
+
+def _month_detail(events: DataFrame, month: str, rows: int) -> DataFrame:
+    """One month's detail rows, in no more tasks than their number needs, since each may write a file per date."""
+    return to_warehouse_detail(events.where(F.col("dt_month") == month)).coalesce(rows // folding.ROWS_PER_TASK + 1)
+
+
 def _change(day: str, before: dict[str, list], after: dict[str, list]) -> DayChange:
     growth = [after.get(month, [0])[0] - before.get(month, [0])[0] for month in before | after]
     return DayChange(_day(day), sum(rows for rows in growth if rows > 0), -sum(rows for rows in growth if rows < 0))

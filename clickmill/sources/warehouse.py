@@ -7,6 +7,7 @@ session with an empty catalog finds everything that earlier sessions left.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import nullcontext
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -15,12 +16,15 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from clickmill import schema
+from clickmill.functions.reshape import union_all
 from clickmill.schema import METRIC_TABLES
-from clickmill.session import setting
+from clickmill.session import setting, under_own_setting
 from clickmill.sources import filesystem, parquet
 from clickmill.sources.versioned import SwappedTable
 
 DETAIL_TABLE = "dwd_user_behavior"
+# A task sorts the rest of its rows once it has this many files open, which the dates of one month never reach.
+_OPEN_FILES, _OPEN_DAYS = "spark.sql.maxConcurrentOutputFileWriters", 32
 
 
 class MetricStore(Protocol):
@@ -101,12 +105,22 @@ class Warehouse:
         values = self.partitions(self.declare_detail())
         return [None if value == parquet.NULL_PARTITION else date.fromisoformat(value) for value in values]
 
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the dates of the detail table for which there are ``rows``, and keep all others."""
+    def replace_days(self, rows: DataFrame, *months: DataFrame) -> None:
+        """Replace the dates of the detail table for which there are rows, and keep all others.
+
+        ``rows`` are gathered by date. Each of ``months`` holds further rows, all of one calendar month.
+        A task can keep a file open for each of their dates, so these are neither shuffled nor sorted.
+        """
         name = self.declare_detail()
-        in_declared_order = rows.select(*self.spark.table(name).columns)
-        with setting(rows.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
-            parquet.gathered_by(in_declared_order, "dt").write.insertInto(name, overwrite=True)
+        columns = self.spark.table(name).columns
+        gathered = parquet.gathered_by(rows.select(*columns), "dt")
+        arranged = union_all([gathered, *(month.select(*columns) for month in months)])
+        with (
+            under_own_setting(arranged, _OPEN_FILES, str(_OPEN_DAYS)) if months else nullcontext(arranged) as ready,
+            setting(ready.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"),
+        ):
+            ready.write.insertInto(name, overwrite=True)
+        self.spark.catalog.refreshTable(name)
 
     def empty_days(self, days: Iterable[date | None]) -> None:
         """Replace these dates of the detail table by no rows."""

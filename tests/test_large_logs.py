@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickmill.operators import cleaning, folding
-from clickmill.operators.bots import sessions_over
+from clickmill.operators.bots import drop_bots, sessions_over
+from clickmill.operators.funnel import funnel_table
 from clickmill.operators.summaries import product_daily
 from clickmill.plans.month_loads import load_months
 from clickmill.plans.storage_comparison import store_both
 from clickmill.queries import common, detail
 from clickmill.queries.catalogue import all_queries
 from clickmill.schema import EVENT_COLUMNS
+from clickmill.session import setting
 from clickmill.sources import csv_files, parquet
 from clickmill.sources.raw_tables import CsvRawTable
 from tests.comparing import assert_matches_sql, assert_same_rows
@@ -270,3 +272,59 @@ def test_the_inventory_shuffles_each_time_once_and_writes_zstd(checked, gathered
     checked("dwd_partition_inventory")
     assert gathered == [[*EVENT_COLUMNS, "price_is_illegal", "dt"]]
     assert detail_codecs() == {".zstd"}
+
+
+@pytest.fixture
+def gathered_rows(monkeypatch):
+    """How many rows were shuffled for each partitioned write."""
+    counts, gather = [], parquet.gathered_by
+    monkeypatch.setattr(parquet, "gathered_by", lambda rows, *by: counts.append(rows.count()) or gather(rows, *by))
+    return counts
+
+
+def test_the_daily_batch_does_not_shuffle_large_months_by_date(checked, gathered_rows, monkeypatch):
+    monkeypatch.setattr(folding, "ROWS_PER_TASK", 100)
+    checked("daily_batch")
+    assert 0 < sum(gathered_rows) < len(LOG) / 5
+
+
+def test_a_large_month_in_any_order_gets_few_files_and_can_be_loaded_again(spark, warehouse, tmp_path, gathered_rows):
+    # Made up for the test: a month whose dates are mixed, with a bot, and a small month with a late and an undated row.
+    october = [event(day=f"2019-10-{no % 31 + 1:02}", user_session=f"s{no}") for no in range(900)]
+    october += [event(user_session="bot")] * 501
+    november = [{**row, "dt_month": "2019-11"} for row in (event(day="2019-11-01"), event(), event(event_time=None))]
+    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
+    for price in (1.0, 2.0):
+        log = table(spark, [{**row, "price": price} for row in october + november])
+        raw.store(log.repartition(8))
+        raw.register()
+        load_months(raw)
+        assert_same_rows(warehouse.detail(), cleaning.to_warehouse_detail(drop_bots(log)))
+        assert len(warehouse.detail().inputFiles()) <= 3 * 31 + len(november)
+    assert gathered_rows == [len(november)] * 2
+
+
+def test_a_large_month_loses_the_repeats_that_a_later_month_delivers(spark, warehouse, tmp_path):
+    raw, log = CsvRawTable(warehouse, f"{tmp_path}/raw"), table(spark, LOG)
+    raw.store(log)
+    load_months(raw, deduplicate=True)
+    assert warehouse.detail().count() == drop_bots(log).drop("dt_month").distinct().count()
+
+
+def test_the_ledger_is_merged_by_more_tasks_than_read_the_log(spark, warehouse, tmp_path, monkeypatch):
+    raw = CsvRawTable(warehouse, f"{tmp_path}/raw")
+    raw.store(table(spark, LOG))
+    writer = Mock(wraps=parquet.replacing_partitions)
+    monkeypatch.setattr(parquet, "replacing_partitions", writer)
+    with setting(spark, "spark.sql.shuffle.partitions", "2"), setting(spark, "spark.sql.files.maxPartitionBytes", "1m"):
+        load_months(raw)
+        readers = raw.read().rdd.getNumPartitions()
+    mergers = re.search(r"Exchange hashpartitioning\(.*, (\d+)\), ENSURE", executed(writer.call_args.args[0]))
+    assert int(mergers[1]) > readers > 2
+
+
+def test_the_funnel_table_shuffles_its_members_once(spark, checked):
+    checked("funnel_stats_warehouse")
+    events = [event(day=DAYS[no % 4], user_id=no % 301, user_session=f"s{no % 601}") for no in range(900)]
+    plan = executed(funnel_table(cleaning.with_date(table(spark, events)), ["acme"]))
+    assert re.findall(r"Exchange hashpartitioning\(.*user_session#.*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
